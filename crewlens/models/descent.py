@@ -1,0 +1,128 @@
+"""Regularised linear classifiers for all skills, fitted in shared passes over the examples.
+
+MLlib fits one label at a time, and its internal feature scaling makes the unscaled penalty on
+TF-IDF weights so ill-conditioned that a thousand passes per skill do not converge. Here a pass
+is one Spark job that sums the gradients of every skill, and a few dozen passes suffice.
+"""
+
+from collections import deque
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Maps signed margins to the loss of each, and to its slope.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+MAX_PASSES = 1000
+
+# The penalty makes the objective 1-strongly convex, so this also bounds the error of a margin.
+_GRADIENT_TOLERANCE = 0.01
+_REMEMBERED_STEPS = 10
+
+
+def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The loss of logistic regression."""
+    return np.logaddexp(0, -margins), -np.exp(-np.logaddexp(0, margins))
+
+
+def squared_hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smooth loss of a support vector classifier."""
+    shortfall = np.maximum(0, 1 - margins)
+    return shortfall**2, -2 * shortfall
+
+
+def _summed_loss(vectors: DataFrame, loss: Loss, coefficients: np.ndarray) -> np.ndarray:
+    """One pass: the gradient per slot and skill, with each skill's loss as an extra last row."""
+    n_slots, n_skills = coefficients.shape
+    names = [f"skill_{i}" for i in range(n_skills)]
+    shared = vectors.sparkSession.sparkContext.broadcast(coefficients)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((n_skills, n_slots + 1))
+        for batch in batches:
+            slots, weights = (batch[name].flatten().to_numpy() for name in ("slots", "weights"))
+            rows = np.repeat(np.arange(len(batch)), batch["slots"].value_lengths().to_numpy())
+            signs = 2.0 * batch["targets"].flatten().to_numpy().reshape(-1, n_skills).T - 1
+            copies = batch["copies"].to_numpy()
+            for total, sign, own in zip(sums, signs, shared.value.T):
+                losses, slopes = loss(sign * np.bincount(rows, weights * own[slots]))
+                total[:-1] += np.bincount(slots, weights * (copies * sign * slopes)[rows], n_slots)
+                total[-1] += (copies * losses).sum()
+        touched = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([touched, *sums[:, touched]], ["slot", *names])
+
+    schema = ", ".join(["slot bigint", *(f"{name} double" for name in names)])
+    partial = vectors.mapInArrow(partial_sums, schema)
+    slots, *columns = partial.groupBy("slot").sum(*names).toArrow().columns
+    shared.destroy()
+    totals = np.zeros((n_slots + 1, n_skills))
+    totals[slots.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
+    return totals
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", left, right)
+
+
+def _divide(top: np.ndarray, bottom: np.ndarray, otherwise: float) -> np.ndarray:
+    return np.divide(top, bottom, out=np.full_like(top, otherwise), where=bottom > 0)
+
+
+def _quasi_newton_direction(gradient: np.ndarray, history: deque) -> np.ndarray:
+    """The two-loop recursion of L-BFGS (Nocedal, 1980), for every column at once."""
+    if not history:
+        return -gradient / np.maximum(1, np.linalg.norm(gradient, axis=0))
+    direction, factors = -gradient, []
+    for move, change in reversed(history):
+        factors.append(_divide(_dot(move, direction), _dot(move, change), 0))
+        direction -= factors[-1] * change
+    move, change = history[-1]
+    direction *= _divide(_dot(move, change), _dot(change, change), 1)
+    for (move, change), factor in zip(history, reversed(factors)):
+        direction += (factor - _divide(_dot(change, direction), _dot(move, change), 0)) * move
+    return direction
+
+
+def fit_coefficients(
+    vectors: DataFrame, n_slots: int, loss: Loss, intercepts: list[float]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise each skill's summed loss plus half the squared length of its coefficients.
+
+    Starts from the given unpenalised ``intercepts``, and returns a slots-by-skills matrix with
+    the final ones. Every skill keeps its own step length and stops when it has converged.
+    """
+    with_intercept = vectors.select(
+        "copies",
+        "targets",
+        F.array_append("slots", n_slots).alias("slots"),
+        F.array_append("weights", 1.0).alias("weights"),
+    ).persist()
+    is_penalised = (np.arange(n_slots + 1) < n_slots)[:, None]
+
+    def objective(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals, penalised = _summed_loss(with_intercept, loss, point), point * is_penalised
+        return totals[-1] + _dot(penalised, penalised) / 2, totals[:-1] + penalised
+
+    point = np.zeros((n_slots + 1, len(intercepts)))
+    point[-1] = intercepts
+    step, history = np.ones(len(intercepts)), deque(maxlen=_REMEMBERED_STEPS)
+    try:
+        value, gradient = objective(point)
+        for _ in range(MAX_PASSES):
+            is_moving = (np.linalg.norm(gradient, axis=0) > _GRADIENT_TOLERANCE) & (step > 1e-6)
+            if not is_moving.any():
+                break
+            move = _quasi_newton_direction(gradient, history) * step * is_moving
+            new_value, new_gradient = objective(point + move)
+            history.append((move, new_gradient - gradient))
+            is_better = new_value < value + 1e-4 * _dot(gradient, move)
+            point += move * is_better
+            value = np.where(is_better, new_value, value)
+            gradient = np.where(is_better, new_gradient, gradient)
+            step = np.where(is_better, 1, step / 2)
+    finally:
+        with_intercept.unpersist()
+    return point[:-1], point[-1]
