@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.expressions import once
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxNestingDepth": str(2**31 - 1),
-    "maxNumLen": str(2**31 - 1),
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The members of an issue that are loaded. A string member also takes a nested value, as raw JSON.
 _ISSUE = """
@@ -33,6 +28,8 @@ def page_issues(http_status: Column, body: Column) -> Column:
     A page is good if its status is 200 and its whole body is one JSON object with an ``issues``
     array. Spark's parser ignores whatever follows the first value, so the body is parsed as the
     first of exactly two list items. The second is a checksum that the body cannot supply itself.
+
+    The parser refuses a body nested more than 1,000 levels deep, so that page counts as failed.
     """
     seal = F.xxhash64(body)
     sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))

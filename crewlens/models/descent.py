@@ -7,34 +7,56 @@ is one Spark job that sums the gradients of every skill, and a few dozen passes
 
 from collections import deque
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Maps signed margins to the loss of each, and to its slope.
-Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 MAX_PASSES = 1000
 
-# The penalty makes the objective 1-strongly convex, so this also bounds the error of a margin.
-_GRADIENT_TOLERANCE = 0.01
+# At this length of the preconditioned gradient, probabilities are right to about three places.
+_GRADIENT_TOLERANCE = 0.05
 _REMEMBERED_STEPS = 10
 
 
-def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The loss of logistic regression."""
+def _logistic(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.logaddexp(0, -margins), -np.exp(-np.logaddexp(0, margins))
 
 
-def squared_hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smooth loss of a support vector classifier."""
+def _squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     shortfall = np.maximum(0, 1 - margins)
     return shortfall**2, -2 * shortfall
 
 
-def _summed_loss(vectors: DataFrame, loss: Loss, coefficients: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class Loss:
+    """The loss and slope of signed margins, and its rough curvature per unit of label variance."""
+
+    evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    curvature: float
+
+
+LOGISTIC = Loss(_logistic, curvature=0.3)
+SQUARED_HINGE = Loss(_squared_hinge, curvature=1.6)
+
+
+def _sum_by_slot(rows: DataFrame, n_slots: int) -> np.ndarray:
+    """Sum the columns after ``slot`` into a matrix with one row per slot."""
+    slots, *columns = rows.groupBy("slot").sum(*rows.columns[1:]).toArrow().columns
+    totals = np.zeros((n_slots, len(columns)))
+    totals[slots.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
+    return totals
+
+
+def _squared_weights(vectors: DataFrame, n_slots: int) -> np.ndarray:
+    entries = vectors.select("copies", F.inline(F.arrays_zip("slots", "weights")))
+    square = (F.col("copies") * F.col("weights") ** 2).alias("square")
+    return _sum_by_slot(entries.select(F.col("slots").alias("slot"), square), n_slots)
+
+
+def _summed_loss(vectors: DataFrame, loss: Callable, coefficients: np.ndarray) -> np.ndarray:
     """One pass: the gradient per slot and skill, with each skill's loss as an extra last row."""
     n_slots, n_skills = coefficients.shape
     names = [f"skill_{i}" for i in range(n_skills)]
@@ -55,12 +77,10 @@ def _summed_loss(vectors: DataFrame, loss: Loss, coefficients: np.ndarray) -> np
         yield pa.record_batch([touched, *sums[:, touched]], ["slot", *names])
 
     schema = ", ".join(["slot bigint", *(f"{name} double" for name in names)])
-    partial = vectors.mapInArrow(partial_sums, schema)
-    slots, *columns = partial.groupBy("slot").sum(*names).toArrow().columns
-    shared.destroy()
-    totals = np.zeros((n_slots + 1, n_skills))
-    totals[slots.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
-    return totals
+    try:
+        return _sum_by_slot(vectors.mapInArrow(partial_sums, schema), n_slots + 1)
+    finally:
+        shared.destroy()
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -71,28 +91,47 @@ def _divide(top: np.ndarray, bottom: np.ndarray, otherwise: float) -> np.ndarray
     return np.divide(top, bottom, out=np.full_like(top, otherwise), where=bottom > 0)
 
 
-def _quasi_newton_direction(gradient: np.ndarray, history: deque) -> np.ndarray:
+def _quasi_newton_direction(gradient: np.ndarray, history: deque, scale: np.ndarray) -> np.ndarray:
     """The two-loop recursion of L-BFGS (Nocedal, 1980), for every column at once."""
-    if not history:
-        return -gradient / np.maximum(1, np.linalg.norm(gradient, axis=0))
     direction, factors = -gradient, []
     for move, change in reversed(history):
         factors.append(_divide(_dot(move, direction), _dot(move, change), 0))
         direction -= factors[-1] * change
-    move, change = history[-1]
-    direction *= _divide(_dot(move, change), _dot(change, change), 1)
+    direction *= scale
+    if history:
+        move, change = history[-1]
+        direction *= _divide(_dot(move, change), _dot(change, scale * change), 1)
     for (move, change), factor in zip(history, reversed(factors)):
         direction += (factor - _divide(_dot(change, direction), _dot(move, change), 0)) * move
     return direction
 
 
+def _minimize(objective: Callable, point: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Minimise one convex function per column. Each keeps its own step and stops on its own."""
+    step, history = np.ones(point.shape[1]), deque(maxlen=_REMEMBERED_STEPS)
+    value, gradient = objective(point)
+    for _ in range(MAX_PASSES):
+        is_moving = (_dot(gradient, scale * gradient) > _GRADIENT_TOLERANCE**2) & (step > 1e-6)
+        if not is_moving.any():
+            break
+        move = _quasi_newton_direction(gradient, history, scale) * step * is_moving
+        new_value, new_gradient = objective(point + move)
+        history.append((move, new_gradient - gradient))
+        is_better = new_value < value + 1e-4 * _dot(gradient, move)
+        point = point + move * is_better
+        value = np.where(is_better, new_value, value)
+        gradient = np.where(is_better, new_gradient, gradient)
+        step = np.where(is_better, 1, step / 2)
+    return point
+
+
 def fit_coefficients(
-    vectors: DataFrame, n_slots: int, loss: Loss, intercepts: list[float]
+    vectors: DataFrame, n_slots: int, loss: Loss, shares: np.ndarray, intercepts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimise each skill's summed loss plus half the squared length of its coefficients.
 
-    Starts from the given unpenalised ``intercepts``, and returns a slots-by-skills matrix with
-    the final ones. Every skill keeps its own step length and stops when it has converged.
+    ``shares`` says how common each skill is. Starts from the given unpenalised ``intercepts``,
+    and returns a slots-by-skills matrix together with the final ones.
     """
     with_intercept = vectors.select(
         "copies",
@@ -103,26 +142,15 @@ def fit_coefficients(
     is_penalised = (np.arange(n_slots + 1) < n_slots)[:, None]
 
     def objective(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        totals, penalised = _summed_loss(with_intercept, loss, point), point * is_penalised
+        totals, penalised = _summed_loss(with_intercept, loss.evaluate, point), point * is_penalised
         return totals[-1] + _dot(penalised, penalised) / 2, totals[:-1] + penalised
 
-    point = np.zeros((n_slots + 1, len(intercepts)))
-    point[-1] = intercepts
-    step, history = np.ones(len(intercepts)), deque(maxlen=_REMEMBERED_STEPS)
+    start = np.zeros((n_slots + 1, len(intercepts)))
+    start[-1] = intercepts
     try:
-        value, gradient = objective(point)
-        for _ in range(MAX_PASSES):
-            is_moving = (np.linalg.norm(gradient, axis=0) > _GRADIENT_TOLERANCE) & (step > 1e-6)
-            if not is_moving.any():
-                break
-            move = _quasi_newton_direction(gradient, history) * step * is_moving
-            new_value, new_gradient = objective(point + move)
-            history.append((move, new_gradient - gradient))
-            is_better = new_value < value + 1e-4 * _dot(gradient, move)
-            point += move * is_better
-            value = np.where(is_better, new_value, value)
-            gradient = np.where(is_better, new_gradient, gradient)
-            step = np.where(is_better, 1, step / 2)
+        # Common terms bend the objective more than rare ones. Scaling for that saves most passes.
+        bends = _squared_weights(with_intercept, n_slots + 1) * shares * (1 - shares)
+        fitted = _minimize(objective, start, 1 / (1 + loss.curvature * bends))
     finally:
         with_intercept.unpersist()
-    return point[:-1], point[-1]
+    return fitted[:-1], fitted[-1]

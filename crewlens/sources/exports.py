@@ -43,7 +43,8 @@ def export_reports(
     """Write each report as a dataset in ``management_<day>``, or else ``_v1``, ``_v2`` and so on.
 
     The part files of a sorted report are in order by name. The export's folder gets a
-    ``_SUCCESS`` file once all its reports are complete.
+    ``_SUCCESS`` file once all its reports are complete. CSV, like a spreadsheet, does not tell an
+    empty text from a missing one.
     """
     options = EXPORT_FORMATS[file_format]
     name = _claim_name(spark, output_dir, day)
