@@ -44,3 +44,12 @@ def ratio(part: Column, whole: Column) -> Column:
 def position_from_one(index: Column | str) -> Column:
     """A ``posexplode`` index counted from 1, and 0 for the row of a list without entries."""
     return (F.coalesce(index, F.lit(-1)) + 1).alias("position")
+
+
+def weighted_lot(weight: Column, *identity: Column | str) -> Column:
+    """A repeatable random number that is a group's smallest with a chance in line with ``weight``.
+
+    It is an exponential waiting time (Efraimidis and Spirakis, 2006), seeded by ``identity``.
+    """
+    uniform = (F.pmod(F.xxhash64(*identity), F.lit(2**52)) + 1) / 2**52
+    return -F.log(uniform) / weight

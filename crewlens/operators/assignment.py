@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.functions.expressions import list_length, or_zero
+from crewlens.functions.expressions import list_length, or_zero, weighted_lot
 from crewlens.functions.tasks import is_open
 from crewlens.operators.capacity import MONTHLY_HOURS
 from crewlens.operators.qualification import StaffRoster, skilled_staff, with_demands
@@ -15,7 +15,6 @@ from crewlens.runtime.skew import running_total, spread
 
 # Hours are added as decimals, so that a sum does not depend on the order of its terms.
 _EXACT = "decimal(24,12)"
-_CHANCES = 1 << 40
 
 
 def _cost() -> Column:
@@ -38,14 +37,12 @@ def _spend(staff: DataFrame, work: DataFrame) -> DataFrame:
 def _propose(waiting: DataFrame, staff: DataFrame, seed: int) -> DataFrame:
     """Send each task to one person, drawn evenly from all who qualify and have room for it."""
     roster = StaffRoster.build(staff, waiting)
-    chance = F.pmod(F.xxhash64("task_key", "first_seat", F.lit(seed)), F.lit(_CHANCES))
-    # The shortest of exponential waits picks a run in proportion to its number of people.
-    wait = -F.log((chance + 1) / _CHANCES) / F.col("n_people")
+    lot = weighted_lot(F.col("n_people"), "task_key", "first_seat", F.lit(seed))
     seat = F.col("first_seat") + F.pmod(F.xxhash64("task_key", F.lit(seed)), F.col("n_people"))
     drawn = (
         roster.qualifying_runs(spread(waiting, "task_key"), "task_key")
         .groupBy(*waiting.columns)
-        .agg(F.min(F.struct(wait, seat.alias("seat")))["seat"].alias("seat"))
+        .agg(F.min_by(seat, lot).alias("seat"))
     )
     proposals = roster.occupants(drawn, "task_key")
     room = F.element_at("offers", -1).alias("room")

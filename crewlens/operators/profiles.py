@@ -40,11 +40,12 @@ def assignee_activity(tasks: DataFrame, clock: Clock, days: int = ACTIVE_DAYS) -
     )
 
 
-def _first_dates(tasks: DataFrame) -> DataFrame:
-    """Each assignee's first date, with the first of any assignee and the first of any task."""
-    firsts = tasks.groupBy("assignee_code").agg(F.min(task_date()).alias("first_at"))
+def _date_spans(tasks: DataFrame) -> DataFrame:
+    """Each assignee's first and last date, with the first of any assignee and of any task."""
+    span = F.min(task_date()).alias("first_at"), F.max(task_date()).alias("last_at")
+    spans = _assigned(tasks).groupBy("assignee_code").agg(*span)
     if_assigned = F.when(F.col("assignee_code").isNotNull(), task_date())
-    return _assigned(firsts).withColumns(
+    return spans.withColumns(
         {
             "first_assigned_at": tasks.agg(F.min(if_assigned)).scalar(),
             "first_task_at": tasks.agg(F.min(task_date())).scalar(),
@@ -67,7 +68,7 @@ def assignee_tenure(tasks: DataFrame, clock: Clock) -> DataFrame:
     ``ranking_tenure`` is relative to the oldest task, assigned or not.
     """
     today = F.lit(clock.today)
-    return _first_dates(tasks).select(
+    return _date_spans(tasks).select(
         "assignee_code",
         "first_at",
         elapsed_days(F.col("first_at"), today).alias("days"),
@@ -121,9 +122,9 @@ def _level(day: Column) -> Column:
 
 
 def skill_levels(tasks: DataFrame, clock: Clock) -> DataFrame:
-    """A level from 1 to 10 per assignee and skill, from scaled hours and tenure."""
-    dated = skill_experience(tasks).join(_first_dates(tasks), "assignee_code")
-    return dated.select("assignee_code", "skill", _level(F.lit(clock.today)))
+    """A level from 1 to 10 per assignee and skill, and the date of the assignee's last task."""
+    dated = skill_experience(tasks).join(_date_spans(tasks), "assignee_code")
+    return dated.select("assignee_code", "last_at", "skill", _level(F.lit(clock.today)))
 
 
 def skill_levels_over_time(tasks: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -146,7 +147,7 @@ def skill_levels_over_time(tasks: DataFrame, days: Sequence[date]) -> DataFrame:
     )
     return (
         _with_norm(totals, ["assignee_code", "as_of"])
-        .join(_first_dates(earlier), "assignee_code")
+        .join(_date_spans(earlier), "assignee_code")
         .select("as_of", "assignee_code", "skill", "hours", _level(F.col("as_of")))
     )
 
@@ -156,10 +157,11 @@ def employee_profiles(tasks: DataFrame, clock: Clock) -> DataFrame:
     entry = F.struct("skill", "level", clock.midnight().alias("modified_at"))
     return (
         skill_levels(tasks, clock)
-        .groupBy("assignee_code")
-        .agg(F.sort_array(F.collect_list(entry)).alias("skills"))
-        .join(assignee_activity(tasks, clock), "assignee_code")
-        .select(F.col("assignee_code").alias("employee_code"), "skills", "is_active")
+        .groupBy(F.col("assignee_code").alias("employee_code"))
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("skills"),
+            is_recent(F.max("last_at"), clock).alias("is_active"),
+        )
     )
 
 

@@ -1,5 +1,7 @@
 """Approximate summaries in fixed memory, for when an exact one would shuffle every value."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,10 +81,15 @@ def frequent_terms(texts: DataFrame, k: int, tracked: int = _TRACKED_TERMS) -> D
     """
     prefer_jvm_case_mapping(texts.sparkSession)
     texts = spread(texts.select("text"))
+    # Sketches are merged in two steps, so that no task receives one from every partition.
+    n_mergers = math.isqrt(texts.sparkSession.sparkContext.defaultParallelism)
     found = materialize(
-        texts.select(F.explode(terms(F.col("text"))).alias("term"))
-        .agg(F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(tracked)).alias("top"))
-        .select(F.inline("top"))
+        texts.withColumn("merger", F.spark_partition_id() % n_mergers)
+        .select("merger", F.explode(terms(F.col("text"))).alias("term"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")))
         .toDF("term", "occurrences")
     )
     if found.count() < k:

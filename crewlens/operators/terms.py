@@ -68,6 +68,7 @@ def squared_length() -> Column:
 
 def tfidf(texts: DataFrame, vocabulary: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per text and vocabulary term in it, with weights of unit length per text."""
-    length = F.sqrt(squared_length().over(Window.partitionBy(*key)))
+    # Task keys share long prefixes. Leading with their hash makes the window's sort much cheaper.
+    length = F.sqrt(squared_length().over(Window.partitionBy(F.xxhash64(*key), *key)))
     weights = raw_term_weights(texts, vocabulary, key)
     return weights.withColumn("weight", F.col("raw_weight") / length)

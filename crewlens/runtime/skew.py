@@ -11,7 +11,7 @@ from crewlens.runtime.scratch import materialize
 SALTS = 16
 
 # A Parquet input below this size may have fewer row groups than the cluster has cores.
-_FEW_SPLITS_BYTES = 1 << 30
+_FEW_SPLITS_BYTES = 256 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,7 +19,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
@@ -33,15 +34,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``table`` with few rows per key.
 
-    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. A larger one is joined
-    on the key and a salt hashed from ``spread_by``, which deals a hot key over ``SALTS``
-    partitions. Both sides then come straight from a shuffle, so adaptive execution can split
-    whatever is still too large; it cannot do that for a join that sits on an aggregate.
+    A table that passes ``fits_broadcast`` is broadcast. A larger one is joined on the key and a
+    salt hashed from ``spread_by``, which deals a hot key over ``SALTS`` partitions. Both sides
+    then come straight from a shuffle, so adaptive execution can split whatever is still too
+    large; it cannot do that for a join that sits on an aggregate.
 
     ``how`` is one of inner, left, left_semi and left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -25,10 +25,7 @@ from crewlens.sources.tables import read_table
 
 _CLAIMED = "_CLAIMED"
 _COMMITTED = "_COMMITTED"
-
-
-def _changes_name(table: Table) -> str:
-    return f"{table.name}.changes"
+_CHANGES = ".changes"
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
@@ -71,10 +68,25 @@ class Store:
             if table.name in names:
                 found.append(f"{folder}/{table.name}")
                 break
-            if _changes_name(table) in names:
-                found.append(f"{folder}/{_changes_name(table)}")
+            if table.name + _CHANGES in names:
+                found.append(f"{folder}/{table.name}{_CHANGES}")
         return found[::-1]
 
+    def superseded_versions(self) -> list[str]:
+        """The folders before the last commit that no table needs any more.
+
+        They can be expired once no running job reads an older state.
+        """
+        superseded, complete, seen_commit = [], set(), False
+        for version in reversed(self._versions()):
+            names = set(files.list_names(self.spark, f"{self.root}/{version}"))
+            written = names - {_CLAIMED, _COMMITTED} if _COMMITTED in names else set()
+            if seen_commit and {name.removesuffix(_CHANGES) for name in written} <= complete:
+                superseded.append(f"{self.root}/{version}")
+            complete |= written
+            seen_commit |= _COMMITTED in names
+        return superseded[::-1]
+
     def is_seeded(self, table: Table) -> bool:
         """Whether the table starts from the seed folder rather than empty."""
         return self.seed_dir is not None and table in CORE_TABLES
@@ -142,7 +154,7 @@ class Transaction:
         layers = len(self._store.folders(table))
         if layers == 0 and not self._store.is_seeded(table):
             return self.replace(table, changes)
-        written = self._write(_changes_name(table), table.conform(changes))
+        written = self._write(table.name + _CHANGES, table.conform(changes))
         if layers == 0 or layers > self._store.max_change_sets:
             self.replace(table, apply_changes(self._store.read(table), written, table))
         return written

@@ -6,7 +6,7 @@ import pytest
 
 from crewlens.runtime.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, FAR_TIME_ZONE, settings
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +14,7 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",
         }
@@ -40,18 +40,11 @@ def odd_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: salted joins, and several slices per ordering."""
-    changes = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, changes):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_time_zone(spark):
-    """A zone far from UTC whose clocks skip the first hour of 2025-03-09."""
-    with settings(spark, {"spark.sql.session.timeZone": "America/Havana"}):
+    with settings(spark, FAR_TIME_ZONE):
         yield

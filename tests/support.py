@@ -25,6 +25,16 @@ INPUT_TABLES = (
     schemas.TASK_LABELS,
 )
 
+# Take the paths meant for large data: salted joins, and several slices per ordering.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+# A zone far from UTC whose clocks skip the first hour of 2025-03-09.
+FAR_TIME_ZONE = {"spark.sql.session.timeZone": "America/Havana"}
+
 LONG_AGO = datetime(2024, 1, 1)
 
 _serials = count(1)
