@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.text import term_counts
 from crewlens.runtime.session import prefer_jvm_case_mapping
-from crewlens.runtime.skew import lookup
+from crewlens.runtime.skew import hash_first, lookup
 
 
 def count_terms(texts: DataFrame, carried: Sequence[str], keep_empty: bool = False) -> DataFrame:
@@ -68,7 +68,6 @@ def squared_length() -> Column:
 
 def tfidf(texts: DataFrame, vocabulary: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per text and vocabulary term in it, with weights of unit length per text."""
-    # Task keys share long prefixes. Leading with their hash makes the window's sort much cheaper.
-    length = F.sqrt(squared_length().over(Window.partitionBy(F.xxhash64(*key), *key)))
+    length = F.sqrt(squared_length().over(Window.partitionBy(*hash_first(key))))
     weights = raw_term_weights(texts, vocabulary, key)
     return weights.withColumn("weight", F.col("raw_weight") / length)
