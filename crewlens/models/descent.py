@@ -60,7 +60,7 @@ def _summed_loss(vectors: DataFrame, loss: Callable, coefficients: np.ndarray) -
     """One pass: the gradient per slot and skill, with each skill's loss as an extra last row."""
     n_slots, n_skills = coefficients.shape
     names = [f"skill_{i}" for i in range(n_skills)]
-    shared = vectors.sparkSession.sparkContext.broadcast(coefficients)
+    shared = vectors.sparkSession.sparkContext.broadcast(np.ascontiguousarray(coefficients.T))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((n_skills, n_slots + 1))
@@ -69,7 +69,7 @@ def _summed_loss(vectors: DataFrame, loss: Callable, coefficients: np.ndarray) -
             rows = np.repeat(np.arange(len(batch)), batch["slots"].value_lengths().to_numpy())
             signs = 2.0 * batch["targets"].flatten().to_numpy().reshape(-1, n_skills).T - 1
             copies = batch["copies"].to_numpy()
-            for total, sign, own in zip(sums, signs, shared.value.T):
+            for total, sign, own in zip(sums, signs, shared.value):
                 losses, slopes = loss(sign * np.bincount(rows, weights * own[slots]))
                 total[:-1] += np.bincount(slots, weights * (copies * sign * slopes)[rows], n_slots)
                 total[-1] += (copies * losses).sum()

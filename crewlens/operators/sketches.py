@@ -88,6 +88,8 @@ def frequent_terms(texts: DataFrame, k: int, tracked: int = _TRACKED_TERMS) -> D
         .select("merger", F.explode(terms(F.col("text"))).alias("term"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
+        # Without a grouping key an empty partition gives an untyped sketch, which fails to merge.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")))
         .toDF("term", "occurrences")

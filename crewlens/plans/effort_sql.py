@@ -41,7 +41,8 @@ SELECT task_key, actual_hours, estimated_hours, well_estimated FROM ({estimated(
 REFRESHED_ESTIMATES = f"""
 WITH RECURSIVE {FEED_CTES}, {WINNERS_CTES},
 carried AS (
-    SELECT m.* EXCLUDE (estimated_hours), e.estimated_hours, e.estimated_hours AS old_estimated_hours
+    SELECT m.* EXCLUDE (estimated_hours), e.estimated_hours,
+           e.estimated_hours AS old_estimated_hours
     FROM merged m LEFT JOIN ({TASK_ESTIMATES}) e USING (task_key)
 )
 SELECT task_key, old_estimated_hours, actual_hours, estimated_hours, well_estimated

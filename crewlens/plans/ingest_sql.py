@@ -21,7 +21,8 @@ pages AS (
     FROM issue_pages
 ),
 page_issues AS (
-    SELECT page_id, project_name, unnest(issues) AS issue, generate_subscripts(issues, 1) AS position
+    SELECT page_id, project_name, unnest(issues) AS issue,
+           generate_subscripts(issues, 1) AS position
     FROM pages
     WHERE project_name IN (SELECT project_name FROM tracked_projects)
 ),
@@ -199,7 +200,8 @@ applied AS (
 ),
 freshest AS (
     FROM sent
-    QUALIFY row_number() OVER (PARTITION BY issue_key ORDER BY fetched_at DESC, delivery_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY issue_key ORDER BY fetched_at DESC, delivery_id DESC) = 1
 )
 SELECT issue_key, a.delivery_id AS applied_id, f.delivery_id AS freshest_id,
        (epoch_us(f.fetched_at) - epoch_us(a.fetched_at)) / 1e6 AS lag_seconds,
@@ -312,7 +314,9 @@ WITH identifiers AS (
     UNION ALL SELECT 'projects', 'key', project_code FROM projects
     UNION ALL SELECT 'projects', 'name', project_name FROM projects
 ),
-counted AS (SELECT *, count(value) OVER (PARTITION BY table_name, word, value) AS n FROM identifiers),
+counted AS (
+    SELECT *, count(value) OVER (PARTITION BY table_name, word, value) AS n FROM identifiers
+),
 numbered AS (SELECT *, row_number() OVER () AS row_id FROM tasks),
 pointers AS (
     SELECT 'project_unknown' AS rule, row_id, project_code AS code,
@@ -323,12 +327,14 @@ pointers AS (
     FROM (
         SELECT 'assignee_unknown' AS rule, row_id, assignee_code AS code FROM numbered
         UNION ALL SELECT 'candidate_unknown', row_id, unnest(candidates).employee_code FROM numbered
+        UNION ALL SELECT 'candidate_unknown', NULL, NULL
     )
 )
 SELECT table_name, word || '_null' AS rule, count(*) - count(value) AS n_rows, 0::BIGINT AS n_values
 FROM counted GROUP BY ALL
 UNION ALL
-SELECT table_name, word || '_repeated', count(*) FILTER (n > 1), count(DISTINCT value) FILTER (n > 1)
+SELECT table_name, word || '_repeated', count(*) FILTER (n > 1),
+       count(DISTINCT value) FILTER (n > 1)
 FROM counted GROUP BY ALL
 UNION ALL
 SELECT 'tasks', rule, count(DISTINCT row_id) FILTER (code IS NOT NULL AND is_known IS NOT TRUE),

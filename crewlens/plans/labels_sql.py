@@ -27,7 +27,8 @@ evaluated AS (
     FROM tasks JOIN label_sets USING (task_key)
 ),
 cells AS (
-    SELECT *, list_contains(truth, skill) AS is_true, list_contains(predicted, skill) AS is_predicted
+    SELECT *, list_contains(truth, skill) AS is_true,
+           list_contains(predicted, skill) AS is_predicted
     FROM evaluated, (SELECT DISTINCT unnest(truth || predicted) AS skill FROM evaluated)
 )"""
 
@@ -42,7 +43,8 @@ _METRICS = """
     coalesce((fp + fn) / nullif(n_cells, 0), 0) AS hamming_loss"""
 
 HAND_LABELS = """
-SELECT nullif(task_key, '') AS task_key, coalesce(string_split(nullif(skills, ''), '|'), []) AS skills
+SELECT nullif(task_key, '') AS task_key,
+       coalesce(string_split(nullif(skills, ''), '|'), []) AS skills
 FROM task_labels
 """
 
@@ -65,7 +67,9 @@ WHERE text IS NOT NULL
 
 SKILL_INDICATORS = f"""
 WITH {LABEL_SETS_CTES},
-labelled AS (SELECT task_key, truth FROM label_sets JOIN tasks USING (task_key) WHERE text IS NOT NULL),
+labelled AS (
+    SELECT task_key, truth FROM label_sets JOIN tasks USING (task_key) WHERE text IS NOT NULL
+),
 vocabulary AS (SELECT DISTINCT unnest(truth) AS skill FROM labelled)
 SELECT task_key, skill, (dense_rank() OVER (ORDER BY skill) - 1)::INT AS skill_index,
        list_contains(truth, skill)::INT AS y

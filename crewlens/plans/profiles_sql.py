@@ -21,8 +21,8 @@ WHERE assignee_code IS NOT NULL
 """
 
 SKILL_EXPERIENCE = """
-SELECT *, coalesce((hours - min(hours) OVER own) / nullif(max(hours) OVER own - min(hours) OVER own, 0),
-                   0.5) AS norm
+SELECT *, coalesce((hours - min(hours) OVER own)
+                   / nullif(max(hours) OVER own - min(hours) OVER own, 0), 0.5) AS norm
 FROM (
     SELECT assignee_code, entry.skill, count(DISTINCT task_key) AS n_tasks,
            sum(round(coalesce(entry.hours, 0) * 3600)) / 3600 AS hours
@@ -50,7 +50,8 @@ WITH levels AS (
     FROM ({SKILL_EXPERIENCE}) JOIN ({EMPLOYEE_TENURE}) USING (assignee_code)
 ),
 untouched AS (FROM employees ANTI JOIN levels USING (employee_code))
-SELECT employee_code, row_number() OVER (PARTITION BY employee_code ORDER BY skill)::INT AS position,
+SELECT employee_code,
+       row_number() OVER (PARTITION BY employee_code ORDER BY skill)::INT AS position,
        skill, level, is_active, {STAMP} AS modified_at
 FROM levels JOIN ({EMPLOYEE_ACTIVITY}) USING (employee_code)
 UNION ALL

@@ -58,7 +58,8 @@ FROM projects WHERE coalesce(len(required_skills), 0) = 0
 
 UNPAIRED_ENTRIES = f"""
 WITH {_SIZED_CTES}
-SELECT task_key, position::INT AS position, if(n_candidates > n_skills, 'candidate', 'skill') AS kind,
+SELECT task_key, position::INT AS position,
+       if(n_candidates > n_skills, 'candidate', 'skill') AS kind,
        employee_name AS candidate_name, candidates[position].score AS score,
        t.skills[position].skill AS skill, t.skills[position].hours AS hours,
        shorter = 0 AS task_hidden

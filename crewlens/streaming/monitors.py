@@ -4,6 +4,10 @@ No row may be dropped for being late, so there is no watermark and the state kee
 delivery or page. The recommended session settings keep that state on disk, in RocksDB.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,6 +42,20 @@ HOURLY_FETCHES = Table(
 )
 
 
+def _each_once(stream: DataFrame, serial: str) -> DataFrame:
+    """Drop the copies of a row, across all batches.
+
+    Streaming deduplication sends every copy to the task that owns the id. Thinning each Arrow
+    batch first keeps a row that is resent without end from flooding that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[serial].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([serial])
+
+
 def _publish(aggregate: DataFrame, store: Store, table: Table) -> DataStreamWriter:
     """Upsert the groups that a batch changed. They are totals, so writing them twice is safe."""
 
@@ -49,11 +67,13 @@ def _publish(aggregate: DataFrame, store: Store, table: Table) -> DataStreamWrit
 
 def sighting_updates(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Maintain how often, and between which dates, each person was seen on an issue."""
-    sightings = (
+    deliveries = (
         pseudonymize_tasks(flatten_issues(unpack_feed(feed)))
         .where(F.col("assignee_code").isNotNull())
         .select("delivery_id", "assignee_code", task_date().alias("seen_at"))
-        .dropDuplicates(["delivery_id"])
+    )
+    sightings = (
+        _each_once(deliveries, "delivery_id")
         .groupBy("assignee_code")
         .agg(
             F.count("*").alias("n_deliveries"),
@@ -71,10 +91,9 @@ def current_activity(store: Store, clock: Clock) -> DataFrame:
 
 def fetch_error_updates(pages: DataFrame, store: Store) -> DataStreamWriter:
     """Maintain ``HOURLY_FETCHES``: pages, failures, throttling and issues per clock hour."""
+    summary = ("page_id", "fetched_at", "http_status", "is_good", "n_issues")
     hourly = (
-        parse_pages(pages)
-        .select("page_id", "fetched_at", "http_status", "is_good", "n_issues")
-        .dropDuplicates(["page_id"])
+        _each_once(parse_pages(pages).select(*summary), "page_id")
         .groupBy(hour_start(F.col("fetched_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_pages"),

@@ -21,7 +21,8 @@ def tfidf_weigher(training_texts, n_terms=None):
     idf = np.log((1 + len(documents)) / (1 + np.array([holders[term] for term in terms]))) + 1
 
     def weigh(texts):
-        matrix = np.array([[counts[term] for term in terms] for counts in map(_counts, texts)]) * idf
+        matrix = np.array([[counts[term] for term in terms] for counts in map(_counts, texts)])
+        matrix = matrix * idf
         lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
         return matrix / np.where(lengths > 0, lengths, 1)
 

@@ -1,38 +1,13 @@
 """Ranking, counting and assigning people, against versions that try every pair."""
 
 from collections import defaultdict
-from datetime import datetime, timedelta
-from random import Random
-
-import pytest
 
 from crewlens.operators.assignment import assign_open_tasks
 from crewlens.plans import recommend, recommend_sql, staffing, staffing_sql
 from crewlens.schemas import EMPLOYEES, TASKS
 from crewlens.sources.tables import read_tables
-from tests.support import assert_matches_sql, by_key, employee, rows, run_sql, task, write_tables
-
-
-def write_company(folder, n_people, n_tasks, n_skills, most_skills):
-    random = Random(5)
-    names = [f"skill {number}" for number in range(n_skills)]
-
-    def ratings():
-        chosen = random.sample(names, random.randint(0, most_skills))
-        return {name: random.choice([5.0, random.uniform(-1, 12)]) for name in chosen}
-
-    people = [employee(f"Person {n}", ratings(), n % 9 != 0) for n in range(n_people)]
-    tasks = [
-        task(
-            f"task {number}",
-            ratings(),
-            assignee_code=random.choice([None, random.choice(people)["employee_code"]]),
-            changed_at=datetime(2025, 7, 9) - timedelta(days=random.randrange(0, 200, 10)),
-            estimated_hours=random.choice([0.0, 0.1, 40.0, random.uniform(0, 30)]),
-        )
-        for number in range(n_tasks)
-    ]
-    return write_tables(folder, tasks=tasks, employees=people)
+from tests.company import write_company
+from tests.support import assert_matches_sql, by_key, rows, run_sql
 
 
 def test_ranking_is_exact_for_skill_sets_of_any_size(spark, tmp_path):

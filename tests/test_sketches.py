@@ -84,3 +84,9 @@ def test_terms_that_do_not_stand_out_are_counted_exactly(spark):
     found = rows(frequent_terms(frame("text string", [(" ".join(words),)]), k=8, tracked=8))
     expected = sorted(Counter(words).items(), key=lambda item: (-item[1], item[0]))[:8]
     assert [(row["term"], row["occurrences"]) for row in found] == expected
+
+
+@pytest.mark.parametrize("sentence, expected", [("aa bb aa", ["aa"]), (None, [])])
+def test_partitions_without_terms_do_not_disturb_the_sketch(as_if_large, sentence, expected):
+    found = rows(frequent_terms(frame("text string", [(sentence,)]), k=1))
+    assert [row["term"] for row in found] == expected

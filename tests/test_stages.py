@@ -62,7 +62,7 @@ def test_a_run_stops_at_the_failing_stage_and_can_be_restarted(spark, tiny_dir,
 
 
 def test_tagging_stores_predictions_and_keeps_old_tags_where_there_are_none(spark, tmp_path):
-    taught = [task(f"{word} {n}", text=f"{word} {n}") for word in ("query", "chat") for n in range(9)]
+    taught = [task(f"{w} {n}", text=f"{w} {n}") for w in ("query", "chat") for n in range(9)]
     fresh = [
         task("hit", {"old": 1.0}, text="QUERY", spent_seconds=7200, modified_at=LONG_AGO),
         task("miss", {"old": 1.0}, text="chat", modified_at=LONG_AGO),
