@@ -14,6 +14,7 @@ from crewlens.functions.tasks import (
     stored_estimate_seconds,
     task_month,
 )
+from crewlens.runtime.scratch import materialize
 from crewlens.runtime.skew import lookup
 
 
@@ -117,7 +118,7 @@ def outdated_tasks(before: DataFrame, changes: DataFrame, after: DataFrame) -> D
     """
     left = before.join(changes.select("task_key"), "task_key", "left_semi")
     projects = left.select("project_code").union(changes.select("project_code")).distinct()
-    in_projects = lookup(after, projects, "project_code", "left_semi")
+    in_projects = lookup(after, materialize(projects), "project_code", "left_semi")
     return in_projects.unionByName(changes.where(F.col("project_code").isNull()))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from crewlens import stages
 from crewlens.clock import DEFAULT_CLOCK, Clock
 from crewlens.operators import effort, sketches
-from crewlens.runtime.scratch import materialize
 from crewlens.schemas import ISSUE_FEED, PROJECTS, TASKS
 from crewlens.sources.store import Store
 from crewlens.sources.tables import read_table, read_tables
@@ -29,7 +28,7 @@ def refresh_estimates_after_merge(
     before = stages.estimate(store)
     changes = stages.merge_feed(store, read_table(spark, data_dir, ISSUE_FEED), clock)
     outdated = effort.outdated_tasks(before, changes, store.read(TASKS))
-    store.upsert(TASKS, effort.estimate_effort(materialize(outdated)))
+    store.upsert(TASKS, effort.estimate_effort(outdated))
     old = before.select("task_key", F.col("estimated_hours").alias("old_estimated_hours"))
     after = store.read(TASKS).join(old, "task_key", "left")
     return after.select("task_key", "old_estimated_hours", *_RESULTS)

@@ -59,11 +59,6 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
-def hash_first(key: Sequence[str]) -> list[Column | str]:
-    """A grouping key led by a hash, as task keys share long prefixes that make sorts slow."""
-    return [F.xxhash64(key[0]), *key]
-
-
 def training_partitions(rows: DataFrame, n_rows: int) -> int:
     """How many partitions suit a table that a model fit passes over again and again.
 

@@ -99,6 +99,8 @@ class Store:
         whole, *change_sets = layers
         if not change_sets:
             return whole
+        if len(change_sets) == 1:
+            return apply_changes(whole, change_sets[0], table)
         aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(change_sets))
         newest = latest_per_key(reduce(DataFrame.unionByName, aged), table.key, ["_age"])
         return apply_changes(whole, newest, table)

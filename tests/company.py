@@ -5,6 +5,9 @@ from random import Random
 
 from tests.support import employee, task, write_tables
 
+# The skill match at which tasks of each status go fastest, so that more is not always better.
+_FASTEST_MATCH = {"Open": 1.0, "Resolved": 0.5, "Closed": 0.0}
+
 
 def write_company(folder, n_people, n_tasks, n_skills, most_skills):
     """Write tasks and employees with up to ``most_skills`` each, and return the folder."""
@@ -15,16 +18,20 @@ def write_company(folder, n_people, n_tasks, n_skills, most_skills):
         chosen = random.sample(names, random.randint(0, most_skills))
         return {name: random.choice([5.0, random.uniform(-1, 12)]) for name in chosen}
 
-    people = [employee(f"Person {n}", ratings(), n % 9 != 0) for n in range(n_people)]
-    tasks = [
-        task(
+    def some_task(number):
+        wanted, person = ratings(), random.choice(people)
+        status = random.choice(["Open", *_FASTEST_MATCH])
+        held = {entry["skill"] for entry in person["skills"]}
+        misfit = abs(len(held & set(wanted)) / max(1, len(wanted)) - _FASTEST_MATCH[status])
+        return task(
             f"task {number}",
-            ratings(),
-            assignee_code=random.choice([None, random.choice(people)["employee_code"]]),
+            wanted,
+            status=status,
+            assignee_code=random.choice([None, person["employee_code"]]),
             changed_at=datetime(2025, 7, 9) - timedelta(days=random.randrange(0, 200, 10)),
-            spent_seconds=random.randrange(36_000),
-            estimated_hours=random.choice([0.0, 0.1, 40.0, random.uniform(0, 30)]),
+            spent_seconds=int(36_000 * misfit) + random.randrange(3600),
+            estimated_hours=random.choice([0.0, 0.1, 40.0, random.uniform(0, 60)]),
         )
-        for number in range(n_tasks)
-    ]
-    return write_tables(folder, tasks=tasks, employees=people)
+
+    people = [employee(f"Person {n}", ratings(), n % 9 != 0) for n in range(n_people)]
+    return write_tables(folder, tasks=list(map(some_task, range(n_tasks))), employees=people)

@@ -60,7 +60,7 @@ def test_odd_tasks_are_handed_out_until_nothing_fits(spark, odd_dir, as_if_large
 
 
 def test_scarce_people_get_the_same_tasks_in_any_row_order(spark, tmp_path):
-    folder = write_company(tmp_path, n_people=25, n_tasks=400, n_skills=3, most_skills=2)
+    folder = write_company(tmp_path, n_people=25, n_tasks=600, n_skills=3, most_skills=2)
     takers = check_assignment(spark, folder)
     tasks, employees = read_tables(spark, folder, TASKS, EMPLOYEES)
     again = assign_open_tasks(tasks.repartition(5), employees.orderBy("employee_code"))
