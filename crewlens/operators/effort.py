@@ -73,7 +73,7 @@ def _with_mean_seconds(tasks: DataFrame, basis: DataFrame) -> DataFrame:
     """Add the mean of ``basis`` that applies to each task; null if it keeps its estimate."""
     # An assigned task counts for its assignee and for the whole project, the null assignee here.
     counts_for = F.explode(F.array_distinct(F.array("assignee_code", F.lit(None))))
-    means = (
+    means = materialize(
         effort_totals(basis)
         .withColumn("counts_for", counts_for)
         .groupBy(F.array("project_code", "counts_for").alias("_group"))

@@ -63,17 +63,22 @@ def task_features(tasks: DataFrame) -> DataFrame:
     )
 
 
+def _skill_features(employees: DataFrame) -> DataFrame:
+    return employees.select(
+        "employee_code",
+        skill_set(F.col("skills.skill")).alias("held"),
+        list_length("skills").alias("n_employee_skills"),
+    )
+
+
 def employee_features(
     employees: DataFrame, tasks: DataFrame, clock: Clock, tenure: str = "ranking_tenure"
 ) -> DataFrame:
     """Per person, the ``held`` skill set, the list's length and tenure, 0 without tasks."""
-    tenures = assignee_tenure(tasks, clock).withColumnRenamed("assignee_code", "employee_code")
-    return employees.join(tenures, "employee_code", "left").select(
-        "employee_code",
-        skill_set(F.col("skills.skill")).alias("held"),
-        list_length("skills").alias("n_employee_skills"),
-        or_zero(tenure).alias("tenure"),
+    tenures = assignee_tenure(tasks, clock).select(
+        F.col("assignee_code").alias("employee_code"), F.col(tenure).alias("tenure")
     )
+    return _skill_features(employees).join(tenures, "employee_code", "left").fillna({"tenure": 0.0})
 
 
 def history_features(tasks: DataFrame, employees: DataFrame, clock: Clock) -> DataFrame:
@@ -81,20 +86,16 @@ def history_features(tasks: DataFrame, employees: DataFrame, clock: Clock) -> Da
 
     The target is efficiency: 1 for a task that took no time, 0 for the longest one.
     """
-    people = _profiled(employees).select(
-        F.col("employee_code").alias("assignee_code"),
-        skill_set(F.col("skills.skill")).alias("held"),
-        list_length("skills").alias("n_employee_skills"),
-    )
+    people = _skill_features(_profiled(employees))
+    people = people.withColumnRenamed("employee_code", "assignee_code")
     tenures = assignee_tenure(tasks, clock).select(
         "assignee_code", F.col("ranking_tenure").alias("tenure")
     )
     tagged = task_features(tasks.where(F.col("skills").isNotNull()))
     pairs = lookup(lookup(tagged, people, "assignee_code", "inner"), tenures, "assignee_code")
+    pairs = pairs.withColumn("longest_hours", longest_hours(history_tasks(tasks, employees)))
     longest = F.col("longest_hours")
-    return pairs.withColumn(
-        "longest_hours", longest_hours(history_tasks(tasks, employees))
-    ).withColumns(
+    return pairs.withColumns(
         {
             "skill_match": skill_match(F.col("wanted"), F.col("held")),
             "target": F.coalesce(F.try_divide(longest - actual_hours(), longest), F.lit(1.0)),

@@ -42,11 +42,12 @@ def merge_changes(
     """
     key = list(table.key)
     kept = [name for name in table.types if name not in batch.columns]
-    matched = stored.join(batch.select(*key), key, "left_semi").select(
-        *key, *kept, F.struct(F.lit(0), *revision).alias("_stored")
-    )
+    # The constant keeps the struct valid, and equal on both sides, for a table without revisions.
+    version = F.struct(F.lit(0), *revision)
+    matched = stored.join(batch.select(*key), key, "left_semi")
+    matched = matched.select(*key, *kept, version.alias("_stored"))
     merged = batch.join(matched, key, "left").withColumn("_is_new", F.col("_stored").isNull())
-    merged = merged.where(~or_false(F.col("_stored") > F.struct(F.lit(0), *revision)))
+    merged = merged.where(~or_false(F.col("_stored") > version))
     for name, value in (defaults or {}).items():
         merged = merged.withColumn(name, F.when(F.col("_is_new"), value).otherwise(F.col(name)))
     return table.conform(_with_new_ids(merged, stored, table))

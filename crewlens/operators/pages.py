@@ -1,11 +1,12 @@
 """From landed search pages to issue rows, and how well the fetching went."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.errors import InputError
 from crewlens.functions.expressions import is_filled, list_length, or_zero
 from crewlens.functions.page_json import description_json, issue_key, page_issues, parse_issue
+from crewlens.operators.issues import issue_columns
 from crewlens.runtime.scratch import materialize
 from crewlens.runtime.skew import lookup, spread
 from crewlens.schemas import FAILED_PAGES, KEYLESS_ISSUES
@@ -46,20 +47,6 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def issue_columns(fields: Column, description: Column) -> list[Column]:
-    """The loaded members of an issue's nested ``fields`` as flat columns, with values as sent."""
-    return [
-        fields["statuscategorychangedate"].alias("raw_date"),
-        fields["timespent"].try_cast("decimal(38,0)").try_cast("bigint").alias("timespent"),
-        fields["project"]["key"].alias("project_key"),
-        fields["assignee"]["displayName"].alias("assignee_name"),
-        fields["status"]["name"].alias("status"),
-        fields["issuetype"]["name"].alias("issue_type"),
-        fields["summary"].alias("summary"),
-        description.alias("description"),
-    ]
-
-
 def failed_pages(unpacked: DataFrame) -> DataFrame:
     """The pages that gave no usable answer, each once."""
     return unpacked.where(~F.col("is_good")).select(*FAILED_PAGES.columns).distinct()
