@@ -36,8 +36,8 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _list_jobs(_args: argparse.Namespace) -> None:
-    for name, job in ready_made_jobs().items():
-        print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
+    jobs = ready_made_jobs().items()
+    print("\n".join(f"{name:33}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
 
 
 def _run_job(args: argparse.Namespace) -> None:

@@ -2,7 +2,11 @@
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from crewlens.functions.skills import skill_set
 from crewlens.operators.assignment import assign_open_tasks
+from crewlens.operators.contenders import first_of_each_kind
 from crewlens.plans import recommend, recommend_sql, staffing, staffing_sql
 from crewlens.schemas import EMPLOYEES, TASKS
 from crewlens.sources.tables import read_tables
@@ -16,6 +20,23 @@ def test_ranking_is_exact_for_skill_sets_of_any_size(spark, tmp_path):
     assert_matches_sql(ranked, folder, recommend_sql.TOP_CANDIDATES)
 
 
+def test_the_first_of_each_kind_are_found_for_common_and_rare_skills(spark, tmp_path, as_if_large):
+    folder = write_company(tmp_path, n_people=300, n_tasks=200, n_skills=14, most_skills=5)
+    tasks, employees = read_tables(spark, folder, TASKS, EMPLOYEES)
+    names = skill_set(F.col("skills.skill"))
+    wanted_sets = tasks.select(names.alias("wanted")).distinct()
+    people = employees.select("employee_code", names, "is_active")
+    people = people.toDF("employee_code", "held", "band")
+
+    kinds, by_code = defaultdict(list), people.orderBy("employee_code").collect()
+    for (wanted,) in wanted_sets.collect():
+        for code, held, band in by_code:
+            kinds[tuple(wanted), band, len(set(wanted) & set(held))].append(code)
+    expected = sorted((kind[0], code) for kind, codes in kinds.items() for code in codes[:3])
+    found = first_of_each_kind(wanted_sets, people, 3).collect()
+    assert sorted((tuple(row.wanted), row.employee_code) for row in found) == expected
+
+
 def test_a_pool_of_two_gives_two_ranks(spark, tmp_path):
     folder = write_company(tmp_path, n_people=3, n_tasks=20, n_skills=3, most_skills=2)
     assert {row["rank"] for row in rows(recommend.top_candidates(spark, folder))} == {1, 2}
