@@ -10,7 +10,6 @@ from crewlens.operators.history import history_tasks, longest_hours
 from crewlens.operators.issues import TRACKER_COLUMNS
 from crewlens.operators.labels import labelled_examples
 from crewlens.operators.reports import reidentify_tasks
-from crewlens.runtime.scratch import scratch_path
 from crewlens.schemas import (
     CORE_TABLES,
     EMPLOYEES,
@@ -86,12 +85,14 @@ def stream_fetch_errors(
 def stream_tag_issues(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a naive Bayes tagger, then tag the latest state of each issue in the feed."""
-    store, model_dir = Store(spark, store_dir), scratch_path(spark, "tagger")
-    examples = labelled_examples(*read_tables(spark, data_dir, TASK_LABELS, TASKS))
-    fit_bayes(TrainingSet.of(examples)).save(model_dir)
-    model = LinearModel.load(spark, model_dir)
-    _replay_feed(spark, data_dir, lambda feed: tagging.tag_updates(feed, model, store))
+    """Tag the latest state of each issue in the feed by naive Bayes, trained once per store."""
+    store = Store(spark, store_dir)
+    if not LinearModel.is_saved(store):
+        examples = labelled_examples(*read_tables(spark, data_dir, TASK_LABELS, TASKS))
+        fit_bayes(TrainingSet.of(examples)).save(store)
+    _replay_feed(
+        spark, data_dir, lambda feed: tagging.tag_updates(feed, LinearModel.load(store), store)
+    )
     return store.read(tagging.ISSUE_TAGS)
 
 
