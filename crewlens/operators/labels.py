@@ -37,7 +37,7 @@ def labelled_examples(labels: DataFrame, tasks: DataFrame) -> DataFrame:
     """
     lines = materialize(labels.withColumn("line", F.monotonically_increasing_id()))
     texts = _texts(tasks).join(lines.select("task_key").distinct(), "task_key", "left_semi")
-    return lookup(lines, texts, "task_key", "inner", spread_by="line").select(
+    return lookup(lines, texts, "task_key", "inner", spread_by="line", hot_only=True).select(
         "line", "task_key", "text", skill_set(split_skills(F.col("skills"))).alias("skills")
     )
 

@@ -166,7 +166,8 @@ def count_qualified_staff(tasks: DataFrame, employees: DataFrame) -> DataFrame:
     answers = materialize(roster.occupants(counts, "needs").select(*demand, "n_qualified", only))
 
     assignees = staff.toDF("assignee_code", "levels")
-    return lookup(lookup(tagged, answers, demand), assignees, "assignee_code").select(
+    answered = lookup(tagged, answers, demand, hot_only=True)
+    return lookup(answered, assignees, "assignee_code").select(
         "task_key",
         or_zero("n_qualified").alias("n_qualified"),
         "only_employee_code",

@@ -10,6 +10,10 @@ from crewlens.runtime.scratch import materialize
 
 SALTS = 16
 
+# Where hot keys are counted: how many rows share a salt, and the most keys that get several.
+_ROWS_PER_SALT = 100_000
+_MAX_HOT_KEYS = 10_000
+
 # A Parquet input below this size may have fewer row groups than the cluster has cores.
 _FEW_SPLITS_BYTES = 256 << 20
 
@@ -25,12 +29,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    n_salts = F.ceil(F.count("*") / _ROWS_PER_SALT).cast("int").alias("_n_salts")
+    hot = facts.groupBy(*keys).agg(n_salts).where(F.col("_n_salts") > 1)
+    return materialize(hot.orderBy(F.desc("_n_salts")).limit(_MAX_HOT_KEYS))
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
     spread_by: str | Column = "task_key",
+    hot_only: bool = False,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``table`` with few rows per key.
 
@@ -39,14 +50,22 @@ def lookup(
     then come straight from a shuffle, so adaptive execution can split whatever is still too
     large; it cannot do that for a join that sits on an aggregate.
 
+    That copies the whole table for each salt. For one about as large as the facts, ``hot_only``
+    counts the facts' keys first and copies only the rows of the frequent ones.
+
     ``how`` is one of inner, left, left_semi and left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    n_salts = F.lit(SALTS)
+    if hot_only:
+        hot = F.broadcast(_hot_keys(facts, keys))
+        facts, table = facts.join(hot, keys, "left"), table.join(hot, keys, "left")
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_n_salts")
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

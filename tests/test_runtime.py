@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from crewlens.runtime import skew
 from crewlens.runtime.scratch import materialize, scratch_path
 from crewlens.runtime.skew import lookup, number_rows, ordered_slices, running_total
 from tests.support import assert_same_rows, frame, rows, settings
@@ -17,17 +18,26 @@ def hot_facts(spark):
     return spark.range(4000).select(F.col("id").alias("task_key"), key.alias("key"))
 
 
+@pytest.fixture(params=[False, True])
+def hot_only(request, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_SALT", 100)
+    return request.param
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
+def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how, hot_only):
     table = frame("key bigint, value string", [(0, "a"), (0, "b"), (3, "c"), (None, "d")])
     facts = hot_facts(spark)
-    assert_same_rows(rows(lookup(facts, table, "key", how)), rows(facts.join(table, "key", how)))
+    salted = lookup(facts, table, "key", how, hot_only=hot_only)
+    plain = facts.join(table, "key", how)
+    assert salted.columns == plain.columns
+    assert_same_rows(rows(salted), rows(plain))
 
 
-def test_a_salted_lookup_deals_a_hot_key_over_many_tasks(spark, as_if_large):
+def test_a_salted_lookup_deals_a_hot_key_over_many_tasks(spark, as_if_large, hot_only):
     facts = hot_facts(spark)
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        joined = lookup(facts, facts.groupBy("key").count(), "key")
+        joined = lookup(facts, facts.groupBy("key").count(), "key", hot_only=hot_only)
         placed = rows(joined.select("count", F.spark_partition_id().alias("task")))
     assert max(Counter(row["task"] for row in placed).values()) < len(placed) / 6
 
