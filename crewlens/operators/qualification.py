@@ -166,7 +166,7 @@ def count_qualified_staff(tasks: DataFrame, employees: DataFrame) -> DataFrame:
     answers = materialize(roster.occupants(counts, "needs").select(*demand, "n_qualified", only))
 
     assignees = staff.toDF("assignee_code", "levels")
-    answered = lookup(tagged, answers, demand, hot_only=True)
+    answered = lookup(tagged, answers, demand)
     return lookup(answered, assignees, "assignee_code").select(
         "task_key",
         or_zero("n_qualified").alias("n_qualified"),

@@ -3,7 +3,7 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from crewlens.errors import InputError
 from crewlens.runtime import files
@@ -43,3 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, tuple]:
+    """``materialize(rows)``, and the values of some aggregates over the written table."""
+    table = materialize(rows)
+    return table, tuple(table.agg(*measures).first())

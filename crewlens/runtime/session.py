@@ -1,10 +1,11 @@
 """Spark session settings, and helpers that belong to a session rather than to a table."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _ICU_CASE_MAPPING = "spark.sql.icu.caseMappings.enabled"
@@ -39,6 +40,40 @@ def prefer_jvm_case_mapping(spark: SparkSession) -> None:
         spark.conf.set(_ICU_CASE_MAPPING, "false")
 
 
+@contextmanager
+def scoped_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some settings for the jobs run inside the block, and then put them back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class PerWorker:
+    """Broadcasts an object of bounded size, which each Python worker unpacks once and then keeps.
+
+    Unlike a plain broadcast it carries this package's classes along, as Arrow functions do.
+    """
+
+    def __init__(self, spark: SparkSession, value) -> None:
+        self._broadcast = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    @property
+    def value(self):
+        """This worker's copy."""
+        held = self._broadcast.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held["packed"])
+        return held["value"]
+
+
 def local_table(spark: SparkSession, **columns) -> DataFrame:
     """A DataFrame over a few constant columns, handed to Spark as Arrow data."""
     return spark.createDataFrame(pa.table(columns))

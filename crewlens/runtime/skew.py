@@ -6,13 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewlens.runtime.scratch import materialize
+from crewlens.runtime.scratch import materialize, materialize_measuring
 
-SALTS = 16
-
-# Where hot keys are counted: how many rows share a salt, and the most keys that get several.
+# A key is hot if it has more rows than this, and more than one of so many equal shares.
 _ROWS_PER_SALT = 100_000
-_MAX_HOT_KEYS = 10_000
+_SHARES = 50_000
 
 # A Parquet input below this size may have fewer row groups than the cluster has cores.
 _FEW_SPLITS_BYTES = 256 << 20
@@ -29,10 +27,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    n_salts = F.ceil(F.count("*") / _ROWS_PER_SALT).cast("int").alias("_n_salts")
-    hot = facts.groupBy(*keys).agg(n_salts).where(F.col("_n_salts") > 1)
-    return materialize(hot.orderBy(F.desc("_n_salts")).limit(_MAX_HOT_KEYS))
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys with more rows than one task should join, and their ``_n_salts``; None if no key has.
+
+    A task's share is at least one in ``_SHARES`` of the rows, so there are at most that many keys.
+    """
+    counts = facts.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+    n_rows = F.col("_n_rows")
+    frequent, (total,) = materialize_measuring(counts.where(n_rows > _ROWS_PER_SALT), F.sum(n_rows))
+    if not total:
+        return None
+    share = max(_ROWS_PER_SALT, total / _SHARES)
+    n_salts = F.ceil(n_rows / share).cast("int").alias("_n_salts")
+    return frequent.where(n_rows > share).select(*keys, n_salts)
 
 
 def lookup(
@@ -41,28 +48,24 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: str | Column = "task_key",
-    hot_only: bool = False,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``table`` with few rows per key.
 
-    A table that passes ``fits_broadcast`` is broadcast. A larger one is joined on the key and a
-    salt hashed from ``spread_by``, which deals a hot key over ``SALTS`` partitions. Both sides
-    then come straight from a shuffle, so adaptive execution can split whatever is still too
-    large; it cannot do that for a join that sits on an aggregate.
-
-    That copies the whole table for each salt. For one about as large as the facts, ``hot_only``
-    counts the facts' keys first and copies only the rows of the frequent ones.
+    A table that passes ``fits_broadcast`` is broadcast. For a larger one the facts' keys are
+    counted first. A hot key is then dealt over tasks, in proportion to its rows, by a salt hashed
+    from ``spread_by``, and only its rows of the table are copied. Facts that are small enough to
+    broadcast cannot overload a task, and are joined as they are.
 
     ``how`` is one of inner, left, left_semi and left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    n_salts = F.lit(SALTS)
-    if hot_only:
-        hot = F.broadcast(_hot_keys(facts, keys))
-        facts, table = facts.join(hot, keys, "left"), table.join(hot, keys, "left")
-        n_salts = F.coalesce("_n_salts", F.lit(1))
+    hot = None if fits_broadcast(facts) else _hot_keys(facts, keys)
+    if hot is None:
+        return facts.join(table, keys, how)
+    facts, table = (rows.join(F.broadcast(hot), keys, "left") for rows in (facts, table))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_n_salts")
