@@ -19,6 +19,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
+def doc_key() -> Column:
+    """``doc``, a never-null join key that is equal only for rows with equal id and text."""
+    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("doc")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and the never-null ``text``."""
     return docs.select(doc_id(), whole_text())

@@ -1,9 +1,19 @@
 """Ready-made corpus jobs: each applies one operator to a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.llm import bpe, packing
+from crewlens.functions.expressions import or_false
+from crewlens.llm import (
+    bpe,
+    licenses,
+    line_templates,
+    near_duplicates,
+    packing,
+    quality,
+    similar_vectors,
+    toxicity,
+)
 from crewlens.llm.columns import id_count
 from crewlens.llm.token_store import TokenStore
 from crewlens.llm.tokenizing import vocabulary_path
@@ -35,6 +45,50 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     )
 
 
+def _is_held_out() -> Column:
+    return or_false(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from: all but a fifth, held out by id."""
+    return spark.read.parquet(f"{sf_dir}/labels.parquet").where(~_is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, sf_dir))
+    score = model.score(spark).alias("score")
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts, and whether the rules certified for its language keep it."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return quality.judge_quality(read_corpus_table(spark, sf_dir, "documents"), labels)
+
+
+def boilerplate_free_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs, and which lines those were."""
+    return line_templates.dropped_line_report(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near copies, by five-word shingles and a similarity of 0.8."""
+    return near_duplicates.near_duplicate_classes(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and component among those of its label, at a cosine of 0.93."""
+    return similar_vectors.link_similar_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def declared_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that every document declares, and where."""
+    return licenses.scan_licenses(read_corpus_table(spark, sf_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     docs = read_corpus_table(spark, sf_dir, "documents")
