@@ -91,6 +91,9 @@ class Dictionaries:
             compress = _compressor(self._trained[0]).compress
             self._usual = median_low(len(compress(_framed(window))) for window in toxic_windows)
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_compressors"}
+
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         return [_compressor(dictionary) for dictionary in self._trained]
