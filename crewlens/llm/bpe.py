@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from crewlens.errors import InputError
 from crewlens.llm.batches import flat_bytes, small_batches
 from crewlens.llm.columns import doc_id, texts_of
-from crewlens.llm.tokenizing import WordwiseEncoder
+from crewlens.llm.tokenizing import ENCODING_BYTES, WordwiseEncoder
 from crewlens.runtime.session import PerWorker
 
 # The split pattern of the public byte-level vocabularies. No merge crosses a border of a match.
@@ -134,7 +134,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, leaf_bytes: int = 8) -> D
     encoder = PerWorker(docs.sparkSession, RankEncoder(read_ranks(ranks_path), leaf_bytes))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=ENCODING_BYTES):
             ids = encoder.value.encode(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 

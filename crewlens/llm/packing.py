@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from crewlens.llm.batches import cut_bytes, places_in_runs, small_batches
 from crewlens.llm.columns import ID_BYTES, boxed, texts_of
 from crewlens.llm.lineage import written_down
-from crewlens.llm.tokenizing import JsonTokenizer
+from crewlens.llm.tokenizing import ENCODING_BYTES, JsonTokenizer
 from crewlens.runtime.session import PerWorker
 
 _STAIRCASES = 20
@@ -87,7 +87,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     tokenizer = PerWorker(docs.sparkSession, JsonTokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=ENCODING_BYTES):
             ids, n_ids = tokenizer.value.encode_terminated(batch["text"], end_id)
             doc, piece = places_in_runs(-(-n_ids // capacity))
             end = ((n_ids - 1) % capacity + 1)[doc] + piece * capacity

@@ -18,7 +18,7 @@ from crewlens.llm.batches import cut_bytes, small_batches
 from crewlens.llm.binary_files import read_files, write_files
 from crewlens.llm.columns import ID_BYTES, texts_of
 from crewlens.llm.lineage import written_down
-from crewlens.llm.tokenizing import JsonTokenizer
+from crewlens.llm.tokenizing import ENCODING_BYTES, JsonTokenizer
 from crewlens.runtime.session import PerWorker
 from crewlens.runtime.skew import running_total
 
@@ -45,7 +45,7 @@ class TokenStore:
         tokenizer = PerWorker(self.spark, JsonTokenizer(tokenizer_path))
 
         def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in small_batches(batches):
+            for batch in small_batches(batches, limit=ENCODING_BYTES):
                 ids, lengths = tokenizer.value.encode_terminated(batch["text"], end_id)
                 yield from zip(batch["doc_id"].to_pylist(), np.split(ids, np.cumsum(lengths)))
 

@@ -1,24 +1,36 @@
 """Turning batches of texts into token ids, with each distinct word encoded only once."""
 
 import os
+import string
 from array import array
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from crewlens.errors import InputError
 from crewlens.llm.batches import cut_bytes, flat_bytes
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 48
+# Texts are best encoded this many bytes at a time: each call scans the remembered words once.
+ENCODING_BYTES = 6 << 20
 
-# First bytes of UTF-8 characters that are never white space.
-_STARTS_A_WORD = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5])
+_REMEMBERED_BYTES = 48 << 20
 
-_PROBE = "It's one  of the\n 12 000 ways, in the end , to say: año   日本 \t ok. "
+# Classes of UTF-8 bytes, as bit flags. A solid byte starts a character that is never white space.
+_BLANK, _SOLID, _LETTER, _NOT_LETTER = 1, 2, 4, 8
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_CLASSES = (
+    _BLANK * np.isin(_BYTES, list(b" \t\n\r"))
+    + _SOLID * np.isin(_BYTES, np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5])
+    + _LETTER * _IS_LETTER
+    + _NOT_LETTER * (~_IS_LETTER & (_BYTES < 0x80))
+).astype(np.uint8)
+
+_PROBE = "It's one  of the\n 12 000 ways (e.g. mp3, x-ray_tube),\nto say: año   日本 \t ok. "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -29,15 +41,29 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts may be cut: at the blank before a word, and at the end of ASCII letters."""
+    classes = np.frombuffer(data.tobytes().translate(_CLASSES), np.uint8)
+    # The flags are laid out so that this pairs blank with solid, and letter with not-letter.
+    pairs = classes[:-1] & (classes[1:] >> 1)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[: len(pairs)] = pairs & _BLANK
+    is_cut[offsets - 1] = False  # a text's last blank does not lead into the next text
+    is_cut[1:-1] |= pairs & _LETTER > 0
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 class WordwiseEncoder:
-    """Encodes texts for a tokenizer that always starts a token at a space before a word.
+    """Encodes texts for a tokenizer whose tokens never reach from one word into the next.
 
-    Texts are cut at those spaces, and ``encode_words`` sees only words that this worker does not
-    remember. Broadcast the encoder: its memory then lasts from one task to the next.
+    Texts are cut into words, and ``encode_words`` sees only those that this encoder does not
+    remember. As a ``PerWorker`` value its bounded memory lasts from one task to the next.
     """
 
     def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
+        self._was_useful = np.zeros(0, bool)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The packed ids of each word."""
@@ -46,26 +72,27 @@ class WordwiseEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = _STARTS_A_WORD[data[spaces + 1]]
-        is_cut[offsets - 1] = False  # a text's last space does not lead into the next text
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_starts(data, offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_numpy(False)), pa.binary())
-        ids, word_offsets = flat_bytes(encoded.take(words.indices))
+        ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return cut_bytes(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = {word: self._known[word] for word in words if word in self._known}
-        found = list(map(self._known.get, words))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(new, self.encode_words([word.decode() for word in words[new]])):
-            found[index] = ids
-            if len(words[index]) <= _LONGEST_REMEMBERED:
-                self._known[words[index]] = ids
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        is_wanted = wanted_as >= 0
+        entries = np.full(len(words), -1)
+        entries[wanted_as[is_wanted]] = np.flatnonzero(is_wanted)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        new_ids = self.encode_words(new.cast(pa.string()).to_numpy(False).tolist())
+        known = pa.concat_arrays([self._words, new])
+        ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.binary())])
+        was_useful = np.pad(self._was_useful | is_wanted, (0, len(new)))
+        found = ids.take(entries)
+        if known.nbytes + ids.nbytes > _REMEMBERED_BYTES:
+            known, ids = known.filter(was_useful), ids.filter(was_useful)
+            was_useful = np.zeros(len(known), bool)
+        self._words, self._ids, self._was_useful = known, ids, was_useful
         return found
 
 
@@ -73,7 +100,7 @@ class JsonTokenizer(WordwiseEncoder):
     """A tokenizer file of the ``tokenizers`` library, read once by the submitting process.
 
     No special tokens are added, and their spellings inside a text are ordinary text. A tokenizer
-    whose ids change when a probe text is cut at its spaces is given whole texts instead.
+    whose ids change when a probe text is cut into words is given whole texts instead.
     """
 
     def __init__(self, path: str) -> None:
@@ -89,7 +116,7 @@ class JsonTokenizer(WordwiseEncoder):
         return tokenizer
 
     @cached_property
-    def _cuts_at_spaces(self) -> bool:
+    def _keeps_words_apart(self) -> bool:
         return super().encode(pa.array([_PROBE])).to_pylist() == self.encode_words([_PROBE])
 
     def encode_words(self, words: list[str]) -> list[bytes]:
@@ -97,7 +124,7 @@ class JsonTokenizer(WordwiseEncoder):
         return [array("I", encode(word, add_special_tokens=False).ids).tobytes() for word in words]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self._cuts_at_spaces:
+        if self._keeps_words_apart:
             return super().encode(texts)
         return pa.array(self.encode_words(texts.to_pylist()), pa.binary())
 
