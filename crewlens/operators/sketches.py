@@ -10,7 +10,6 @@ from crewlens.functions.tasks import is_backlog, task_date, task_month
 from crewlens.functions.text import terms
 from crewlens.operators.terms import commonest_terms, fit_vocabulary
 from crewlens.runtime.scratch import materialize
-from crewlens.runtime.session import prefer_jvm_case_mapping
 from crewlens.runtime.skew import spread
 
 _PERCENTS = (50, 90, 99)
@@ -79,7 +78,6 @@ def frequent_terms(texts: DataFrame, k: int, tracked: int = _TRACKED_TERMS) -> D
     The sketch only names terms that stand out from its error. If fewer than ``k`` do, the terms
     are counted exactly instead.
     """
-    prefer_jvm_case_mapping(texts.sparkSession)
     texts = spread(texts.select("text"))
     # Sketches are merged in two steps, so that no task receives one from every partition.
     n_mergers = math.isqrt(texts.sparkSession.sparkContext.defaultParallelism)

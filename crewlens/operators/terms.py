@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.text import term_counts
-from crewlens.runtime.session import prefer_jvm_case_mapping
 from crewlens.runtime.skew import lookup
 
 
 def count_terms(texts: DataFrame, carried: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """One row per text and distinct term. ``keep_empty`` gives a text without terms a null one."""
-    prefer_jvm_case_mapping(texts.sparkSession)
     expand = F.inline_outer if keep_empty else F.inline
     return texts.select(*carried, expand(term_counts(F.col("text"))))
 

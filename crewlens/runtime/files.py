@@ -1,5 +1,9 @@
 """Small file-system questions, answered through Hadoop so that any Spark path works."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -28,10 +32,26 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return system.createNewFile(location)
 
 
-def create_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def _create_folder(spark: SparkSession, path: str):
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
+    return system, location
+
+
+def create_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends."""
+    system, location = _create_folder(spark, path)
     system.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a fresh name inside ``parent``, and remove it after the block."""
+    path = f"{parent}/temporary-{uuid4().hex}"
+    system, location = _create_folder(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +12,7 @@ from crewlens.errors import InputError
 from crewlens.runtime import files
 
 _run_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,24 +27,42 @@ def _shared_folder(spark: SparkSession) -> str:
     return named
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
+def _run_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
         folder = f"{shared.rstrip('/')}/crewlens-{uuid4().hex}"
         files.create_transient_folder(spark, folder)
         _run_folders[run] = folder
-    return f"{_run_folders[run]}/{purpose}-{uuid4().hex}"
+    return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application.
+
+    Inside a ``scratch_scope`` it lasts only as long as that.
+    """
+    return f"{_scope.get() or _run_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, and remove that folder afterwards."""
+    with files.temporary_folder(spark, _run_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read that back.
 
     This cuts the lineage, lets later steps prune columns, and tells the optimizer the true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = path or scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -3,13 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_ICU_CASE_MAPPING = "spark.sql.icu.caseMappings.enabled"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,7 +19,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    _ICU_CASE_MAPPING: "false",
+    # The ICU case tables scan every code point when first used, which stalls each new executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -30,16 +30,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("crewlens").config(map=options).getOrCreate()
 
 
-def prefer_jvm_case_mapping(spark: SparkSession) -> None:
-    """Lower-case with the JVM's Unicode tables, unless the session has made its own choice.
-
-    Spark's ICU variant scans every code point when first used, which stalls each new executor
-    for many seconds.
-    """
-    if spark.conf.get(_ICU_CASE_MAPPING, None) is None:
-        spark.conf.set(_ICU_CASE_MAPPING, "false")
-
-
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change some settings for the jobs run inside the block, and then put them back."""
@@ -82,5 +72,8 @@ def local_table(spark: SparkSession, **columns) -> DataFrame:
 def concurrently(spark: SparkSession, job: Callable, items: Iterable, threads: int = 8) -> list:
     """Submit one Spark job per item side by side, and return the results in order."""
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

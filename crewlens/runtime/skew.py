@@ -81,13 +81,13 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
-def training_partitions(rows: DataFrame, n_rows: int) -> int:
+def training_partitions(n_rows: int) -> int:
     """How many partitions suit a table that a model fit passes over again and again.
 
-    A task should have at least 10,000 rows to be worth launching, and at most a million.
+    A task should have at least 10,000 rows to be worth launching, and at most a million. Seeded
+    draws follow the layout, so it depends on the rows alone and not on the cluster.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(n_rows / 10_000)), math.ceil(n_rows / 1_000_000))
+    return max(1, min(256, math.ceil(n_rows / 10_000)), math.ceil(n_rows / 1_000_000))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

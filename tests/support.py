@@ -1,9 +1,10 @@
 """Building small tables and comparing results. All names and texts in tests are made up."""
 
 import hashlib
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from itertools import count
 
@@ -139,6 +140,12 @@ def rows(result):
     return result.toArrow().to_pylist()
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def by_key(result, *key):
     """The rows of a result by their key, which must be unique."""
     found = rows(result) if not isinstance(result, list) else result

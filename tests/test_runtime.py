@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewlens.runtime import skew
-from crewlens.runtime.scratch import materialize, scratch_path
+from crewlens.runtime.scratch import materialize, scratch_path, scratch_scope
+from crewlens.runtime.session import concurrently
 from crewlens.runtime.skew import lookup, number_rows, ordered_slices, running_total
 from tests.support import assert_same_rows, frame, rows, settings
 
@@ -18,30 +19,34 @@ def hot_facts(spark):
     return spark.range(4000).select(F.col("id").alias("task_key"), key.alias("key"))
 
 
-@pytest.fixture(params=[False, True])
-def hot_only(request, monkeypatch):
+@pytest.fixture
+def small_shares(monkeypatch):
     monkeypatch.setattr(skew, "_ROWS_PER_SALT", 100)
-    return request.param
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how, hot_only):
+def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how, small_shares):
     table = frame("key bigint, value string", [(0, "a"), (0, "b"), (3, "c"), (None, "d")])
     facts = hot_facts(spark)
-    salted = lookup(facts, table, "key", how, hot_only=hot_only)
+    salted = lookup(facts, table, "key", how)
     plain = facts.join(table, "key", how)
     assert salted.columns == plain.columns
     assert_same_rows(rows(salted), rows(plain))
 
 
-def test_a_salted_lookup_deals_a_hot_key_over_many_tasks(spark, as_if_large, hot_only):
+def test_a_salted_lookup_deals_a_hot_key_over_many_tasks(spark, as_if_large, small_shares):
     facts = hot_facts(spark)
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        joined = lookup(facts, facts.groupBy("key").count(), "key", hot_only=hot_only)
+        joined = lookup(facts, facts.groupBy("key").count(), "key")
         placed = rows(joined.select("count", F.spark_partition_id().alias("task")))
     assert max(Counter(row["task"] for row in placed).values()) < len(placed) / 6
 
 
+def test_only_hot_keys_are_salted_and_in_proportion_to_their_rows(spark, small_shares):
+    assert skew._hot_keys(hot_facts(spark), ["key"]).collect() == [(0, 20)]
+    assert skew._hot_keys(hot_facts(spark).where("key > 0"), ["key"]) is None
+
+
 @pytest.mark.parametrize("group", [["name"], []])
 def test_running_totals_carry_over_between_slices(as_if_large, group):
     random = Random(1)
@@ -69,6 +74,15 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert table.count() == 3
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        folder = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+        concurrently(spark, lambda n: materialize(spark.range(n)), [1, 2])
+        assert len(list(folder.iterdir())) == 2
+    assert not folder.exists() and lasting.count() == 3
+
+
 @pytest.mark.parametrize("other", [[{"a": [1.001]}], [{"a": None}], [{"a": [1.0]}] * 2, []])
 def test_the_row_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
