@@ -19,3 +19,7 @@ class StageError(CrewlensError):
     def __init__(self, stage: str, cause: Exception):
         super().__init__(f"stage '{stage}' failed: {cause}")
         self.stage = stage
+
+
+class ConvergenceWarning(RuntimeWarning):
+    """A model fit ran out of iterations. Its result is usable, but not the optimum."""

@@ -4,15 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.clock import Clock
-from crewlens.errors import InputError
 from crewlens.functions.expressions import list_length, or_blank
 from crewlens.functions.skills import no_skills, skill_entries, skill_set, split_skills
 from crewlens.functions.tasks import actual_hours
 from crewlens.runtime.scratch import materialize
-from crewlens.runtime.skew import lookup
-
-# Every labelled skill gets a classifier of its own. More than this is taken for a broken file.
-MAX_SKILLS = 1000
+from crewlens.runtime.skew import lookup, number_rows
 
 
 def _texts(tasks: DataFrame) -> DataFrame:
@@ -58,19 +54,28 @@ def missing_label_keys(labels: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
-def skill_frequencies(examples: DataFrame, copies: Column | int = 1) -> dict[str, int]:
-    """How many examples have each skill, by name in code-point order."""
+def skill_counts(examples: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """Each ``skill`` with ``n_with``, the number of examples that have it."""
     skills = examples.select(F.explode("skills").alias("skill"), F.lit(copies).alias("copies"))
-    counted = skills.groupBy("skill").agg(F.sum("copies")).take(MAX_SKILLS + 1)
-    if len(counted) > MAX_SKILLS:
-        raise InputError(f"the labels name more than {MAX_SKILLS} different skills")
-    return dict(sorted(counted))
+    return materialize(skills.groupBy("skill").agg(F.sum("copies").alias("n_with")))
+
+
+def skill_catalogue(examples: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """The ``skill_counts``, with a ``skill_index`` from 0 in code-point order."""
+    numbered = number_rows(skill_counts(examples, copies), "skill_index", [], ["skill"])
+    return materialize(numbered.withColumn("skill_index", F.col("skill_index").cast("int")))
+
+
+def with_every_skill(rows: DataFrame, catalogue: DataFrame, spread_by: str) -> DataFrame:
+    """Each row once for each skill of a catalogue, whose columns it gains."""
+    indices = F.posexplode(F.array_repeat(F.lit(0), catalogue.count())).alias("skill_index", "_")
+    cells = rows.select("*", indices).drop("_")
+    return lookup(cells, catalogue, "skill_index", "inner", spread_by)
 
 
 def binarize_labels(labelled: DataFrame) -> DataFrame:
     """A 0/1 target ``y`` for each labelled task and each skill of the sorted vocabulary."""
-    vocabulary = F.lit(list(skill_frequencies(labelled))).cast("array<string>")
-    cells = labelled.select("*", F.posexplode(vocabulary).alias("skill_index", "skill"))
+    cells = with_every_skill(labelled, skill_catalogue(labelled), "task_key")
     y = F.array_contains("skills", F.col("skill")).cast("int")
     return cells.select("task_key", "skill", "skill_index", y.alias("y"))
 

@@ -8,7 +8,7 @@ from crewlens.clock import DEFAULT_CLOCK, Clock
 from crewlens.functions.expressions import position_from_one
 from crewlens.functions.tasks import task_date
 from crewlens.models.scaling import Scaler
-from crewlens.models.shortlists import rank_by_model
+from crewlens.models.shortlists import promising_people, rank_by_model
 from crewlens.models.suitability import BoostingSettings, SuitabilityModel
 from crewlens.operators import candidates, capacity, history
 from crewlens.operators.history import PAIR_FEATURES
@@ -37,31 +37,38 @@ def standardized_features(
     return features.select("task_key", *map(scaler.scaled, PAIR_FEATURES))
 
 
+def _suitability_model(
+    spark: SparkSession,
+    data_dir: str,
+    clock: Clock,
+    settings: BoostingSettings,
+    model_dir: str | None,
+) -> SuitabilityModel:
+    """The model saved in ``model_dir``, or else a new one, which is saved there if it is named."""
+    if model_dir and SuitabilityModel.is_saved(spark, model_dir):
+        return SuitabilityModel.load(spark, model_dir)
+    model = SuitabilityModel.fit(*read_tables(spark, data_dir, TASKS, EMPLOYEES), clock, settings)
+    if model_dir:
+        model.save(model_dir)
+    return model
+
+
 def fit_suitability_model(
     spark: SparkSession,
     data_dir: str,
     clock: Clock = DEFAULT_CLOCK,
     settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Fit the suitability model, and set its score beside the target of each past assignment."""
-    model = SuitabilityModel.fit(*read_tables(spark, data_dir, TASKS, EMPLOYEES), clock, settings)
+    model = _suitability_model(spark, data_dir, clock, settings, model_dir)
     return model.score(model.history).select("task_key", "assignee_code", "target", "score")
 
 
-def _learned_shortlists(
-    tasks: DataFrame,
-    employees: DataFrame,
-    asked: DataFrame,
-    clock: Clock,
-    settings: BoostingSettings,
-) -> DataFrame:
-    model = SuitabilityModel.fit(tasks, employees, clock, settings)
-    people = history.employee_features(history.active_employees(employees), tasks, clock)
-    tagged = asked.where(F.col("skills").isNotNull())
-    described = model.describe_tasks(
-        tagged.select("task_key", "skills", "status", "issue_type", "text")
-    )
-    return rank_by_model(model, materialize(described), people)
+def _described(model: SuitabilityModel, tasks: DataFrame) -> DataFrame:
+    tagged = tasks.where(F.col("skills").isNotNull())
+    asked = tagged.select("task_key", "skills", "status", "issue_type", "text")
+    return materialize(model.describe_tasks(asked))
 
 
 def rank_staff_for_unassigned_tasks(
@@ -69,22 +76,29 @@ def rank_staff_for_unassigned_tasks(
     data_dir: str,
     clock: Clock = DEFAULT_CLOCK,
     settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The three active people whom the suitability model likes best for each unassigned task."""
     tasks, employees = read_tables(spark, data_dir, TASKS, EMPLOYEES)
+    model = _suitability_model(spark, data_dir, clock, settings, model_dir)
+    people = history.employee_features(history.active_employees(employees), tasks, clock)
     unassigned = tasks.where(F.col("assignee_code").isNull())
-    return _learned_shortlists(tasks, employees, unassigned, clock, settings)
+    return rank_by_model(model, _described(model, unassigned), people)
 
 
-def learned_shortlists(
+def approx_learned_shortlists(
     spark: SparkSession,
     data_dir: str,
     clock: Clock = DEFAULT_CLOCK,
     settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """The model's best three for every tagged task, at a cost that ignores the head count."""
+    """Nearly the model's best three for every tagged task, from the people who usually win."""
     tasks, employees = read_tables(spark, data_dir, TASKS, EMPLOYEES)
-    return _learned_shortlists(tasks, employees, tasks, clock, settings)
+    model = _suitability_model(spark, data_dir, clock, settings, model_dir)
+    people = history.employee_features(history.active_employees(employees), tasks, clock)
+    described = _described(model, tasks)
+    return rank_by_model(model, described, promising_people(model, described, people))
 
 
 def recommend_assignees(

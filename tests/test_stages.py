@@ -12,6 +12,7 @@ from crewlens.models.forest import ForestSettings
 from crewlens.models.suitability import BoostingSettings
 from crewlens.operators.candidates import gate_stored_candidates
 from crewlens.plans import effort_sql, labels_sql
+from crewlens.plans.full_run import run_all_stages
 from crewlens.plans.ingest import landing_folder
 from crewlens.plans.labels import label_file
 from crewlens.schemas import EMPLOYEES, ISSUE_PAGES, TASKS, TRACKED_PROJECTS, UNMATCHED_LABELS
@@ -22,6 +23,7 @@ from tests.support import (
     LONG_AGO,
     assert_matches_sql,
     by_key,
+    code,
     frame,
     issue,
     page,
@@ -61,6 +63,27 @@ def test_a_run_stops_at_the_failing_stage_and_can_be_restarted(spark, tiny_dir,
     assert verdicts and all(row["passes"] for row in verdicts)
 
 
+def test_the_full_run_with_its_default_models_leads_from_pages_to_candidates(spark, tmp_path):
+    def sent(number):
+        person, summary = [("Ana", "slow query"), ("Bo", "broken layout")][number % 2]
+        fields = {"statuscategorychangedate": "2025-06-20T10:00:00.000+0200", "timespent": 3600}
+        return issue(f"ALPHA-{number}", person, summary=summary, **fields)
+
+    folder = write_tables(
+        tmp_path,
+        issue_pages=[page(1, map(sent, range(12)))],
+        tracked_projects=[("ALPHA",)],
+        tasks=[task(f"{w} {n}", text=f"{w} n{n}") for w in ("query", "layout") for n in range(9)],
+        task_labels=[(f"{w} {n}", w) for w in ("query", "layout") for n in range(9)],
+    )
+    found = by_key(run_all_stages(spark, folder), "task_key")
+    for number in range(12):
+        row = found[f"{code('ALPHA')}-{number}"]
+        assert row["skills"] == [["query", "layout"][number % 2]]
+        assert row["candidates"] == [row["assignee_code"]] and row["assignee_in_candidates"]
+        assert (row["actual_hours"], row["estimated_hours"], row["well_estimated"]) == (1, 1, True)
+
+
 def test_tagging_stores_predictions_and_keeps_old_tags_where_there_are_none(spark, tmp_path):
     taught = [task(f"{w} {n}", text=f"{w} {n}") for w in ("query", "chat") for n in range(9)]
     fresh = [
