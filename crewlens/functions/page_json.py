@@ -1,8 +1,12 @@
 """Reading the JSON body of a landed search page."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crewlens.functions.deep_json import strict_decoder, walk_json
 from crewlens.functions.expressions import once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -21,6 +25,9 @@ _ISSUE = """
         description: string>
 """
 
+# The members of an issue that are read as objects.
+_OBJECTS = {"fields": dict.fromkeys(("project", "assignee", "status", "issuetype"), {})}
+
 
 def page_issues(http_status: Column, body: Column) -> Column:
     """The raw JSON of each issue on a good page; null for a failed page.
@@ -29,7 +36,8 @@ def page_issues(http_status: Column, body: Column) -> Column:
     array. Spark's parser ignores whatever follows the first value, so the body is parsed as the
     first of exactly two list items. The second is a checksum that the body cannot supply itself.
 
-    The parser refuses a body nested more than 1,000 levels deep, so that page counts as failed.
+    The parser also refuses some valid bodies, such as those nested more than 1,000 levels deep.
+    ``reread_issues`` has the last word on whatever it refuses.
     """
     seal = F.xxhash64(body)
     sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
@@ -42,6 +50,57 @@ def page_issues(http_status: Column, body: Column) -> Column:
     return F.when(http_status == 200, once(parsed, issues_if_whole))
 
 
+class _Number(str):
+    """A JSON number, as it was spelled."""
+
+
+def _spelled(node) -> str:
+    if isinstance(node, dict):
+        members = [f"{json.dumps(name)}:{_spelled(value)}" for name, value in node.items()]
+        return f"{{{','.join(members)}}}"
+    if isinstance(node, list):
+        return f"[{','.join([_spelled(item) for item in node])}]"
+    return str(node) if isinstance(node, _Number) else json.dumps(node)
+
+
+def _shallow(node, objects: dict | None):
+    """The node with every value, but for the expected objects, as the string that Spark makes."""
+    if objects is None or not isinstance(node, dict):
+        return node if node is None or type(node) is str else _spelled(node)
+    members = {name: _shallow(value, objects.get(name)) for name, value in node.items()}
+    if type(node.get("description")) is str:
+        members["description"] = _spelled(node["description"])
+    return members
+
+
+def _shallow_issues(page) -> list[str] | None:
+    issues = page.get("issues") if isinstance(page, dict) else None
+    if not isinstance(issues, list):
+        return None
+    return [json.dumps(_shallow(issue, _OBJECTS)) for issue in issues]
+
+
+def _reread(bodies: pa.Array) -> pa.Array:
+    decoder = strict_decoder(_Number)
+
+    def issues(body: str | None) -> list[str] | None:
+        try:
+            return walk_json(body or "null", decoder, _shallow_issues)
+        except ValueError:
+            return None
+
+    return pa.array(map(issues, bodies.to_pylist()), pa.list_(pa.string()))
+
+
+def reread_issues(body: Column) -> Column:
+    """The issues of a valid body of any depth, read in Python; null for any other body.
+
+    Each issue comes back shallow enough for ``parse_issue``, with its description as a string that
+    holds its JSON.
+    """
+    return F.arrow_udf(_reread, "array<string>")(body)
+
+
 def parse_issue(issue: Column) -> Column:
     """One issue's JSON as a struct of ``key`` and ``fields``."""
     return F.from_json(issue, _ISSUE, _STRICT_JSON)

@@ -5,13 +5,12 @@ can follow neither, so this one step runs in Python, on Arrow batches.
 """
 
 import json
-import json.scanner
-import sys
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crewlens.functions.deep_json import strict_decoder, walk_json
 from crewlens.functions.text import WHITE_SPACE
 
 
@@ -29,39 +28,15 @@ def _text_of(node) -> str:
     return " ".join(parts).strip(WHITE_SPACE)
 
 
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_int=float, parse_constant=_refuse)
-
-
-def _text_of_deep(document: str) -> str:
-    # Calls between Python functions use no C stack, so with the pure-Python scanner the
-    # recursion limit can safely follow the length of the document.
-    decoder = _decoder()
-    decoder.scan_once = json.scanner.py_make_scanner(decoder)
-    limit = sys.getrecursionlimit()
-    sys.setrecursionlimit(limit + 2 * len(document))
-    try:
-        return _text_of(decoder.decode(document))
-    finally:
-        sys.setrecursionlimit(limit)
-
-
 def _plain_text(document: str | None, decoder: json.JSONDecoder) -> str:
     try:
-        try:
-            return _text_of(decoder.decode(document or "null"))
-        except RecursionError:
-            return _text_of_deep(document)
+        return walk_json(document or "null", decoder, _text_of)
     except ValueError:
         return ""
 
 
 def _plain_texts(documents: pa.Array) -> pa.Array:
-    decoder = _decoder()
+    decoder = strict_decoder(float)
     texts = (_plain_text(document, decoder) for document in documents.to_pylist())
     # JSON can spell half a surrogate pair, which has no UTF-8 form.
     return pa.array([text.encode(errors="replace") for text in texts], pa.string())

@@ -54,9 +54,7 @@ def keyless_deliveries(issues: DataFrame) -> DataFrame:
     return issues.where(~is_filled("issue_key")).select(*KEYLESS_DELIVERIES.columns).distinct()
 
 
-def flatten_issues(issues: DataFrame) -> DataFrame:
-    """Fill in defaults, read the date, and join summary and description into one ``text``."""
-    description = extract_rich_text(F.col("description"))
+def _with_defaults(issues: DataFrame) -> DataFrame:
     return issues.withColumns(
         {
             "issue_key": or_blank("issue_key"),
@@ -66,9 +64,18 @@ def flatten_issues(issues: DataFrame) -> DataFrame:
             "assignee_name": or_blank("assignee_name"),
             "status": or_blank("status"),
             "issue_type": or_blank("issue_type"),
-            "text": F.concat(or_blank("summary"), F.lit("\n"), description),
         }
-    ).drop("raw_date", "timespent", "project_key", "summary", "description")
+    ).drop("raw_date", "timespent", "project_key")
+
+
+def _with_text(issues: DataFrame) -> DataFrame:
+    text = F.concat(or_blank("summary"), F.lit("\n"), extract_rich_text(F.col("description")))
+    return issues.withColumn("text", text).drop("summary", "description")
+
+
+def flatten_issues(issues: DataFrame) -> DataFrame:
+    """Fill in defaults, read the date, and join summary and description into one ``text``."""
+    return _with_text(_with_defaults(issues))
 
 
 def pseudonymize_tasks(flat: DataFrame) -> DataFrame:
@@ -85,10 +92,16 @@ def pseudonymize_tasks(flat: DataFrame) -> DataFrame:
 def latest_tasks(
     issues: DataFrame, revision: Sequence[str], columns: Sequence[str] = TRACKER_COLUMNS
 ) -> DataFrame:
-    """One flat, pseudonymised row per task key: its copy with the highest revision."""
-    tasks = pseudonymize_tasks(flatten_issues(issues))
-    copies = tasks.select("task_key", *revision, *columns)
-    return latest_per_key(copies, ["task_key"], revision)
+    """One flat, pseudonymised row per task key: its copy with the highest revision.
+
+    Text is extracted afterwards, so the descriptions of the other copies are never parsed.
+    """
+    tasks = pseudonymize_tasks(_with_defaults(issues))
+    plain = [name for name in columns if name != "text"]
+    raw = ["summary", "description"] if "text" in columns else []
+    copies = tasks.select("task_key", *revision, *plain, *raw)
+    winners = latest_per_key(copies, ["task_key"], revision)
+    return (_with_text(winners) if raw else winners).select("task_key", *revision, *columns)
 
 
 def employee_directory(issues: DataFrame) -> DataFrame:

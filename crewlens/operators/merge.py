@@ -37,17 +37,18 @@ def merge_changes(
     """Lay a batch with distinct keys over the stored rows.
 
     Every column of the batch wins, nulls included. Other columns keep their stored value, and on
-    new rows take ``defaults`` or null. A batch row is dropped if the stored one has a higher
-    ``revision``, so batches may come late or twice.
+    new rows take ``defaults`` or null. A batch row is dropped if the stored one has the same
+    ``revision`` or a higher one, so batches may come late or twice.
     """
     key = list(table.key)
     kept = [name for name in table.types if name not in batch.columns]
-    # The constant keeps the struct valid, and equal on both sides, for a table without revisions.
+    # The constant keeps the struct valid for a table without revisions.
     version = F.struct(F.lit(0), *revision)
     matched = stored.join(batch.select(*key), key, "left_semi")
     matched = matched.select(*key, *kept, version.alias("_stored"))
     merged = batch.join(matched, key, "left").withColumn("_is_new", F.col("_stored").isNull())
-    merged = merged.where(~or_false(F.col("_stored") > version))
+    if revision:
+        merged = merged.where(~or_false(F.col("_stored") >= version))
     for name, value in (defaults or {}).items():
         merged = merged.withColumn(name, F.when(F.col("_is_new"), value).otherwise(F.col(name)))
     return table.conform(_with_new_ids(merged, stored, table))

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from crewlens.errors import InputError
 from crewlens.functions.expressions import is_filled, list_length, or_zero
-from crewlens.functions.page_json import description_json, issue_key, page_issues, parse_issue
+from crewlens.functions.page_json import (
+    description_json,
+    issue_key,
+    page_issues,
+    parse_issue,
+    reread_issues,
+)
 from crewlens.operators.issues import issue_columns
 from crewlens.runtime.scratch import materialize
 from crewlens.runtime.skew import lookup, spread
@@ -22,10 +28,20 @@ def tracked_pages(pages: DataFrame, tracked: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace each page's body by its ``issues``, their number and whether the page is good."""
-    parsed = pages.withColumn("issues", page_issues(F.col("http_status"), F.col("body")))
-    summary = {"is_good": F.col("issues").isNotNull(), "n_issues": list_length("issues")}
-    return parsed.drop("body").withColumns(summary)
+    """Replace each page's body by its ``issues``, their number and whether the page is good.
+
+    Only a body that the JVM's parser refuses is sent to Python, and is marked ``is_reread``.
+    """
+    status, body, issues = F.col("http_status"), F.col("body"), F.col("issues")
+    refused = F.when((status == 200) & issues.isNull(), body)
+    return (
+        pages.withColumn("issues", page_issues(status, body))
+        .withColumn("body", refused)
+        .withColumn("is_reread", issues.isNull())
+        .withColumn("issues", F.coalesce(issues, reread_issues(body)))
+        .withColumns({"is_good": issues.isNotNull(), "n_issues": list_length(issues)})
+        .drop("body")
+    )
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
@@ -35,15 +51,20 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     loading, setting aside and checking alike.
     """
     listed = parse_pages(pages).select(
-        *FAILED_PAGES.columns, "is_good", F.posexplode_outer("issues").alias("index", "json")
+        *FAILED_PAGES.columns,
+        "is_good",
+        "is_reread",
+        F.posexplode_outer("issues").alias("index", "json"),
     )
     fields = F.col("issue.fields")
+    as_json = description_json(F.col("json"), fields["description"])
+    description = F.when(F.col("is_reread"), fields["description"]).otherwise(as_json)
     return listed.withColumn("issue", parse_issue(F.col("json"))).select(
         *FAILED_PAGES.columns,
         "is_good",
         (F.col("index") + 1).alias("page_position"),
         F.col("issue.key").alias("issue_key"),
-        *issue_columns(fields, description_json(F.col("json"), fields["description"])),
+        *issue_columns(fields, description),
     )
 
 

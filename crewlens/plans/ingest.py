@@ -51,7 +51,8 @@ def _ingest(store: Store, data_dir: str, clock: Clock) -> list[DataFrame]:
 def scan_issue_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The issues on the good pages of tracked projects, as sent. Failed pages are set aside."""
     landed, tracked = read_tables(spark, data_dir, ISSUE_PAGES, TRACKED_PROJECTS)
-    unpacked = materialize(pages.unpack_pages(pages.tracked_pages(landed.distinct(), tracked)))
+    wanted = pages.tracked_pages(landed.dropDuplicates(["page_id"]), tracked)
+    unpacked = materialize(pages.unpack_pages(wanted))
     Store(spark, store_dir).upsert(FAILED_PAGES, pages.failed_pages(unpacked))
     pages.require_good_page(unpacked)
     return (

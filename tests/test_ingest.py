@@ -10,11 +10,12 @@ from crewlens.clock import DEFAULT_CLOCK
 from crewlens.errors import InputError, IntegrityError
 from crewlens.operators import integrity, merge
 from crewlens.operators.pages import unpack_pages
-from crewlens.plans import ingest, ingest_sql
+from crewlens.plans import ingest, ingest_sql, streams
 from crewlens.schemas import (
     CORE_TABLES,
     EMPLOYEES,
     FAILED_PAGES,
+    ISSUE_FEED,
     ISSUE_PAGES,
     KEYLESS_ISSUES,
     PROJECTS,
@@ -29,6 +30,7 @@ from tests.support import (
     assert_same_rows,
     by_key,
     code,
+    delivery,
     employee,
     frame,
     issue,
@@ -125,12 +127,46 @@ def test_members_of_the_wrong_type_spoil_only_themselves(spark):
     assert (found[1]["status"], found[1]["timespent"], found[1]["summary"]) == (None, None, "kept")
 
 
-def test_a_deep_description_is_read_and_one_too_deep_for_the_parser_fails_its_page(spark):
-    trees = ['{"content":' * depth + '{"text":"x"}' + "}" * depth for depth in (900, 3000)]
-    bodies = (f'{{"issues": [{{"fields": {{"description": {tree}}}}}]}}' for tree in trees)
+def deep_tree(depth):
+    return '{"content":' * depth + '{"text":"deep"}' + "}" * depth
+
+
+def test_pages_of_any_depth_give_the_same_issues(spark):
+    # Deliberately misshapen issues, made up for this test.
+    sent = [
+        issue("A-1", "Ana", description={"b": [1.5, None, True], "text": "é\n"}, timespent=60),
+        issue("A-2", description='{"text": "only a string"}', status="Open", summary=12),
+        {"fields": [1], "key": "A-3"},
+        "not an issue",
+        None,
+    ]
+    bodies = [f'{{"x": {deep_tree(n)}, "issues": {json.dumps(sent)}}}' for n in (1, 3000)]
+    bodies += [bodies[1] + "}", bodies[1].replace("issues", "other")]
     pages = frame(ISSUE_PAGES, [page(number, body=body) for number, body in enumerate(bodies)])
-    found = unpack_pages(pages).orderBy("page_id").select("is_good", "description").collect()
-    assert found == [(True, trees[0]), (False, None)]
+    found = rows(unpack_pages(pages).orderBy("page_id", "page_position").drop("page_id"))
+    for row in found:
+        row["description"] = json.loads(row["description"] or "null")
+    assert found[:5] == found[5:10]
+    assert [row["is_good"] for row in found] == [True] * 10 + [False] * 2
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_issue_pages, streams.stream_ingest_pages])
+def test_one_deep_description_costs_its_page_nothing(spark, tmp_path, job):
+    sent = [issue(f"ALPHA-{n}", summary="s", description={"text": "plain"}) for n in range(100)]
+    body = page(1, sent)["body"].replace('{"text": "plain"}', deep_tree(3000), 1)
+    folder = write_tables(tmp_path, issue_pages=[page(1, body=body)], tracked_projects=[("ALPHA",)])
+    job(spark, folder, str(tmp_path / "store"))
+    texts = [row["text"] for row in rows(Store(spark, str(tmp_path / "store")).read(TASKS))]
+    assert sorted(texts) == ["s\ndeep"] + ["s\nplain"] * 99
+
+
+def test_a_replayed_page_does_not_undo_a_later_delivery(spark):
+    store, opened = Store(spark), page(1, [issue("ALPHA-1", status={"name": "Open"})])
+    load(store, opened)
+    closed = delivery(5, issue("ALPHA-1", status={"name": "Closed"}))
+    stages.merge_feed(store, frame(ISSUE_FEED, [closed]), DEFAULT_CLOCK)
+    load(store, opened)
+    assert store.read(TASKS).select("status", "delivery_id").collect() == [("Closed", 5)]
 
 
 def test_every_kind_of_breach_is_counted_and_stored(spark, tmp_path):
