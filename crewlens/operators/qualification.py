@@ -54,11 +54,19 @@ def _z_order(shares: Column) -> Column:
     return F.aggregate(steps, F.lit(0).cast("bigint"), add_bit)
 
 
+def with_rarest_skill(wanted_sets: DataFrame, holding: DataFrame) -> DataFrame:
+    """Each ``wanted`` set with the ``skill`` of it that has the fewest rows in ``holding``."""
+    n_holders = materialize(holding.groupBy("skill").count())
+    members = wanted_sets.withColumn("skill", F.explode_outer("wanted"))
+    rarest = F.min_by(or_blank("skill"), F.struct(or_zero("count"), "skill")).alias("skill")
+    return lookup(members, n_holders, "skill", spread_by="wanted").groupBy("wanted").agg(rarest)
+
+
 def _seat_holders(staff: DataFrame, wanted_sets: DataFrame) -> DataFrame:
-    # A set is found through its first skill. Everyone holds the blank that stands for no skills.
-    sets = wanted_sets.withColumn("skill", or_blank(F.get("wanted", 0)))
+    # A set is found through its rarest skill. Everyone holds the blank that stands for no skills.
     holding = staff.withColumn("held", rated_skills(F.col("skills"), "level"))
     holding = holding.withColumn("skill", F.explode(F.array_append("held", "")))
+    sets = materialize(with_rarest_skill(wanted_sets, holding))
     levels = F.transform("wanted", lambda skill: rating(F.col("skills"), "level", skill))
     spare = F.col("spare_hours").cast("double")
     shares = F.array_append(F.transform("levels", lambda x: x / TOP_LEVEL), spare / MONTHLY_HOURS)

@@ -1,17 +1,19 @@
 """Ranking, counting and assigning people, against versions that try every pair."""
 
 from collections import defaultdict
+from random import Random
 
 from pyspark.sql import functions as F
 
 from crewlens.functions.skills import skill_set
 from crewlens.operators.assignment import assign_open_tasks
-from crewlens.operators.contenders import first_of_each_kind
+from crewlens.operators.contenders import first_of_each_kind, senior_holders
+from crewlens.operators.qualification import with_rarest_skill
 from crewlens.plans import recommend, recommend_sql, staffing, staffing_sql
 from crewlens.schemas import EMPLOYEES, TASKS
 from crewlens.sources.tables import read_tables
 from tests.company import write_company
-from tests.support import assert_matches_sql, by_key, rows, run_sql
+from tests.support import assert_matches_sql, by_key, frame, rows, run_sql
 
 
 def test_ranking_is_exact_for_skill_sets_of_any_size(spark, tmp_path):
@@ -20,6 +22,48 @@ def test_ranking_is_exact_for_skill_sets_of_any_size(spark, tmp_path):
     assert_matches_sql(ranked, folder, recommend_sql.TOP_CANDIDATES)
 
 
+def test_contenders_grow_with_the_rows_and_not_with_the_pairs(spark):
+    random, names = Random(1), [f"skill {number:02}" for number in range(100)]
+
+    def skills(fewest, most):
+        return sorted(random.sample(names, random.randint(fewest, most)))
+
+    def best_three(wanted, people):
+        def order(person):
+            code, held, tenure = person
+            return -(0.5 * len(wanted.intersection(held)) / len(wanted) + 0.25 * tenure), code
+
+        return [code for code, *_ in sorted(people, key=order)[:3]]
+
+    def count_contenders(n_rows):
+        people = [(f"person {n}", skills(9, 14), random.random()) for n in range(n_rows)]
+        sets = {tuple(skills(1, 4)) for _ in range(n_rows)}
+        found = senior_holders(
+            frame("wanted array<string>", [(wanted,) for wanted in sets]),
+            frame("employee_code string, held array<string>, tenure double", people),
+            k=3,
+        )
+        contenders = defaultdict(list)
+        for wanted, *person in map(dict.values, rows(found)):
+            contenders[frozenset(wanted)].append(person)
+        for wanted in map(frozenset, sorted(sets)[::20]):
+            assert best_three(wanted, contenders[wanted]) == best_three(wanted, people)
+        return sum(map(len, contenders.values()))
+
+    few, many = count_contenders(1000), count_contenders(4000)
+    assert few < 30 * 1000 and many < 5 * few
+
+
+def test_the_gate_enters_each_set_through_its_rarest_skill(spark):
+    holding = frame("skill string", [("a",), ("a",), ("b",)])
+    sets = frame("wanted array<string>", [(["a", "b"],), (["a", "z"],), ([],)])
+    assert sorted(with_rarest_skill(sets, holding).collect()) == [
+        ([], ""),
+        (["a", "b"], "b"),
+        (["a", "z"], "z"),
+    ]
+
+
 def test_the_first_of_each_kind_are_found_for_common_and_rare_skills(spark, tmp_path, as_if_large):
     folder = write_company(tmp_path, n_people=300, n_tasks=200, n_skills=14, most_skills=5)
     tasks, employees = read_tables(spark, folder, TASKS, EMPLOYEES)
