@@ -16,6 +16,7 @@ from crewlens.operators.issues import FEED_REVISION, latest_tasks, unpack_feed
 from crewlens.runtime.scratch import materialize
 from crewlens.schemas import TASKS, Table
 from crewlens.sources.store import Store
+from crewlens.streaming.batches import for_each_batch
 
 _PAIR = ("project_code", "assignee_code")
 _EFFORT = (*_PAIR, "status", "spent_seconds")
@@ -64,7 +65,7 @@ def effort_updates(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Maintain the totals behind ``current_means``, starting from the stored tasks."""
     if not store.folders(TASK_EFFORT):
         _start_from_stored_tasks(store)
-    return feed.writeStream.foreachBatch(lambda batch, _number: _revise(store, batch))
+    return for_each_batch(feed, lambda batch: _revise(store, batch))
 
 
 def current_means(store: Store) -> DataFrame:

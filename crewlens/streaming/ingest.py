@@ -1,7 +1,7 @@
 """Keeping the stored tables current as pages and single issues arrive.
 
-A task remembers the revision it came from, and only that or a higher one can overwrite it. Late
-rows, repeated rows and batches replayed after a restart therefore all lead to the same tables.
+A task remembers the revision it came from, and only a higher one can overwrite it. Late rows,
+repeated rows and batches replayed after a restart therefore all lead to the same tables.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from crewlens.operators.pages import tracked_pages, unpack_pages
 from crewlens.runtime.scratch import materialize
 from crewlens.sources.store import Store
 from crewlens.stages import merge_feed, merge_pages
+from crewlens.streaming.batches import for_each_batch
 
 
 def page_ingest(
@@ -22,17 +23,13 @@ def page_ingest(
     Without a ``clock``, each batch is stamped with the time at which it is processed.
     """
 
-    def merge_batch(batch: DataFrame, _number: int) -> None:
+    def merge_batch(batch: DataFrame) -> None:
         unpacked = materialize(unpack_pages(tracked_pages(batch, tracked)))
         merge_pages(store, unpacked, clock or Clock.current())
 
-    return pages.writeStream.foreachBatch(merge_batch)
+    return for_each_batch(pages, merge_batch)
 
 
 def task_upserts(feed: DataFrame, store: Store, clock: Clock | None = None) -> DataStreamWriter:
     """Upsert tasks from a stream of deliveries, stamped like those of ``page_ingest``."""
-
-    def merge_batch(batch: DataFrame, _number: int) -> None:
-        merge_feed(store, batch, clock or Clock.current())
-
-    return feed.writeStream.foreachBatch(merge_batch)
+    return for_each_batch(feed, lambda batch: merge_feed(store, batch, clock or Clock.current()))

@@ -1,13 +1,15 @@
 """The monthly capacity ledger, kept current as tasks with candidates arrive.
 
 A late task can overturn every later decision of its ledgers, so proposals are kept in the store
-and the ledgers that a batch touches are decided again. All others are left as they are.
+and the ledgers that a batch touches are decided again. All others are left as they are, and the
+tasks of other months are not unpacked.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from crewlens.functions.tasks import task_month
 from crewlens.operators.capacity import (
     LEDGER,
     MONTHLY_HOURS,
@@ -20,6 +22,7 @@ from crewlens.runtime.scratch import materialize
 from crewlens.runtime.skew import latest_per_key, lookup
 from crewlens.schemas import TASKS, Table
 from crewlens.sources.store import Store, apply_changes
+from crewlens.streaming.batches import for_each_batch
 
 SHORTLISTED_TASKS = Table(
     "shortlisted_tasks",
@@ -40,6 +43,15 @@ CAPACITY_LEDGER = Table(
 )
 
 
+def in_months_of(tasks: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """The tasks dated in a month of the ledgers. The scan can skip all that lies before those."""
+    months = ledgers.agg(F.collect_set("month")).first()[0]
+    if not months:
+        return tasks.limit(0)
+    start = F.lit(f"{min(months)}-01").cast("timestamp_ntz")
+    return tasks.where((F.col("changed_at") >= start) & task_month().isin(months))
+
+
 def ledger_updates(
     tasks: DataFrame, store: Store, longest_hours: float, limit: float = MONTHLY_HOURS
 ) -> DataStreamWriter:
@@ -48,20 +60,21 @@ def ledger_updates(
     def proposals(rows: DataFrame) -> DataFrame:
         return with_costs(stored_proposals(rows), longest_hours)
 
-    def decide_batch(batch: DataFrame, _number: int) -> None:
+    def decide_batch(batch: DataFrame) -> None:
         known, arrived = store.read(SHORTLISTED_TASKS), SHORTLISTED_TASKS.conform(batch)
         earlier = known.join(arrived.select("task_key").distinct(), "task_key", "left_semi")
         by_age = ["modified_at", "changed_at", "candidates"]
         with store.transaction() as transaction:
             newest = latest_per_key(arrived.union(earlier), ["task_key"], by_age)
-            changed = transaction.upsert(SHORTLISTED_TASKS, newest)
+            in_date_order = newest.sortWithinPartitions("changed_at")
+            changed = transaction.upsert(SHORTLISTED_TASKS, in_date_order)
             touched = materialize(proposals(changed.union(earlier)).select(*LEDGER).distinct())
-            everything = proposals(apply_changes(known, changed, SHORTLISTED_TASKS))
-            affected = materialize(lookup(everything, touched, LEDGER, "left_semi"))
-            decided = monthly_ledger(admit(affected, limit))
+            nearby = apply_changes(in_months_of(known, touched), changed, SHORTLISTED_TASKS)
+            affected = materialize(lookup(proposals(nearby), touched, LEDGER, "left_semi"))
+            decided = monthly_ledger(admit(affected, limit), list_tasks=True)
             transaction.upsert(CAPACITY_LEDGER, touched.join(decided, LEDGER, "left"))
 
-    return tasks.select(*SHORTLISTED_TASKS.columns).writeStream.foreachBatch(decide_batch)
+    return for_each_batch(tasks.select(*SHORTLISTED_TASKS.columns), decide_batch)
 
 
 def current_ledger(store: Store) -> DataFrame:

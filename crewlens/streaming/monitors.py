@@ -4,10 +4,6 @@ No row may be dropped for being late, so there is no watermark and the state kee
 delivery or page. The recommended session settings keep that state on disk, in RocksDB.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,6 +16,7 @@ from crewlens.operators.pages import parse_pages
 from crewlens.operators.profiles import is_recent
 from crewlens.schemas import Table
 from crewlens.sources.store import Store
+from crewlens.streaming.batches import for_each_batch
 
 _TOO_MANY_REQUESTS = 429
 
@@ -42,27 +39,10 @@ HOURLY_FETCHES = Table(
 )
 
 
-def _each_once(stream: DataFrame, serial: str) -> DataFrame:
-    """Drop the copies of a row, across all batches.
-
-    Streaming deduplication sends every copy to the task that owns the id. Thinning each Arrow
-    batch first keeps a row that is resent without end from flooding that task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[serial].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([serial])
-
-
 def _publish(aggregate: DataFrame, store: Store, table: Table) -> DataStreamWriter:
     """Upsert the groups that a batch changed. They are totals, so writing them twice is safe."""
-
-    def upsert(changed: DataFrame, _number: int) -> None:
-        store.upsert(table, changed)
-
-    return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = for_each_batch(aggregate, lambda changed: store.upsert(table, changed))
+    return writer.outputMode("update")
 
 
 def sighting_updates(feed: DataFrame, store: Store) -> DataStreamWriter:
@@ -73,7 +53,7 @@ def sighting_updates(feed: DataFrame, store: Store) -> DataStreamWriter:
         .select("delivery_id", "assignee_code", task_date().alias("seen_at"))
     )
     sightings = (
-        _each_once(deliveries, "delivery_id")
+        deliveries.dropDuplicates(["delivery_id"])
         .groupBy("assignee_code")
         .agg(
             F.count("*").alias("n_deliveries"),
@@ -93,7 +73,9 @@ def fetch_error_updates(pages: DataFrame, store: Store) -> DataStreamWriter:
     """Maintain ``HOURLY_FETCHES``: pages, failures, throttling and issues per clock hour."""
     summary = ("page_id", "fetched_at", "http_status", "is_good", "n_issues")
     hourly = (
-        _each_once(parse_pages(pages).select(*summary), "page_id")
+        parse_pages(pages)
+        .select(*summary)
+        .dropDuplicates(["page_id"])
         .groupBy(hour_start(F.col("fetched_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_pages"),

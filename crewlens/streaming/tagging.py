@@ -11,6 +11,7 @@ from crewlens.runtime.scratch import materialize
 from crewlens.runtime.skew import latest_per_key
 from crewlens.schemas import Table
 from crewlens.sources.store import Store
+from crewlens.streaming.batches import for_each_batch
 
 ISSUE_TAGS = Table(
     "issue_tags",
@@ -22,7 +23,7 @@ ISSUE_TAGS = Table(
 def tag_updates(feed: DataFrame, model: SkillModel, store: Store) -> DataStreamWriter:
     """Maintain ``ISSUE_TAGS``. Only a delivery newer than the one tagged last is scored."""
 
-    def tag_batch(batch: DataFrame, _number: int) -> None:
+    def tag_batch(batch: DataFrame) -> None:
         keyed = unpack_feed(batch).where(is_filled("issue_key"))
         latest = latest_per_key(keyed, ["issue_key"], FEED_REVISION)
         tagged = (
@@ -35,4 +36,4 @@ def tag_updates(feed: DataFrame, model: SkillModel, store: Store) -> DataStreamW
         texts = materialize(newer.select("issue_key", "delivery_id", "text"))
         store.upsert(ISSUE_TAGS, model.predict(texts, ["issue_key", "delivery_id"]))
 
-    return feed.writeStream.foreachBatch(tag_batch)
+    return for_each_batch(feed, tag_batch)

@@ -2,19 +2,14 @@
 
 import pytest
 
+from crewlens.operators import augment
+from crewlens.operators.issues import FEED_REVISION, latest_tasks, unpack_feed
 from crewlens.operators.pages import unpack_pages
 from crewlens.plans import effort, ingest, profiles, recommend, reports, staffing
-from crewlens.schemas import ISSUE_PAGES
+from crewlens.schemas import ISSUE_FEED, ISSUE_PAGES, TASKS
 from crewlens.sources.tables import read_table
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result):
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+from crewlens.streaming.ledger import in_months_of
+from tests.support import frame, plan_of
 
 
 @pytest.mark.parametrize(
@@ -27,22 +22,43 @@ def plan_of(capsys):
         staffing.stranded_open_tasks,
     ],
 )
-def test_jobs_that_need_no_text_read_none_and_use_no_nested_loop(spark, tiny_dir, plan_of, job):
+def test_jobs_that_need_no_text_read_none_and_use_no_nested_loop(spark, tiny_dir, job):
     plan = plan_of(job(spark, tiny_dir))
     assert "ReadSchema" in plan and "text:string" not in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_the_date_filter_of_the_current_report_reaches_the_scan(spark, tiny_dir, plan_of):
+def test_the_date_filter_of_the_current_report_reaches_the_scan(spark, tiny_dir):
     plan = plan_of(reports.current_tasks_report(spark, tiny_dir))
     assert "GreaterThanOrEqual(changed_at,2025-06-01" in plan
 
 
-def test_descriptions_are_left_unread_where_only_codes_are_wanted(spark, tiny_dir, plan_of):
+def test_descriptions_are_left_unread_where_only_codes_are_wanted(spark, tiny_dir):
     plan = plan_of(ingest.pseudonymize_issues(spark, tiny_dir))
     assert "Python" not in plan and "description" not in plan
 
 
-def test_a_page_body_is_parsed_once(spark, tiny_dir, plan_of):
+def test_a_page_body_is_parsed_once(spark, tiny_dir):
     plan = plan_of(unpack_pages(read_table(spark, tiny_dir, ISSUE_PAGES)))
     assert plan.count("from_json(ArrayType") == 1
+
+
+def test_descriptions_are_parsed_only_after_the_winners_are_chosen(spark, tiny_dir):
+    plan = plan_of(latest_tasks(unpack_feed(read_table(spark, tiny_dir, ISSUE_FEED)), FEED_REVISION))
+    assert plan.index("ArrowEvalPython") < plan.index("Aggregate")
+
+
+def test_ledgers_are_folded_in_the_jvm(spark, tiny_dir):
+    plan = plan_of(recommend.capacity_admission(spark, tiny_dir))
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_the_corpus_is_pruned_to_the_labelled_contexts_at_any_size(spark, tiny_dir, as_if_large):
+    contexts = frame("context string", [("a b",)])
+    assert "LeftSemi" in plan_of(augment._substitutes(read_table(spark, tiny_dir, TASKS), contexts))
+
+
+def test_a_ledger_batch_skips_earlier_months_in_the_scan(spark, tiny_dir):
+    touched = frame("month string", [("2025-03",), ("2025-05",)])
+    plan = plan_of(in_months_of(read_table(spark, tiny_dir, TASKS), touched))
+    assert "GreaterThanOrEqual(changed_at,2025-03-01" in plan

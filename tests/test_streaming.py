@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from crewlens.models.training import TrainingSet
 from crewlens.operators.labels import labelled_examples
 from crewlens.operators.reports import reidentify_tasks
 from crewlens.plans import streams_sql
+from crewlens.runtime.scratch import scratch_path
 from crewlens.schemas import (
     CORE_TABLES,
     ISSUE_FEED,
@@ -44,10 +46,15 @@ class FragileStore(Store):
 
 @pytest.fixture
 def run_badly(spark, odd_dir, tmp_path):
-    """Feed a job two overlapping batches out of order, and make it process the second twice."""
+    """Feed a job two overlapping batches out of order, and make it process the second twice.
+
+    The job must leave no scratch table behind.
+    """
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
 
     def run(table, store, job, between=lambda: None):
         inbox, folder, progress = parquet_inbox(table), str(tmp_path / "in"), str(tmp_path / "at")
+        tables_before = set(scratch.rglob("table-*"))
         archive = read_table(spark, odd_dir, table)
         lot = F.pmod(F.hash(archive.columns[0]), F.lit(3))
         inbox.land(archive.where(lot <= 1), folder)
@@ -58,6 +65,7 @@ def run_badly(spark, odd_dir, tmp_path):
         with pytest.raises(StreamingQueryException, match="lost after the commit"):
             catch_up(job(inbox.stream(spark, folder)), progress)
         catch_up(job(inbox.stream(spark, folder)), progress)
+        assert set(scratch.rglob("table-*")) == tables_before
         return seen
 
     return run
