@@ -45,14 +45,14 @@ def export_management_reports(
     data_dir: str,
     output_dir: str | None = None,
     clock: Clock = DEFAULT_CLOCK,
-    formats: tuple[str, ...] = ("parquet", "csv"),
+    n_exports: int = 2,
 ) -> DataFrame:
-    """Export the four reports once per format, and describe what is read back from each export.
+    """Export the four reports as Parquet, and describe what is read back from each export.
 
     The exports share a date, so all but the first get a version suffix.
     """
     store = Store(spark, seed_dir=data_dir)
     output_dir = output_dir or scratch_path(spark, "exports")
-    exports = [stages.export(store, output_dir, clock, file_format) for file_format in formats]
+    exports = [stages.export(store, output_dir, clock) for _ in range(n_exports)]
     manifests = (reports.report_manifest(export.name, export.reports) for export in exports)
     return reduce(DataFrame.union, manifests)

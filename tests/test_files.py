@@ -9,6 +9,7 @@ import pytest
 from crewlens import stages
 from crewlens.clock import DEFAULT_CLOCK
 from crewlens.errors import InputError
+from crewlens.plans import reports
 from crewlens.schemas import TASK_LABELS
 from crewlens.sources.csv_files import cached_variants, read_label_file, write_label_file
 from crewlens.sources.exports import export_reports
@@ -102,3 +103,12 @@ def test_exported_files_are_sorted_and_agree_between_formats(spark, odd_dir, tmp
         with part.open(newline="", encoding="utf-8") as lines:
             texts += [line["text"] for line in csv.DictReader(lines)]
     assert texts == [row["text"] or "" for row in in_file_order("task_history_report")]
+
+
+def test_both_exports_equal_the_report_queries_row_for_row(spark, odd_dir, tmp_path):
+    reports.export_management_reports(spark, odd_dir, str(tmp_path))
+    written = list(tmp_path.glob("management_*/*_report"))
+    assert len(written) == 8
+    for folder in written:
+        expected = rows(getattr(reports, folder.name)(spark, odd_dir))
+        assert_same_rows(rows(spark.read.parquet(str(folder))), expected)
