@@ -30,8 +30,10 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def words_of(text: Column | str) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD`` in a text, found several times faster than by the pattern."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def boxed(rows: DataFrame, *keys: Column) -> DataFrame:

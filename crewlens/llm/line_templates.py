@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.expressions import list_length, once
 from crewlens.llm.columns import WORD, boxed, doc_key, whole_text, words_of
-from crewlens.llm.lineage import written_down
+from crewlens.llm.lineage import only_the_result, written_down
 from crewlens.runtime.skew import lookup
 
 WILDCARD = "<*>"
 
-_VARIABLE = r"[0-9@]|://"
 _LEAST_AGREEMENT = 4
 
 
@@ -41,14 +40,18 @@ class TemplateTree:
     min_docs: int = 3
 
 
+def _is_variable(text: Column) -> Column:
+    return text.rlike("[0-9@]") | text.contains("://")
+
+
 def _masked_tokens(line: Column) -> Column:
     """The line's tokens with variable ones masked, unless nothing else would be left."""
 
     def mask(tokens: Column) -> Column:
-        masked = F.transform(tokens, lambda t: F.when(t.rlike(_VARIABLE), WILDCARD).otherwise(t))
-        return F.when(F.forall(tokens, lambda t: t.rlike(_VARIABLE)), tokens).otherwise(masked)
+        masked = F.transform(tokens, lambda t: F.when(_is_variable(t), WILDCARD).otherwise(t))
+        return F.when(F.forall(tokens, _is_variable), tokens).otherwise(masked)
 
-    return F.when(line.rlike(_VARIABLE), once(words_of(line), mask)).otherwise(words_of(line))
+    return F.when(_is_variable(line), once(words_of(line), mask)).otherwise(words_of(line))
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -135,13 +138,16 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     )
 
 
-def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    """Each ``row`` with its cleaned text, and the numbers of its ``dropped`` lines."""
+def _dropped_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     lines = _recurring_lines(docs, tree)
     if keep_first:
         lines = lines.where(F.struct("doc", "line_no") != F.col("first"))
-    numbers = F.sort_array(F.collect_set("line_no")).alias("dropped")
-    dropped = written_down(lines.groupBy("doc").agg(numbers))
+    return lines.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
+
+
+def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    """Each ``row`` with its cleaned text, and the numbers of its ``dropped`` lines."""
+    dropped = only_the_result(docs.sparkSession, lambda: _dropped_lines(docs, tree, keep_first))
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")

@@ -1,12 +1,14 @@
 """Cutting the lineage between the steps of a corpus operator."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from crewlens.runtime.scratch import materialize
+from pyspark.sql import DataFrame, SparkSession
+
+from crewlens.runtime.scratch import materialize, scratch_path, scratch_scope
 from crewlens.runtime.session import scoped_settings
 
 
-def written_down(rows: DataFrame) -> DataFrame:
+def written_down(rows: DataFrame, path: str | None = None) -> DataFrame:
     """``rows`` as a table in the shared folder, after which their shuffle files are released.
 
     Spark would keep those files until some later garbage collection, so the disk that an operator
@@ -14,4 +16,11 @@ def written_down(rows: DataFrame) -> DataFrame:
     """
     release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with scoped_settings(rows.sparkSession, release):
-        return materialize(rows)
+        return materialize(rows, path)
+
+
+def only_the_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute`` written down, and none of the tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return written_down(compute(), path)
