@@ -8,18 +8,20 @@ A join rests on one fact: a token sequence is the encoding of its bytes exactly
 neighbours is the encoding of its own bytes. (The first merge to cross a border of the long
 sequence would also happen in that pair alone.) The join re-encodes a window around the seam. If
 the window's outermost tokens come back unchanged, every pair of neighbours in the result stems
-from a true encoding, so the tokens outside the window are final. Otherwise the window doubles.
+from a true encoding, so the tokens outside the window are final. Otherwise the window doubles
+on the side that changed.
 """
 
 from array import array
 from base64 import b64decode
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, pre_tokenizers
 
 from crewlens.errors import InputError
 from crewlens.llm.batches import flat_bytes, small_batches
@@ -30,7 +32,7 @@ from crewlens.runtime.session import PerWorker
 # The split pattern of the public byte-level vocabularies. No merge crosses a border of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_RANK = 1 << 32
+_REMEMBERED_PARTS = 4096
 _REMEMBERED_WINDOWS = 200_000
 _LONGEST_REMEMBERED = 16
 _DECODE_LEAF_IDS = 4096
@@ -63,33 +65,41 @@ class RankEncoder(WordwiseEncoder):
         self._windows: dict[bytes, Tokens] = {}
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        split = regex.compile(SPLIT_PATTERN).findall
+        # This engine has the Unicode tables of tiktoken. Python's differ on recent letters.
+        split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         encoded = []
         for word in words:
             ids = array("I")
-            for match in map(str.encode, split(word)):
+            for match in (text.encode() for text, _ in split(word)):
                 ids.extend((self._ranks[match],) if match in self._ranks else self.reduce(match))
             encoded.append(ids.tobytes())
         return encoded
 
-    def reduce(self, data: bytes) -> Tokens:
-        """The encoding of ``data``, joined from the encodings of its halves."""
+    def reduce(self, data: bytes, done: dict[bytes, Tokens] | None = None) -> Tokens:
+        """The encoding of ``data``, joined from those of its halves. Equal parts are done once."""
         if len(data) <= self._leaf_bytes:
             return self._window(data)
-        middle = len(data) // 2
-        return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
+        done = {} if done is None else done
+        if data not in done:
+            middle = len(data) // 2
+            left, right = self.reduce(data[:middle], done), self.reduce(data[middle:], done)
+            if len(done) >= _REMEMBERED_PARTS:
+                done.clear()
+            done[data] = self.join(left, right)
+        return done[data]
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of the bytes of ``left`` followed by those of ``right``."""
-        reach = 1
+        back = ahead = 1
         while True:
-            seam = left[-reach:] + right[:reach]
+            seam = left[-back:] + right[:ahead]
             window = self._window(b"".join([self._spellings[token] for token in seam]))
-            left_is_final = reach >= len(left) or window[0] == seam[0]
-            right_is_final = reach >= len(right) or window[-1] == seam[-1]
+            left_is_final = back >= len(left) or window[0] == seam[0]
+            right_is_final = ahead >= len(right) or window[-1] == seam[-1]
             if left_is_final and right_is_final:
-                return left[:-reach] + window + right[reach:]
-            reach *= 2
+                return left[:-back] + window + right[ahead:]
+            back *= 1 if left_is_final else 2
+            ahead *= 1 if right_is_final else 2
 
     def _window(self, data: bytes) -> Tokens:
         tokens = self._windows.get(data)
@@ -103,18 +113,21 @@ class RankEncoder(WordwiseEncoder):
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain byte-pair encoding: merge the leftmost pair of lowest rank until none has one."""
-        rank = self._ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        pairs = [rank(data[at : at + 2], _NO_RANK) for at in range(len(data) - 1)]
-        while pairs and (lowest := min(pairs)) != _NO_RANK:
-            at = pairs.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del pairs[at]
-            if at > 0:
-                pairs[at - 1] = rank(parts[at - 1] + parts[at], _NO_RANK)
-            if at < len(pairs):
-                pairs[at] = rank(parts[at] + parts[at + 1], _NO_RANK)
-        return tuple(map(rank, parts))
+        rank, size = self._ranks.get, len(data)
+        # The end of the token that starts at each place, and the start of the one that ends there.
+        end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
+        pairs = [(rank(data[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1)]
+        pairs = sorted(pair for pair in pairs if pair[0] is not None)
+        while pairs:
+            _, start, middle, end = heappop(pairs)
+            if end_of[start] != middle or end_of[middle] != end:
+                continue
+            end_of[start], end_of[middle], start_of[end] = end, 0, start
+            if start > 0 and (merged := rank(data[start_of[start] : end])) is not None:
+                heappush(pairs, (merged, start_of[start], start, end))
+            if end < size and (merged := rank(data[start : end_of[end]])) is not None:
+                heappush(pairs, (merged, start, end, end_of[end]))
+        return tuple([rank(data[start:end]) for start, end in enumerate(end_of) if end])
 
 
 def _concatenate(ids: np.ndarray, spellings: pa.Array) -> bytes:
