@@ -49,11 +49,8 @@ def id_count(ids: Column | str) -> Column:
 def id_array(ids: Column | str) -> Column:
     """The token ids of a binary value as an array of longs."""
 
-    def read(_: Column, index: Column) -> Column:
-        digits = [
-            F.hex(F.substring(ids, index * ID_BYTES + byte, F.lit(1)))
-            for byte in range(ID_BYTES, 0, -1)
-        ]
-        return F.conv(F.concat(*digits), 16, 10).cast("long")
-
-    return F.transform(F.array_repeat(F.lit(0), id_count(ids).cast("int")), read)
+    def read(digits: Column) -> Column:
+        high_first = F.concat(*(F.substring(digits, at, 2) for at in (7, 5, 3, 1)))
+        return F.conv(high_first, 16, 10).cast("long")
+
+    return F.transform(F.regexp_extract_all(F.hex(ids), F.lit(".{8}"), 0), read)

@@ -97,7 +97,7 @@ def _parents(children: DataFrame, grandparent: Column) -> DataFrame:
 
 
 def merkle_tree(files: DataFrame, shape: TreeShape = TreeShape()) -> DataFrame:
-    """The nodes of the tree over ``files`` (``file``, ``content``). Store it to audit against later.
+    """The tree over ``files`` (``file``, ``content``) as a table, which may be stored for later.
 
     A null name counts as empty. A null or empty file has no bytes to protect, and no node. Names
     should be unique: a name given twice is two files. No files make a tree without a root.

@@ -139,7 +139,7 @@ class TemplateIndex:
         return found
 
     def occurrences(self, shingles: np.ndarray, number: int) -> Iterator[tuple[int, int, int, int]]:
-        """Stretches that contain enough of a template: shingles found and wanted, first and last."""
+        """Stretches with enough of a template: shingles found and wanted, first and last."""
         template = self._shingles[number]
         n_wanted = len(set(template.tolist()))
         places = np.flatnonzero(np.isin(shingles, template))

@@ -122,7 +122,7 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """What would be dropped: each ``template``, with ``<*>`` for what varies, and its ``n_docs``."""
+    """What would be dropped: each ``template``, with ``<*>`` where it varies, and ``n_docs``."""
     members = _recurring_lines(docs, tree).select("shape", "template", "n_docs").distinct()
     spellings = _parsed_lines(docs, tree).select("shape", "tokens").dropDuplicates(["shape"])
     token = F.when(F.min("col") == F.max("col"), F.min("col")).otherwise(WILDCARD).alias("token")

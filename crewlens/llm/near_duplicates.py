@@ -32,7 +32,7 @@ from crewlens.llm.bag_minhash import (
 from crewlens.llm.batches import small_batches
 from crewlens.llm.columns import boxed, doc_key, whole_text
 from crewlens.llm.components import connected_components, local_roots
-from crewlens.llm.lineage import written_down
+from crewlens.llm.lineage import only_the_result, written_down
 from crewlens.llm.tiles import compare_in_tiles
 from crewlens.runtime.skew import lookup
 
@@ -200,7 +200,8 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     keeper = F.min_by("doc", F.struct(F.col("doc.doc_id").isNull(), "doc")).alias("keeper")
     keepers = written_down(classed.groupBy("root").agg(keeper))
     by_content = lookup(classed, keepers, "root", spread_by="node").select("content", "keeper")
-    return lookup(signed.select("content", "doc"), by_content, "content", spread_by="doc")
+    rows = signed.select("content", "doc")
+    return lookup(rows, by_content, "content", "left", "doc").drop("content")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -212,7 +213,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     without other ids, ties of ids go by a hash of the text, and rows with equal id and text get
     the same answer. No rows give no rows.
     """
-    return _keepers(docs, similarity).select(
+    return only_the_result(docs.sparkSession, lambda: _keepers(docs, similarity)).select(
         "doc.doc_id",
         F.col("keeper.doc_id").alias("class_id"),
         (F.col("doc") == F.col("keeper")).alias("kept"),
@@ -221,6 +222,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one unchanged row of each class of ``near_duplicate_classes``: a kept one."""
-    kept = _keepers(docs, similarity).where(F.col("doc") == F.col("keeper")).select("doc")
+    keepers = only_the_result(docs.sparkSession, lambda: _keepers(docs, similarity))
+    kept = keepers.where(F.col("doc") == F.col("keeper")).select("doc")
     rows = boxed(docs, doc_key()).dropDuplicates(["doc"])
-    return rows.join(written_down(kept.distinct()), "doc", "left_semi").select("row.*")
+    return rows.join(kept.distinct(), "doc", "left_semi").select("row.*")

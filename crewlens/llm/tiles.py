@@ -28,7 +28,8 @@ def compare_in_tiles(
     active = F.col("active")
 
     def n_blocks(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, load).otherwise(0)) / block_load)
+        by_load = F.ceil(F.sum(F.when(side, load).otherwise(0)) / block_load)
+        return F.least(by_load, F.count_if(side))
 
     sizes = members.groupBy("group").agg(
         n_blocks(active).alias("n_active"), n_blocks(~active).alias("n_passive")
