@@ -28,7 +28,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys with more rows than one task should join, and their ``_n_salts``; None if no key has.
+    """The keys with too many rows for one task, and their ``_n_salts``, if there are any.
 
     A task's share is at least one in ``_SHARES`` of the rows, so there are at most that many keys.
     """

@@ -44,7 +44,8 @@ def test_a_page_body_is_parsed_once(spark, tiny_dir):
 
 
 def test_descriptions_are_parsed_only_after_the_winners_are_chosen(spark, tiny_dir):
-    plan = plan_of(latest_tasks(unpack_feed(read_table(spark, tiny_dir, ISSUE_FEED)), FEED_REVISION))
+    issues = unpack_feed(read_table(spark, tiny_dir, ISSUE_FEED))
+    plan = plan_of(latest_tasks(issues, FEED_REVISION))
     assert plan.index("ArrowEvalPython") < plan.index("Aggregate")
 
 
