@@ -251,15 +251,15 @@ def _tally_hits(examples: DataFrame, unseeing: list[Dictionaries]) -> np.ndarray
     """Documents by threshold, hit count and label, each judged by dictionaries new to it."""
     shared = PerWorker(examples.sparkSession, unseeing)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             for fold, dictionaries in enumerate(shared.value):
                 rows = batch.filter(pc.equal(batch["fold"], fold))
                 hits = pa.array(list(dictionaries.hits(rows["text"])), pa.list_(pa.int64()))
                 yield pa.record_batch({"toxic": rows["toxic"], "hits": hits})
 
-    judged = examples.mapInArrow(judge, "toxic boolean, hits array<long>")
-    cells = judged.select(F.posexplode("hits"), F.col("toxic").cast("int"))
+    counted = examples.mapInArrow(count_hits, "toxic boolean, hits array<long>")
+    cells = counted.select(F.posexplode("hits"), F.col("toxic").cast("int"))
     tally = np.zeros((len(_THRESHOLDS), _MOST_HITS + 1, 2))
     for *cell, count in cells.groupBy(*cells.columns).count().collect():
         tally[tuple(cell)] = count
