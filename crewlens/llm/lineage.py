@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from crewlens.runtime.scratch import materialize, scratch_path, scratch_scope
 from crewlens.runtime.session import scoped_settings
 
+# Spark would keep shuffle files until some later garbage collection, so an operator would need the
+# disk of all its steps together. And it would send texts to Python 64 MB at a time.
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2900k",
+}
 
-def written_down(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """``rows`` as a table in the shared folder, after which their shuffle files are released.
 
-    Spark would keep those files until some later garbage collection, so the disk that an operator
-    needs would be that of all its steps together instead of its largest.
-    """
-    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with scoped_settings(rows.sparkSession, release):
+def written_down(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """``rows`` as a table in the shared folder, computed under ``FRUGAL_SETTINGS``."""
+    with scoped_settings(rows.sparkSession, FRUGAL_SETTINGS):
         return materialize(rows, path)
 
 

@@ -17,9 +17,9 @@ from crewlens.llm import dac
 from crewlens.llm.batches import cut_bytes, small_batches
 from crewlens.llm.binary_files import read_files, write_files
 from crewlens.llm.columns import ID_BYTES, texts_of
-from crewlens.llm.lineage import written_down
+from crewlens.llm.lineage import FRUGAL_SETTINGS, written_down
 from crewlens.llm.tokenizing import ENCODING_BYTES, JsonTokenizer
-from crewlens.runtime.session import PerWorker
+from crewlens.runtime.session import PerWorker, scoped_settings
 from crewlens.runtime.skew import running_total
 
 # Positions find their file by an equality join on stretches of this many tokens.
@@ -62,7 +62,8 @@ class TokenStore:
 
         texts = texts_of(docs).withColumn("tie", F.xxhash64("text"))
         ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-        write_files(ordered.mapInArrow(to_files, "content binary"), f"{self.folder}/tokens")
+        with scoped_settings(self.spark, FRUGAL_SETTINGS):
+            write_files(ordered.mapInArrow(to_files, "content binary"), f"{self.folder}/tokens")
         self._write_manifest()
 
     def manifest(self) -> DataFrame:

@@ -15,9 +15,9 @@ from crewlens.errors import InputError
 from crewlens.llm.batches import cut_bytes, flat_bytes
 
 # Texts are best encoded this many bytes at a time: each call scans the remembered words once.
-ENCODING_BYTES = 6 << 20
+ENCODING_BYTES = 3 << 20
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 20 << 20
 
 # Classes of UTF-8 bytes, as bit flags. A solid byte starts a character that is never white space.
 _BLANK, _SOLID, _LETTER, _NOT_LETTER = 1, 2, 4, 8
@@ -71,6 +71,7 @@ class WordwiseEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
+        pa.default_memory_pool().release_unused()  # or a worker keeps its peak for good
         data, offsets = flat_bytes(texts)
         cuts = _word_starts(data, offsets)
         words = cut_bytes(data, cuts).dictionary_encode()

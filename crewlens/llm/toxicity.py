@@ -36,7 +36,7 @@ PASSAGE_WORDS = 200
 _WINDOW = re.compile(r"[^\W_]{1,24}")
 _FOLDS = 4
 _MOST_HITS = 8
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 
 # Candidate thresholds in bytes: the least that the toxic dictionary must save, and the most by
 # which the result may exceed the usual length of a window that it was trained on.
