@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from crewlens.functions.expressions import or_blank, or_false, ratio
 from crewlens.llm.binomial import upper_bound
 from crewlens.llm.columns import WORD, boxed, doc_id, doc_key, whole_text, words_of
-from crewlens.llm.lineage import written_down
+from crewlens.llm.lineage import only_the_result, written_down
 from crewlens.runtime.skew import lookup
 
 MIN_WORDS = 50
@@ -75,8 +75,12 @@ def _repeated_words(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def text_counts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """For each row: ``doc``, its ``stratum``, the counts behind all rules, and ``base_failed``."""
+def _stratum(name: str) -> Column:
+    return or_blank(F.col(name).cast("string")).alias("stratum")
+
+
+def _with_counts(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by the counts behind all rules, and ``base_failed``."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = {
         "words": words_of(text),
@@ -94,16 +98,20 @@ def text_counts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     }
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    group = or_blank(F.col(stratum).cast("string")).alias("stratum")
+    carried = rows.drop("text").columns
     return (
-        docs.select(doc_key(), group, whole_text())
-        .withColumns(parts)
+        rows.withColumns(parts)
         .withColumn("windows", _sorted_windows(words))
-        .select("doc", "stratum", *(n.cast("long").alias(name) for name, n in counts.items()))
+        .select(*carried, *(n.cast("long").alias(name) for name, n in counts.items()))
         .withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
     )
 
 
+def text_counts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
+    """For each row: ``doc``, its ``stratum``, the counts behind all rules, and ``base_failed``."""
+    return _with_counts(docs.select(doc_key(), _stratum(stratum), whole_text()))
+
+
 def _share(rule: str) -> Column:
     return ratio(*map(F.col, RULES[rule]))
 
@@ -185,11 +193,8 @@ def certify_cutoffs(counts: DataFrame, labels: DataFrame, limit: RiskLimit) -> D
     )
 
 
-def _verdicts(docs: DataFrame, labels: DataFrame, limit: RiskLimit, stratum: str) -> DataFrame:
-    counts = written_down(text_counts(docs, stratum))
-    certified = written_down(certify_cutoffs(counts, labels, limit))
-    kept = ~F.col("base_failed") & ~_is_rejected(F.col("cutoffs"))
-    return lookup(counts, certified, "stratum", spread_by="doc").withColumn("kept", kept)
+def _is_kept() -> Column:
+    return ~F.col("base_failed") & ~_is_rejected(F.col("cutoffs"))
 
 
 def judge_quality(
@@ -202,15 +207,26 @@ def judge_quality(
     to its cutoff passes. A null or empty text has no words and fails. Rows with null or repeated
     ids are judged like any other, and no rows give no rows.
     """
-    verdicts = _verdicts(docs, labels, limit, stratum)
-    return verdicts.select("doc.doc_id", *COUNTS, "base_failed", "kept", "risk_bound")
+    counts = written_down(text_counts(docs, stratum))
+    certified = written_down(certify_cutoffs(counts, labels, limit))
+    return lookup(counts, certified, "stratum", spread_by="doc").select(
+        "doc.doc_id", *COUNTS, "base_failed", _is_kept().alias("kept"), "risk_bound"
+    )
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLimit(), stratum: str = "lang"
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
-    rejected = _verdicts(docs, labels, limit, stratum).where(~F.col("kept"))
-    keys = written_down(rejected.select("doc", "stratum").distinct())
-    rows = boxed(docs, doc_key(), or_blank(F.col(stratum).cast("string")).alias("stratum"))
-    return rows.join(keys, keys.columns, "left_anti").select("row.*")
+    """The rows that ``judge_quality`` keeps, unchanged.
+
+    Texts are counted once to certify the cutoffs and once to apply them, and are never shuffled.
+    """
+
+    def certify() -> DataFrame:
+        return certify_cutoffs(written_down(text_counts(docs, stratum)), labels, limit)
+
+    certified = only_the_result(docs.sparkSession, certify).select("stratum", "cutoffs")
+    rows = boxed(docs, doc_key(), _stratum(stratum), whole_text())
+    counted = _with_counts(lookup(rows, certified, "stratum", spread_by="doc"))
+    # A filter would be pushed below the counts, and would then split the text again for every word.
+    return counted.select(F.inline(F.when(_is_kept(), F.array("row"))))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from crewlens.llm.batches import byte_slices, small_batches
 from crewlens.llm.columns import doc_id, texts_of, whole_text
 from crewlens.llm.lineage import written_down
+from crewlens.runtime.scratch import scratch_scope
 from crewlens.runtime.session import PerWorker
 from crewlens.runtime.skew import first_per_group
 
@@ -290,9 +291,10 @@ def fit_toxicity(
     labels are ignored. Repeated ids and equal texts count once, as toxic if any label says so.
     Without examples of both kinds, every text scores about the toxic share of the labels, or 0.
     """
-    examples = _examples(docs, labels, max_examples)
-    *unseeing, final = _train_without_each_fold(examples, dictionary_windows)
-    return ToxicityModel(final, *_calibrate(_tally_hits(examples, unseeing)))
+    with scratch_scope(docs.sparkSession):
+        examples = _examples(docs, labels, max_examples)
+        *unseeing, final = _train_without_each_fold(examples, dictionary_windows)
+        return ToxicityModel(final, *_calibrate(_tally_hits(examples, unseeing)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:

@@ -72,7 +72,10 @@ def test_dropping_judges_each_row_and_keeps_all_columns(spark):
     good = prose(1, 60)
     docs = documents([good, good, "short", good, None, ""], [1, 1, 1, None, None, 2])
     labels = frame(LABELS, [(1, 1), (1, 0), (2, None), (None, 0)])
-    assert_same_rows(rows(drop_low_quality(docs, labels)), rows(docs.where(docs.text == good)))
+    kept = drop_low_quality(docs, labels)
+    plan = plan_of(kept)
+    assert "hashpartitioning" not in plan and plan.count("sort_array") == 1
+    assert_same_rows(rows(kept), rows(docs.where(docs.text == good)))
 
 
 def test_the_job_rejects_junk_and_keeps_good_documents(spark, large_dir):
