@@ -120,10 +120,10 @@ def ordered_slices(
     return materialize(ranged.withColumn("slice", F.spark_partition_id()))
 
 
-def running_total(
-    rows: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[str | Column]
+def running_totals(
+    rows: DataFrame, values: dict[str, Column], group: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
-    """Add the running sum of ``value`` within each group, up to and including the row.
+    """Add the running sum of each named value within each group, up to and including the row.
 
     A plain window would sort a whole group in one task. Here every slice is summed apart and then
     shifted by the total of the group's earlier slices. ``order`` must tell a group's rows apart.
@@ -132,22 +132,35 @@ def running_total(
     piece = F.struct(*group, "slice")
     earlier = Window.partitionBy(*group or [F.lit(0)]).orderBy("slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    # Only the group that crosses into a slice carries a total, so this has one row per slice.
+    before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
+    # Only the group that crosses into a slice carries totals, so this has one row per slice.
     carried = (
         sliced.groupBy(*group, "slice")
-        .agg(F.sum(value).alias("_subtotal"))
-        .select(piece.alias("_piece"), F.sum("_subtotal").over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .withColumns({"_carried": before, "_n_earlier": F.count("*").over(earlier)})
+        .where(F.col("_n_earlier") > 0)
+        .select(piece.alias("_piece"), "_carried")
     )
     so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        name: F.sum(value).over(so_far) + F.coalesce(F.col("_carried")[name], F.lit(0))
+        for name, value in values.items()
+    }
     return (
         sliced.withColumn("_piece", piece)
         .join(F.broadcast(carried), "_piece", "left")
-        .withColumn(name, F.sum(value).over(so_far) + F.coalesce("_carried", F.lit(0)))
-        .select(*rows.columns, name)
+        .withColumns(totals)
+        .select(*rows.columns, *values)
     )
 
 
+def running_total(
+    rows: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[str | Column]
+) -> DataFrame:
+    """``running_totals`` of a single value."""
+    return running_totals(rows, {name: value}, group, order)
+
+
 def number_rows(
     rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
