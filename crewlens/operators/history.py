@@ -81,11 +81,8 @@ def employee_features(
     return _skill_features(employees).join(tenures, "employee_code", "left").fillna({"tenure": 0.0})
 
 
-def history_features(tasks: DataFrame, employees: DataFrame, clock: Clock) -> DataFrame:
-    """The history's tasks with ``PAIR_FEATURES`` for their real assignee, and a ``target``.
-
-    The target is efficiency: 1 for a task that took no time, 0 for the longest one.
-    """
+def assignment_features(tasks: DataFrame, employees: DataFrame, clock: Clock) -> DataFrame:
+    """The history's tasks with ``PAIR_FEATURES`` for their real assignee."""
     people = _skill_features(_profiled(employees))
     people = people.withColumnRenamed("employee_code", "assignee_code")
     tenures = assignee_tenure(tasks, clock).select(
@@ -93,11 +90,18 @@ def history_features(tasks: DataFrame, employees: DataFrame, clock: Clock) -> Da
     )
     tagged = task_features(tasks.where(F.col("skills").isNotNull()))
     pairs = lookup(lookup(tagged, people, "assignee_code", "inner"), tenures, "assignee_code")
-    pairs = pairs.withColumn("longest_hours", longest_hours(history_tasks(tasks, employees)))
+    return pairs.withColumn("skill_match", skill_match(F.col("wanted"), F.col("held")))
+
+
+def with_target(assignments: DataFrame, history: DataFrame) -> DataFrame:
+    """Add efficiency as the ``target``: 1 for no time, 0 for the history's ``longest_hours``."""
     longest = F.col("longest_hours")
-    return pairs.withColumns(
-        {
-            "skill_match": skill_match(F.col("wanted"), F.col("held")),
-            "target": F.coalesce(F.try_divide(longest - actual_hours(), longest), F.lit(1.0)),
-        }
-    )
+    target = F.coalesce(F.try_divide(longest - actual_hours(), longest), F.lit(1.0))
+    measured = assignments.withColumn("longest_hours", longest_hours(history))
+    return measured.withColumn("target", target)
+
+
+def history_features(tasks: DataFrame, employees: DataFrame, clock: Clock) -> DataFrame:
+    """The training table: ``assignment_features`` with the whole history's ``target``."""
+    assignments = assignment_features(tasks, employees, clock)
+    return with_target(assignments, history_tasks(tasks, employees))

@@ -1,5 +1,7 @@
 """Recommending assignees, by a learned model or by a fixed formula, within skills and capacity."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,14 @@ from crewlens import stages
 from crewlens.clock import DEFAULT_CLOCK, Clock
 from crewlens.functions.expressions import position_from_one
 from crewlens.functions.tasks import task_date
+from crewlens.models.backtest import compare_predictions, split_history
 from crewlens.models.scaling import Scaler
 from crewlens.models.shortlists import promising_people, rank_by_model
 from crewlens.models.suitability import BoostingSettings, SuitabilityModel
 from crewlens.operators import candidates, capacity, history
 from crewlens.operators.history import PAIR_FEATURES
 from crewlens.operators.ranking import rank_by_formula
-from crewlens.runtime.scratch import materialize
+from crewlens.runtime.scratch import materialize, scratch_path
 from crewlens.schemas import EMPLOYEES, RESERVED_HOURS, TASKS
 from crewlens.sources.store import Store
 from crewlens.sources.tables import read_table, read_tables
@@ -65,6 +68,26 @@ def fit_suitability_model(
     return model.score(model.history).select("task_key", "assignee_code", "target", "score")
 
 
+def backtest_effort_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    clock: Clock = DEFAULT_CLOCK,
+    settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """Whether a model of older assignments predicts later tasks' hours better than means do.
+
+    The ``cutoff`` defaults to the start of the current quarter. The model is saved to
+    ``model_dir``, which must be new, and the saved copy makes the predictions.
+    """
+    cutoff = cutoff or datetime(clock.today.year, (clock.today.month - 1) // 3 * 3 + 1, 1)
+    earlier, later = split_history(*read_tables(spark, data_dir, TASKS, EMPLOYEES), clock, cutoff)
+    model_dir = model_dir or scratch_path(spark, "model")
+    SuitabilityModel.fit_assignments(earlier, settings).save(model_dir)
+    return compare_predictions(SuitabilityModel.load(spark, model_dir), earlier, later)
+
+
 def _described(model: SuitabilityModel, tasks: DataFrame) -> DataFrame:
     tagged = tasks.where(F.col("skills").isNotNull())
     asked = tagged.select("task_key", "skills", "status", "issue_type", "text")
