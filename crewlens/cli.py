@@ -15,12 +15,13 @@ from crewlens import plans
 from crewlens.clock import Clock
 from crewlens.errors import CrewlensError, InputError
 from crewlens.runtime.session import build_session, local_table
+from crewlens.schemas import ISSUE_FEED
 from crewlens.sources.exports import EXPORT_FORMATS
 from crewlens.sources.pages import stream_pages
 from crewlens.sources.store import Store
 from crewlens.stages import STAGES, Run, run_stages
-from crewlens.streaming.ingest import page_ingest
-from crewlens.streaming.replay import catch_up
+from crewlens.streaming.ingest import page_ingest, reconciled_ingest
+from crewlens.streaming.replay import catch_up, parquet_inbox
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -71,7 +72,12 @@ def _watch(args: argparse.Namespace) -> None:
     spark = build_session()
     tracked = local_table(spark, project_name=args.projects)
     store = Store(spark, args.store, args.seed)
-    writer = page_ingest(stream_pages(spark, args.pages), tracked, store)
+    pages = stream_pages(spark, args.pages)
+    if args.feed is None:
+        writer = page_ingest(pages, tracked, store)
+    else:
+        feed = parquet_inbox(ISSUE_FEED).stream(spark, args.feed)
+        writer = reconciled_ingest(pages, feed, tracked, store)
     if args.every is None:
         catch_up(writer, args.progress)
     else:
@@ -103,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = commands.add_parser("watch", parents=[loading], help="ingest pages as they land")
     watch.add_argument("--progress", required=True, help="folder for the stream's checkpoint")
+    watch.add_argument("--feed", help="folder of Parquet deliveries to reconcile with the pages")
     watch.add_argument("--every", help="such as '5 minutes'; default: catch up once and stop")
     watch.set_defaults(command=_watch)
 

@@ -26,6 +26,8 @@ TRACKER_COLUMNS = (
 # Of several copies of an issue, the one with the highest revision counts.
 FEED_REVISION = ("delivery_id",)
 PAGE_REVISION = ("page_id", "page_position")
+# Across sources the copy read last counts. A page has no delivery id, so the feed wins a tie.
+FRESHNESS = ("fetched_at", *FEED_REVISION, *PAGE_REVISION)
 
 
 def issue_columns(fields: Column, description: Column) -> list[Column]:

@@ -22,7 +22,14 @@ from crewlens.schemas import (
 from crewlens.sources.store import Store
 from crewlens.sources.tables import read_table, read_tables
 from crewlens.streaming import effort, ingest, ledger, monitors, tagging
-from crewlens.streaming.replay import PAGE_INBOX, Job, parquet_inbox, replay
+from crewlens.streaming.replay import (
+    PAGE_INBOX,
+    Archive,
+    Job,
+    parquet_inbox,
+    replay,
+    replay_together,
+)
 
 
 def _replay_pages(spark: SparkSession, data_dir: str, job: Job) -> None:
@@ -55,6 +62,27 @@ def stream_upsert_tasks(
     )
 
 
+def stream_reconcile_sources(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
+    """Stream pages and feed into one store, and list its tasks with the source of each state."""
+    store = Store(spark, store_dir, data_dir)
+    pages, feed, tracked = read_tables(spark, data_dir, ISSUE_PAGES, ISSUE_FEED, TRACKED_PROJECTS)
+    archives = [
+        Archive(pages, "page_id", PAGE_INBOX),
+        Archive(feed, "delivery_id", parquet_inbox(ISSUE_FEED)),
+    ]
+    replay_together(archives, lambda *both: ingest.reconciled_ingest(*both, tracked, store, clock))
+    source = (
+        F.when(F.col("delivery_id").isNotNull(), "feed")
+        .when(F.col("page_id").isNotNull(), "page")
+        .otherwise("store")
+    )
+    origin = source.alias("source"), F.coalesce("delivery_id", "page_id").alias("source_id")
+    tasks = store.read(TASKS)
+    return tasks.select("task_id", "task_key", *TRACKER_COLUMNS, "estimated_hours", *origin)
+
+
 def stream_effort_means(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

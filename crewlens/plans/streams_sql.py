@@ -19,6 +19,22 @@ SELECT task_key, changed_at, spent_seconds, project_code, assignee_code, status,
 FROM merged
 """
 
+RECONCILED_TASKS_WITHOUT_IDS = f"""
+WITH RECURSIVE paged AS (WITH {PAGES_CTES} FROM sent), delivered AS (WITH {FEED_CTES} FROM sent),
+sent AS (
+    SELECT [epoch_us(fetched_at), 0] || revision AS revision, paged.* EXCLUDE (revision)
+    FROM paged
+    JOIN (SELECT DISTINCT page_id, fetched_at FROM issue_pages) ON page_id = paged.revision[1]
+    UNION ALL
+    SELECT [epoch_us(fetched_at), 1, delivery_id], * EXCLUDE (revision, delivery_id, fetched_at)
+    FROM delivered
+), {WINNERS_CTES}
+SELECT task_key, changed_at, spent_seconds, project_code, assignee_code, status, issue_type, text,
+       estimated_hours, coalesce(['page', 'feed'][revision[2] + 1], 'store') AS source,
+       revision[3] AS source_id
+FROM merged
+"""
+
 EFFORT_MEANS_AFTER_FEED = f"""
 WITH RECURSIVE {FEED_CTES}, {WINNERS_CTES}
 SELECT project_code, assignee_code, count(*) AS n_tasks,

@@ -1,9 +1,11 @@
 """The six stages from landed pages to reports. Each reads the store and commits to it once."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crewlens.clock import Clock
 from crewlens.errors import StageError
@@ -17,7 +19,7 @@ from crewlens.operators.augment import reworded_variants, with_variants
 from crewlens.operators.effort import estimate_effort
 from crewlens.operators.history import active_employees, employee_features
 from crewlens.operators.integrity import require_integrity
-from crewlens.operators.issues import FEED_REVISION, PAGE_REVISION
+from crewlens.operators.issues import FEED_REVISION, FRESHNESS, PAGE_REVISION
 from crewlens.operators.reports import management_reports
 from crewlens.runtime.scratch import materialize
 from crewlens.runtime.session import concurrently
@@ -31,6 +33,7 @@ from crewlens.schemas import (
     PROJECTS,
     TASKS,
     UNMATCHED_LABELS,
+    Table,
 )
 from crewlens.sources.csv_files import cached_variants, read_label_file
 from crewlens.sources.exports import Export, export_reports
@@ -42,19 +45,23 @@ STAGES = ("ingest", "estimate", "tag", "profile", "recommend", "export")
 _log = logging.getLogger(__name__)
 
 
-def merge_pages(store: Store, unpacked: DataFrame, clock: Clock) -> None:
-    """Upsert the tasks, people and projects of unpacked pages, and set the unusable aside.
+def _merge_copies(
+    store: Store,
+    copies: DataFrame,
+    revision: Sequence[str],
+    unusable: dict[Table, DataFrame],
+    clock: Clock,
+) -> None:
+    """Upsert the tasks, people and projects of some issues, and what is set aside, in one commit.
 
     The new rows point only at each other, so checking them alone proves that they break no rule.
     """
-    batch = issues.latest_tasks(unpacked, PAGE_REVISION)
+    batch = issues.latest_tasks(copies, revision)
     changes = {
-        TASKS: merge.task_changes(store.read(TASKS), batch, PAGE_REVISION, clock),
-        EMPLOYEES: merge.employee_changes(store.read(EMPLOYEES), unpacked, clock),
-        PROJECTS: merge.project_changes(store.read(PROJECTS), unpacked, clock),
-        FAILED_PAGES: pages.failed_pages(unpacked),
-        KEYLESS_ISSUES: pages.keyless_issues(unpacked),
-    }
+        TASKS: merge.task_changes(store.read(TASKS), batch, revision, clock),
+        EMPLOYEES: merge.employee_changes(store.read(EMPLOYEES), copies, clock),
+        PROJECTS: merge.project_changes(store.read(PROJECTS), copies, clock),
+    } | unusable
     with store.transaction() as transaction:
         tasks, employees, projects, *_ = concurrently(
             store.spark, lambda table: transaction.upsert(table, changes[table]), changes
@@ -62,6 +69,28 @@ def merge_pages(store: Store, unpacked: DataFrame, clock: Clock) -> None:
         require_integrity(tasks, employees, projects)
 
 
+def _unusable_on_pages(unpacked: DataFrame) -> dict[Table, DataFrame]:
+    return {
+        FAILED_PAGES: pages.failed_pages(unpacked),
+        KEYLESS_ISSUES: pages.keyless_issues(unpacked),
+    }
+
+
+def merge_pages(store: Store, unpacked: DataFrame, clock: Clock) -> None:
+    """Upsert the tasks, people and projects of unpacked pages, and set the unusable aside."""
+    _merge_copies(store, unpacked, PAGE_REVISION, _unusable_on_pages(unpacked), clock)
+
+
+def merge_sources(store: Store, unpacked: DataFrame, feed: DataFrame, clock: Clock) -> None:
+    """Upsert unpacked pages and deliveries together. Each task takes its freshest copy so far."""
+    delivered = issues.unpack_feed(spread(feed))
+    copies = materialize(unpacked.unionByName(delivered, allowMissingColumns=True))
+    is_delivery = F.col("delivery_id").isNotNull()
+    unusable = _unusable_on_pages(copies.where(~is_delivery))
+    unusable[KEYLESS_DELIVERIES] = issues.keyless_deliveries(copies.where(is_delivery))
+    _merge_copies(store, copies, FRESHNESS, unusable, clock)
+
+
 def merge_feed(store: Store, feed: DataFrame, clock: Clock) -> DataFrame:
     """Upsert the tasks of single deliveries, set keyless ones aside, and return the changes."""
     unpacked = issues.unpack_feed(spread(feed))

@@ -5,13 +5,14 @@ repeated rows and batches replayed after a restart therefore all lead to the sam
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crewlens.clock import Clock
 from crewlens.operators.pages import tracked_pages, unpack_pages
 from crewlens.runtime.scratch import materialize
 from crewlens.sources.store import Store
-from crewlens.stages import merge_feed, merge_pages
+from crewlens.stages import merge_feed, merge_pages, merge_sources
 from crewlens.streaming.batches import for_each_batch
 
 
@@ -33,3 +34,25 @@ def page_ingest(
 def task_upserts(feed: DataFrame, store: Store, clock: Clock | None = None) -> DataStreamWriter:
     """Upsert tasks from a stream of deliveries, stamped like those of ``page_ingest``."""
     return for_each_batch(feed, lambda batch: merge_feed(store, batch, clock or Clock.current()))
+
+
+def reconciled_ingest(
+    pages: DataFrame, feed: DataFrame, tracked: DataFrame, store: Store, clock: Clock | None = None
+) -> DataStreamWriter:
+    """Keep one store current from pages and deliveries. The copy fetched last wins.
+
+    Both streams run as one query, so the store has one writer and a restart one checkpoint.
+    """
+
+    def merge_batch(batch: DataFrame) -> None:
+        landed, delivered = (
+            batch.where(F.col(source).isNotNull()).select(f"{source}.*")
+            for source in ("page", "delivery")
+        )
+        unpacked = unpack_pages(tracked_pages(landed, tracked))
+        merge_sources(store, unpacked, delivered, clock or Clock.current())
+
+    arrivals = pages.select(F.struct("*").alias("page")).unionByName(
+        feed.select(F.struct("*").alias("delivery")), allowMissingColumns=True
+    )
+    return for_each_batch(arrivals, merge_batch)

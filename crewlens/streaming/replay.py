@@ -1,7 +1,8 @@
 """Running a streaming job over what has arrived so far, or over an archived table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +43,43 @@ def catch_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
         query.stop()
 
 
-def replay(archive: DataFrame, serial: str, inbox: Inbox, job: Job, n_waves: int = 3) -> None:
-    """Backfill a streaming job from an archived table, every row unchanged.
-
-    The rows land in waves of about equal size, in the order of their ``serial`` number. After each
-    wave the job is started from its checkpoint and stopped again, as on a schedule.
+@dataclass(frozen=True)
+class Archive:
+    """The ``rows`` that once arrived in an ``inbox``, in the order of their ``serial`` number."""
+
+    rows: DataFrame
+    serial: str
+    inbox: Inbox
+
+    def waves(self, n_waves: int) -> list[DataFrame]:
+        """All rows, in at most so many consecutive runs of about equal size."""
+        shares = [wave / n_waves for wave in range(1, n_waves + 1)]
+        quantiles = self.rows.agg(F.percentile_approx(self.serial, shares, 100)).first()[0] or []
+        waves, remaining = [], self.rows
+        for cut in sorted(set(quantiles[:-1])):
+            waves.append(remaining.where(F.col(self.serial) <= cut))
+            remaining = self.rows.where(F.col(self.serial) > cut)
+        return [*waves, remaining]
+
+
+def replay_together(
+    archives: Sequence[Archive], job: Callable[..., DataStreamWriter], n_waves: int = 3
+) -> None:
+    """Backfill a job that takes one stream per archive, every row unchanged.
+
+    The rows land in waves. After each wave the job is started from its checkpoint and stopped
+    again, as on a schedule.
     """
-    spark = archive.sparkSession
-    folder, checkpoint_dir = scratch_path(spark, "inbox"), scratch_path(spark, "progress")
-    shares = [wave / n_waves for wave in range(1, n_waves + 1)]
-    quantiles = archive.agg(F.percentile_approx(serial, shares, 100)).first()[0] or []
-    remaining = archive
-    waves = []
-    for cut in sorted(set(quantiles[:-1])):
-        waves.append(remaining.where(F.col(serial) <= cut))
-        remaining = archive.where(F.col(serial) > cut)
-    for wave in [*waves, remaining]:
-        inbox.land(wave, folder)
-        catch_up(job(inbox.stream(spark, folder)), checkpoint_dir)
+    spark = archives[0].rows.sparkSession
+    inboxes = [(archive.inbox, scratch_path(spark, "inbox")) for archive in archives]
+    checkpoint_dir = scratch_path(spark, "progress")
+    for waves in zip_longest(*(archive.waves(n_waves) for archive in archives)):
+        for (inbox, folder), wave in zip(inboxes, waves):
+            if wave is not None:
+                inbox.land(wave, folder)
+        catch_up(job(*(inbox.stream(spark, folder) for inbox, folder in inboxes)), checkpoint_dir)
+
+
+def replay(archive: DataFrame, serial: str, inbox: Inbox, job: Job, n_waves: int = 3) -> None:
+    """``replay_together`` for a job that reads a single stream."""
+    replay_together([Archive(archive, serial, inbox)], job, n_waves)

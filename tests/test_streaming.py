@@ -17,8 +17,12 @@ from crewlens.plans import streams_sql
 from crewlens.runtime.scratch import scratch_path
 from crewlens.schemas import (
     CORE_TABLES,
+    EMPLOYEES,
+    FAILED_PAGES,
     ISSUE_FEED,
     ISSUE_PAGES,
+    KEYLESS_DELIVERIES,
+    KEYLESS_ISSUES,
     TASK_LABELS,
     TASKS,
     TRACKED_PROJECTS,
@@ -27,7 +31,7 @@ from crewlens.sources.store import Store
 from crewlens.sources.tables import read_table, read_tables
 from crewlens.streaming import effort, ingest, ledger, monitors, tagging
 from crewlens.streaming.replay import catch_up, parquet_inbox
-from tests.support import assert_matches_sql, frame, rows, task
+from tests.support import assert_matches_sql, delivery, frame, issue, page, rows, task
 
 
 class FragileStore(Store):
@@ -94,6 +98,38 @@ def test_page_ingest(spark, odd_dir, run_badly):
     assert_matches_sql(named, odd_dir, streams_sql.TASKS_FROM_PAGES)
 
 
+def test_the_freshest_copy_wins_whichever_source_comes_first(spark, tmp_path):
+    store, tracked = FragileStore(spark), frame(TRACKED_PROJECTS, [("ALPHA",)])
+    early, late = datetime(2025, 6, 23), datetime(2025, 6, 24)
+
+    def state(number, status, assignee="Ana"):
+        return issue(f"ALPHA-{number}", assignee, status={"name": status})
+
+    def arrive(pages, deliveries):
+        streams = []
+        for table, records in {ISSUE_PAGES: pages, ISSUE_FEED: deliveries}.items():
+            inbox, folder = parquet_inbox(table), str(tmp_path / table.name)
+            if records:
+                inbox.land(frame(table, records), folder)
+            streams.append(inbox.stream(spark, folder))
+        catch_up(ingest.reconciled_ingest(*streams, tracked, store), str(tmp_path / "at"))
+        return {row["status"]: row["task_id"] for row in rows(store.read(TASKS))}
+
+    fresh = page(1, [state(1, "fresh page"), state(2, "tied"), issue(None)], fetched_at=late)
+    first = arrive([fresh], [delivery(5, state(3, "fresh feed"), late), delivery(6, issue(""))])
+    store.dies_after_commit = True
+    with pytest.raises(StreamingQueryException, match="lost after the commit"):
+        arrive(
+            [page(9, [state(3, "stale", "Ben")], fetched_at=early), page(10, http_status=503)],
+            [delivery(7, state(1, "stale", "Cy"), early), delivery(0, state(2, "tied feed"), late)],
+        )
+    first["tied feed"] = first.pop("tied")
+    assert arrive([fresh], []) == first
+    assert {row["employee_name"] for row in rows(store.read(EMPLOYEES))} == {"Ana", "Ben", "Cy"}
+    for unusable in (FAILED_PAGES, KEYLESS_ISSUES, KEYLESS_DELIVERIES):
+        assert store.read(unusable).count() == 1
+
+
 def test_effort_means(spark, odd_dir, run_badly):
     store = FragileStore(spark, seed_dir=odd_dir)
     run_badly(ISSUE_FEED, store, lambda feed: effort.effort_updates(feed, store))
