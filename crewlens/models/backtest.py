@@ -17,7 +17,7 @@ from crewlens.runtime.skew import lookup
 def split_history(
     tasks: DataFrame, employees: DataFrame, clock: Clock, cutoff: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """The assignments from before ``cutoff``, and those finished since. Undated ones are in none."""
+    """The dated assignments from before ``cutoff``, and those that were finished since."""
     history = materialize(assignment_features(tasks, employees, clock).drop("candidates", "held"))
     is_earlier = task_date() < wall_time(cutoff)
     return history.where(is_earlier), history.where(~is_earlier & ~is_open())
@@ -33,7 +33,8 @@ def with_baseline_hours(later: DataFrame, earlier: DataFrame) -> DataFrame:
     for name, key in groups.items():
         later = lookup(later, materialize(earlier.groupBy(key).agg(mean.alias(name))), key)
     baseline = F.coalesce(*groups, earlier.agg(mean).scalar())
-    return later.withColumn("baseline_hours", baseline).drop(*groups).dropna(subset="baseline_hours")
+    predicted = later.withColumn("baseline_hours", baseline).drop(*groups)
+    return predicted.where(F.col("baseline_hours").isNotNull())
 
 
 def compare_predictions(model: SuitabilityModel, earlier: DataFrame, later: DataFrame) -> DataFrame:

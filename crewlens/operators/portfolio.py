@@ -70,10 +70,11 @@ def forecast_completion(
         )
         .where(F.col("n_open_tasks") > 0)
     )
-    per_head = projects.select("project_code", F.try_divide("unowned_hours", "n_team").alias("part"))
+    parts = projects.select("project_code", F.try_divide("unowned_hours", "n_team").alias("part"))
+    load = (F.col("open_hours") + F.col("part")).alias("load")
     loads = materialize(
-        lookup(shares.where("on_team"), per_head, "project_code", "inner", "employee_code")
-        .select("project_code", "employee_code", (F.col("open_hours") + F.col("part")).alias("load"))
+        lookup(shares.where("on_team"), parts, "project_code", "inner", "employee_code")
+        .select("project_code", "employee_code", load)
         .where(F.col("load") > 0)
     )
     months = F.when(F.col("n_team") > 0, or_zero("elapsed_hours") / monthly_hours)

@@ -15,7 +15,13 @@ from crewlens.functions.expressions import or_zero
 from crewlens.functions.skills import skill_set
 from crewlens.operators.portfolio import project_shares
 from crewlens.runtime.scratch import materialize, materialize_measuring
-from crewlens.runtime.skew import first_per_group, latest_per_key, lookup, number_rows, running_total
+from crewlens.runtime.skew import (
+    first_per_group,
+    latest_per_key,
+    lookup,
+    number_rows,
+    running_total,
+)
 
 TOLERANCE = 0.004
 
@@ -142,7 +148,8 @@ def _outsiders(similar: DataFrame, tree: ProfileTree, seats: DataFrame, k: int)
     )
     met = lookup(asked, offered, ["source_project_code", "seat"], "inner", "project_code")
     member = ["project_code", "employee_code"]
-    return lookup(met.drop("seat"), seats.select(member), member, "left_anti", "source_project_code")
+    outside = lookup(met, seats.select(member), member, "left_anti", "source_project_code")
+    return outside.drop("seat")
 
 
 def suggest_reinforcements(

@@ -15,7 +15,14 @@ from crewlens.plans import effort_sql, labels_sql
 from crewlens.plans.full_run import run_all_stages
 from crewlens.plans.ingest import landing_folder
 from crewlens.plans.labels import label_file
-from crewlens.schemas import EMPLOYEES, ISSUE_PAGES, TASKS, TRACKED_PROJECTS, UNMATCHED_LABELS
+from crewlens.schemas import (
+    EMPLOYEES,
+    ISSUE_FEED,
+    ISSUE_PAGES,
+    TASKS,
+    TRACKED_PROJECTS,
+    UNMATCHED_LABELS,
+)
 from crewlens.sources.pages import land_pages
 from crewlens.sources.store import Store
 from crewlens.sources.tables import read_table
@@ -24,6 +31,7 @@ from tests.support import (
     assert_matches_sql,
     by_key,
     code,
+    delivery,
     frame,
     issue,
     page,
@@ -119,3 +127,13 @@ def test_the_command_line_watches_pages_and_runs_chosen_stages(spark, tmp_path,
     assert cli.main([*run, "--first", "estimate"]) == 1
     assert "stage 'tag' failed" in capsys.readouterr().err
     assert [row["estimated_hours"] for row in rows(Store(spark, store).read(TASKS))] == [2.0]
+
+
+def test_the_command_line_reconciles_pages_with_a_feed(spark, tmp_path):
+    pages, feed, store, at = (str(tmp_path / name) for name in ("pages", "feed", "store", "at"))
+    land_pages(frame(ISSUE_PAGES, [page(1, [issue("ALPHA-1", timespent=60)])]), pages)
+    older = [delivery(n, issue(f"ALPHA-{n}", timespent=n)) for n in (1, 2)]
+    frame(ISSUE_FEED, older).write.parquet(feed)
+    sources = ["--pages", pages, "--projects", "ALPHA", "--feed", feed]
+    assert cli.main(["watch", *sources, "--store", store, "--progress", at]) == 0
+    assert {row["spent_seconds"] for row in rows(Store(spark, store).read(TASKS))} == {60, 2}
