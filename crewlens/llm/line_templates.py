@@ -6,8 +6,8 @@ to a leaf, where it joins the lines that agree with it in enough places. The pla
 differ are the variable fields of their template.
 
 Drain fills a leaf one line at a time, so its result depends on their order and a crowded leaf
-needs one machine. Here each line counts how many lines of its leaf share each of its fields, and
-lines with the same most widely shared fields are one template. That takes only aggregations.
+needs one machine. Here any two lines that agree in enough places are of one template. Counting how
+many lines of a leaf share each field tells which of them need to be compared at all.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.expressions import list_length, once
 from crewlens.llm.columns import WORD, boxed, doc_key, whole_text, words_of
+from crewlens.llm.components import connected_components
 from crewlens.llm.lineage import only_the_result, written_down
 from crewlens.runtime.skew import lookup
 
@@ -29,13 +30,12 @@ _LEAST_AGREEMENT = 4
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
-    A field is one token, or a run of tokens in a line longer than ``max_fields``. The lines of a
-    template agree in the ``similarity`` share of their fields, and in at least four. A template
-    recurs if ``min_docs`` documents have it.
+    Every token is a field, however long the line. Two lines of a leaf are alike if they agree in
+    the ``similarity`` share of their fields, and in at least four. A template is all the lines that
+    likeness connects, and recurs if ``min_docs`` documents have it.
     """
 
     leading_tokens: int = 2
-    max_fields: int = 16
     similarity: float = 0.6
     min_docs: int = 3
 
@@ -58,12 +58,6 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Every line with a word: its masked ``tokens``, their ``shape``, ``leaf`` and ``fields``."""
     tokens = F.col("tokens")
     n_tokens = F.size(tokens).cast("long")
-    n_fields = F.least(n_tokens, F.lit(tree.max_fields))
-
-    def field(number: Column) -> Column:
-        start, end = ((n * n_tokens / n_fields).cast("int") for n in (number, number + 1))
-        return F.hash(F.slice(tokens, start + 1, end - start))
-
     return (
         docs.select(doc_key(), whole_text())
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -73,14 +67,17 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
             {
                 "shape": F.xxhash64(tokens),
                 "leaf": F.xxhash64(n_tokens, F.slice(tokens, 1, tree.leading_tokens)),
-                "fields": F.transform(F.sequence(F.lit(0), n_fields - 1), field),
+                "fields": F.transform(tokens, lambda token: F.hash(token)),
             }
         )
     )
 
 
-def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each ``shape`` that shares enough fields with others of its leaf."""
+def _shared_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``shape`` that has ``n_needed`` fields ``shared`` within its leaf, commonest first.
+
+    Its ``leader`` is the smallest shape that has one of its telling fields.
+    """
     is_mixed = (F.min("shape") < F.max("shape")).alias("is_mixed")
     mixed_leaves = written_down(lines.groupBy("leaf").agg(is_mixed).where("is_mixed"))
     in_mixed = lookup(lines, mixed_leaves, "leaf", "left_semi", spread_by="doc")
@@ -91,18 +88,65 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     fields = shapes.select("leaf", "shape", n_needed, F.posexplode("fields")).select(
         "shape", "n_needed", "pos", F.xxhash64("leaf", "pos", "col").alias("field")
     )
-    shared = written_down(fields.groupBy("field").count().where(F.col("count") > 1))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "pos", "field"))).field
-    constant = F.sort_array(F.slice("ranked", 1, F.col("n_needed")))
+    counts = fields.groupBy("field").agg(F.count("*").alias("count"), F.min("shape").alias("least"))
+    shared = written_down(counts.where(F.col("count") > 1))
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "pos", "field", "least")))
+    leader = F.array_min(_telling("ranked.least")).alias("leader")
     return (
         lookup(fields, shared, "field", "inner", spread_by="shape")
         .groupBy("shape", "n_needed")
         .agg(ranked.alias("ranked"))
         .where(F.size("ranked") >= F.col("n_needed"))
-        .select("shape", F.xxhash64(constant).alias("template"))
+        .select("shape", "n_needed", F.col("ranked.field").alias("shared"), leader)
     )
 
 
+def _telling(ranked: str) -> Column:
+    """All but the ``n_needed - 1`` commonest fields. Lines that are alike share one of these."""
+    return F.slice(ranked, F.col("n_needed"), F.size(ranked))
+
+
+def _compared(pairs: DataFrame, shapes: DataFrame, other: str) -> DataFrame:
+    """Add whether each row's ``shared`` fields make it ``alike`` to the shape in ``other``."""
+    theirs = shapes.select(F.col("shape").alias(other), F.col("shared").alias("theirs"))
+    alike = F.array_size(F.array_intersect("shared", "theirs")) >= F.col("n_needed")
+    return lookup(pairs, theirs, other, spread_by="shape").withColumn("alike", alike)
+
+
+def _grouped(shapes: DataFrame) -> DataFrame:
+    """Add a ``group`` of shapes sure to be one template: by leader, or else by commonest fields.
+
+    The members of a group are never paired, so a template's many variants cost little.
+    """
+    commonest = F.xxhash64(F.slice("shared", 1, F.col("n_needed")))
+    group = F.when(F.col("alike"), F.col("leader")).otherwise(commonest).alias("group")
+    return _compared(shapes, shapes, "leader").select("shape", "n_needed", "shared", group)
+
+
+def _group_links(shapes: DataFrame) -> DataFrame:
+    """Every two groups, ``node`` and ``root``, of which some members are alike."""
+    holders = shapes.select("shape", "group", F.explode(_telling("shared")).alias("field"))
+    spans = holders.groupBy("field").agg((F.min("group") < F.max("group")).alias("spans"))
+    spanning = written_down(spans.where("spans"))
+    holders = written_down(lookup(holders, spanning, "field", "left_semi", spread_by="shape"))
+    others = holders.withColumnsRenamed({"shape": "other", "group": "root"})
+    roots = others.select("field", "root").distinct()
+    across = lookup(holders, roots, "field", "inner", "shape").where(F.col("root") < F.col("group"))
+    met = lookup(across, others, ["field", "root"], "inner", spread_by="shape")
+    pairs = written_down(met.select("shape", "other", "root").distinct())
+    compared = _compared(lookup(pairs, shapes, "shape", "inner", "other"), shapes, "other")
+    return compared.where("alike").select(F.col("group").alias("node"), "root")
+
+
+def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template`` of each ``shape`` that shares enough fields with others of its leaf."""
+    shapes = only_the_result(lines.sparkSession, lambda: _shared_fields(lines, tree))
+    grouped = written_down(_grouped(shapes))
+    roots = connected_components(_group_links(grouped)).withColumnRenamed("node", "group")
+    rooted = lookup(grouped.select("shape", "group"), roots, "group", spread_by="shape")
+    return rooted.select("shape", F.coalesce("root", "group").alias("template"))
+
+
 def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines of recurring templates, with the template's ``n_docs`` and ``first`` line."""
     lines = written_down(_parsed_lines(docs, tree).drop("tokens"))

@@ -1,6 +1,8 @@
 """Boilerplate goes, whatever its variable fields, and prose stays. All lines are made up."""
 
 from collections import Counter
+from itertools import combinations
+from random import Random
 
 from crewlens.llm import queries
 from crewlens.llm.line_templates import drop_recurring_lines, recurring_templates
@@ -37,6 +39,34 @@ def test_templates_are_generalised_and_dropped(spark, as_if_large):
     }
 
 
+def reworded(line, places, seed):
+    """The line with other words in the given places."""
+    others = dict(zip(places, prose(seed, len(places)).split()))
+    return " ".join(others.get(place, word) for place, word in enumerate(line.split()))
+
+
+def test_scattered_words_of_a_long_line_may_vary_up_to_the_similarity(spark):
+    places = [place for place in range(200) if place % 5 in (2, 4)]
+    notices = [reworded(prose(1, 200), places, 10 + n) for n in range(3)]
+    too_varied = [reworded(prose(2, 200), [3, *places], 20 + n) for n in range(3)]
+    docs = documents([*notices, *too_varied])
+    assert_same_rows(rows(drop_recurring_lines(docs)), rows(documents(["", "", "", *too_varied])))
+
+
+def test_lines_that_vary_in_different_places_match_comparing_all_pairs(spark, as_if_large):
+    random = Random(1)
+    places = [random.sample(range(2, 40), random.randint(6, 18)) for _ in range(90)]
+    lines = [reworded(prose(n % 6, 40), varied, 100 + n) for n, varied in enumerate(places)]
+    connected = {line: {line} for line in lines}
+    for a, b in combinations(lines, 2):
+        if sum(x == y for x, y in zip(a.split(), b.split())) >= 24:
+            both = connected[a] | connected[b]
+            connected |= dict.fromkeys(both, both)
+    expected = [line if len(connected[line]) < 3 else "" for line in lines]
+    assert 20 < expected.count("") < 80
+    assert_same_rows(rows(drop_recurring_lines(documents(lines))), rows(documents(expected)))
+
+
 def test_odd_rows_and_keeping_the_first_occurrence(spark):
     long = "\n".join(prose(n, 8) for n in range(5000))
     cases = [
