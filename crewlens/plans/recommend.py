@@ -11,7 +11,7 @@ from crewlens.functions.expressions import position_from_one
 from crewlens.functions.tasks import task_date
 from crewlens.models.backtest import compare_predictions, split_history
 from crewlens.models.scaling import Scaler
-from crewlens.models.shortlists import promising_people, rank_by_model
+from crewlens.models.shortlists import rank_by_model
 from crewlens.models.suitability import BoostingSettings, SuitabilityModel
 from crewlens.operators import candidates, capacity, history
 from crewlens.operators.history import PAIR_FEATURES
@@ -116,12 +116,11 @@ def approx_learned_shortlists(
     settings: BoostingSettings = BoostingSettings(),
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Nearly the model's best three for every tagged task, from the people who usually win."""
+    """The model's best three active people for every tagged task, with no loss of score."""
     tasks, employees = read_tables(spark, data_dir, TASKS, EMPLOYEES)
     model = _suitability_model(spark, data_dir, clock, settings, model_dir)
     people = history.employee_features(history.active_employees(employees), tasks, clock)
-    described = _described(model, tasks)
-    return rank_by_model(model, described, promising_people(model, described, people))
+    return rank_by_model(model, _described(model, tasks), people)
 
 
 def recommend_assignees(
