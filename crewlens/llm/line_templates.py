@@ -12,7 +12,7 @@ many lines of a leaf share each field tells which of them need to be compared at
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.expressions import list_length, once
@@ -33,11 +33,16 @@ class TemplateTree:
     Every token is a field, however long the line. Two lines of a leaf are alike if they agree in
     the ``similarity`` share of their fields, and in at least four. A template is all the lines that
     likeness connects, and recurs if ``min_docs`` documents have it.
+
+    Two documents are enough for a passage: more than ``passage_tokens`` tokens that only they
+    share, in one line or several. A shorter line counts towards it only if it is equal once masked,
+    since two short lines may be alike by chance.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_docs: int = 3
+    passage_tokens: int = 50
 
 
 def _is_variable(text: Column) -> Column:
@@ -65,6 +70,7 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .select("doc", "line_no", _masked_tokens(F.col("line")).alias("tokens"))
         .withColumns(
             {
+                "n_tokens": n_tokens,
                 "shape": F.xxhash64(tokens),
                 "leaf": F.xxhash64(n_tokens, F.slice(tokens, 1, tree.leading_tokens)),
                 "fields": F.transform(tokens, lambda token: F.hash(token)),
@@ -147,21 +153,39 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return rooted.select("shape", F.coalesce("root", "group").alias("template"))
 
 
+def _recurring(templated: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``template`` that recurs, with its ``n_docs`` and ``first`` line."""
+    n_docs, n_tokens = F.col("n_docs"), F.col("n_tokens")
+    length = F.max(n_tokens).alias("n_tokens")
+    bounds = F.min("low").alias("low"), F.max("high").alias("high")
+    first = F.min(F.struct("doc", "line_no")).alias("first")
+    repeated = written_down(
+        templated.withColumns({"low": F.col("shape"), "high": F.col("shape")})
+        .groupBy("template", "doc")
+        .agg(F.min("line_no").alias("line_no"), length, *bounds)
+        .groupBy("template")
+        .agg(F.count("*").alias("n_docs"), first, F.max("doc").alias("last"), length, *bounds)
+        .where(n_docs >= min(2, tree.min_docs))
+    )
+    is_copied = (F.col("low") == F.col("high")) | (n_tokens > tree.passage_tokens)
+    passages = (
+        repeated.where((n_docs < tree.min_docs) & is_copied)
+        .withColumn("n_tokens", F.sum(n_tokens).over(Window.partitionBy("first.doc", "last")))
+        .where(n_tokens > tree.passage_tokens)
+    )
+    recurring = repeated.where(n_docs >= tree.min_docs).unionByName(passages)
+    return recurring.select("template", "n_docs", "first")
+
+
 def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines of recurring templates, with the template's ``n_docs`` and ``first`` line."""
     lines = written_down(_parsed_lines(docs, tree).drop("tokens"))
     general = written_down(_generalise(lines, tree))
     templated = written_down(
-        lookup(lines.select("doc", "line_no", "shape"), general, "shape", spread_by="doc")
+        lookup(lines.drop("leaf", "fields"), general, "shape", spread_by="doc")
         .withColumn("template", F.coalesce("template", "shape"))
     )
-    recurring = written_down(
-        templated.groupBy("template", "doc")
-        .agg(F.min("line_no").alias("line_no"))
-        .groupBy("template")
-        .agg(F.count("*").alias("n_docs"), F.min(F.struct("doc", "line_no")).alias("first"))
-        .where(F.col("n_docs") >= tree.min_docs)
-    )
+    recurring = written_down(_recurring(templated, tree))
     return lookup(templated, recurring, "template", "inner", spread_by="doc")
 
 

@@ -67,6 +67,17 @@ def test_lines_that_vary_in_different_places_match_comparing_all_pairs(spark, as
     assert_same_rows(rows(drop_recurring_lines(documents(lines))), rows(documents(expected)))
 
 
+def test_two_documents_are_enough_for_a_long_line_or_passage(spark):
+    long, short, varied = prose(1, 51), prose(2, 50), prose(3, 60)
+    passage = "\n".join(prose(n, 17) for n in (4, 5, 6))
+    originals = [long, short, varied, passage]
+    docs = documents([*originals, f"own\n{long}", short, reworded(varied, [9, 30], 7), passage])
+    later = ["own", short, "", ""]
+    for keep_first, earlier in ((False, ["", short, "", ""]), (True, originals)):
+        cleaned = drop_recurring_lines(docs, keep_first=keep_first)
+        assert_same_rows(rows(cleaned), rows(documents([*earlier, *later])))
+
+
 def test_odd_rows_and_keeping_the_first_occurrence(spark):
     long = "\n".join(prose(n, 8) for n in range(5000))
     cases = [
