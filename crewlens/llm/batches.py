@@ -46,6 +46,36 @@ def small_batches(
             yield batch[rows]
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, n_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by a long ``key``, in batches of about ``n_rows`` that cut no group."""
+    held = []
+    for batch in batches:
+        for start in range(0, len(batch), n_rows):
+            rows = batch.slice(start, n_rows)
+            keys = rows[key].to_numpy()
+            last_group = int(np.searchsorted(keys, keys[-1]))
+            if last_group or (held and held[-1][key][-1].as_py() != keys[0]):
+                yield pa.concat_batches([*held, rows[:last_group]])
+                held = []
+            held.append(rows[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts, followed by the number of rows."""
+    is_bound = np.ones(len(columns[0]) + 1, bool)
+    is_bound[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(is_bound)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where values of these lengths start when laid end to end, followed by the total."""
+    return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)
+
+
 def places_in_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For runs of the given lengths laid end to end: each element's run and its place in it."""
     run = np.repeat(np.arange(len(lengths)), lengths)

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from crewlens.functions.expressions import or_false
 from crewlens.llm import (
     bpe,
+    collocations,
     licenses,
     line_templates,
     near_duplicates,
     packing,
     quality,
+    repeats,
     similar_vectors,
+    spelling,
     toxicity,
 )
 from crewlens.llm.columns import id_count
@@ -25,6 +28,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+PHRASES_PER_LANGUAGE = 2000
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +113,26 @@ def token_file_index(
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     store.write(docs, vocabulary_path(WORD_TOKENIZER, tokenizer_dir), END_ID)
     return store.documents(ids_crc32=F.crc32("ids"))
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every common word of the corpus, with the commoner spelling that it is a variant of."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return spelling.group_spellings(spelling.word_occurrences(docs))
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    scored = collocations.score_phrases(read_corpus_table(spark, sf_dir, "documents"))
+    return collocations.best_phrases(scored, PHRASES_PER_LANGUAGE)
+
+
+def repeat_free_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes, and a digest of the rest."""
+    return repeats.remove_repeats(read_corpus_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -77,3 +77,84 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id, min(other) AS class_id, min(other) = doc_id AS kept FROM reached GROUP BY doc_id
 """
+
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+WORD_OCCURRENCES = f"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[A-Za-zÀ-ÿ]+')) AS word FROM documents
+"""
+
+# The groups of a table named occurrences. Near words are equal once a letter is left out.
+SPELLING_GROUPS = """
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+), shortened AS MATERIALIZED (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), pairs AS (
+    SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest)
+    WHERE a.word < b.word
+    UNION SELECT a.word, b.word FROM shortened a JOIN words b ON a.rest = b.word
+), rivals AS (
+    SELECT near.word, count(*) AS n_near, max(n) AS rival_n,
+           first(other ORDER BY n DESC, other) AS rival
+    FROM (FROM pairs UNION ALL SELECT other, word FROM pairs) near
+    JOIN words ON words.word = near.other GROUP BY near.word
+), forms AS MATERIALIZED (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+           CASE WHEN rival_n >= 5 * n THEN rival END AS form,
+           CASE WHEN rival_n >= 5 * n THEN rival_n END AS form_n
+    FROM words LEFT JOIN rivals USING (word)
+), chains(word, reached, steps) AS (
+    SELECT word, word, 0 FROM forms
+    UNION ALL
+    SELECT chains.word, form, steps + 1 FROM chains JOIN forms ON forms.word = reached
+    WHERE form IS NOT NULL
+)
+SELECT word, form, root, n, n_near, form_n
+FROM (SELECT word, arg_max(reached, steps) AS root FROM chains GROUP BY word)
+JOIN forms USING (word)
+"""
+
+SPELLING_VARIANTS = f"WITH occurrences AS ({WORD_OCCURRENCES}) FROM ({SPELLING_GROUPS})"
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_extract_all({_LOWERED}, '[^.,;:!?\x0A-\x0D]+')) AS piece
+          FROM documents)
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest(flatten(list_transform(words, lambda word, i: [
+                     word, word || ' ' || words[i + 1],
+                     word || ' ' || words[i + 1] || ' ' || words[i + 2]]))) AS phrase
+          FROM pieces)
+    WHERE phrase IS NOT NULL GROUP BY lang, phrase
+), candidates AS (
+    FROM counts WHERE len(words) > 1 AND f >= 10
+), around AS (
+    SELECT lang, phrase, max(f) AS most
+    FROM (SELECT lang, f,
+                 unnest([words[1] || ' ' || words[2], words[2] || ' ' || words[3]]) AS phrase
+          FROM candidates WHERE len(words) = 3)
+    GROUP BY ALL
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[1:k], ' ') AS head,
+           array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, unnest(range(1, len(words))) AS k
+          FROM candidates LEFT JOIN around USING (lang, phrase)
+          WHERE 100 * coalesce(most, 0) < 50 * f)
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, heads.f AS l, rests.f AS r,
+           (1000000::HUGEINT * a * a // (heads.f::HUGEINT * rests.f))::BIGINT AS score
+    FROM cuts JOIN counts heads ON heads.lang = cuts.lang AND heads.phrase = head
+              JOIN counts rests ON rests.lang = cuts.lang AND rests.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+), sizes AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN sizes USING (lang) QUALIFY rank <= 2000
+"""
