@@ -7,6 +7,7 @@ import math
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -161,8 +162,8 @@ def evaluate(expression, ddl, *records):
 
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
