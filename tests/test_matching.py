@@ -3,12 +3,16 @@
 from collections import defaultdict
 from random import Random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crewlens.functions.skills import skill_set
 from crewlens.operators.assignment import assign_open_tasks
-from crewlens.operators.contenders import first_of_each_kind, senior_holders
+from crewlens.operators.contenders import first_of_each_kind
+from crewlens.operators.overlap import best_overlaps
 from crewlens.operators.qualification import with_rarest_skill
+from crewlens.operators.ranking import formula_score
 from crewlens.plans import recommend, recommend_sql, staffing, staffing_sql
 from crewlens.schemas import EMPLOYEES, TASKS
 from crewlens.sources.tables import read_tables
@@ -22,38 +26,52 @@ def test_ranking_is_exact_for_skill_sets_of_any_size(spark, tmp_path):
     assert_matches_sql(ranked, folder, recommend_sql.TOP_CANDIDATES)
 
 
-def test_contenders_grow_with_the_rows_and_not_with_the_pairs(spark):
-    random, names = Random(1), [f"skill {number:02}" for number in range(100)]
+def count_comparisons(n_rows, wanted_sizes, held_sizes=(9, 14), n_skills=100, n_tenures=10**6):
+    """Check the overlap join against all pairs, and return how many pairs it scored."""
+    random, names = Random(1), [f"skill {number:02}" for number in range(n_skills)]
 
-    def skills(fewest, most):
-        return sorted(random.sample(names, random.randint(fewest, most)))
+    def skills(sizes):
+        return sorted(random.sample(names, random.randint(*sizes)))
 
-    def best_three(wanted, people):
-        def order(person):
-            code, held, tenure = person
-            return -(0.5 * len(wanted.intersection(held)) / len(wanted) + 0.25 * tenure), code
+    def indicators(lists):
+        return np.array([[name in listed for name in names] for listed in map(set, lists)], float)
 
-        return [code for code, *_ in sorted(people, key=order)[:3]]
+    tenures = [random.randrange(n_tenures) / n_tenures for _ in range(n_rows)]
+    people = [(f"person {n:04}", skills(held_sizes), tenure) for n, tenure in enumerate(tenures)]
+    sets = list({tuple(skills(wanted_sizes)) for _ in range(n_rows)})
+    found = best_overlaps(
+        frame("wanted array<string>", [(wanted,) for wanted in sets]),
+        frame("employee_code string, held array<string>, tenure double", people),
+        formula_score,
+        k=3,
+    ).collect()
 
-    def count_contenders(n_rows):
-        people = [(f"person {n}", skills(9, 14), random.random()) for n in range(n_rows)]
-        sets = {tuple(skills(1, 4)) for _ in range(n_rows)}
-        found = senior_holders(
-            frame("wanted array<string>", [(wanted,) for wanted in sets]),
-            frame("employee_code string, held array<string>, tenure double", people),
-            k=3,
-        )
-        contenders = defaultdict(list)
-        for wanted, *person in map(dict.values, rows(found)):
-            contenders[frozenset(wanted)].append(person)
-        for wanted in map(frozenset, sorted(sets)[::20]):
-            assert best_three(wanted, contenders[wanted]) == best_three(wanted, people)
-        return sum(map(len, contenders.values()))
+    shared = indicators(sets) @ indicators(held for _, held, _ in people).T
+    scores = 0.5 * (shared / [[max(1, len(wanted))] for wanted in sets]) + 0.25 * np.array(tenures)
+    assert {(tuple(row.wanted), row.rank): (row.employee_code, row.score) for row in found} == {
+        (wanted, rank): (people[best][0], own[best])
+        for wanted, own in zip(sets, scores)
+        for rank, best in enumerate(np.argsort(-own, kind="stable")[:3], 1)
+    }
+    assert len(found) == 3 * len(sets)
+    return sum(row.n_compared for row in found if row.rank == 1)
 
-    few, many = count_contenders(1000), count_contenders(4000)
+
+def test_comparisons_grow_with_the_rows_and_not_with_the_pairs(spark):
+    few, many = count_comparisons(1000, (1, 4)), count_comparisons(4000, (1, 4))
     assert few < 30 * 1000 and many < 5 * few
 
 
+def test_wide_sets_meet_a_shrinking_share_of_a_growing_staff(spark):
+    few, many = count_comparisons(1000, (9, 14)), count_comparisons(4000, (9, 14))
+    assert few < 0.3 * 1000**2 and many < 8 * few
+
+
+def test_tied_tenures_and_sets_that_most_people_mostly_hold(spark, as_if_large):
+    n_compared = count_comparisons(150, (0, 30), (20, 30), n_skills=50, n_tenures=3)
+    assert n_compared < 5 * 150**2
+
+
 def test_the_gate_enters_each_set_through_its_rarest_skill(spark):
     holding = frame("skill string", [("a",), ("a",), ("b",)])
     sets = frame("wanted array<string>", [(["a", "b"],), (["a", "z"],), ([],)])
@@ -64,8 +82,11 @@ def test_the_gate_enters_each_set_through_its_rarest_skill(spark):
     ]
 
 
-def test_the_first_of_each_kind_are_found_for_common_and_rare_skills(spark, tmp_path, as_if_large):
-    folder = write_company(tmp_path, n_people=300, n_tasks=200, n_skills=14, most_skills=5)
+@pytest.mark.parametrize("n_skills, most_skills", [(14, 5), (60, 24)])
+def test_the_first_of_each_kind_are_found_for_narrow_and_wide_sets(
+    spark, tmp_path, as_if_large, n_skills, most_skills
+):
+    folder = write_company(tmp_path, 300, 200, n_skills, most_skills)
     tasks, employees = read_tables(spark, folder, TASKS, EMPLOYEES)
     names = skill_set(F.col("skills.skill"))
     wanted_sets = tasks.select(names.alias("wanted")).distinct()
