@@ -17,6 +17,8 @@ from crewlens.functions.tasks import (
 from crewlens.runtime.scratch import materialize
 from crewlens.runtime.skew import lookup
 
+ESTIMATE_COLUMNS = ("actual_hours", "estimated_hours", "well_estimated")
+
 
 def effort_totals(tasks: DataFrame) -> DataFrame:
     """Tasks, timed tasks and seconds per project and assignee, the unassigned as one more.

@@ -10,6 +10,8 @@ from crewlens.functions.tasks import actual_hours
 from crewlens.runtime.scratch import materialize
 from crewlens.runtime.skew import lookup, number_rows
 
+TAG_COLUMNS = ("skills", "modified_at")
+
 
 def _texts(tasks: DataFrame) -> DataFrame:
     return tasks.where(F.col("text").isNotNull()).select("task_key", "text")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewlens.clock import Clock
@@ -13,13 +13,12 @@ from crewlens.schemas import EMPLOYEES, PROJECTS, TASKS, Table
 _ID_LANES = 16_384
 
 
-def _with_new_ids(changes: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Give the new rows distinct ids above all stored ones.
+def _with_new_ids(changes: DataFrame, highest: Column | int, table: Table) -> DataFrame:
+    """Give the new rows distinct ids above the ``highest`` stored one.
 
     Keys are hashed into lanes that count independently and interleave. That needs no global
     sort, and a retried task hands out the same ids.
     """
-    highest = stored.agg(F.greatest(F.max(table.serial), F.lit(0))).scalar()
     lane = F.pmod(F.xxhash64(*table.key), F.lit(_ID_LANES))
     turn = F.row_number().over(Window.partitionBy(lane, "_is_new").orderBy(*table.key))
     numbered = changes.withColumn("_offset", (turn.cast("bigint") - 1) * _ID_LANES + lane + 1)
@@ -33,12 +32,15 @@ def merge_changes(
     table: Table,
     defaults: dict[str, object] | None = None,
     revision: Sequence[str] = (),
+    highest: int | None = None,
 ) -> DataFrame:
     """Lay a batch with distinct keys over the stored rows.
 
     Every column of the batch wins, nulls included. Other columns keep their stored value, and on
     new rows take ``defaults`` or null. A batch row is dropped if the stored one has the same
     ``revision`` or a higher one, so batches may come late or twice.
+
+    Given the table's ``highest`` id, ``stored`` need only hold the rows with the batch's keys.
     """
     key = list(table.key)
     kept = [name for name in table.types if name not in batch.columns]
@@ -51,16 +53,22 @@ def merge_changes(
         merged = merged.where(~or_false(F.col("_stored") >= version))
     for name, value in (defaults or {}).items():
         merged = merged.withColumn(name, F.when(F.col("_is_new"), value).otherwise(F.col(name)))
-    return table.conform(_with_new_ids(merged, stored, table))
+    if highest is None:
+        highest = stored.agg(F.greatest(F.max(table.serial), F.lit(0))).scalar()
+    return table.conform(_with_new_ids(merged, highest, table))
 
 
 def task_changes(
-    stored: DataFrame, batch: DataFrame, revision: Sequence[str], clock: Clock
+    stored: DataFrame,
+    batch: DataFrame,
+    revision: Sequence[str],
+    clock: Clock,
+    highest: int | None = None,
 ) -> DataFrame:
     """Overwrite what the tracker knows of a task, keeping id, estimate, skills and candidates."""
     stamped = batch.withColumn("modified_at", clock.stamp())
     defaults = {"estimated_hours": 0.0, "assignee_in_candidates": False}
-    return merge_changes(stored, stamped, TASKS, defaults, revision)
+    return merge_changes(stored, stamped, TASKS, defaults, revision, highest)
 
 
 def employee_changes(stored: DataFrame, issues: DataFrame, clock: Clock) -> DataFrame:

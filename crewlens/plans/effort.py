@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from crewlens import stages
 from crewlens.clock import DEFAULT_CLOCK, Clock
 from crewlens.operators import effort, sketches
+from crewlens.operators.effort import ESTIMATE_COLUMNS
 from crewlens.schemas import ISSUE_FEED, PROJECTS, TASKS
 from crewlens.sources.store import Store
 from crewlens.sources.tables import read_table, read_tables
 
-_RESULTS = ("actual_hours", "estimated_hours", "well_estimated")
-
 
 def estimate_task_effort(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Estimate and store every task's effort, flagging estimates within 5% of the actual time."""
-    return stages.estimate(Store(spark, store_dir, data_dir)).select("task_key", *_RESULTS)
+    return stages.estimate(Store(spark, store_dir, data_dir)).select("task_key", *ESTIMATE_COLUMNS)
 
 
 def refresh_estimates_after_merge(
@@ -31,7 +30,7 @@ def refresh_estimates_after_merge(
     store.upsert(TASKS, effort.estimate_effort(outdated))
     old = before.select("task_key", F.col("estimated_hours").alias("old_estimated_hours"))
     after = store.read(TASKS).join(old, "task_key", "left")
-    return after.select("task_key", "old_estimated_hours", *_RESULTS)
+    return after.select("task_key", "old_estimated_hours", *ESTIMATE_COLUMNS)
 
 
 def assignee_mean_effort(spark: SparkSession, data_dir: str) -> DataFrame:

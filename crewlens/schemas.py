@@ -1,5 +1,6 @@
 """Declared shapes of the input tables and of the tables in the store."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ class Table:
     """A table's name, column types and key.
 
     ``columns`` must be present in any export of the table. ``derived`` columns are filled in by
-    jobs and read as null until then. ``serial`` names the surrogate id, if there is one.
+    jobs and read as null until then. ``serial`` names the surrogate id, if there is one. A large
+    table names the column of its key that the store should ``bucket_by``.
     """
 
     name: str
@@ -19,6 +21,7 @@ class Table:
     key: tuple[str, ...] = ()
     serial: str | None = None
     derived: dict[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -30,6 +33,11 @@ class Table:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    def narrowed(self, names: Collection[str]) -> "Table":
+        """The shape of this table's key together with some of its other columns."""
+        kept = {name: kind for name, kind in self.types.items() if name in (*self.key, *names)}
+        return Table(self.name, kept, self.key)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep exactly this table's columns, in order and with their declared types."""
         return rows.select(*(F.col(name).cast(kind) for name, kind in self.types.items()))
@@ -68,6 +76,7 @@ TASKS = Table(
         "page_id": "bigint",
         "page_position": "int",
     },
+    bucket_by="task_key",
 )
 
 EMPLOYEES = Table(
@@ -180,6 +189,10 @@ RESERVED_HOURS = Table(
     key=("employee_code", "month"),
 )
 
+RARE_TAGS = Table(
+    "rare_tags", {"task_key": "string", "predicted": "array<string>"}, key=("task_key",)
+)
+
 CLASSIFIER_SUMMARY = Table(
     "classifier_summary",
     {"model": "string", "metric": "string", "n_values": "bigint"}

@@ -3,16 +3,22 @@
 Every write goes to a new numbered folder, and counts only once a marker file follows it::
 
     store/00000001/tasks/            a whole table
-    store/00000002/tasks.changes/    rows that replace those with the same key
-    store/00000002/_COMMITTED
+    store/00000002/tasks.columns/    new values of some columns, for all rows of the whole table
+    store/00000003/tasks.changes/    rows that replace those with the same key
+    store/00000004/tasks.folded/     all change sets so far in one
+    store/00000004/_COMMITTED
 
 Nothing is renamed, overwritten or deleted, so readers are never disturbed and a job that dies
 leaves only a folder that nobody reads. A store takes one writing job at a time.
+
+A table with a ``bucket_by`` column is kept in Spark's bucketed layout, apart from its newest change
+sets. New columns then meet their rows without a shuffle, and a few keys are read from a few files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import dataclass
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +27,12 @@ from crewlens.runtime import files
 from crewlens.runtime.scratch import scratch_path
 from crewlens.runtime.skew import latest_per_key
 from crewlens.schemas import CORE_TABLES, Table
+from crewlens.sources import buckets
 from crewlens.sources.tables import read_table
 
 _CLAIMED = "_CLAIMED"
 _COMMITTED = "_COMMITTED"
-_CHANGES = ".changes"
+_WHOLE, _COLUMNS, _FOLDED, _CHANGES = "", ".columns", ".folded", ".changes"
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
@@ -34,12 +41,53 @@ def apply_changes(rows: DataFrame, changes: DataFrame, table: Table) -> DataFram
     return table.conform(untouched).unionByName(table.conform(changes))
 
 
+def _newest(change_sets: Sequence[DataFrame], table: Table) -> DataFrame:
+    if len(change_sets) == 1:
+        return change_sets[0]
+    aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(change_sets))
+    return table.conform(latest_per_key(reduce(DataFrame.unionByName, aged), table.key, ["_age"]))
+
+
+def _overlaid(rows: DataFrame, columns: DataFrame, table: Table) -> DataFrame:
+    kept = rows.drop(*set(columns.columns) - set(table.key))
+    return table.conform(kept.join(columns.hint("merge"), list(table.key), "left"))
+
+
+def _highest_serial(rows: DataFrame, table: Table) -> int:
+    return rows.agg(F.greatest(F.max(table.serial), F.lit(0))).first()[0]
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """One folder of a table. Empty files beside it, ``_<folder>-<fact>-<value>``, describe it."""
+
+    version: str
+    table_name: str
+    kind: str
+    neighbours: Sequence[str] = ()
+
+    @property
+    def path(self) -> str:
+        return f"{self.version}/{self.table_name}{self.kind}"
+
+    def note(self, fact: str, value: object = "") -> str:
+        return f"_{self.table_name}{self.kind}-{fact}-{value}"
+
+    def noted(self, fact: str) -> list[str]:
+        start = self.note(fact)
+        return [name.removeprefix(start) for name in self.neighbours if name.startswith(start)]
+
+    @property
+    def n_buckets(self) -> int | None:
+        return next(map(int, self.noted("buckets")), None)
+
+
 class Store:
     """The tables under ``root``, or in a fresh scratch folder if no root is given.
 
     Until they are first written, tasks, employees and projects are read from ``seed_dir`` if there
-    is one. Any other table that has not been written is empty. A table is written whole again
-    once ``max_change_sets`` have piled up on it.
+    is one. Any other table that has not been written is empty. Once ``max_change_sets`` have piled
+    up they are folded into one, or into a new whole copy if they hold a quarter as many rows.
     """
 
     def __init__(
@@ -57,53 +105,89 @@ class Store:
     def _versions(self) -> list[str]:
         return sorted(name for name in files.list_names(self.spark, self.root) if name.isdigit())
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that make up a table now: its last whole copy, then later change sets."""
-        found = []
+    def _commits(self) -> Iterator[tuple[str, list[str]]]:
+        """The committed folders and the names in them, newest first."""
         for version in reversed(self._versions()):
-            folder = f"{self.root}/{version}"
-            names = files.list_names(self.spark, folder)
-            if _COMMITTED not in names:
-                continue
-            if table.name in names:
-                found.append(f"{folder}/{table.name}")
-                break
-            if table.name + _CHANGES in names:
-                found.append(f"{folder}/{table.name}{_CHANGES}")
-        return found[::-1]
+            names = files.list_names(self.spark, f"{self.root}/{version}")
+            if _COMMITTED in names:
+                yield f"{self.root}/{version}", names
+
+    def _layers(self, table_name: str) -> list[_Layer]:
+        """The last whole copy, then its newest columns if any, then change sets from old to new."""
+        columns, change_sets = [], []
+        for version, names in self._commits():
+            present = {
+                kind: _Layer(version, table_name, kind, names)
+                for kind in (_WHOLE, _COLUMNS, _FOLDED, _CHANGES)
+                if table_name + kind in names
+            }
+            if _WHOLE in present:
+                return [present[_WHOLE], *columns[:1], *change_sets]
+            if _COLUMNS in present:
+                columns.append(present[_COLUMNS])
+            change_set = present.get(_FOLDED) or present.get(_CHANGES)
+            if change_set and not (change_sets and change_sets[0].kind == _FOLDED):
+                change_sets.insert(0, change_set)
+        return []
+
+    def folders(self, table: Table) -> list[str]:
+        """The folders that make up a table now, starting with its last whole copy."""
+        return [layer.path for layer in self._layers(table.name)]
 
     def superseded_versions(self) -> list[str]:
         """The folders before the last commit that no table needs any more.
 
         They can be expired once no running job reads an older state.
         """
-        superseded, complete, seen_commit = [], set(), False
-        for version in reversed(self._versions()):
-            names = set(files.list_names(self.spark, f"{self.root}/{version}"))
-            written = names - {_CLAIMED, _COMMITTED} if _COMMITTED in names else set()
-            if seen_commit and {name.removesuffix(_CHANGES) for name in written} <= complete:
-                superseded.append(f"{self.root}/{version}")
-            complete |= written
-            seen_commit |= _COMMITTED in names
-        return superseded[::-1]
+        commits = dict(self._commits())
+        tables = {name.split(".")[0] for names in commits.values() for name in names}
+        layers = (self._layers(name) for name in tables if not name.startswith("_"))
+        needed = {layer.version for table_layers in layers for layer in table_layers}
+        folders = (f"{self.root}/{version}" for version in self._versions())
+        return [path for path in folders if path < max(commits, default="") and path not in needed]
 
     def is_seeded(self, table: Table) -> bool:
         """Whether the table starts from the seed folder rather than empty."""
         return self.seed_dir is not None and table in CORE_TABLES
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the last commit. Later commits do not change the returned frame."""
-        layers = [self.spark.read.schema(table.ddl).parquet(path) for path in self.folders(table)]
+    def _load(
+        self, table: Table, layer: _Layer, wanted: Callable[[int], set[int]] | None = None
+    ) -> DataFrame:
+        """One layer's rows. ``wanted`` picks the buckets to read, given their number."""
+        shape = table.narrowed(layer.noted("column")) if layer.kind == _COLUMNS else table
+        if layer.n_buckets is None:
+            return self.spark.read.schema(shape.ddl).parquet(layer.path)
+        only = wanted(layer.n_buckets) if wanted else None
+        return buckets.read_buckets(
+            self.spark, layer.path, shape.ddl, table.bucket_by, layer.n_buckets, only
+        )
+
+    def _read(self, table: Table, wanted: Callable[[int], set[int]] | None) -> DataFrame:
+        layers = self._layers(table.name)
         if not layers:
             return self._unwritten(table)
-        whole, *change_sets = layers
-        if not change_sets:
-            return whole
-        if len(change_sets) == 1:
-            return apply_changes(whole, change_sets[0], table)
-        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(change_sets))
-        newest = latest_per_key(reduce(DataFrame.unionByName, aged), table.key, ["_age"])
-        return apply_changes(whole, newest, table)
+        whole, *later = (self._load(table, layer, wanted) for layer in layers)
+        if later and layers[1].kind == _COLUMNS:
+            whole = _overlaid(whole, later.pop(0), table)
+        return apply_changes(whole, _newest(later, table), table) if later else whole
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as of the last commit. Later commits do not change the returned frame."""
+        return self._read(table, None)
+
+    def read_matching(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` value occurs in the batch, from their buckets alone."""
+        keys = batch.select(table.bucket_by)
+        wanted = cache(lambda n_buckets: buckets.buckets_of(keys, table.bucket_by, n_buckets))
+        return self._read(table, wanted).join(keys.distinct(), table.bucket_by, "left_semi")
+
+    def highest_serial(self, table: Table) -> int:
+        """The highest id in the table, or 0. That of a bucketed table is known without a scan."""
+        layers = [layer for layer in self._layers(table.name) if layer.kind != _COLUMNS]
+        noted = [int(value) for layer in layers for value in layer.noted("highest")]
+        if layers and len(noted) == len(layers):
+            return max(noted)
+        return _highest_serial(self.read(table), table)
 
     def _unwritten(self, table: Table) -> DataFrame:
         if self.is_seeded(table):
@@ -131,6 +215,12 @@ class Store:
         with self.transaction() as transaction:
             return transaction.upsert(table, changes)
 
+    def update(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Replace some columns of one table, and return it as stored."""
+        with self.transaction() as transaction:
+            transaction.update(table, rows, columns)
+        return self.read(table)
+
 
 class Transaction:
     """Writes to a store that are not visible yet. Each table may be written once."""
@@ -139,24 +229,66 @@ class Transaction:
         self._store = store
         self._folder = folder
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        path = f"{self._folder}/{name}"
-        rows.write.parquet(path)
-        return self._store.spark.read.schema(rows.schema).parquet(path)
+    def _write(
+        self, table: Table, kind: str, rows: DataFrame, n_buckets: int | None = None
+    ) -> DataFrame:
+        layer, notes = _Layer(self._folder, table.name, kind), []
+        if table.bucket_by and kind != _CHANGES:
+            n_buckets = n_buckets or buckets.bucket_count(rows.count())
+            buckets.write_buckets(rows, layer.path, table.bucket_by, n_buckets)
+            notes.append(layer.note("buckets", n_buckets))
+        else:
+            rows.write.parquet(layer.path)
+        if kind == _COLUMNS:
+            notes += [layer.note("column", name) for name in rows.columns]
+        written = self._store._load(table, _Layer(self._folder, table.name, kind, notes))
+        if table.bucket_by and table.serial and kind != _COLUMNS:
+            notes.append(layer.note("highest", _highest_serial(written, table)))
+        for note in notes:
+            files.create_marker(self._store.spark, f"{self._folder}/{note}")
+        return written
+
+    def _change_sets(self, table: Table, layers: Sequence[_Layer]) -> list[DataFrame]:
+        return [self._store._load(table, layer) for layer in layers[1:] if layer.kind != _COLUMNS]
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the whole table, and return it as written."""
-        return self._write(table.name, table.conform(rows))
+        return self._write(table, _WHOLE, table.conform(rows))
 
     def upsert(self, table: Table, changes: DataFrame) -> DataFrame:
         """Write rows with distinct keys over the table, and return them as written.
 
-        This costs in proportion to the changes, except when the table is due for a whole copy.
+        This costs in proportion to the changes, except when the change sets are due to be folded.
         """
-        layers = len(self._store.folders(table))
-        if layers == 0 and not self._store.is_seeded(table):
+        store = self._store
+        layers = store._layers(table.name)
+        if not layers and not store.is_seeded(table):
             return self.replace(table, changes)
-        written = self._write(table.name + _CHANGES, table.conform(changes))
-        if layers == 0 or layers > self._store.max_change_sets:
-            self.replace(table, apply_changes(self._store.read(table), written, table))
+        written = self._write(table, _CHANGES, table.conform(changes))
+        if layers:
+            if sum(layer.kind in (_FOLDED, _CHANGES) for layer in layers) < store.max_change_sets:
+                return written
+            folded = _newest([*self._change_sets(table, layers), written], table)
+            if 4 * folded.count() < store._load(table, layers[0]).count():
+                self._write(table, _FOLDED, folded)
+                return written
+        self.replace(table, apply_changes(store.read(table), written, table))
         return written
+
+    def update(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> None:
+        """Store ``rows``, the whole table, which differs from the stored one only in ``columns``.
+
+        Only those columns are written, with any that earlier updates replaced. Other columns are
+        copied just for the rows of change sets, which are folded into one on the way.
+        """
+        if set(columns) - set(table.types) or set(columns) & {*table.key, table.serial}:
+            raise ValueError(f"{list(columns)} are not all value columns of {table.name}")
+        layers = self._store._layers(table.name)
+        if not layers:
+            self.replace(table, rows)
+            return
+        earlier = (name for layer in layers for name in layer.noted("column"))
+        narrow = table.narrowed([*columns, *earlier]).conform(rows)
+        written = self._write(table, _COLUMNS, narrow, layers[0].n_buckets)
+        if change_sets := self._change_sets(table, layers):
+            self._write(table, _FOLDED, _overlaid(_newest(change_sets, table), written, table))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from crewlens.clock import Clock
 from crewlens.errors import StageError
 from crewlens.functions.tasks import task_date
-from crewlens.models.forest import ForestSettings, fit_forest
+from crewlens.models.forest import ForestModel, ForestSettings, fit_forest
 from crewlens.models.shortlists import rank_by_model
 from crewlens.models.suitability import BoostingSettings, SuitabilityModel
 from crewlens.models.training import TrainingSet
 from crewlens.operators import candidates, issues, labels, merge, pages, profiles
 from crewlens.operators.augment import reworded_variants, with_variants
-from crewlens.operators.effort import estimate_effort
+from crewlens.operators.effort import ESTIMATE_COLUMNS, estimate_effort
 from crewlens.operators.history import active_employees, employee_features
 from crewlens.operators.integrity import require_integrity
 from crewlens.operators.issues import FEED_REVISION, FRESHNESS, PAGE_REVISION
@@ -45,6 +45,15 @@ STAGES = ("ingest", "estimate", "tag", "profile", "recommend", "export")
 _log = logging.getLogger(__name__)
 
 
+def _task_changes(
+    store: Store, copies: DataFrame, revision: Sequence[str], clock: Clock
+) -> DataFrame:
+    """What some issues change in the stored tasks, of which only their own buckets are read."""
+    batch = issues.latest_tasks(copies, revision)
+    stored = store.read_matching(TASKS, batch)
+    return merge.task_changes(stored, batch, revision, clock, store.highest_serial(TASKS))
+
+
 def _merge_copies(
     store: Store,
     copies: DataFrame,
@@ -56,9 +65,8 @@ def _merge_copies(
 
     The new rows point only at each other, so checking them alone proves that they break no rule.
     """
-    batch = issues.latest_tasks(copies, revision)
     changes = {
-        TASKS: merge.task_changes(store.read(TASKS), batch, revision, clock),
+        TASKS: _task_changes(store, copies, revision, clock),
         EMPLOYEES: merge.employee_changes(store.read(EMPLOYEES), copies, clock),
         PROJECTS: merge.project_changes(store.read(PROJECTS), copies, clock),
     } | unusable
@@ -94,8 +102,7 @@ def merge_sources(store: Store, unpacked: DataFrame, feed: DataFrame, clock: Clo
 def merge_feed(store: Store, feed: DataFrame, clock: Clock) -> DataFrame:
     """Upsert the tasks of single deliveries, set keyless ones aside, and return the changes."""
     unpacked = issues.unpack_feed(spread(feed))
-    batch = issues.latest_tasks(unpacked, FEED_REVISION)
-    changes = merge.task_changes(store.read(TASKS), batch, FEED_REVISION, clock)
+    changes = _task_changes(store, unpacked, FEED_REVISION, clock)
     with store.transaction() as transaction:
         transaction.upsert(KEYLESS_DELIVERIES, issues.keyless_deliveries(unpacked))
         return transaction.upsert(TASKS, changes)
@@ -110,7 +117,7 @@ def ingest(store: Store, landed: DataFrame, tracked: DataFrame, clock: Clock) ->
 
 def estimate(store: Store) -> DataFrame:
     """Store actual hours, estimate and accuracy flag on every task, and return the tasks."""
-    return store.replace(TASKS, estimate_effort(store.read(TASKS)))
+    return store.update(TASKS, estimate_effort(store.read(TASKS)), ESTIMATE_COLUMNS)
 
 
 def tag(
@@ -119,22 +126,27 @@ def tag(
     variants_dir: str,
     clock: Clock,
     settings: ForestSettings = ForestSettings(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn skills from the hand labels, store them on every task, and return the predictions.
 
     Reworded variants of the labelled texts are made once and then reused from ``variants_dir``.
+    So are the forests from ``model_dir``, if it is given.
     """
     tasks = store.read(TASKS)
     lines = read_label_file(store.spark, label_file)
-    examples = materialize(labels.labelled_examples(lines, tasks))
-    variants = cached_variants(
-        store.spark, variants_dir, lambda: reworded_variants(examples, tasks)
-    )
-    model = fit_forest(TrainingSet.of(with_variants(examples, variants)), settings)
+    if model_dir and ForestModel.is_saved(store.spark, model_dir):
+        model = ForestModel.load(store.spark, model_dir)
+    else:
+        examples = materialize(labels.labelled_examples(lines, tasks))
+        variants = cached_variants(
+            store.spark, variants_dir, lambda: reworded_variants(examples, tasks)
+        )
+        model = fit_forest(TrainingSet.of(with_variants(examples, variants)), settings, model_dir)
     tags = materialize(model.predict(tasks.select("task_key", "text"), ["task_key"]))
     with store.transaction() as transaction:
         transaction.replace(UNMATCHED_LABELS, labels.missing_label_keys(lines, tasks))
-        transaction.replace(TASKS, labels.apply_task_skills(tasks, tags, clock))
+        transaction.update(TASKS, labels.apply_task_skills(tasks, tags, clock), labels.TAG_COLUMNS)
     return tags
 
 
@@ -156,7 +168,8 @@ def recommend(
     survivors = materialize(
         candidates.surviving_candidates(dated, shortlists, employees, model.longest_hours)
     )
-    store.replace(TASKS, candidates.apply_candidates(tasks, survivors, clock))
+    recommended = candidates.apply_candidates(tasks, survivors, clock)
+    store.update(TASKS, recommended, candidates.CANDIDATE_COLUMNS)
     return survivors
 
 
