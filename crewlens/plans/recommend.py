@@ -10,12 +10,13 @@ from crewlens.clock import DEFAULT_CLOCK, Clock
 from crewlens.functions.expressions import position_from_one
 from crewlens.functions.tasks import task_date
 from crewlens.models.backtest import compare_predictions, split_history
+from crewlens.models.retrieval import Retrieval, RetrievalSettings
 from crewlens.models.scaling import Scaler
 from crewlens.models.shortlists import rank_by_model
 from crewlens.models.suitability import BoostingSettings, SuitabilityModel
 from crewlens.operators import candidates, capacity, history
 from crewlens.operators.history import PAIR_FEATURES
-from crewlens.operators.ranking import rank_by_formula
+from crewlens.operators.ranking import rank_by_formula, rank_for_projects
 from crewlens.runtime.scratch import materialize, scratch_path
 from crewlens.schemas import EMPLOYEES, RESERVED_HOURS, TASKS
 from crewlens.sources.store import Store
@@ -109,18 +110,38 @@ def rank_staff_for_unassigned_tasks(
     return rank_by_model(model, _described(model, unassigned), people)
 
 
+def _retrieval(
+    model: SuitabilityModel, data_dir: str, clock: Clock, settings: RetrievalSettings
+) -> Retrieval:
+    tasks, employees = read_tables(model.history.sparkSession, data_dir, TASKS, EMPLOYEES)
+    people = history.employee_features(history.active_employees(employees), tasks, clock)
+    return Retrieval.fit(model, _described(model, tasks), people, settings)
+
+
 def approx_learned_shortlists(
     spark: SparkSession,
     data_dir: str,
     clock: Clock = DEFAULT_CLOCK,
     settings: BoostingSettings = BoostingSettings(),
     model_dir: str | None = None,
+    retrieval: RetrievalSettings = RetrievalSettings(),
 ) -> DataFrame:
-    """The model's best three active people for every tagged task, with no loss of score."""
-    tasks, employees = read_tables(spark, data_dir, TASKS, EMPLOYEES)
+    """Nearly the model's best three active people for every tagged task, from few scores."""
     model = _suitability_model(spark, data_dir, clock, settings, model_dir)
-    people = history.employee_features(history.active_employees(employees), tasks, clock)
-    return rank_by_model(model, _described(model, tasks), people)
+    return _retrieval(model, data_dir, clock, retrieval).shortlists()
+
+
+def audit_learned_shortlists(
+    spark: SparkSession,
+    data_dir: str,
+    clock: Clock = DEFAULT_CLOCK,
+    settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
+    retrieval: RetrievalSettings = RetrievalSettings(),
+) -> DataFrame:
+    """What the approximate shortlists lose and save against exact ones, by number of skills."""
+    model = _suitability_model(spark, data_dir, clock, settings, model_dir)
+    return _retrieval(model, data_dir, clock, retrieval).audit()
 
 
 def recommend_assignees(
@@ -137,20 +158,27 @@ def recommend_assignees(
     return tasks.select("task_key", "scored", "candidates", "assignee_in_candidates", "modified_at")
 
 
-def _formula_shortlists(
-    tasks: DataFrame, employees: DataFrame, asked: DataFrame, clock: Clock
-) -> DataFrame:
-    pool = history.active_employees(employees)
-    return rank_by_formula(asked, history.employee_features(pool, tasks, clock, "profile_tenure"))
+def _formula_pool(tasks: DataFrame, employees: DataFrame, clock: Clock) -> DataFrame:
+    active = history.active_employees(employees)
+    return history.employee_features(active, tasks, clock, "profile_tenure")
 
 
 def top_candidates(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The best three active people for each past task, by skill match and tenure."""
     tasks, employees = read_tables(spark, data_dir, TASKS, EMPLOYEES)
-    ranked = _formula_shortlists(tasks, employees, history.history_tasks(tasks, employees), clock)
+    past = history.history_tasks(tasks, employees)
+    ranked = rank_by_formula(past, _formula_pool(tasks, employees, clock))
     return ranked.select("task_key", "rank", "employee_code", "score")
 
 
+def top_project_leads(
+    spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
+    """The three active people who best cover all skills of each project's open work."""
+    tasks, employees = read_tables(spark, data_dir, TASKS, EMPLOYEES)
+    return rank_for_projects(tasks, _formula_pool(tasks, employees, clock))
+
+
 def recommend_by_formula(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
@@ -159,11 +187,12 @@ def recommend_by_formula(
     tasks, employees = store.read(TASKS), store.read(EMPLOYEES)
     past = history.history_tasks(tasks, employees)
     dated = past.where(task_date().isNotNull())
-    shortlists = _formula_shortlists(tasks, employees, dated, clock)
+    shortlists = rank_by_formula(dated, _formula_pool(tasks, employees, clock))
     survivors = materialize(
         candidates.surviving_candidates(dated, shortlists, employees, history.longest_hours(past))
     )
-    stored = store.replace(TASKS, candidates.apply_candidates(tasks, survivors, clock))
+    recommended = candidates.apply_candidates(tasks, survivors, clock)
+    stored = store.update(TASKS, recommended, candidates.CANDIDATE_COLUMNS)
     flagged = survivors.join(stored.select("task_key", "assignee_in_candidates"), "task_key")
     return flagged.select("*", F.posexplode_outer("survivors").alias("index", "entry")).select(
         "task_key",

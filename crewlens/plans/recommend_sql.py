@@ -104,6 +104,27 @@ FROM scored
 QUALIFY rank <= 3
 """
 
+TOP_PROJECT_LEADS = f"""
+WITH backlogs AS (
+    SELECT project_code, flatten(list(coalesce(skills, []))) AS skills FROM tasks
+    WHERE project_code IS NOT NULL AND coalesce(status NOT IN ('Resolved', 'Closed'), true)
+    GROUP BY project_code
+),
+scored AS (
+    SELECT project_code, len({skill_names("t.skills")})::INT AS n_skills, employee_code,
+           0.5::DOUBLE * {_SKILL_MATCH} + 0.25::DOUBLE * coalesce(profile_tenure, 0) AS score
+    FROM backlogs t,
+         employees e LEFT JOIN ({EMPLOYEE_TENURE}) n ON n.assignee_code = e.employee_code
+    WHERE is_active
+)
+SELECT project_code, n_skills,
+       row_number() OVER (
+           PARTITION BY project_code ORDER BY score DESC, employee_code)::INT AS rank,
+       employee_code, score
+FROM scored
+QUALIFY rank <= 3
+"""
+
 FORMULA_RECOMMENDATIONS = f"""
 WITH RECURSIVE {HISTORY_CTES},
 shortlists AS (SELECT *, rank AS position FROM ({TOP_CANDIDATES})),
