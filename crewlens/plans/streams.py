@@ -21,7 +21,7 @@ from crewlens.schemas import (
 )
 from crewlens.sources.store import Store
 from crewlens.sources.tables import read_table, read_tables
-from crewlens.streaming import effort, ingest, ledger, monitors, tagging
+from crewlens.streaming import effort, ingest, ledger, monitors, tagging, timeline
 from crewlens.streaming.replay import (
     PAGE_INBOX,
     Archive,
@@ -101,6 +101,15 @@ def stream_employee_activity(
     return monitors.current_activity(store, clock)
 
 
+def stream_task_timeline(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """When each task in the feed was in which status, with whom, and the time logged meanwhile."""
+    store = Store(spark, store_dir)
+    _replay_feed(spark, data_dir, lambda feed: timeline.timeline_updates(feed, store))
+    return store.read(timeline.TASK_TIMELINE)
+
+
 def stream_fetch_errors(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

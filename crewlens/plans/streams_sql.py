@@ -55,6 +55,31 @@ WHERE assignee_code IS NOT NULL
 GROUP BY assignee_code
 """
 
+TASK_SPELLS = f"""
+WITH RECURSIVE {FEED_CTES}, {WINNERS_CTES},
+states AS (
+    SELECT task_key, delivery_id, fetched_at, status, assignee_code, project_code, spent_seconds,
+           [status, assignee_code, project_code] AS state
+    FROM named JOIN flat USING (revision)
+    JOIN (SELECT DISTINCT delivery_id, fetched_at FROM issue_feed) ON delivery_id = revision[1]
+),
+numbered AS (
+    SELECT *, sum(is_change::INT) OVER in_order::INT AS spell
+    FROM (SELECT *, state IS DISTINCT FROM lag(state) OVER (
+              PARTITION BY task_key ORDER BY fetched_at, delivery_id) AS is_change FROM states)
+    WINDOW in_order AS (PARTITION BY task_key ORDER BY fetched_at, delivery_id)
+),
+spells AS (
+    SELECT task_key, spell, status, assignee_code, project_code, min(fetched_at) AS valid_from,
+           count(*) AS n_deliveries, list(spent_seconds ORDER BY fetched_at, delivery_id) AS logged
+    FROM numbered GROUP BY ALL
+)
+SELECT task_key, spell, status, assignee_code, project_code, valid_from,
+       lead(valid_from) OVER in_turn AS valid_to, n_deliveries,
+       logged[-1] - coalesce(lag(logged[-1]) OVER in_turn, logged[1]) AS added_seconds
+FROM spells WINDOW in_turn AS (PARTITION BY task_key ORDER BY spell)
+"""
+
 HOURLY_FETCHES = f"""
 WITH {PAGES_CTES}
 SELECT date_trunc('hour', fetched_at) AS hour_start, count(*) AS n_pages,

@@ -1,7 +1,6 @@
-"""Running counts over the feed and the landing pages, as stateful streaming aggregates.
+"""Running counts over the feed and the landing pages.
 
-No row may be dropped for being late, so there is no watermark and the state keeps one id per
-delivery or page. The recommended session settings keep that state on disk, in RocksDB.
+No row is dropped for being late and none counts twice, see ``crewlens.streaming.seen``.
 """
 
 from pyspark.sql import DataFrame
@@ -16,9 +15,10 @@ from crewlens.operators.pages import parse_pages
 from crewlens.operators.profiles import is_recent
 from crewlens.schemas import Table
 from crewlens.sources.store import Store
-from crewlens.streaming.batches import for_each_batch
+from crewlens.streaming.seen import distinct_totals
 
 _TOO_MANY_REQUESTS = 429
+_COUNTS = ("n_pages", "n_failed", "n_throttled", "n_issues")
 
 SIGHTINGS = Table(
     "sightings",
@@ -33,35 +33,21 @@ SIGHTINGS = Table(
 
 HOURLY_FETCHES = Table(
     "hourly_fetches",
-    {"hour_start": "timestamp_ntz"}
-    | dict.fromkeys(("n_pages", "n_failed", "n_throttled", "n_issues"), "bigint"),
+    {"hour_start": "timestamp_ntz"} | dict.fromkeys(_COUNTS, "bigint"),
     key=("hour_start",),
 )
 
 
-def _publish(aggregate: DataFrame, store: Store, table: Table) -> DataStreamWriter:
-    """Upsert the groups that a batch changed. They are totals, so writing them twice is safe."""
-    writer = for_each_batch(aggregate, lambda changed: store.upsert(table, changed))
-    return writer.outputMode("update")
-
-
 def sighting_updates(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Maintain how often, and between which dates, each person was seen on an issue."""
-    deliveries = (
+    sightings = (
         pseudonymize_tasks(flatten_issues(unpack_feed(feed)))
         .where(F.col("assignee_code").isNotNull())
-        .select("delivery_id", "assignee_code", task_date().alias("seen_at"))
-    )
-    sightings = (
-        deliveries.dropDuplicates(["delivery_id"])
-        .groupBy("assignee_code")
-        .agg(
-            F.count("*").alias("n_deliveries"),
-            F.min("seen_at").alias("first_at"),
-            F.max("seen_at").alias("last_at"),
-        )
+        .withColumns({"n_deliveries": F.lit(1), "first_at": task_date(), "last_at": task_date()})
+        .select("delivery_id", *SIGHTINGS.columns)
     )
-    return _publish(sightings, store, SIGHTINGS)
+    combine = {"n_deliveries": F.sum, "first_at": F.min, "last_at": F.max}
+    return distinct_totals(sightings, "delivery_id", store, SIGHTINGS, combine)
 
 
 def current_activity(store: Store, clock: Clock) -> DataFrame:
@@ -71,17 +57,12 @@ def current_activity(store: Store, clock: Clock) -> DataFrame:
 
 def fetch_error_updates(pages: DataFrame, store: Store) -> DataStreamWriter:
     """Maintain ``HOURLY_FETCHES``: pages, failures, throttling and issues per clock hour."""
-    summary = ("page_id", "fetched_at", "http_status", "is_good", "n_issues")
-    hourly = (
-        parse_pages(pages)
-        .select(*summary)
-        .dropDuplicates(["page_id"])
-        .groupBy(hour_start(F.col("fetched_at")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_pages"),
-            F.count_if(~F.col("is_good")).alias("n_failed"),
-            F.count_if(F.col("http_status") == _TOO_MANY_REQUESTS).alias("n_throttled"),
-            F.sum("n_issues").alias("n_issues"),
-        )
+    fetches = parse_pages(pages).select(
+        "page_id",
+        hour_start(F.col("fetched_at")).alias("hour_start"),
+        F.lit(1).alias("n_pages"),
+        (~F.col("is_good")).alias("n_failed"),
+        F.col("http_status").eqNullSafe(_TOO_MANY_REQUESTS).alias("n_throttled"),
+        "n_issues",
     )
-    return _publish(hourly, store, HOURLY_FETCHES)
+    return distinct_totals(fetches, "page_id", store, HOURLY_FETCHES, dict.fromkeys(_COUNTS, F.sum))

@@ -29,8 +29,9 @@ from crewlens.schemas import (
 )
 from crewlens.sources.store import Store
 from crewlens.sources.tables import read_table, read_tables
-from crewlens.streaming import effort, ingest, ledger, monitors, tagging
+from crewlens.streaming import effort, ingest, ledger, monitors, tagging, timeline
 from crewlens.streaming.replay import catch_up, parquet_inbox
+from crewlens.streaming.seen import first_arrivals, seen_table
 from tests.support import assert_matches_sql, delivery, frame, issue, page, rows, task
 
 
@@ -143,6 +144,48 @@ def test_sightings(spark, odd_dir, run_badly):
     assert_matches_sql(activity, odd_dir, streams_sql.FEED_ACTIVITY)
 
 
+def test_seen_ids_take_a_bit_each_and_any_long_is_told_apart(spark):
+    edges = [-(2**63), -32769, -32768, -1, 2**63 - 1]
+    first = spark.range(0, 200_000, 2).union(frame("id long", [(n,) for n in edges * 2]))
+    fresh, seen = first_arrivals(first, "id", Store(spark).read(seen_table(monitors.SIGHTINGS)))
+    assert (fresh.count(), seen.count()) == (100_005, 11)
+    later = spark.range(-3, 200_003).union(frame("id long", [(n,) for n in (*edges, 2**63 - 2)]))
+    fresh, changed = first_arrivals(later, "id", seen)
+    expected = [-3, -2, *range(1, 200_000, 2), 200_000, 200_001, 200_002, 2**63 - 2]
+    assert sorted(fresh.toArrow()["id"].to_pylist()) == expected
+    assert changed.agg(F.sum(F.bitmap_count("bitmap"))).first()[0] == 200_003 + 4 + 2
+
+
+def test_timeline(spark, odd_dir, run_badly):
+    store = FragileStore(spark)
+    run_badly(ISSUE_FEED, store, lambda feed: timeline.timeline_updates(feed, store))
+    assert_matches_sql(store.read(timeline.TASK_TIMELINE), odd_dir, streams_sql.TASK_SPELLS)
+
+
+def test_a_late_delivery_splits_a_spell(spark, tmp_path, as_if_large):
+    store, inbox, folder = Store(spark), parquet_inbox(ISSUE_FEED), str(tmp_path / "in")
+
+    def arrive(*states):
+        sent = [
+            delivery(serial, issue("A-1", status={"name": status}, timespent=seconds), day(number))
+            for serial, number, status, seconds in states
+        ]
+        inbox.land(frame(ISSUE_FEED, sent), folder)
+        catch_up(timeline.timeline_updates(inbox.stream(spark, folder), store), f"{tmp_path}/at")
+        shown = "status", "valid_from", "valid_to", "n_deliveries", "added_seconds"
+        return store.read(timeline.TASK_TIMELINE).orderBy("spell").select(*shown).collect()
+
+    def day(number):
+        return datetime(2025, 6, number)
+
+    assert arrive((1, 23, "Open", 10), (2, 27, "Open", 70)) == [("Open", day(23), None, 2, 60)]
+    assert arrive((2, 27, "Open", 70), (3, 25, "Waiting", 100)) == [
+        ("Open", day(23), day(25), 1, 0),
+        ("Waiting", day(25), day(27), 1, 90),
+        ("Open", day(27), None, 1, -30),
+    ]
+
+
 def test_fetch_errors(spark, odd_dir, run_badly):
     store = FragileStore(spark)
     run_badly(ISSUE_PAGES, store, lambda pages: monitors.fetch_error_updates(pages, store))
