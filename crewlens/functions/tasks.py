@@ -34,6 +34,11 @@ def is_open() -> Column:
     return ~or_false(F.col("status").isin("Resolved", "Closed"))
 
 
+def open_cost() -> Column:
+    """The stored estimate of an open task; 0 if that is null or negative, or the task finished."""
+    return F.when(is_open(), F.greatest("estimated_hours", F.lit(0.0))).otherwise(0.0)
+
+
 def is_current(today: date) -> Column:
     """Whether the task changed this month or later, or is in progress since the last three."""
     month_start = F.lit(today.replace(day=1).isoformat()).cast("date")

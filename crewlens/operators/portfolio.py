@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.expressions import or_blank, or_zero
 from crewlens.functions.skills import skill_set
-from crewlens.functions.tasks import SECONDS_PER_HOUR, is_open
+from crewlens.functions.tasks import SECONDS_PER_HOUR, is_open, open_cost
 from crewlens.operators.capacity import MONTHLY_HOURS
 from crewlens.operators.history import active_employees
 from crewlens.runtime.scratch import materialize
@@ -18,14 +18,13 @@ def project_shares(tasks: DataFrame, employees: DataFrame) -> DataFrame:
     A project's team is the active people who hold any of its tasks. An open task costs its stored
     estimate, or nothing if that is null or negative. Tasks without a project are left out.
     """
-    cost = F.when(is_open(), F.greatest("estimated_hours", F.lit(0.0))).otherwise(0.0)
     shares = materialize(
         tasks.where(F.col("project_code").isNotNull())
         .groupBy("project_code", F.col("assignee_code").alias("employee_code"))
         .agg(
             F.count("*").alias("n_tasks"),
             F.count_if(is_open()).alias("n_open_tasks"),
-            F.sum(cost).alias("open_hours"),
+            F.sum(open_cost()).alias("open_hours"),
         )
     )
     active = active_employees(employees).select("employee_code", F.lit(True).alias("on_team"))

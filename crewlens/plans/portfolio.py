@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewlens.operators.absence import absence_impact
+from crewlens.operators.allocation import allocate_hours
 from crewlens.operators.portfolio import compare_with_peers, forecast_completion
 from crewlens.operators.reinforcements import suggest_reinforcements
 from crewlens.schemas import EMPLOYEES, TASKS
@@ -21,3 +23,13 @@ def benchmark_project_performance(spark: SparkSession, data_dir: str) -> DataFra
 def suggest_project_reinforcements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three active outsiders for each project, from the projects with the most similar skills."""
     return suggest_reinforcements(*read_tables(spark, data_dir, TASKS, EMPLOYEES))
+
+
+def allocate_staff_to_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's open hours per skill, divided among its team so that workloads are even."""
+    return allocate_hours(*read_tables(spark, data_dir, TASKS, EMPLOYEES))
+
+
+def assess_absence_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each active person's open work qualified teammates could take over."""
+    return absence_impact(*read_tables(spark, data_dir, TASKS, EMPLOYEES))

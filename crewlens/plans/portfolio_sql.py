@@ -1,5 +1,8 @@
 """DuckDB SQL that states the results of the project jobs, by trying every pair."""
 
+from crewlens.plans.labels_sql import skill_names
+from crewlens.plans.recommend_sql import gated
+
 COMPLETION_FORECAST = """
 WITH work AS (
     SELECT project_code, assignee_code,
@@ -86,3 +89,55 @@ offers AS (
 )
 SELECT * FROM offers ANTI JOIN team USING (project_code, employee_code)
 """
+
+_OPEN_WORK_CTES = """
+open_tasks AS (
+    SELECT *, greatest(estimated_hours, 0) AS cost FROM tasks
+    WHERE project_code IS NOT NULL AND coalesce(status NOT IN ('Resolved', 'Closed'), true)
+),
+teams AS (
+    SELECT DISTINCT project_code, employee_code
+    FROM tasks JOIN employees ON employee_code = assignee_code
+    WHERE is_active AND project_code IS NOT NULL
+)"""
+
+# What an allocation must divide, and among whom. The division itself is open.
+DEMANDS_AND_SERVERS = f"""
+WITH {_OPEN_WORK_CTES},
+parts AS (
+    SELECT project_code, cost / greatest(len(wanted), 1) AS part,
+           unnest(if(len(wanted) = 0, [''], wanted)) AS skill
+    FROM (SELECT *, {skill_names("skills")} AS wanted FROM open_tasks)
+),
+demands AS (SELECT project_code, skill, sum(part) AS hours FROM parts GROUP BY ALL HAVING hours > 0)
+SELECT *, ARRAY(SELECT employee_code FROM teams t JOIN employees e USING (employee_code)
+                WHERE t.project_code = d.project_code
+                  AND (d.skill = '' OR list_contains({skill_names("e.skills")}, d.skill))
+          ) AS servers
+FROM demands d
+"""
+
+# The open tasks of active people, each with its stand-ins and their spare hours.
+TASK_STAND_INS = f"""
+WITH {_OPEN_WORK_CTES},
+pairs AS (
+    SELECT task_key, employee_code FROM open_tasks JOIN teams USING (project_code)
+    WHERE employee_code <> assignee_code
+),
+loads AS (SELECT assignee_code AS employee_code, sum(cost) AS hours FROM open_tasks GROUP BY ALL),
+qualified AS (
+    SELECT task_key, list(employee_code ORDER BY employee_code) AS stand_ins,
+           list(greatest(160 - coalesce(hours, 0), 0) ORDER BY employee_code) AS spare_hours
+    FROM ({gated("pairs")}) LEFT JOIN loads USING (employee_code)
+    WHERE len(unmet) = 0 GROUP BY task_key
+)
+SELECT assignee_code, task_key, cost, stand_ins, spare_hours
+FROM open_tasks LEFT JOIN qualified USING (task_key)
+WHERE assignee_code IN (SELECT employee_code FROM teams)
+"""
+
+ABSENCE_IMPACT_WITHOUT_COVER = f"""
+SELECT assignee_code AS employee_code, count(*) AS n_open_tasks, sum(cost) AS open_hours,
+       sum(if(stand_ins IS NULL, cost, 0)) AS sole_hours
+FROM ({TASK_STAND_INS}) GROUP BY ALL
+"""
