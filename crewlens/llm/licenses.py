@@ -7,7 +7,8 @@ keeps the required share of shingles gives that window a known least Jaccard sim
 gets as many bands as it takes for such a window to collide with all but the allowed chance.
 
 A collision only nominates a template. It matches where a stretch of the text, at most twice its
-length, contains the required share of its distinct shingles.
+length, contains the required share of its distinct shingles, and all the *telling* ones: those of
+the words, such as a version, without which the notice would be that of another license.
 """
 
 import math
@@ -79,12 +80,16 @@ def _band_key(minima: np.ndarray) -> np.ndarray:
 class TemplateIndex:
     """The templates, and for each band and stride the templates behind each band key."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], matching: Matching) -> None:
-        if sum(len(wording) for _, wording in templates) > _MOST_TEMPLATE_CHARS:
+    def __init__(self, templates: Sequence[tuple[str, ...]], matching: Matching) -> None:
+        if sum(len(wording) for _, wording, *_ in templates) > _MOST_TEMPLATE_CHARS:
             raise InputError("too many templates to broadcast; scan for them in several passes")
         self.matching = matching
-        self.licenses = [identifier for identifier, _ in templates]
-        self._shingles = [matching.shingles(wording) for _, wording in templates]
+        self.licenses = [identifier for identifier, *_ in templates]
+        self._shingles = [matching.shingles(wording) for _, wording, *_ in templates]
+        self._telling = [
+            {shingle for part in telling for shingle in matching.shingles(part).tolist()}
+            for _, _, *telling in templates
+        ]
         passages = []
         for number, shingles in enumerate(self._shingles):
             if not len(shingles):
@@ -152,19 +157,22 @@ class TemplateIndex:
                 if not seen[values[first]]:
                     del seen[values[first]]
                 first += 1
-            if len(seen) / n_wanted >= self.matching.containment:
+            is_contained = len(seen) / n_wanted >= self.matching.containment
+            if is_contained and self._telling[number] <= seen.keys():
                 yield len(seen), n_wanted, places[first], places[last]
 
     def verified(self, text: str, shingles: np.ndarray, nominees: set[int]) -> list[dict]:
         """The matches among the nominees, in order. Of overlapping ones the best stays."""
+        present = set(shingles.tolist()) if nominees else set()
         ranked = sorted(
-            (-n_found / n_wanted, -n_found, last - first, first, self.licenses[number])
+            (-n_found, -n_found / n_wanted, last - first, first, self.licenses[number])
             for number in nominees
+            if self._telling[number] <= present
             for n_found, n_wanted, first, last in self.occurrences(shingles, number)
         )
         spans = [word.span() for word in _WORD.finditer(text)] if ranked else []
         is_taken, matches = np.zeros(len(shingles), bool), []
-        for negated, _, extent, first, identifier in ranked:
+        for _, negated, extent, first, identifier in ranked:
             if not is_taken[first : first + extent + 1].any():
                 is_taken[first : first + extent + 1] = True
                 words = spans[first : first + extent + self.matching.shingle_words]
@@ -175,16 +183,17 @@ class TemplateIndex:
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] | None = None,
+    templates: Sequence[tuple[str, ...]] | None = None,
     matching: Matching = Matching(),
 ) -> DataFrame:
     """For every row: ``doc_id``, its sorted distinct ``licenses``, and all ``matches``.
 
     A match has its ``license``, its ``containment``, and its ``start`` and ``end`` in characters
-    from 0. ``templates`` pairs licenses with wordings, and defaults to ``standard_notices``. Where
-    matches overlap, the more complete wins, then the larger, the tighter, the earlier and the first
-    by name. Whole texts are scanned without a shuffle. A null or empty text has no matches, rows
-    with null or repeated ids are scanned like any other, and no rows give no rows.
+    from 0. Each of the ``templates`` is a license, a wording and any telling parts of it, as in the
+    default ``standard_notices``. Where matches overlap, the one with more shingles wins, then the
+    more complete, the tighter, the earlier and the first by name. Whole texts are scanned without a
+    shuffle. A null or empty text has no matches, rows with null or repeated ids are scanned like
+    any other, and no rows give no rows.
     """
     index = TemplateIndex(standard_notices() if templates is None else templates, matching)
     shared = PerWorker(docs.sparkSession, index)

@@ -1,5 +1,7 @@
 """Retrieval loses no match that exact containment finds. The texts are made up for these tests."""
 
+import re
+from functools import cache
 from random import Random
 
 import pytest
@@ -12,20 +14,59 @@ from tests.llm.corpus import documents, odd_documents, prose, sample_texts
 from tests.support import by_key, rows
 
 
+@cache
+def triples(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return list(zip(words, words[1:], words[2:]))
+
+
+def best_by_trying_everything(text, notices):
+    """The license and containment of the best match, from every template and stretch."""
+    found, matches = triples(text), []
+    for identifier, wording, *telling in notices:
+        wanted, required = set(triples(wording)), {t for part in telling for t in triples(part)}
+        for start in (at for at, triple in enumerate(found) if triple in wanted):
+            shared = wanted.intersection(found[start : start + 2 * len(triples(wording))])
+            if 5 * len(shared) >= 4 * len(wanted) and required <= shared:
+                matches.append((-len(shared), -len(shared) / len(wanted), identifier))
+    return [(identifier, -share) for _, share, identifier in sorted(matches)[:1]]
+
+
 def test_bands_retrieve_what_trying_every_template_finds_and_little_else():
     random, notices = Random(1), standard_notices()
     index = TemplateIndex(notices, Matching())
-    every_template = range(len(notices))
-    for n, (identifier, wording) in enumerate(notices):
+    for n, (identifier, wording, *_) in enumerate(notices):
         words = wording.split()
         words[random.randrange(len(words))] = "changed"
         texts = [f"{prose(n, n % 40)} {x} {prose(-n, 30)}" for x in (wording, " ".join(words), "")]
         shingles = [index.matching.shingles(text) for text in texts]
         nominees = index.nominees(shingles)
-        found = list(map(index.verified, texts, shingles, nominees))
-        assert found == [index.verified(*pair, every_template) for pair in zip(texts, shingles)]
-        assert [(m["license"], m["containment"]) for m in found[0]] == [(identifier, 1)]
-        assert len(nominees[2]) <= 1
+        verified = map(index.verified, texts, shingles, nominees)
+        found = [[(m["license"], m["containment"]) for m in matches] for matches in verified]
+        assert found == [best_by_trying_everything(text, notices) for text in texts]
+        assert found[0] == [(identifier, 1)] and len(nominees[2]) <= 1
+
+
+def test_a_notice_gives_its_own_version_or_none(spark):
+    wordings = {identifier: wording for identifier, wording, *_ in standard_notices()}
+    gnu = "Licensed under the GNU General Public License, version"
+    cases = {
+        f"{gnu} 1": "GPL-1.0",
+        f"{gnu} 3": "GPL-3.0",
+        f"{gnu} three": "LicenseRef-GPL",
+        f"{gnu} 2".replace("GNU", "GNU Lesser"): "LGPL-2.0",
+        f"{gnu} 2.1".replace("GNU", "GNU Lesser"): "LGPL-2.1",
+        wordings["GPL-2.0"].replace("version 2", "version 9"): "LicenseRef-GPL",
+        wordings["GPL-2.0"].replace("your", "any"): "GPL-2.0",
+        wordings["BSD-2-Clause"]: "BSD-2-Clause",
+        wordings["BSD-3-Clause"].replace("the copyright holder", "Acme"): "BSD-3-Clause",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "Use it under the terms of the MIT License": "MIT",
+        "Licensed under CC BY-NC-SA 9.9": "LicenseRef-CC-BY-NC-SA",
+    }
+    found = rows(scan_licenses(documents(list(cases))).orderBy("doc_id"))
+    assert [row["licenses"] for row in found] == [[identifier] for identifier in cases.values()]
 
 
 def test_band_counts_keep_the_promised_miss_chance():
