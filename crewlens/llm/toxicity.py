@@ -30,7 +30,6 @@ from crewlens.llm.columns import doc_id, texts_of, whole_text
 from crewlens.llm.lineage import written_down
 from crewlens.runtime.scratch import scratch_scope
 from crewlens.runtime.session import PerWorker
-from crewlens.runtime.skew import first_per_group
 
 PASSAGE_WORDS = 200
 
@@ -47,6 +46,9 @@ _THRESHOLDS = list(product((5, 3, 2, 1), (0, 1, 2, 3)))
 # toxic, and the log-likelihood ratio against chance is this high.
 _LEAST_DOCS, _LEAST_SHARE, _LEAST_EVIDENCE = 2, 0.7, 6.0
 
+# Any other window is ordinary wording if at least this share of the ordinary documents have it.
+_ORDINARY_SHARE = 0.002
+
 
 def _windows(text: str) -> list[str]:
     return _WINDOW.findall(text.lower())
@@ -66,12 +68,13 @@ def _train_dictionary(windows: list[str]) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    size_bits = max(17, len(dictionary).bit_length())
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         strategy=zstandard.STRATEGY_BTLAZY2,
-        window_log=18,
-        hash_log=16,
-        chain_log=18,
+        window_log=size_bits + 1,
+        hash_log=size_bits - 1,
+        chain_log=size_bits + 1,
         search_log=9,
         min_match=5,
         write_content_size=False,
@@ -203,7 +206,7 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def _train_without_each_fold(examples: DataFrame, dictionary_windows: int) -> list[Dictionaries]:
+def _train_without_each_fold(examples: DataFrame) -> list[Dictionaries]:
     """Dictionaries that have not seen fold 0, 1, ..., and last those that have seen everything."""
     schema = "window string, toxic boolean, fold long, n_docs long"
     counts = examples.mapInArrow(_count_windows, schema)
@@ -234,16 +237,12 @@ def _train_without_each_fold(examples: DataFrame, dictionary_windows: int) -> li
         & (n_toxic >= max(_LEAST_SHARE, chance) * n_both)
         & (evidence >= _LEAST_EVIDENCE)
     )
-    weight = F.when(is_telling, evidence).otherwise(n_ordinary)
-    weighted = table.select("unseen", "window", is_telling.alias("toxic"), weight.alias("weight"))
-    best = first_per_group(
-        weighted.where(F.col("weight") > 0),
-        ["unseen", "toxic"],
-        [F.desc("weight"), "window"],
-        dictionary_windows,
-    )
+    is_usual = n_ordinary >= max(1, _ORDINARY_SHARE * examples.where(~F.col("toxic")).count())
+    weight = F.when(is_telling, evidence).otherwise(n_ordinary).alias("weight")
+    chosen = table.where(is_telling | is_usual)
+    weighted = chosen.select("unseen", "window", is_telling.alias("toxic"), weight).collect()
     wording = {group: [] for group in product(range(_FOLDS + 1), (True, False))}
-    for row in sorted(best.collect(), key=lambda row: row.rank):
+    for row in sorted(weighted, key=lambda row: (-row.weight, row.window)):
         wording[row.unseen, row.toxic].append(row.window)
     return [Dictionaries(wording[n, True], wording[n, False]) for n in range(_FOLDS + 1)]
 
@@ -281,19 +280,17 @@ def _calibrate(tally: np.ndarray) -> tuple[int, np.ndarray]:
     return best, scores[best]
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, dictionary_windows: int = 5_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
-    The fit reads the whole texts of at most ``max_examples`` labelled documents, and each
-    dictionary holds at most ``dictionary_windows`` windows, which bounds the model. Null ids and
-    labels are ignored. Repeated ids and equal texts count once, as toxic if any label says so.
-    Without examples of both kinds, every text scores about the toxic share of the labels, or 0.
+    The fit reads the whole texts of at most ``max_examples`` labelled documents, which is the only
+    bound on the model. Null ids and labels are ignored. Repeated ids and equal texts count once, as
+    toxic if any label says so. Without examples of both kinds, every text scores about the toxic
+    share of the labels, or 0.
     """
     with scratch_scope(docs.sparkSession):
         examples = _examples(docs, labels, max_examples)
-        *unseeing, final = _train_without_each_fold(examples, dictionary_windows)
+        *unseeing, final = _train_without_each_fold(examples)
         return ToxicityModel(final, *_calibrate(_tally_hits(examples, unseeing)))
 
 

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from crewlens.llm import queries
+from crewlens.llm import queries, toxicity
 from crewlens.llm.toxicity import drop_toxic, fit_toxicity
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_same_rows, frame, rows
@@ -44,6 +44,23 @@ def test_hits_far_apart_are_no_passage(spark, model):
     assert drop_toxic(documents([text, "wazzock", "wazzock"]), model).count() == 3
 
 
+def test_scores_equal_those_of_compressing_every_window_anew(spark, model):
+    random, words = Random(2), [*prose(0, 300).split(), *prose(7, 100).split(), *INSULTS]
+    texts = [" ".join(random.choices(words, k=random.randrange(600))) for _ in range(40)]
+    saving, excess = toxicity._THRESHOLDS[model.threshold]
+
+    def is_hit(word):
+        toxic, ordinary = model.dictionaries.lengths(word)
+        return ordinary - toxic >= saving and toxic - model.dictionaries._usual <= excess
+
+    def score(text):
+        hits = list(map(is_hit, text.split()))
+        return model.scores[min(8, max(sum(hits[at : at + 200]) for at in range(len(hits) + 1)))]
+
+    found = dict(documents(texts).select("doc_id", model.score(spark)).collect())
+    assert found == dict(enumerate(map(score, texts))) and len(set(found.values())) > 2
+
+
 def test_odd_rows_pass_unchanged(spark, model):
     ids, texts = odd_documents()
     docs = documents(texts, ids)
