@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -170,12 +171,15 @@ def _repack(items: DataFrame, n_partitions: int, exchange: int, capacity: int) -
 
 
 def pack(
-    pieces: DataFrame, capacity: int, partition_pieces: int = 16_384, max_exchanges: int = 3
+    pieces: DataFrame,
+    capacity: int,
+    partition_pieces: int = 16_384,
+    max_exchanges: int | None = None,
 ) -> Packing:
     """Place every row in a sequence, whose ``length`` values sum to ``capacity`` at most.
 
     Only row numbers and lengths are exchanged, and a task packs about ``partition_pieces`` of them
-    at a time. Exchanges end when no gap is left, when one saves nothing, or at ``max_exchanges``;
+    at a time. Exchanges end when no gap is left, one saves nothing, or at any ``max_exchanges``;
     the packing is complete after each. Repeated rows are separate pieces, and equal lengths go in
     row order. A length that is null or not from 1 to ``capacity`` gets a null sequence and offset.
     Input columns named ``sequence_id`` or ``offset`` are replaced. No rows give no rows.
@@ -191,14 +195,14 @@ def pack(
     loose = numbered.where(is_short).withColumn("sequence_id", F.col("item"))
     n_loose = loose.count()
     deals, settled = [], []
-    for exchange in range(max_exchanges + 1):
+    for exchange in count():
         n_partitions = max(1, math.ceil(n_loose / partition_pieces))
         deal = _repack(loose, n_partitions, exchange, capacity)
         deals.append(deal)
         settled.append(deal.where(~can_improve))
         loose = deal.where(can_improve)
         n_loose, most_saved = deal.agg(F.count_if(can_improve), F.max("n_saved")).first()
-        if n_partitions == 1 or not n_loose or not most_saved:
+        if n_partitions == 1 or not n_loose or not most_saved or exchange == max_exchanges:
             break
 
     places = reduce(DataFrame.unionByName, settled, loose).select("item", "sequence_id", "offset")
