@@ -85,12 +85,12 @@ class TokenStore:
     def ids_at(self, positions: DataFrame) -> DataFrame:
         """The ``id`` at each distinct ``position`` of the stream, decoding no other token.
 
-        Positions that are null or outside the stream give no row.
+        Only the files that hold one are read. Positions that are null or outside give no row.
         """
         position, first = F.col("position"), F.col("first_token")
         last = first + F.col("n_tokens") - 1
         stretches = F.sequence(F.floor(first / _STRETCH), F.floor(last / _STRETCH))
-        wanted = (
+        wanted = written_down(
             positions.select(position.cast("long"))
             .distinct()
             .withColumn("stretch", F.floor(position / _STRETCH))
@@ -99,7 +99,9 @@ class TokenStore:
             .groupBy("file", "first_token")
             .agg(F.collect_list("position").alias("positions"))
         )
-        return self._files().join(wanted, "file").mapInArrow(_pick_ids, "position long, id long")
+        names = wanted.select("file").toArrow()["file"].to_pylist()
+        opened = self._files().where(F.col("file").isin(names))
+        return opened.join(wanted, "file").mapInArrow(_pick_ids, "position long, id long")
 
     def _files(self) -> DataFrame:
         return read_files(self.spark, f"{self.folder}/tokens")
