@@ -6,24 +6,35 @@ to a leaf, where it joins the lines that agree with it in enough places. The pla
 differ are the variable fields of their template.
 
 Drain fills a leaf one line at a time, so its result depends on their order and a crowded leaf
-needs one machine. Here any two lines that agree in enough places are of one template. Counting how
-many lines of a leaf share each field tells which of them need to be compared at all.
+needs one machine. Here any two lines that agree in enough places are of one template. A leaf that
+fits into a task is linked there. In a crowded one, counting how many lines share each field tells
+which of them need to meet at all, and those meet in tiles. Only spanning links are ever reported.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.expressions import list_length, once
+from crewlens.llm.batches import mix, offsets_of, places_in_runs, run_bounds, whole_groups
 from crewlens.llm.columns import WORD, boxed, doc_key, whole_text, words_of
 from crewlens.llm.components import connected_components
 from crewlens.llm.lineage import only_the_result, written_down
+from crewlens.llm.tiles import compare_in_tiles
 from crewlens.runtime.skew import lookup
 
 WILDCARD = "<*>"
 
 _LEAST_AGREEMENT = 4
+_LINKED_LINES = 4096
+
+# A line weighs at least this many tokens in a leaf or tile, which bounds their lines as well.
+_LINE_LOAD = 50
 
 
 @dataclass(frozen=True)
@@ -32,17 +43,24 @@ class TemplateTree:
 
     Every token is a field, however long the line. Two lines of a leaf are alike if they agree in
     the ``similarity`` share of their fields, and in at least four. A template is all the lines that
-    likeness connects, and recurs if ``min_docs`` documents have it.
+    likeness connects, and recurs if ``min_docs`` documents have it. Equal texts count as one.
 
     Two documents are enough for a passage: more than ``passage_tokens`` tokens that only they
     share, in one line or several. A shorter line counts towards it only if it is equal once masked,
     since two short lines may be alike by chance.
+
+    A text longer than a passage whose recurring lines hold the ``copy_share`` of its tokens is a
+    near copy of other texts, and not a page with boilerplate. It stays whole.
+
+    ``leaf_tokens`` sizes the tasks that link lines, and does not change the result.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_docs: int = 3
     passage_tokens: int = 50
+    copy_share: float = 0.8
+    leaf_tokens: int = 250_000
 
 
 def _is_variable(text: Column) -> Column:
@@ -79,31 +97,87 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _shared_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _first_connected(fields: np.ndarray, n_needed: int) -> np.ndarray:
+    """For each row of a matrix, the first row that steps between alike rows lead to."""
+    roots, waiting = np.arange(len(fields)), np.arange(len(fields))
+    while len(waiting) > 1:
+        reached, waiting = [waiting[0]], waiting[1:]
+        for line in reached:
+            if not len(waiting):
+                break
+            is_alike = np.count_nonzero(fields[waiting] == fields[line], axis=1) >= n_needed
+            reached.extend(waiting[is_alike])
+            waiting = waiting[~is_alike]
+        roots[reached] = reached[0]
+    return roots
+
+
+def _spanning_links(lines: pa.RecordBatch, similarity: float) -> pa.RecordBatch:
+    """Link each ``node`` to the first of its template. Lines are sorted by ``leaf`` and node."""
+    lines = lines.take(run_bounds(lines["node"].to_numpy())[:-1])
+    sizes = np.diff(run_bounds(lines["leaf"].to_numpy()))
+    lines = lines.filter(np.repeat(sizes > 1, sizes))
+    leaves, nodes = lines["leaf"].to_numpy(), lines["node"].to_numpy()
+    lengths = lines["fields"].value_lengths().to_numpy()
+    fields = lines["fields"].flatten().to_numpy()
+
+    # Most lines are prose, with too few fields that any other line of their leaf has.
+    owner, place = places_in_runs(lengths)
+    placed = mix((leaves[owner] + place).view(np.uint64)) + fields.view(np.uint32)
+    _, kind, counts = np.unique(placed, return_inverse=True, return_counts=True)
+    n_shared = np.bincount(owner[counts[kind] > 1], minlength=len(nodes))
+    n_needed = np.maximum(np.ceil(np.round(lengths * similarity, 9)), _LEAST_AGREEMENT)
+    hopeful, starts, roots = np.flatnonzero(n_shared >= n_needed), offsets_of(lengths), nodes.copy()
+
+    for start, stop in pairwise(run_bounds(leaves[hopeful], lengths[hopeful])):
+        leaf = hopeful[start:stop]
+        matrix = fields[starts[leaf, None] + np.arange(lengths[leaf[0]])]
+        roots[leaf] = nodes[leaf[_first_connected(matrix, n_needed[leaf[0]])]]
+    return pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+
+
+def _links_in_small_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "leaf", _LINKED_LINES):
+            yield _spanning_links(batch, tree.similarity)
+
+    by_leaf = lines.withColumnRenamed("shape", "node").repartition("leaf")
+    return by_leaf.sortWithinPartitions("leaf", "node").mapInArrow(link, "node long, root long")
+
+
+def _shared_fields(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``shape`` that has ``n_needed`` fields ``shared`` within its leaf, commonest first.
 
-    Its ``leader`` is the smallest shape that has one of its telling fields.
+    Any order serves as long as the whole leaf uses it. So the fields of one shape, the pivot, come
+    first without being counted, and of its many variants only the differences are. A shape's
+    ``leader`` is the smallest shape that has one of its telling fields.
     """
-    is_mixed = (F.min("shape") < F.max("shape")).alias("is_mixed")
-    mixed_leaves = written_down(lines.groupBy("leaf").agg(is_mixed).where("is_mixed"))
-    in_mixed = lookup(lines, mixed_leaves, "leaf", "left_semi", spread_by="doc")
-    shapes = written_down(in_mixed.select("leaf", "shape", "fields").distinct())
 
-    agreement = F.ceil(F.round(F.size("fields") * tree.similarity, 9))
-    n_needed = F.greatest(agreement, F.lit(_LEAST_AGREEMENT)).cast("int").alias("n_needed")
-    fields = shapes.select("leaf", "shape", n_needed, F.posexplode("fields")).select(
-        "shape", "n_needed", "pos", F.xxhash64("leaf", "pos", "col").alias("field")
-    )
-    counts = fields.groupBy("field").agg(F.count("*").alias("count"), F.min("shape").alias("least"))
+    def fields(are_pivots: bool) -> Column:
+        def entry(token: Column, pos: Column) -> Column:
+            field = F.xxhash64("leaf", pos, token).alias("field")
+            is_wanted = (token == F.col("pivot.fields")[pos]) == are_pivots
+            return F.when(is_wanted, F.struct(field, F.col("pivot.shape").alias("least")))
+
+        return F.array_compact(F.transform("fields", entry))
+
+    pivots = shapes.groupBy("leaf").agg(F.min(F.struct("shape", "fields")).alias("pivot"))
+    compared = lookup(shapes, written_down(pivots), "leaf", spread_by="shape")
+    own = compared.select("shape", F.explode(fields(are_pivots=False)["field"]).alias("field"))
+    counts = own.groupBy("field").agg(F.count("*").alias("count"), F.min("shape").alias("least"))
     shared = written_down(counts.where(F.col("count") > 1))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "pos", "field", "least")))
+    by_count = F.struct(-F.col("count"), F.struct("field", "least").alias("entry"))
+    counted = lookup(own, shared, "field", "inner", spread_by="shape").groupBy("shape")
+    counted = counted.agg(F.sort_array(F.collect_list(by_count))["entry"].alias("counted"))
+
+    agreement = F.ceil(F.round(F.size("fields") * tree.similarity, 9))
     leader = F.array_min(_telling("ranked.least")).alias("leader")
     return (
-        lookup(fields, shared, "field", "inner", spread_by="shape")
-        .groupBy("shape", "n_needed")
-        .agg(ranked.alias("ranked"))
+        compared.join(counted, "shape", "left")
+        .withColumn("n_needed", F.greatest(agreement, F.lit(_LEAST_AGREEMENT)).cast("int"))
+        .withColumn("ranked", F.concat(fields(are_pivots=True), F.coalesce("counted", F.array())))
         .where(F.size("ranked") >= F.col("n_needed"))
-        .select("shape", "n_needed", F.col("ranked.field").alias("shared"), leader)
+        .select("leaf", "shape", "n_needed", F.col("ranked.field").alias("shared"), leader)
     )
 
 
@@ -126,72 +200,98 @@ def _grouped(shapes: DataFrame) -> DataFrame:
     """
     commonest = F.xxhash64(F.slice("shared", 1, F.col("n_needed")))
     group = F.when(F.col("alike"), F.col("leader")).otherwise(commonest).alias("group")
-    return _compared(shapes, shapes, "leader").select("shape", "n_needed", "shared", group)
+    return _compared(shapes, shapes, "leader").select("leaf", "shape", "n_needed", "shared", group)
+
+
+def _links_between_groups(grouped: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Links among the holders of each telling field, but for those within its largest group."""
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        lines = pa.concat_tables([left, right]).select(["leaf", "node", "fields"]).sort_by("node")
+        return pa.table(_spanning_links(pa.concat_batches(lines.to_batches()), tree.similarity))
+
+    is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
+    mixed = written_down(grouped.groupBy("leaf").agg(is_mixed).where("is_mixed"))
+    unsettled = lookup(grouped, mixed, "leaf", "left_semi", spread_by="shape")
+    holders = unsettled.select("shape", "group", F.explode(_telling("shared")).alias("field"))
+    spanning = written_down(
+        holders.groupBy("field", "group")
+        .count()
+        .groupBy("field")
+        .agg(F.count("*").alias("n_groups"), F.max(F.struct("count", "group")).alias("largest"))
+        .where(F.col("n_groups") > 1)
+    )
+    active = (F.col("group") != F.col("largest.group")).alias("active")
+    seats = lookup(holders, spanning, "field", "inner", spread_by="shape")
+    members = written_down(seats.select("shape", F.col("field").alias("group"), active))
+    members = members.join(shapes, "shape").withColumnRenamed("shape", "node")
+    load = F.size("fields") + _LINE_LOAD
+    return compare_in_tiles(members, load, tree.leaf_tokens // 2, compare, "node long, root long")
 
 
-def _group_links(shapes: DataFrame) -> DataFrame:
-    """Every two groups, ``node`` and ``root``, of which some members are alike."""
-    holders = shapes.select("shape", "group", F.explode(_telling("shared")).alias("field"))
-    spans = holders.groupBy("field").agg((F.min("group") < F.max("group")).alias("spans"))
-    spanning = written_down(spans.where("spans"))
-    holders = written_down(lookup(holders, spanning, "field", "left_semi", spread_by="shape"))
-    others = holders.withColumnsRenamed({"shape": "other", "group": "root"})
-    roots = others.select("field", "root").distinct()
-    across = lookup(holders, roots, "field", "inner", "shape").where(F.col("root") < F.col("group"))
-    met = lookup(across, others, ["field", "root"], "inner", spread_by="shape")
-    pairs = written_down(met.select("shape", "other", "root").distinct())
-    compared = _compared(lookup(pairs, shapes, "shape", "inner", "other"), shapes, "other")
-    return compared.where("alike").select(F.col("group").alias("node"), "root")
+def _links_in_crowded_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    shapes = written_down(lines.distinct())
+    shared = only_the_result(lines.sparkSession, lambda: _shared_fields(shapes, tree))
+    grouped = written_down(_grouped(shared))
+    across = _links_between_groups(grouped, shapes, tree)
+    return connected_components(across.union(grouped.select("shape", "group")))
 
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each ``shape`` that shares enough fields with others of its leaf."""
-    shapes = only_the_result(lines.sparkSession, lambda: _shared_fields(lines, tree))
-    grouped = written_down(_grouped(shapes))
-    roots = connected_components(_group_links(grouped)).withColumnRenamed("node", "group")
-    rooted = lookup(grouped.select("shape", "group"), roots, "group", spread_by="shape")
-    return rooted.select("shape", F.coalesce("root", "group").alias("template"))
+    """The ``template`` of each ``shape``, unless that is the shape itself."""
+    loads = lines.groupBy("leaf").agg(F.sum(F.col("n_tokens") + _LINE_LOAD).alias("load"))
+    crowded = written_down(loads.where(F.col("load") > tree.leaf_tokens))
+
+    def in_leaves(how: str) -> DataFrame:
+        return lookup(lines, crowded, "leaf", how, "doc").select("leaf", "shape", "fields")
+
+    links = written_down(_links_in_small_leaves(in_leaves("left_anti"), tree))
+    if not crowded.isEmpty():
+        links = links.union(_links_in_crowded_leaves(in_leaves("left_semi"), tree))
+    return links.toDF("shape", "template")
 
 
 def _recurring(templated: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``template`` that recurs, with its ``n_docs`` and ``first`` line."""
     n_docs, n_tokens = F.col("n_docs"), F.col("n_tokens")
-    length = F.max(n_tokens).alias("n_tokens")
-    bounds = F.min("low").alias("low"), F.max("high").alias("high")
-    first = F.min(F.struct("doc", "line_no")).alias("first")
+    summaries = [F.min(name).alias(name) for name in ("first", "low")]
+    summaries += [F.max(name).alias(name) for name in ("n_tokens", "high")]
+    pair = F.struct(F.min("text_hash"), F.max("text_hash")).alias("pair")
     repeated = written_down(
         templated.withColumns({"low": F.col("shape"), "high": F.col("shape")})
-        .groupBy("template", "doc")
-        .agg(F.min("line_no").alias("line_no"), length, *bounds)
+        .withColumn("first", F.struct("doc", "line_no"))
+        .groupBy("template", "doc.text_hash")
+        .agg(*summaries)
         .groupBy("template")
-        .agg(F.count("*").alias("n_docs"), first, F.max("doc").alias("last"), length, *bounds)
+        .agg(F.count("*").alias("n_docs"), pair, *summaries)
         .where(n_docs >= min(2, tree.min_docs))
     )
     is_copied = (F.col("low") == F.col("high")) | (n_tokens > tree.passage_tokens)
     passages = (
         repeated.where((n_docs < tree.min_docs) & is_copied)
-        .withColumn("n_tokens", F.sum(n_tokens).over(Window.partitionBy("first.doc", "last")))
+        .withColumn("n_tokens", F.sum(n_tokens).over(Window.partitionBy("pair")))
         .where(n_tokens > tree.passage_tokens)
     )
     recurring = repeated.where(n_docs >= tree.min_docs).unionByName(passages)
     return recurring.select("template", "n_docs", "first")
 
 
-def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines of recurring templates, with the template's ``n_docs`` and ``first`` line."""
-    lines = written_down(_parsed_lines(docs, tree).drop("tokens"))
-    general = written_down(_generalise(lines, tree))
-    templated = written_down(
-        lookup(lines.drop("leaf", "fields"), general, "shape", spread_by="doc")
-        .withColumn("template", F.coalesce("template", "shape"))
-    )
-    recurring = written_down(_recurring(templated, tree))
-    return lookup(templated, recurring, "template", "inner", spread_by="doc")
+def _judged_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """All lines. Those of a recurring template have its ``n_docs`` and its ``first`` line."""
+
+    def with_templates() -> DataFrame:
+        lines = written_down(_parsed_lines(docs, tree).drop("tokens"))
+        general = _generalise(lines, tree)
+        found = lookup(lines.drop("leaf", "fields"), general, "shape", spread_by="doc")
+        return found.withColumn("template", F.coalesce("template", "shape"))
+
+    templated = only_the_result(docs.sparkSession, with_templates)
+    return lookup(templated, written_down(_recurring(templated, tree)), "template", spread_by="doc")
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What would be dropped: each ``template``, with ``<*>`` where it varies, and ``n_docs``."""
-    members = _recurring_lines(docs, tree).select("shape", "template", "n_docs").distinct()
+    members = _judged_lines(docs, tree).select("shape", "template", "n_docs").dropna().distinct()
     spellings = _parsed_lines(docs, tree).select("shape", "tokens").dropDuplicates(["shape"])
     token = F.when(F.min("col") == F.max("col"), F.min("col")).otherwise(WILDCARD).alias("token")
     in_order = F.sort_array(F.collect_list(F.struct("pos", "token"))).token
@@ -206,16 +306,35 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     )
 
 
-def _dropped_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    lines = _recurring_lines(docs, tree)
-    if keep_first:
-        lines = lines.where(F.struct("doc", "line_no") != F.col("first"))
-    return lines.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
+def _dropped_lines(
+    docs: DataFrame, tree: TemplateTree, keep_first: bool, spared: DataFrame | None
+) -> DataFrame:
+    recurs, line_no = F.col("first").isNotNull(), F.col("line_no")
+    in_first_text = F.col("doc.text_hash") == F.col("first.doc.text_hash")
+    is_kept = in_first_text & (line_no == F.col("first.line_no")) & keep_first
+    dropped = (
+        _judged_lines(docs, tree)
+        .groupBy("doc")
+        .agg(
+            F.sort_array(F.collect_set(F.when(recurs & ~is_kept, line_no))).alias("dropped"),
+            F.sum(F.when(recurs, F.col("n_tokens"))).alias("n_recurring"),
+            F.sum("n_tokens").alias("n_all"),
+            (F.count("*") / F.size(F.collect_set(line_no))).alias("n_rows"),
+        )
+    )
+    is_long = F.col("n_all") > tree.passage_tokens * F.col("n_rows")
+    is_copy = is_long & (F.col("n_recurring") / F.col("n_all") >= tree.copy_share)
+    dropped = dropped.where((F.size("dropped") > 0) & ~is_copy).select("doc", "dropped")
+    return dropped if spared is None else dropped.join(spared, "doc", "left_anti")
 
 
-def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+def _cleaned(
+    docs: DataFrame, tree: TemplateTree, keep_first: bool, spared: DataFrame | None = None
+) -> DataFrame:
     """Each ``row`` with its cleaned text, and the numbers of its ``dropped`` lines."""
-    dropped = only_the_result(docs.sparkSession, lambda: _dropped_lines(docs, tree, keep_first))
+    dropped = only_the_result(
+        docs.sparkSession, lambda: _dropped_lines(docs, tree, keep_first, spared)
+    )
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
@@ -228,16 +347,20 @@ def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame
 
 
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = False,
+    spared: DataFrame | None = None,
 ) -> DataFrame:
     """Every row, with the lines of recurring templates taken out of ``text``.
 
-    With ``keep_first`` each template survives once: in its document with the smallest id (null
-    first, ties by a hash of the text). Lines without a word always stay, a null text stays null,
-    and a text that loses every line becomes empty. Rows with equal id and text are one document
-    and get the same result. Other columns are unchanged, and no rows give no rows.
+    With ``keep_first`` each template survives in one text: that of its document with the smallest
+    id (null first, ties by a hash of the text). Lines without a word always stay, a null text stays
+    null, and a short text that loses every line becomes empty. Equal texts get the same result,
+    unless the ``doc_key`` of one is in ``spared``, which leaves it whole. Other columns are
+    unchanged, and no rows give no rows.
     """
-    return _cleaned(docs, tree, keep_first).select("row.*")
+    return _cleaned(docs, tree, keep_first, spared).select("row.*")
 
 
 def dropped_line_report(

@@ -74,8 +74,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def boilerplate_free_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs, and which lines those were."""
-    return line_templates.dropped_line_report(read_corpus_table(spark, sf_dir, "documents"))
+    """Every document without the repeats of recurring lines, and which lines those were."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return line_templates.dropped_line_report(docs, keep_first=True)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,11 +1,19 @@
 """Boilerplate goes, whatever its variable fields, and prose stays. All lines are made up."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from crewlens.llm import queries
-from crewlens.llm.line_templates import drop_recurring_lines, recurring_templates
+from crewlens.llm.line_templates import (
+    TemplateTree,
+    drop_recurring_lines,
+    dropped_line_report,
+    recurring_templates,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts
 from tests.support import assert_same_rows, by_key, rows
 
@@ -45,15 +53,21 @@ def reworded(line, places, seed):
     return " ".join(others.get(place, word) for place, word in enumerate(line.split()))
 
 
+def in_pages(parts):
+    """A corpus in which each part, if any, follows a long line that no other document has."""
+    return documents([f"{prose(900 + n, 70)}\n{part}".strip() for n, part in enumerate(parts)])
+
+
 def test_scattered_words_of_a_long_line_may_vary_up_to_the_similarity(spark):
     places = [place for place in range(200) if place % 5 in (2, 4)]
     notices = [reworded(prose(1, 200), places, 10 + n) for n in range(3)]
     too_varied = [reworded(prose(2, 200), [3, *places], 20 + n) for n in range(3)]
-    docs = documents([*notices, *too_varied])
-    assert_same_rows(rows(drop_recurring_lines(docs)), rows(documents(["", "", "", *too_varied])))
+    docs = in_pages([*notices, *too_varied])
+    assert_same_rows(rows(drop_recurring_lines(docs)), rows(in_pages(["", "", "", *too_varied])))
 
 
-def test_lines_that_vary_in_different_places_match_comparing_all_pairs(spark, as_if_large):
+@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(leaf_tokens=500)])
+def test_lines_that_vary_in_different_places_match_comparing_all_pairs(spark, as_if_large, tree):
     random = Random(1)
     places = [random.sample(range(2, 40), random.randint(6, 18)) for _ in range(90)]
     lines = [reworded(prose(n % 6, 40), varied, 100 + n) for n, varied in enumerate(places)]
@@ -64,18 +78,18 @@ def test_lines_that_vary_in_different_places_match_comparing_all_pairs(spark, as
             connected |= dict.fromkeys(both, both)
     expected = [line if len(connected[line]) < 3 else "" for line in lines]
     assert 20 < expected.count("") < 80
-    assert_same_rows(rows(drop_recurring_lines(documents(lines))), rows(documents(expected)))
+    assert_same_rows(rows(drop_recurring_lines(in_pages(lines), tree)), rows(in_pages(expected)))
 
 
 def test_two_documents_are_enough_for_a_long_line_or_passage(spark):
     long, short, varied = prose(1, 51), prose(2, 50), prose(3, 60)
     passage = "\n".join(prose(n, 17) for n in (4, 5, 6))
     originals = [long, short, varied, passage]
-    docs = documents([*originals, f"own\n{long}", short, reworded(varied, [9, 30], 7), passage])
+    docs = in_pages([*originals, f"own\n{long}", short, reworded(varied, [9, 30], 7), passage])
     later = ["own", short, "", ""]
     for keep_first, earlier in ((False, ["", short, "", ""]), (True, originals)):
         cleaned = drop_recurring_lines(docs, keep_first=keep_first)
-        assert_same_rows(rows(cleaned), rows(documents([*earlier, *later])))
+        assert_same_rows(rows(cleaned), rows(in_pages([*earlier, *later])))
 
 
 def test_odd_rows_and_keeping_the_first_occurrence(spark):
@@ -96,14 +110,75 @@ def test_odd_rows_and_keeping_the_first_occurrence(spark):
     assert_same_rows(rows(cleaned), rows(documents(after, ids)))
 
 
-def test_the_job_drops_every_line_of_three_documents_and_little_else(spark, small_dir):
-    lines = {doc_id: text.split("\n") for doc_id, text in sample_texts(small_dir).items()}
-    n_docs = Counter(line for own in lines.values() for line in set(own) if line.strip())
+def plain_dropped_lines(texts):
+    """The lines that go from each text, by id, if the first of each template stays."""
+
+    def masked(line):
+        tokens = re.findall(r"[^\x20\x09-\x0D]+", line)
+        varies = [bool(re.search("[0-9@]|://", token)) for token in tokens]
+        return tuple("<*>" if v and not all(varies) else token for token, v in zip(tokens, varies))
+
+    distinct = list(dict.fromkeys(text for _, text in sorted(texts.items())))
+    lines = [[masked(line) for line in text.split("\n")] for text in distinct]
+    leaves, template = defaultdict(set), {}
+    for shape in (shape for own in lines for shape in own if shape):
+        leaves[len(shape), shape[:2]].add(shape)
+        template[shape] = frozenset([shape])
+    for a, b in (pair for leaf in leaves.values() for pair in combinations(leaf, 2)):
+        if b not in template[a] and 5 * sum(map(str.__eq__, a, b)) >= max(20, 3 * len(a)):
+            both = template[a] | template[b]
+            template |= dict.fromkeys(both, both)
+
+    places, shared = defaultdict(list), Counter()
+    for text, own in enumerate(lines):
+        for number, shape in enumerate(own):
+            if shape:
+                places[template[shape]].append((text, number))
+    holders = {shapes: frozenset(text for text, _ in found) for shapes, found in places.items()}
+    copied = {shapes for shapes in places if len(shapes) == 1 or len(min(shapes)) > 50}
+    for shapes in copied:
+        shared[holders[shapes]] += len(min(shapes))
+
+    def recurs(shapes):
+        is_passage = shapes in copied and shared[holders[shapes]] > 50
+        return len(holders[shapes]) >= (2 if is_passage else 3)
+
+    dropped = {}
+    for text, own in enumerate(lines):
+        recurring = [n for n, shape in enumerate(own) if shape and recurs(template[shape])]
+        n_tokens = sum(map(len, own))
+        is_copy = n_tokens > 50 and 5 * sum(len(own[n]) for n in recurring) >= 4 * n_tokens
+        repeats = [n for n in recurring if places[template[own[n]]][0] != (text, n)]
+        dropped[distinct[text]] = [] if is_copy else repeats
+    return {doc_id: dropped[text] for doc_id, text in texts.items()}
+
+
+def test_the_job_equals_a_plain_version_and_drops_few_lines_of_one_document(spark, small_dir):
+    texts = sample_texts(small_dir)
     found = by_key(queries.boilerplate_free_texts(spark, small_dir), "doc_id")
-    unique_dropped = 0
+    assert {key: row["dropped_lines"] for key, row in found.items()} == plain_dropped_lines(texts)
+    lines = {doc_id: text.split("\n") for doc_id, text in texts.items()}
+    n_docs = Counter(line for own in lines.values() for line in set(own) if line.strip())
+    dropped_counts = []
     for doc_id, own in lines.items():
         dropped = set(found[doc_id]["dropped_lines"])
-        assert dropped >= {n for n, line in enumerate(own) if n_docs[line] >= 3}
         assert found[doc_id]["text"] == "\n".join(x for n, x in enumerate(own) if n not in dropped)
-        unique_dropped += sum(n_docs[own[n]] == 1 for n in dropped)
-    assert unique_dropped < 0.03 * len(n_docs)
+        dropped_counts += [n_docs[own[n]] for n in dropped]
+    assert len(dropped_counts) > 200 and dropped_counts.count(1) < 0.03 * len(n_docs)
+
+
+@pytest.mark.parametrize("leaf_tokens", [3000, 250_000])
+def test_one_leaf_gives_the_same_whether_it_is_crowded_or_not(spark, leaf_tokens):
+    random, words = Random(2), prose(3, 12).split()
+    lines = [" ".join(["Log", "entry", *random.choices(words, k=8)]) for _ in range(600)]
+    found = dropped_line_report(documents(lines), TemplateTree(leaf_tokens=leaf_tokens), True)
+    expected = plain_dropped_lines(dict(enumerate(lines)))
+    assert dict(found.select("doc_id", "dropped_lines").collect()) == expected
+    assert 100 < sum(map(len, expected.values())) < 500
+
+
+def test_no_text_vanishes_because_it_was_copied(spark):
+    article = "\n".join(prose(n, 30) for n in range(8))
+    edited = [article.replace(prose(n, 1), f"edit{'x' * n}") for n in range(3)]
+    docs = documents(["short and copied"] * 4 + [article] * 4 + edited)
+    assert_same_rows(rows(drop_recurring_lines(docs)), rows(docs))
