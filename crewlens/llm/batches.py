@@ -91,3 +91,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     values *= np.uint64(0x94D049BB133111EB)
     values ^= values >> np.uint64(31)
     return values
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each non-empty word, the same in every task."""
+    data, offsets = flat_bytes(words)
+    _, place = places_in_runs(np.diff(offsets))
+    return np.add.reduceat(mix((256 * place + data).view(np.uint64)), offsets[:-1])

@@ -17,12 +17,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.expressions import list_length, once
-from crewlens.llm.batches import mix, offsets_of, places_in_runs, run_bounds, whole_groups
-from crewlens.llm.columns import WORD, boxed, doc_key, whole_text, words_of
+from crewlens.llm.batches import (
+    cut_bytes,
+    flat_bytes,
+    mix,
+    offsets_of,
+    places_in_runs,
+    run_bounds,
+    small_batches,
+    whole_groups,
+    word_hashes,
+)
+from crewlens.llm.columns import boxed, doc_key, id_array, id_count, whole_text
 from crewlens.llm.components import connected_components
 from crewlens.llm.lineage import only_the_result, written_down
 from crewlens.llm.tiles import compare_in_tiles
@@ -30,6 +41,11 @@ from crewlens.runtime.skew import lookup
 
 WILDCARD = "<*>"
 
+_VARIABLE = "[0-9@]|://"
+_LINES = (
+    "doc struct<doc_id long, text_hash long>, line_no int, n_tokens long, shape long, leaf long, "
+    "fields binary"
+)
 _LEAST_AGREEMENT = 4
 _LINKED_LINES = 4096
 
@@ -63,38 +79,52 @@ class TemplateTree:
     leaf_tokens: int = 250_000
 
 
-def _is_variable(text: Column) -> Column:
-    return text.rlike("[0-9@]") | text.contains("://")
-
+def _parse(batch: pa.RecordBatch, leading_tokens: int, spelled: bool) -> pa.RecordBatch:
+    split = pc.split_pattern(batch["text"], "\n")
+    lines = pc.ascii_trim_whitespace(split.flatten())
+    has_word = pc.binary_length(lines).to_numpy() > 0
+    text, line_no = (part[has_word] for part in places_in_runs(split.value_lengths().to_numpy()))
+    tokens = pc.ascii_split_whitespace(lines.filter(has_word))
+    words, n_tokens = tokens.flatten().dictionary_encode(), tokens.value_lengths().to_numpy()
+    ids, starts = words.indices.to_numpy(), offsets_of(n_tokens)[:-1]
+
+    # Variable tokens are masked, unless nothing else would be left of their line.
+    varies = pc.match_substring_regex(words.dictionary, _VARIABLE).to_numpy(False)[ids]
+    varies &= ~np.repeat(np.logical_and.reduceat(varies, starts), n_tokens)
+    vocabulary = pa.concat_arrays([words.dictionary, pa.array([WILDCARD], words.dictionary.type)])
+    ids = np.where(varies, len(words.dictionary), ids)
+
+    fields = word_hashes(vocabulary)[ids]
+    placed = mix(fields + places_in_runs(n_tokens)[1].view(np.uint64))
+    sums = np.cumulative_sum(placed, include_initial=True).view(np.int64)
+    shape = sums[starts + n_tokens] - sums[starts]
+    if spelled:
+        masked = pa.ListArray.from_arrays(tokens.offsets, vocabulary.take(ids))
+        return pa.record_batch({"shape": shape, "tokens": masked})
+    return pa.record_batch(
+        {
+            "doc": batch["doc"].take(text),
+            "line_no": line_no.astype(np.int32),
+            "n_tokens": n_tokens.astype(np.int64),
+            "shape": shape,
+            "leaf": sums[starts + np.minimum(n_tokens, leading_tokens)] - sums[starts] + n_tokens,
+            "fields": cut_bytes(fields.astype("<u4").view(np.uint8), 4 * offsets_of(n_tokens)),
+        }
+    )
 
-def _masked_tokens(line: Column) -> Column:
-    """The line's tokens with variable ones masked, unless nothing else would be left."""
 
-    def mask(tokens: Column) -> Column:
-        masked = F.transform(tokens, lambda t: F.when(_is_variable(t), WILDCARD).otherwise(t))
-        return F.when(F.forall(tokens, _is_variable), tokens).otherwise(masked)
+def _parsed_lines(docs: DataFrame, tree: TemplateTree, spelled: bool = False) -> DataFrame:
+    """Every line with a word: its ``shape``, its ``leaf`` and its ``fields``, four bytes each.
 
-    return F.when(_is_variable(line), once(words_of(line), mask)).otherwise(words_of(line))
+    ``spelled`` gives only the shape and the masked ``tokens`` themselves.
+    """
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield _parse(batch, tree.leading_tokens, spelled)
 
-def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Every line with a word: its masked ``tokens``, their ``shape``, ``leaf`` and ``fields``."""
-    tokens = F.col("tokens")
-    n_tokens = F.size(tokens).cast("long")
-    return (
-        docs.select(doc_key(), whole_text())
-        .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
-        .select("doc", "line_no", _masked_tokens(F.col("line")).alias("tokens"))
-        .withColumns(
-            {
-                "n_tokens": n_tokens,
-                "shape": F.xxhash64(tokens),
-                "leaf": F.xxhash64(n_tokens, F.slice(tokens, 1, tree.leading_tokens)),
-                "fields": F.transform(tokens, lambda token: F.hash(token)),
-            }
-        )
-    )
+    schema = "shape long, tokens array<string>" if spelled else _LINES
+    return docs.select(doc_key(), whole_text()).mapInArrow(parse, schema)
 
 
 def _first_connected(fields: np.ndarray, n_needed: int) -> np.ndarray:
@@ -118,16 +148,16 @@ def _spanning_links(lines: pa.RecordBatch, similarity: float) -> pa.RecordBatch:
     sizes = np.diff(run_bounds(lines["leaf"].to_numpy()))
     lines = lines.filter(np.repeat(sizes > 1, sizes))
     leaves, nodes = lines["leaf"].to_numpy(), lines["node"].to_numpy()
-    lengths = lines["fields"].value_lengths().to_numpy()
-    fields = lines["fields"].flatten().to_numpy()
+    data, offsets = flat_bytes(lines["fields"])
+    fields, starts, lengths = data.view("<u4"), offsets // 4, np.diff(offsets) // 4
 
     # Most lines are prose, with too few fields that any other line of their leaf has.
     owner, place = places_in_runs(lengths)
-    placed = mix((leaves[owner] + place).view(np.uint64)) + fields.view(np.uint32)
+    placed = mix((leaves[owner] + place).view(np.uint64)) + fields
     _, kind, counts = np.unique(placed, return_inverse=True, return_counts=True)
     n_shared = np.bincount(owner[counts[kind] > 1], minlength=len(nodes))
     n_needed = np.maximum(np.ceil(np.round(lengths * similarity, 9)), _LEAST_AGREEMENT)
-    hopeful, starts, roots = np.flatnonzero(n_shared >= n_needed), offsets_of(lengths), nodes.copy()
+    hopeful, roots = np.flatnonzero(n_shared >= n_needed), nodes.copy()
 
     for start, stop in pairwise(run_bounds(leaves[hopeful], lengths[hopeful])):
         leaf = hopeful[start:stop]
@@ -225,13 +255,14 @@ def _links_between_groups(grouped: DataFrame, shapes: DataFrame, tree: TemplateT
     seats = lookup(holders, spanning, "field", "inner", spread_by="shape")
     members = written_down(seats.select("shape", F.col("field").alias("group"), active))
     members = members.join(shapes, "shape").withColumnRenamed("shape", "node")
-    load = F.size("fields") + _LINE_LOAD
+    load = id_count("fields") + _LINE_LOAD
     return compare_in_tiles(members, load, tree.leaf_tokens // 2, compare, "node long, root long")
 
 
 def _links_in_crowded_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     shapes = written_down(lines.distinct())
-    shared = only_the_result(lines.sparkSession, lambda: _shared_fields(shapes, tree))
+    listed = shapes.withColumn("fields", id_array("fields"))
+    shared = only_the_result(lines.sparkSession, lambda: _shared_fields(written_down(listed), tree))
     grouped = written_down(_grouped(shared))
     across = _links_between_groups(grouped, shapes, tree)
     return connected_components(across.union(grouped.select("shape", "group")))
@@ -280,7 +311,7 @@ def _judged_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """All lines. Those of a recurring template have its ``n_docs`` and its ``first`` line."""
 
     def with_templates() -> DataFrame:
-        lines = written_down(_parsed_lines(docs, tree).drop("tokens"))
+        lines = written_down(_parsed_lines(docs, tree))
         general = _generalise(lines, tree)
         found = lookup(lines.drop("leaf", "fields"), general, "shape", spread_by="doc")
         return found.withColumn("template", F.coalesce("template", "shape"))
@@ -292,7 +323,7 @@ def _judged_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What would be dropped: each ``template``, with ``<*>`` where it varies, and ``n_docs``."""
     members = _judged_lines(docs, tree).select("shape", "template", "n_docs").dropna().distinct()
-    spellings = _parsed_lines(docs, tree).select("shape", "tokens").dropDuplicates(["shape"])
+    spellings = _parsed_lines(docs, tree, spelled=True).dropDuplicates(["shape"])
     token = F.when(F.min("col") == F.max("col"), F.min("col")).otherwise(WILDCARD).alias("token")
     in_order = F.sort_array(F.collect_list(F.struct("pos", "token"))).token
     return (

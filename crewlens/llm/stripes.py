@@ -12,14 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from crewlens.llm.batches import (
-    cut_bytes,
-    flat_bytes,
-    mix,
-    offsets_of,
-    places_in_runs,
-    run_bounds,
-)
+from crewlens.llm.batches import cut_bytes, flat_bytes, mix, offsets_of, run_bounds, word_hashes
 
 # Phrases never cross the first characters. The second separate the words in between.
 PIECE_BREAKS = b".,;:!?\n\v\f\r"
@@ -64,12 +57,6 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
     return words, after_break[1:], np.diff(np.searchsorted(starts, offsets))
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    data, offsets = flat_bytes(words)
-    _, place = places_in_runs(np.diff(offsets))
-    return np.add.reduceat(mix((256 * place + data).view(np.uint64)), offsets[:-1])
-
-
 def count_followers(texts: pa.Array, langs: np.ndarray, max_words: int) -> Iterator[Counters]:
     """The stripes of prefixes of 0, 1, ... words, up to phrases of ``max_words``.
 
@@ -78,7 +65,7 @@ def count_followers(texts: pa.Array, langs: np.ndarray, max_words: int) -> Itera
     """
     words, ends_piece, n_words = _words(texts)
     vocabulary = pa.concat_arrays([words.dictionary, pa.array([b" "])])
-    ids, end, word_hash = words.indices.to_numpy(), len(words.dictionary), _hashes(vocabulary)
+    ids, end, word_hash = words.indices.to_numpy(), len(words.dictionary), word_hashes(vocabulary)
     following = np.where(ends_piece, end, np.roll(ids, -1))
 
     lang = np.arange(langs.max() + 1)
