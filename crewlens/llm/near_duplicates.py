@@ -220,6 +220,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     )
 
 
+def documents_with_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The ``doc_key`` of each document whose class holds a text that differs from its own."""
+
+    def members() -> DataFrame:
+        keepers = only_the_result(docs.sparkSession, lambda: _keepers(docs, similarity))
+        differing = keepers.where(F.col("doc.text_hash") != F.col("keeper.text_hash"))
+        varied = written_down(differing.select("keeper").distinct())
+        return lookup(keepers, varied, "keeper", "left_semi", "doc").select("doc").distinct()
+
+    return only_the_result(docs.sparkSession, members)
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one unchanged row of each class of ``near_duplicate_classes``: a kept one."""
     keepers = only_the_result(docs.sparkSession, lambda: _keepers(docs, similarity))
