@@ -14,7 +14,11 @@ from crewlens.llm.tokenizing import vocabulary_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier calls toxic. It learns from the folder's labelled documents."""
+    """Drop what the classifier calls toxic. It learns from the folder's labelled documents.
+
+    Each row is judged alone, so repeated rows fare alike. A null text scores like an empty one, and
+    a score of exactly one half counts as toxic.
+    """
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = toxicity.fit_toxicity(labelled, queries.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
@@ -26,11 +30,15 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take recurring lines out of the texts, and recount ``n_chars``. No document is dropped.
+    """Take recurring lines out of the texts, and recount any ``n_chars``. No document is dropped.
 
-    Each template survives once. Otherwise a much-copied document would vanish with its copies.
+    Each template survives in one text. Near copies stay whole: once cut down to their differences
+    they would no longer be recognised by the next stage, and all of them would be kept.
     """
-    cleaned = line_templates.drop_recurring_lines(docs, keep_first=True)
+    copies = near_duplicates.documents_with_near_copies(docs)
+    cleaned = line_templates.drop_recurring_lines(docs, keep_first=True, spared=copies)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -40,7 +48,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its packed ``ids`` and its place in a sequence."""
+    """One row per piece of a document, with its packed ``ids`` and its place in a sequence.
+
+    A null or empty text is its end id alone, and a repeated row is packed again. Pieces of equal
+    length are placed in row order.
+    """
     tokenizer = vocabulary_path(queries.BYTE_TOKENIZER)
     pieces = packing.cut_pieces(docs, tokenizer, queries.END_ID, queries.SEQUENCE_TOKENS)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
