@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crewlens.llm import queries
+from crewlens.llm.near_duplicates import near_duplicate_classes
 from crewlens.runtime.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, library_encoder, prose
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, library_encoder, prose, sample_texts
 from tests.support import frame, rows
 
 
@@ -38,8 +39,33 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_clean_ones(spark, small_
         assert np.frombuffer(packed, "<u4").tolist() == encode(text)
 
 
+def assert_no_class_has_two_survivors(spark, docs, folder):
+    classes = near_duplicate_classes(docs)
+    cleaned = materialize(corpus_pipeline.remove_recurring_lines(spark, docs, folder))
+    survivors = corpus_pipeline.remove_near_duplicates(spark, cleaned, folder)
+    kept = [row.class_id for row in classes.join(survivors, "doc_id", "left_semi").collect()]
+    assert len(kept) == len(set(kept))
+    return kept
+
+
+def test_near_copies_of_many_lines_are_still_recognised_after_lines_are_dropped(spark, small_dir):
+    lines = [prose(n, 60) for n in range(10)]
+
+    def with_words_added(edited):
+        return "\n".join(line + " more" * (n in edited) for n, line in enumerate(lines))
+
+    copies = [with_words_added(range(start, start + 4)) for start in range(4)]
+    sample = sample_texts(small_dir)
+    docs = documents([*copies, *sample.values()], [*range(-4, 0), *sample])
+    kept = assert_no_class_has_two_survivors(spark, docs, small_dir)
+    assert [class_id for class_id in kept if class_id < 0] == [-4]
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     frame(DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame("doc_id long, quality int, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+    assert queries.boilerplate_free_texts(spark, str(tmp_path)).isEmpty()
+    assert queries.near_duplicate_documents(spark, str(tmp_path)).isEmpty()
+    assert queries.quality_verdicts(spark, str(tmp_path)).isEmpty()
