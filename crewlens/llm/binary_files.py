@@ -1,10 +1,21 @@
-"""Binary files written and read by Spark itself, so that they work on any Spark file system."""
+"""Binary files: written and read whole by Spark itself, or opened in a task for random access."""
 
+import hashlib
+import re
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewlens.runtime.files import qualified
+
 LAST_BYTE = b"\0"
 
+# The schemes of Hadoop paths that Arrow can open too, and what Arrow calls them.
+_ARROW_SCHEMES = {"file": "file", "gs": "gs", "hdfs": "hdfs", "s3": "s3", "s3a": "s3"}
+
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each ``content``, which must end in ``LAST_BYTE``, as one file of a new folder.
@@ -18,10 +29,75 @@ def write_files(files: DataFrame, folder: str) -> None:
     writer.text(folder, compression="none", lineSep=LAST_BYTE.decode())
 
 
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    relative = F.substr("path", F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
+    return found.where(F.col("length") > 0).withColumn("file", relative)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative path (``file``) and ``length`` of each file below a folder. None is opened.
+
+    Empty files are left out, and so are names that Spark hides: those starting with ``_`` or ``.``.
+    """
+    return _files(spark, folder).select("file", "length")
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The name (``file``) and ``content`` of each file of a folder that is not empty.
+    """Each ``file`` of ``list_files`` with its ``content``, from any Spark file system.
 
     A task holds one whole file at a time, and Spark refuses files over 2 GB.
     """
-    found = spark.read.format("binaryFile").load(folder).where(F.col("length") > 0)
-    return found.select(F.col("_metadata.file_name").alias("file"), "content")
+    return _files(spark, folder).select("file", "content")
+
+
+def seekable_uri(spark: SparkSession, folder: str) -> str | None:
+    """The address under which tasks can seek in a folder's files; None if only Spark opens them."""
+    scheme, _, rest = qualified(spark, folder).partition(":")
+    return f"{_ARROW_SCHEMES[scheme]}:{quote(rest, '/:@')}" if scheme in _ARROW_SCHEMES else None
+
+
+def open_file(folder_uri: str, file: str) -> pa.NativeFile:
+    """One ``file`` below a ``seekable_uri``, for random access."""
+    system, folder = FileSystem.from_uri(folder_uri)
+    return system.open_input_file(f"{folder}/{file}")
+
+
+class FileWindow:
+    """Reads anywhere in a file of any ``size``, while holding about ``window_bytes`` of it."""
+
+    def __init__(self, file: pa.NativeFile, window_bytes: int = 4 << 20) -> None:
+        self.size = file.size()
+        self._file, self._window_bytes = file, window_bytes
+        self._start, self._held = 0, b""
+
+    def _hold(self, at: int, end: int) -> None:
+        if at < self._start or end > self._start + len(self._held):
+            n_bytes = min(max(end - at, self._window_bytes), self.size - at)
+            self._start, self._held = at, self._file.read_at(n_bytes, at)
+
+    def read(self, at: int, n_bytes: int) -> bytes:
+        """So many bytes from an offset, or fewer where the file ends."""
+        end = min(at + n_bytes, self.size)
+        if at >= end:
+            return b""
+        self._hold(at, end)
+        return self._held[at - self._start : end - self._start]
+
+    def find(self, pattern: re.Pattern, longest: int, at: int, stop: int) -> int | None:
+        """The first offset from ``at`` to before ``stop`` of a match up to ``longest`` bytes."""
+        while at < stop:
+            self._hold(at, min(at + longest, self.size))
+            if match := pattern.search(self._held, at - self._start):
+                found = self._start + match.start()
+                return found if found < stop else None
+            end = self._start + len(self._held)
+            at = stop if end == self.size else end - longest + 1
+        return None
+
+    def sha256(self, at: int, n_bytes: int) -> bytes:
+        """The digest of a stretch of any length."""
+        digest, end = hashlib.sha256(), at + n_bytes
+        for start in range(at, end, self._window_bytes):
+            digest.update(self.read(start, min(self._window_bytes, end - start)))
+        return digest.digest()

@@ -10,6 +10,11 @@ Each replica is read once and hashed into a tree:
 
 The audit then needs the trees alone. Equal roots end it. Otherwise it descends a level at a time,
 comparing only the children of nodes that differ, down to the damaged records.
+
+Stored files are hashed in *splits*, byte ranges that tasks read side by side. A split owns what
+starts in it, and guesses that this begins with its first intact record. The guess holds if the
+splits before it end just there. Otherwise, as when the record is only quoted inside another, the
+split is read again from where they do end. So the tree does not depend on the splits.
 """
 
 import hashlib
@@ -19,15 +24,16 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crewlens.functions.expressions import or_blank
+from crewlens.functions.expressions import or_blank, or_zero
+from crewlens.llm.binary_files import FileWindow, list_files, open_file, read_files, seekable_uri
 from crewlens.llm.lineage import written_down
-from crewlens.llm.warc import segments
+from crewlens.llm.warc import first_record, segments_from
 
-RECORDS, FILES, ROOT = 0, 3, 5
+RECORDS, BRANCHES, FILES, ROOT = 0, 2, 3, 5
 
 _NODE = pa.schema(
     {
@@ -41,6 +47,7 @@ _NODE = pa.schema(
         "content_digest": pa.binary(),
         "is_readable": pa.bool_(),
         "url": pa.string(),
+        "part": pa.int64(),
     }
 )
 
@@ -56,46 +63,66 @@ class TreeShape:
     fanout: int = 32
     n_shelves: int = 1024
 
+    @property
+    def branch_bytes(self) -> int:
+        """The width of the higher ranges, which hang from the file."""
+        return self.range_bytes * self.fanout
+
 
-def _file_nodes(name: str, content: bytes, shape: TreeShape) -> list[dict]:
-    """The nodes of one file, from its records up to the file itself."""
-    widths = (1, shape.range_bytes, shape.range_bytes * shape.fanout)
+def _hash_part(
+    name: str, part: int, file: FileWindow, at: int, stop: int, shape: TreeShape
+) -> Iterator[pa.RecordBatch]:
+    """The nodes below the file for what starts from ``at`` to before ``stop``, branch by branch."""
+    widths = (1, shape.range_bytes, shape.branch_bytes)
 
     def path(level: int, offset: int) -> str:
         return f"{name}@{offset - offset % widths[level]}" if level < FILES else name
 
-    def node(level: int, offset: int, below: bytes) -> dict:
+    def node(level: int, offset: int, length: int, below: bytes) -> dict:
         own = path(level, offset)
         digest = hashlib.sha256(f"{level} {own}\n".encode() + below).digest()
-        links = {"level": level, "node": own, "parent": path(level + 1, offset)}
-        return links | {"digest": digest, "file": name, "offset": offset}
-
-    nodes = []
-    for offset, length, fields, _ in segments(content):
-        digest = hashlib.sha256(content[offset : offset + length]).digest()
-        about = {"is_readable": fields is not None, "url": fields and fields.get("warc-target-uri")}
-        nodes.append(
-            node(RECORDS, offset, digest) | about | {"length": length, "content_digest": digest}
-        )
-    children = list(nodes)
-    for level in range(RECORDS + 1, FILES + 1):
-        families = [list(family) for _, family in groupby(children, itemgetter("parent"))]
-        children = [
-            node(level, family[0]["offset"], b"".join(child["digest"] for child in family))
-            for family in families
-        ]
-        nodes += children
-    return nodes
-
-
-def _parents(children: DataFrame, grandparent: Column) -> DataFrame:
+        links = {"level": level, "node": own, "parent": path(level + 1, offset), "digest": digest}
+        return links | {"file": name, "offset": offset, "length": length, "part": part}
+
+    def parent(level: int, family: list[dict]) -> dict:
+        digests = b"".join(child["digest"] for child in family)
+        return node(level, family[0]["offset"], sum(child["length"] for child in family), digests)
+
+    found = segments_from(file, at, stop)
+    for _, branch in groupby(found, lambda segment: segment.offset // shape.branch_bytes):
+        nodes = []
+        for offset, length, fields, _ in branch:
+            digest, url = file.sha256(offset, length), fields and fields.get("warc-target-uri")
+            about = {"content_digest": digest, "is_readable": fields is not None, "url": url}
+            nodes.append(node(RECORDS, offset, length, digest) | about)
+        children = list(nodes)
+        for level in range(RECORDS + 1, FILES):
+            families = groupby(children, itemgetter("parent"))
+            children = [parent(level, list(family)) for _, family in families]
+            nodes += children
+        yield pa.RecordBatch.from_pylist(nodes, _NODE)
+
+
+def _digest_of_children() -> Column:
     in_order = F.sort_array(F.collect_list(F.struct("node", F.hex("digest").alias("hex")))).hex
-    digest = F.unhex(F.sha2(F.array_join(in_order, ""), 256)).alias("digest")
-    families = children.groupBy("level", "parent").agg(digest)
+    return F.unhex(F.sha2(F.array_join(in_order, ""), 256)).alias("digest")
+
+
+def _parents(children: DataFrame, grandparent: Column, *apart: str) -> DataFrame:
+    families = children.groupBy("level", "parent", *apart).agg(_digest_of_children())
     level, node = (F.col("level") + 1).alias("level"), F.col("parent").alias("node")
     return families.select(level, node, "digest").withColumn("parent", grandparent)
 
 
+def _up_to_the_root(lower: DataFrame, shape: TreeShape, *apart: str) -> DataFrame:
+    """Add the files, shelves and root. The columns ``apart`` tell files of one name apart."""
+    shelf = F.pmod(F.xxhash64("node"), F.lit(shape.n_shelves)).cast("string")
+    files = _parents(lower.where(F.col("level") == BRANCHES), shelf, *apart)
+    shelves = _parents(files, F.lit("root"))
+    upper = written_down(files.union(shelves).union(_parents(shelves, F.lit(""))))
+    return lower.drop("part").unionByName(upper, allowMissingColumns=True)
+
+
 def merkle_tree(files: DataFrame, shape: TreeShape = TreeShape()) -> DataFrame:
     """The tree over ``files`` (``file``, ``content``) as a table, which may be stored for later.
 
@@ -105,20 +132,80 @@ def merkle_tree(files: DataFrame, shape: TreeShape = TreeShape()) -> DataFrame:
 
     def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["file"], batch["content"]):
-                nodes = _file_nodes(name.as_py(), content.as_py() or b"", shape)
-                yield pa.RecordBatch.from_pylist(nodes, _NODE)
+            for name, part, content in zip(*batch.columns):
+                file = FileWindow(pa.BufferReader(content.as_buffer() or b""))
+                yield from _hash_part(name.as_py(), part.as_py(), file, 0, file.size, shape)
 
-    is_file = F.col("level") == FILES
-    shelf = F.pmod(F.xxhash64("node"), F.lit(shape.n_shelves)).cast("string")
-    lower = written_down(
-        files.select(or_blank("file").alias("file"), "content")
-        .mapInArrow(hash_files, from_arrow_schema(_NODE))
-        .withColumn("parent", F.when(is_file, shelf).otherwise(F.col("parent")))
+    part = F.monotonically_increasing_id().alias("part")
+    numbered = files.select(or_blank("file").alias("file"), part, "content")
+    lower = written_down(numbered.mapInArrow(hash_files, from_arrow_schema(_NODE)))
+    return _up_to_the_root(lower, shape, "part")
+
+
+def _hash_splits(splits: DataFrame, uri: str, shape: TreeShape, split_bytes: int) -> DataFrame:
+    """The nodes from each split's ``entry`` to its ``stop``. A null entry is guessed."""
+
+    def hash_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, start, entry, stop in zip(*batch.to_pydict().values()):
+                with open_file(uri, name) as opened:
+                    file = FileWindow(opened)
+                    if entry is None:
+                        guess = first_record(file, start, stop)
+                        entry = guess.offset if guess else stop
+                    yield from _hash_part(name, start, file, entry, stop, shape)
+
+    n_bytes = splits.agg(or_zero(F.sum(F.col("stop") - F.col("part")))).first()[0]
+    n_tasks = max(splits.sparkSession.sparkContext.defaultParallelism, n_bytes // split_bytes)
+    dealt = splits.select("file", "part", "entry", "stop").repartition(n_tasks)
+    return written_down(dealt.mapInArrow(hash_splits, from_arrow_schema(_NODE)))
+
+
+def _misread_splits(splits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The splits whose nodes do not begin where the earlier ones end, with that as their ``entry``.
+
+    The first of a file is truly wrong, and its entry is right, so rereading always gets further.
+    """
+    covered = (
+        nodes.where(F.col("level") == BRANCHES)
+        .groupBy("file", "part")
+        .agg(F.min("offset").alias("first"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    )
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    entry = F.col("entry")
+    is_right = F.col("first").eqNullSafe(F.when(entry < F.col("stop"), entry))
+    return written_down(
+        splits.join(covered, ["file", "part"], "left")
+        .withColumn("entry", or_zero(F.max("end").over(earlier)))
+        .where((entry >= F.col("part")) & ~is_right)
+        .select(*splits.columns)
+    )
+
+
+def folder_tree(
+    spark: SparkSession, folder: str, shape: TreeShape = TreeShape(), split_branches: int = 128
+) -> DataFrame:
+    """The ``merkle_tree`` of the files below a folder, named by their paths within it.
+
+    Files of any size are read in splits of ``split_branches`` branches (64 MB), and a task holds
+    one record and a few megabytes. On a file system that only Spark can open they are read whole
+    instead, which gives the same tree but stops at 2 GB a file. No files make an empty tree.
+    """
+    uri = seekable_uri(spark, folder)
+    if uri is None:
+        return merkle_tree(read_files(spark, folder), shape)
+    split_bytes, start, length = split_branches * shape.branch_bytes, F.col("part"), F.col("length")
+    splits = written_down(
+        list_files(spark, folder)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), length - 1, F.lit(split_bytes))))
+        .withColumn("entry", F.when(start == 0, start))
+        .select("file", "part", "entry", F.least(start + split_bytes, length).alias("stop"))
     )
-    shelves = _parents(lower.where(is_file), F.lit("root"))
-    upper = written_down(shelves.union(_parents(shelves, F.lit(""))))
-    return lower.unionByName(upper, allowMissingColumns=True)
+    nodes = _hash_splits(splits, uri, shape, split_bytes)
+    while not (misread := _misread_splits(splits, nodes)).isEmpty():
+        sound = nodes.join(misread, ["file", "part"], "left_anti")
+        nodes = written_down(_hash_splits(misread, uri, shape, split_bytes).unionByName(sound))
+    return _up_to_the_root(nodes, shape)
 
 
 def _differing(nodes: DataFrame) -> DataFrame:

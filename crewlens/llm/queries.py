@@ -7,6 +7,7 @@ from crewlens.functions.expressions import or_false
 from crewlens.llm import (
     bpe,
     collocations,
+    fixity,
     licenses,
     line_templates,
     near_duplicates,
@@ -89,6 +90,12 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similar_vectors.link_similar_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
 
 
+def replica_differences(spark: SparkSession, primary_dir: str, replica_dir: str) -> DataFrame:
+    """Every record in which two stored copies of a web archive differ; no rows if they agree."""
+    primary, replica = (fixity.folder_tree(spark, folder) for folder in (primary_dir, replica_dir))
+    return fixity.locate_damage(primary, replica)
+
+
 def declared_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that every document declares, and where."""
     return licenses.scan_licenses(read_corpus_table(spark, sf_dir, "documents"))

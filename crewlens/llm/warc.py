@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1, ISO 28500): writing pages, and finding the records of a file.
 
 Files may be plain, or gzipped record by record. A scan never fails on damage: what cannot be read
-is reported as one segment, and reading resumes at the next intact record.
+is reported as one segment, and reading resumes at the next intact record. It holds one record at a
+time, and takes a header that does not end within 1 MB for damage.
 """
 
 import hashlib
@@ -19,15 +20,18 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.expressions import or_blank
 from crewlens.llm.batches import small_batches
-from crewlens.llm.binary_files import LAST_BYTE, write_files
+from crewlens.llm.binary_files import LAST_BYTE, FileWindow, write_files
 
 _GZIP = 31
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
+# Each line is a named field or continues one, so junk cannot run on into the next record's header.
+_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)++)\r\n")
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 _INFLATE_STEP = 8192
+_LONGEST_START = len(b"WARC/1.1\r\n")
+_USUAL_HEADER, _LONGEST_HEADER = 4 << 10, 1 << 20
 
 
 class Segment(NamedTuple):
@@ -39,51 +43,72 @@ class Segment(NamedTuple):
     block: bytes | None = None
 
 
-def _plain_record(content: bytes, at: int) -> Segment | None:
-    header = _HEADER.match(content, at)
+def _header(head: bytes) -> tuple[dict[str, str], int, int] | None:
+    """The fields of the header that ``head`` starts with, and where its block starts and ends."""
+    header = _HEADER.match(head, 0, _LONGEST_HEADER)
     if not header:
         return None
     lines = (line.partition(":") for line in header[1].decode(errors="replace").split("\r\n"))
     fields = {name.lower(): value.strip() for name, _, value in lines}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return None
-    end = header.end() + int(fields["content-length"])
-    if not content.startswith(_BLANK_LINE, end):
+    return fields, header.end(), header.end() + int(fields["content-length"])
+
+
+def _plain_record(file: FileWindow, at: int) -> Segment | None:
+    header = _header(file.read(at, _USUAL_HEADER)) or _header(file.read(at, _LONGEST_HEADER))
+    if not header:
+        return None
+    fields, start, end = header
+    if file.read(at + end, len(_BLANK_LINE)) != _BLANK_LINE:
         return None
-    return Segment(at, end + len(_BLANK_LINE) - at, fields, content[header.end() : end])
+    return Segment(at, end + len(_BLANK_LINE), fields, file.read(at, end)[start:])
 
 
-def _record_at(content: bytes, at: int) -> Segment | None:
-    if not content.startswith(_GZIP_MAGIC, at):
-        return _plain_record(content, at)
-    inflater, parts, end = zlib.decompressobj(_GZIP), [], at
+def _gzipped_record(file: FileWindow, at: int) -> Segment | None:
+    inflater, parts, n_read = zlib.decompressobj(_GZIP), [], 0
     try:
-        while not inflater.eof and end < len(content):
-            parts.append(inflater.decompress(content[end : end + _INFLATE_STEP]))
-            end = min(end + _INFLATE_STEP, len(content))
+        while not inflater.eof and (packed := file.read(at + n_read, _INFLATE_STEP)):
+            parts.append(inflater.decompress(packed))
+            n_read += len(packed)
     except zlib.error:
         return None
     inflated = b"".join(parts)
-    record = _plain_record(inflated, 0)
-    if not inflater.eof or not record or record.length != len(inflated):
+    header = inflater.eof and _header(inflated)
+    if not header:
+        return None
+    fields, start, end = header
+    if inflated[end:] != _BLANK_LINE:
         return None
-    return record._replace(offset=at, length=end - len(inflater.unused_data) - at)
+    return Segment(at, n_read - len(inflater.unused_data), fields, inflated[start:end])
+
+
+def first_record(file: FileWindow, at: int, stop: int) -> Segment | None:
+    """The first intact record that starts from ``at`` to before ``stop``, wherever it ends."""
+    while (start := file.find(_RECORD_START, _LONGEST_START, at, stop)) is not None:
+        is_gzipped = file.read(start, len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        if record := (_gzipped_record if is_gzipped else _plain_record)(file, start):
+            return record
+        at = start + 1
+    return None
+
+
+def segments_from(file: FileWindow, at: int, stop: int) -> Iterator[Segment]:
+    """The segments from the one at ``at`` to the last that starts before ``stop``, each whole."""
+    while at < stop:
+        record = first_record(file, at, file.size)
+        readable_from = record.offset if record else file.size
+        if at < readable_from:
+            yield Segment(at, readable_from - at)
+        if readable_from >= stop:
+            return
+        yield record
+        at = record.offset + record.length
 
 
 def segments(content: bytes) -> Iterator[Segment]:
     """The records and unreadable stretches of a file, in order. They cover every byte once."""
-    covered = at = 0
-    while start := _RECORD_START.search(content, at):
-        record = _record_at(content, start.start())
-        if record is None:
-            at = start.start() + 1
-            continue
-        if covered < record.offset:
-            yield Segment(covered, record.offset - covered)
-        yield record
-        covered = at = record.offset + record.length
-    if covered < len(content):
-        yield Segment(covered, len(content) - covered)
+    return segments_from(FileWindow(pa.BufferReader(content)), 0, len(content))
 
 
 def resource_record(page_id: int | None, url: str, html: bytes, captured_at: datetime) -> bytes:

@@ -1,17 +1,30 @@
 """Archives make the round trip, and the audit finds damage. All damage here is made on purpose."""
 
 import gzip
+import hashlib
 from collections import Counter
 from datetime import datetime
+from itertools import accumulate
+from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crewlens.llm.binary_files import read_files
-from crewlens.llm.fixity import ROOT, TreeShape, locate_damage, merkle_tree, suspect_records
-from crewlens.llm.warc import read_records, resource_record, segments, write_archive
+from crewlens.llm import fixity
+from crewlens.llm.binary_files import FileWindow, read_files
+from crewlens.llm.fixity import (
+    ROOT,
+    TreeShape,
+    folder_tree,
+    locate_damage,
+    merkle_tree,
+    suspect_records,
+)
+from crewlens.llm.queries import replica_differences
+from crewlens.llm.warc import read_records, resource_record, segments, segments_from, write_archive
 from tests.llm.corpus import prose
-from tests.support import frame, rows
+from tests.support import assert_same_rows, frame, rows
 
 NOON = datetime(2025, 6, 30, 12)
 PAGES = "page_id long, url string, html string"
@@ -98,3 +111,78 @@ def test_equal_odd_and_empty_replicas(spark):
     assert [row.finding for row in locate_damage(primary, tree()).collect()] == ["missing"] * 2
     twice = locate_damage(primary, tree(*files, files[0]))
     assert twice.select("file", "finding").collect() == [("a", "unexpected")]
+
+
+def stored(folder, files):
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def misleading_parts():
+    """Records and junk, with long records that quote other records, whole or running past them."""
+    plain, packed = records(60, bytes), records(60)
+    quoting = [resource_record(0, "outer", b"".join(inner), NOON) for inner in (plain, packed)]
+    swallowed = sum(map(len, plain[:30]))
+    false_start = f"WARC/1.1\r\nContent-Length: {swallowed}\r\n\r\n".encode()
+    overrun = resource_record(0, "overrun", b"x" * 5000 + false_start, NOON)
+    junk = b"WARC/1.1\r\n\x1f\x8b\x08 junk" * 900
+    return [junk, *packed, *quoting, junk, *plain, overrun, *plain, quoting[0], junk]
+
+
+@pytest.mark.parametrize("window_bytes", [1, 11, 1000])
+def test_a_scan_does_not_depend_on_how_much_of_the_file_is_held(window_bytes):
+    parts = misleading_parts()
+    file = FileWindow(pa.BufferReader(b"".join(parts)), window_bytes)
+    found = [file.sha256(at, length) for at, length, *_ in segments_from(file, 0, file.size)]
+    assert found == [hashlib.sha256(part).digest() for part in parts]
+
+
+def test_files_of_many_splits_give_the_tree_of_one_read(spark, tmp_path, monkeypatch):
+    files = {
+        "2024/crawl.warc.gz": b"".join(records(200)),
+        "2025/crawl.warc.gz": b"".join(misleading_parts()),
+        "día=1/50% #a.warc": b"\0" * 20_000,
+        "empty.warc": b"",
+    }
+    folder, expected = stored(tmp_path / "an archive", files), rows(tree(*files.items()))
+    assert_same_rows(rows(folder_tree(spark, folder, SHAPE, split_branches=1)), expected)
+    assert folder_tree(spark, stored(tmp_path / "nothing", {})).isEmpty()
+    monkeypatch.setattr(fixity, "seekable_uri", lambda *_: None)
+    assert_same_rows(rows(folder_tree(spark, folder, SHAPE)), expected)
+
+
+def test_the_job_finds_what_comparing_every_record_finds(spark, tmp_path):
+    random = Random(1)
+    ours = {f"{year}/crawl.warc.gz": records(400) for year in (2023, 2024, 2025)}
+    theirs = {
+        name: [flipped(r) if n % 2 and random.random() < 0.1 else r for n, r in enumerate(intact)]
+        for name, intact in ours.items()
+    }
+    expected = [
+        (name, "altered", offset, len(record))
+        for name, intact in ours.items()
+        for record, copy, offset in zip(intact, theirs[name], accumulate([0, *map(len, intact)]))
+        if record != copy
+    ]
+    folders = [
+        stored(tmp_path / side, {name: b"".join(parts) for name, parts in files.items()})
+        for side, files in (("primary", ours), ("replica", theirs))
+    ]
+    found = replica_differences(spark, *folders)
+    places = found.select("file", "finding", "primary_offset", "primary_length").collect()
+    assert len(expected) > 30 and sorted(places) == expected
+
+
+def test_a_file_of_over_two_gigabytes_is_hashed(spark, tmp_path):
+    [record], stride = records(1), 60 << 20
+    offsets = range(0, 36 * stride, stride)
+    with open(tmp_path / "sparse.warc.gz", "wb") as file:
+        for offset in offsets:
+            file.seek(offset)
+            file.write(record)
+    leaves = rows(folder_tree(spark, str(tmp_path)).where("level = 0").orderBy("offset"))
+    assert [leaf["offset"] for leaf in leaves if leaf["is_readable"]] == list(offsets)
+    assert sum(leaf["length"] for leaf in leaves) == offsets[-1] + len(record) > 2**31
