@@ -6,9 +6,10 @@ partner in another cell, then by the triangle inequality that cell's pivot is at
 away than its own, and the border of the two cells is within ``r``. Only then does it visit that
 cell. Of any two cells just one visits the other, so each pair is examined once.
 
-Cells are joined independently, in tiles. A tile reports link counts and a spanning forest, never
-its pairs. The pruning is strong on clustered data and weak on vectors spread evenly over many
-dimensions, where no exact method avoids most comparisons.
+Cells are joined independently, in tiles. A vector is shuffled once for each block that it meets, so
+blocks are as large as a task can hold, and are multiplied a patch at a time. A tile reports link
+counts and a spanning forest, never its pairs. The pruning is strong on clustered data and weak on
+vectors spread evenly over many dimensions, where no exact method avoids most comparisons.
 """
 
 import math
@@ -28,6 +29,7 @@ from crewlens.runtime.skew import first_per_group, lookup
 _MOST_PIVOTS = 1000
 _ASSIGNED_AT_ONCE = 2048
 _ROUNDING = 1e-6
+_ROW_OVERHEAD_BYTES = 64
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
@@ -56,6 +58,33 @@ def assign_cells(
     return home[:, 0], within_triangle & near_border & is_guest
 
 
+def link_blocks(left: pa.Table, right: pa.Table, min_cosine: float, patch: int = 1024) -> pa.Table:
+    """For each ``node`` of two blocks that has links there: ``n_links``, and its local ``root``.
+
+    If ``left is right``, the block is compared with itself. At most ``patch`` squared cosines are
+    held at a time.
+    """
+    rows = left if left is right else pa.concat_tables([left, right])
+    vectors, copies = _unit_vectors(rows), rows["n_copies"].to_numpy()
+    root, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+    for top in range(0, len(left), patch):
+        ours = slice(top, min(top + patch, len(left)))
+        for side in range(top if left is right else len(left), len(rows), patch):
+            theirs = slice(side, side + patch)
+            linked = vectors[ours] @ vectors[theirs].T >= min_cosine
+            if side == top:
+                linked = np.triu(linked, 1)
+            if not linked.any():
+                continue
+            n_links[ours] += linked @ copies[theirs]
+            n_links[theirs] += copies[ours] @ linked
+            merged, ends = np.arange(len(rows)), (root[ours], root[theirs])
+            merged[np.concatenate(ends)] = local_roots(*ends, linked)
+            root = merged[root]
+    names = rows["node"].to_numpy()
+    return pa.table({"node": names, "root": names[root], "n_links": n_links}).filter(n_links > 0)
+
+
 def _cell_members(nodes: DataFrame, radius: float, cell_rows: int) -> DataFrame:
     """Every node in the ``group`` of its home cell (``active``) and of each cell that it visits."""
     space = ["label", "n_dimensions"]
@@ -92,13 +121,14 @@ def _cell_members(nodes: DataFrame, radius: float, cell_rows: int) -> DataFrame:
 
 
 def link_similar_vectors(
-    vectors: DataFrame, min_cosine: float = 0.93, cell_rows: int = 1024
+    vectors: DataFrame, min_cosine: float = 0.93, cell_rows: int = 8192, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of ``min_cosine`` or more.
 
     Returns, for every input row: ``vec_id``; ``n_links``, the other rows linked to it directly;
     ``component_id``, the smallest id that links reach, its own included; and ``kept``, whether that
-    is its own. Cosines are in double precision. ``cell_rows`` sizes the tasks, not the result.
+    is its own. Cosines are in double precision. There is a pivot for every ``cell_rows`` vectors,
+    and a task holds two blocks of about ``block_bytes``; neither changes the result.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Vectors of different lengths never link. Repeated rows and ids
@@ -117,21 +147,12 @@ def link_similar_vectors(
     )
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        linked = _unit_vectors(left) @ _unit_vectors(right).T >= min_cosine
-        if left is right:
-            linked = np.triu(linked, 1)
-        names = [side["node"].to_numpy() for side in (left, right)]
-        n_links = [linked @ right["n_copies"].to_numpy(), left["n_copies"].to_numpy() @ linked]
-        found = {
-            "node": np.concatenate(names),
-            "root": local_roots(*names, linked),
-            "n_links": np.concatenate(n_links),
-        }
-        return pa.table(found).filter(found["n_links"] > 0)
+        return link_blocks(left, right, min_cosine)
 
     members = _cell_members(nodes, math.sqrt(2 - 2 * min_cosine), cell_rows)
     schema = "node long, root long, n_links long"
-    found = written_down(compare_in_tiles(members, F.lit(1), cell_rows, compare, schema))
+    row_bytes = 8 * F.size(embedding) + _ROW_OVERHEAD_BYTES
+    found = written_down(compare_in_tiles(members, row_bytes, block_bytes, compare, schema))
     rooted = written_down(
         nodes.select("node", "first_id")
         .join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")

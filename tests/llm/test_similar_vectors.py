@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crewlens.llm import queries
 from crewlens.llm.queries_sql import EMBEDDING_COMPONENTS
-from crewlens.llm.similar_vectors import assign_cells, link_similar_vectors
+from crewlens.llm.similar_vectors import assign_cells, link_blocks, link_similar_vectors
 from tests.llm.corpus import assert_matches_sql
 from tests.support import frame
 
@@ -25,12 +26,30 @@ def test_every_close_pair_meets_in_exactly_one_cell(n_dimensions):
     assert visits.mean() < 0.2
 
 
+@pytest.mark.parametrize("patch", [7, 64, 1024])
+@pytest.mark.parametrize("n_left", [300, 110])
+def test_patches_give_the_links_and_components_of_the_whole_product(n_left, patch):
+    random = np.random.default_rng(3)
+    vectors, copies = random.normal(size=(300, 4)), random.integers(1, 5, 300)
+    block = pa.table({"node": range(300), "n_copies": copies, "embedding": vectors.tolist()})
+    sides = (block, block) if n_left == 300 else (block[:n_left], block[n_left:])
+    units, is_left = vectors / np.linalg.norm(vectors, axis=1)[:, None], np.arange(300) < n_left
+    wanted = ~np.eye(300, dtype=bool) if n_left == 300 else is_left[:, None] != is_left
+    linked = wanted & (units @ units.T >= 0.93)
+    reached = np.linalg.matrix_power(linked | np.eye(300, dtype=bool), 512)
+    expected = [
+        {"node": node, "root": reached[node].argmax(), "n_links": linked[node] @ copies}
+        for node in np.flatnonzero(linked.any(axis=1))
+    ]
+    assert len(expected) > 100 and link_blocks(*sides, 0.93, patch).to_pylist() == expected
+
+
 def test_small_cells_and_a_hot_cluster_match_all_pairs(spark, as_if_large):
     random = np.random.default_rng(2)
     scattered, cluster = random.normal(size=(500, 5)), 1 + random.normal(size=(150, 5)) / 50
     vectors = [*scattered, *cluster, *np.ones((50, 5))]
     table = frame(VECTORS, [(n, v.tolist(), int(n % 7 == 0)) for n, v in enumerate(vectors)])
-    found = link_similar_vectors(table, cell_rows=16)
+    found = link_similar_vectors(table, cell_rows=16, block_bytes=1600)
     assert_matches_sql(found, EMBEDDING_COMPONENTS, embeddings=table)
 
 
