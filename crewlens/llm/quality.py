@@ -41,6 +41,9 @@ RULES = {
 _GRID = 1000
 _LOOSENESS = (8.0, 4.0, 3.0, 2.0, 1.5, 1.25, 1.1, 1.0)
 
+# The bitmap of labelled ids has at most so many 64-bit words, however many labels there are.
+_BITMAP_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class RiskLimit:
@@ -214,16 +217,32 @@ def judge_quality(
     )
 
 
+def possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row of ``docs`` that has a label, and the few others whose id hashes to the same bit.
+
+    Unlike the ids themselves, their bitmap can always be broadcast, so no text is shuffled.
+    """
+    digest = F.xxhash64(doc_id())
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS)).alias("word")
+    place = F.pmod(digest, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = labels.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = boxed(docs, word, bit.alias("bit")).join(F.broadcast(bitmap), "word")
+    return marked.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("row.*")
+
+
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLimit(), stratum: str = "lang"
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged.
 
-    Texts are counted once to certify the cutoffs and once to apply them, and are never shuffled.
+    Only the labelled texts are counted to certify the cutoffs, since no others have a say in them.
+    Every text is then counted to apply the cutoffs, and none is shuffled.
     """
 
     def certify() -> DataFrame:
-        return certify_cutoffs(written_down(text_counts(docs, stratum)), labels, limit)
+        counts = text_counts(possibly_labelled(docs, labels), stratum)
+        return certify_cutoffs(written_down(counts), labels, limit)
 
     certified = only_the_result(docs.sparkSession, certify).select("stratum", "cutoffs")
     rows = boxed(docs, doc_key(), _stratum(stratum), whole_text())

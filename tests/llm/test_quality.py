@@ -1,7 +1,8 @@
 """Text counts against SQL, binomial bounds against exact sums, and the guarantee itself."""
 
 from fractions import Fraction
-from math import comb
+from itertools import pairwise
+from math import ceil, comb
 from random import Random
 
 import pytest
@@ -9,8 +10,17 @@ from pyspark.sql import functions as F
 
 from crewlens.llm import queries
 from crewlens.llm.binomial import lower_tail, upper_bound
-from crewlens.llm.quality import RiskLimit, drop_low_quality, judge_quality, text_counts
+from crewlens.llm.quality import (
+    RULES,
+    RiskLimit,
+    certify_cutoffs,
+    drop_low_quality,
+    judge_quality,
+    possibly_labelled,
+    text_counts,
+)
 from crewlens.llm.queries_sql import TEXT_COUNTS
+from crewlens.runtime.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, prose
 from tests.support import assert_same_rows, by_key, evaluate, frame, plan_of, rows
 
@@ -86,3 +96,76 @@ def test_the_job_rejects_junk_and_keeps_good_documents(spark, large_dir):
     assert shares[1] > 0.99 and shares[0] < 0.1
     docs = spark.read.parquet(f"{large_dir}/documents.parquet")
     assert_matches_sql(judged, TEXT_COUNTS, documents=docs)
+
+
+def test_the_bitmap_keeps_every_labelled_row_and_shuffles_no_text(spark, as_if_large):
+    docs = spark.range(-50_000, 50_000).toDF("doc_id").withColumn("word", F.lit("extra"))
+    labels = docs.where("doc_id % 10 = 0").select(F.col("doc_id").cast("int"))
+    passed = possibly_labelled(docs, labels)
+    assert passed.columns == docs.columns and "SortMergeJoin" not in plan_of(passed)
+    assert passed.where("doc_id % 10 = 0").count() == 10_000 and passed.count() < 10_200
+    assert possibly_labelled(docs, labels.limit(0)).isEmpty()
+
+
+def proposal_by_trial(texts, cost):
+    """For each rule, the best of the cutoffs between any two occupied cells of the grid."""
+    proposal = {}
+    for rule in RULES:
+        cells = [(ceil(shares[rule] * 1000), good) for shares, good in texts]
+        trials = [
+            (sum(-cost if good else 1 for cell, good in cells if cell >= high), high - 1 + low)
+            for low, high in pairwise(sorted({cell for cell, _ in cells}))
+        ]
+        benefit, doubled = max(trials, default=(0, 0))
+        if benefit > 0:
+            proposal[rule] = doubled / 2000
+    return proposal
+
+
+def certified_by_trial(texts, proposal, limit, error):
+    """The most useful loosening of a proposal that an exact binomial test accepts, if any."""
+    n_good, accepted = sum(good for _, good in texts), []
+    for looseness in (8.0, 4.0, 3.0, 2.0, 1.5, 1.25, 1.1, 1.0):
+        cutoffs = {rule: cutoff * looseness for rule, cutoff in proposal.items()}
+        rejected = [good for shares, good in texts if any(shares[r] > cutoffs[r] for r in cutoffs)]
+        if exact_tail(sum(rejected), n_good, limit.false_rejection) > error:
+            break
+        benefit = rejected.count(False) - limit.cost_of_good * sum(rejected)
+        if benefit > 0:
+            accepted.append((benefit, looseness, cutoffs))
+    return max(accepted)[2] if accepted else None
+
+
+@pytest.mark.parametrize("limit", [RiskLimit(), RiskLimit(0.02, 0.9, cost_of_good=0.02)])
+def test_the_cutoffs_are_those_that_trying_every_one_finds(spark, large_dir, limit):
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet")
+    counts = materialize(text_counts(queries.read_corpus_table(spark, large_dir, "documents")))
+    verdicts = {row["doc_id"]: row["quality"] == 1 for row in rows(labels)}
+    strata = {}
+    for row in rows(counts.where("NOT base_failed")):
+        if row["doc"]["doc_id"] in verdicts:
+            digest = row["doc"]["text_hash"]
+            texts = strata.setdefault(row["stratum"], ({}, {}))[digest % 3 != 0]
+            shares = {rule: row[part] / row[whole] for rule, (part, whole) in RULES.items()}
+            was_good = digest in texts and texts[digest][1]
+            texts[digest] = shares, was_good or verdicts[row["doc"]["doc_id"]]
+    proposals = {
+        name: proposal
+        for name, (tuning, _) in strata.items()
+        if (proposal := proposal_by_trial(tuning.values(), limit.cost_of_good))
+    }
+    error = (1 - limit.confidence) / len(proposals)
+    expected = {
+        name: cutoffs
+        for name, proposal in proposals.items()
+        if (cutoffs := certified_by_trial(strata[name][1].values(), proposal, limit, error))
+    }
+    found = certify_cutoffs(counts, labels, limit).select("stratum", "cutoffs")
+    assert expected and dict(found.collect()) == expected
+
+
+def test_dropping_keeps_just_what_judging_all_texts_keeps(spark, large_dir):
+    docs = queries.read_corpus_table(spark, large_dir, "documents")
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet")
+    expected = judge_quality(docs, labels).where("kept").select("doc_id")
+    assert_same_rows(rows(drop_low_quality(docs, labels).select("doc_id")), rows(expected))
