@@ -1,22 +1,20 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary is trained on the wording that sets toxic documents apart, and one on
-ordinary wording. A text is cut into short windows, and each is compressed with both. A window is a
-hit if the toxic dictionary makes it short, and shorter than the ordinary one does. A document is
-scored by its worst passage: the most hits within ``PASSAGE_WORDS`` words. Both length thresholds
-and the score of each hit count are calibrated on documents that the dictionaries have not seen.
-
-A window is one word long. Abuse is a word in fifty even in a toxic text, and in longer windows the
-few bytes that it saves drown in chance matches of its neighbours.
+One zstandard dictionary is trained on toxic documents and another on ordinary ones. Each holds the
+words and word pairs that recur in its own class, and neither looks at the other class. A text is
+cut into overlapping windows of ``WINDOW_WORDS`` words, and every window is compressed twice: with
+the ordinary dictionary, and with the toxic one laid behind it. The difference in length is what
+toxic writing explains about the window and ordinary writing does not. A document is scored by its
+worst window, under a threshold calibrated on documents that the dictionaries have not seen.
+
+In plain text, the few bytes that an insult saves drown in chance matches of letters. So every word,
+and every pair of neighbours, is spelled as an incompressible code that matches only itself.
 """
 
-import re
-from collections import Counter
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import batched, product
-from statistics import median_low
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,58 +23,60 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.llm.batches import byte_slices, small_batches
+from crewlens.llm.batches import byte_slices, mix, offsets_of, small_batches, word_hashes
 from crewlens.llm.columns import doc_id, texts_of, whole_text
 from crewlens.llm.lineage import written_down
 from crewlens.runtime.scratch import scratch_scope
 from crewlens.runtime.session import PerWorker
+from crewlens.runtime.skew import spread
 
-PASSAGE_WORDS = 200
+WINDOW_WORDS = 200
 
-_WINDOW = re.compile(r"[^\W_]{1,24}")
+_CODE_BYTES = 12
+_WINDOW_BYTES = 2 * WINDOW_WORDS * _CODE_BYTES
 _FOLDS = 4
 _MOST_HITS = 8
-_REMEMBERED_WORDS = 250_000
 
-# Candidate thresholds in bytes: the least that the toxic dictionary must save, and the most by
-# which the result may exceed the usual length of a window that it was trained on.
-_THRESHOLDS = list(product((5, 3, 2, 1), (0, 1, 2, 3)))
+# Follows every window. Zstandard matches nothing in the last bytes of its input, and stores it
+# uncompressed unless that gains a sixty-fourth; either would hide a small saving.
+_PADDING = bytes(_WINDOW_BYTES // 32)
 
-# A window sets toxic text apart if so many documents, such a share of those that hold it, are
-# toxic, and the log-likelihood ratio against chance is this high.
-_LEAST_DOCS, _LEAST_SHARE, _LEAST_EVIDENCE = 2, 0.7, 6.0
+# Candidate thresholds: the bytes that the toxic dictionary must save for each hit.
+_THRESHOLDS = np.arange(5, _CODE_BYTES + 3)
 
-# Any other window is ordinary wording if at least this share of the ordinary documents have it.
-_ORDINARY_SHARE = 0.002
+# Wording is ordinary if at least this share of the ordinary documents have it.
+_ORDINARY_SHARE = 0.0005
 
 
-def _windows(text: str) -> list[str]:
-    return _WINDOW.findall(text.lower())
+def _wording(texts: pa.Array) -> list[np.ndarray]:
+    """For each text, the hashes of its words, with that of every pair between its two words.
 
-
-def _framed(window: str) -> bytes:
-    """Marks at both ends make the match of a whole word longer than that of any part."""
-    return b"([{<" + window.encode() + b">}])"
+    A word is a run of non-blanks, reduced to its lower-case letters and digits.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    words = split.flatten().dictionary_encode()
+    plain = pc.replace_substring_regex(pc.utf8_lower(words.dictionary), r"[^\pL\pN]+", "")
+    hashes = word_hashes(pc.utf8_rpad(plain, 1))[words.indices.to_numpy()]
+    wording = np.repeat(hashes, 2)
+    wording[1:-1:2] = mix(mix(hashes[:-1]) + hashes[1:])
+    bounds = 2 * offsets_of(pc.list_value_length(split).to_numpy())
+    return [wording[start : stop - 1] for start, stop in pairwise(bounds.tolist())]
 
 
-def _train_dictionary(windows: list[str]) -> bytes:
-    samples = [b"".join(map(_framed, few)) for few in batched(windows, 8)]
-    size = 1024 + 3 * sum(map(len, samples)) // 2
-    repeats = max(4, 16 // len(samples) + 1)  # the trainer refuses very few samples
-    trained = zstandard.train_dictionary(size, samples * repeats, k=256, d=6, split_point=1.0)
-    return trained.as_bytes()
+def _spelled(wording: np.ndarray) -> bytes:
+    codes = np.column_stack([wording, mix(wording)]).astype("<u8", copy=False)
+    return codes.view(np.uint8)[:, :_CODE_BYTES].tobytes()
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    size_bits = max(17, len(dictionary).bit_length())
+def _compressor(dictionary: bytes, size_bits: int) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_BTLAZY2,
+        strategy=zstandard.STRATEGY_GREEDY,
         window_log=size_bits + 1,
-        hash_log=size_bits - 1,
-        chain_log=size_bits + 1,
-        search_log=9,
-        min_match=5,
+        hash_log=size_bits,
+        chain_log=size_bits,
+        search_log=4,
+        min_match=6,
         write_content_size=False,
     )
     content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
@@ -84,62 +84,37 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
+@dataclass(frozen=True)
 class Dictionaries:
-    """A toxic and an ordinary dictionary. If either has nothing to learn from, nothing is a hit."""
-
-    def __init__(self, toxic_windows: list[str], ordinary_windows: list[str]) -> None:
-        both = (toxic_windows, ordinary_windows)
-        self._trained = [_train_dictionary(windows) for windows in both] if all(both) else []
-        self._known: dict[str, int] = {}
-        if self._trained:
-            compress = _compressor(self._trained[0]).compress
-            self._usual = median_low(len(compress(_framed(window))) for window in toxic_windows)
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_compressors"}
-
-    @cached_property
-    def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        return [_compressor(dictionary) for dictionary in self._trained]
-
-    def lengths(self, window: str) -> list[int]:
-        """The window's compressed length with the toxic and with the ordinary dictionary."""
-        framed = _framed(window)
-        return [len(compressor.compress(framed)) for compressor in self._compressors]
-
-    def _passed_thresholds(self, word: str) -> int:
-        passed = 0
-        for toxic, ordinary in map(self.lengths, _windows(word)):
-            if toxic < ordinary:
-                for bit, (saving, excess) in enumerate(_THRESHOLDS):
-                    passed |= (ordinary - toxic >= saving and toxic - self._usual <= excess) << bit
-        if len(word) <= 48:
-            self._known[word] = passed
-        return passed
+    """The wording of each class, commonest last. If either has none, no window saves anything."""
+
+    toxic: np.ndarray
+    ordinary: np.ndarray
+
+    def compressors(self) -> list[zstandard.ZstdCompressor]:
+        """One with the toxic dictionary behind the ordinary one, and one with the latter alone."""
+        toxic, ordinary = _spelled(self.toxic), _spelled(self.ordinary)
+        size_bits = max(17, (len(toxic) + len(ordinary)).bit_length())
+        return [_compressor(content, size_bits) for content in (toxic + ordinary, ordinary)]
+
+    def savings(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the most bytes that the toxic dictionary saves in one of its windows."""
+        if not (len(self.toxic) and len(self.ordinary) and len(texts)):
+            return np.zeros(len(texts), np.int64)
+        toxic, ordinary = (compressor.compress for compressor in self.compressors())
+        step = _WINDOW_BYTES // 2
+
+        def most_saved(wording: np.ndarray) -> int:
+            spelled = _spelled(wording)
+            starts = range(0, max(1, len(spelled) - step), step)
+            windows = (spelled[start : start + _WINDOW_BYTES] + _PADDING for start in starts)
+            return max(len(ordinary(window)) - len(toxic(window)) for window in windows)
+
+        return np.maximum(0, [most_saved(wording) for wording in _wording(texts)])
 
     def hits(self, texts: pa.Array) -> np.ndarray:
-        """For each text and candidate threshold, the hits of the worst passage, up to eight."""
-        most = np.zeros((len(texts), len(_THRESHOLDS)), np.int64)
-        if not self._trained:
-            return most
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        known = self._known
-        verdicts = [
-            known[word] if word in known else self._passed_thresholds(word)
-            for word in words.dictionary.to_numpy(False)
-        ]
-        passed = np.array(verdicts, np.uint16)[words.indices.to_numpy()]
-        places = np.flatnonzero(passed)
-        owners = pc.list_parent_indices(split).to_numpy()[places]
-        for bit in range(len(_THRESHOLDS)):
-            is_hit = (passed[places] >> bit) & 1 == 1
-            at = places[is_hit] + owners[is_hit] * PASSAGE_WORDS  # no passage spans two texts
-            in_passage = np.searchsorted(at, at + PASSAGE_WORDS) - np.arange(len(at))
-            np.maximum.at(most[:, bit], owners[is_hit], in_passage)
-        return np.minimum(most, _MOST_HITS)
+        """For each text and candidate threshold, how often its saving reaches it, up to eight."""
+        return np.minimum(self.savings(texts)[:, None] // _THRESHOLDS, _MOST_HITS)
 
 
 @dataclass(frozen=True)
@@ -190,61 +165,60 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_wording(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        counts = {group: Counter() for group in product((False, True), range(_FOLDS))}
-        for row in batch.to_pylist():
-            counts[row["toxic"], row["fold"]].update(set(_windows(row["text"])))
-        for (toxic, fold), seen in counts.items():
-            yield pa.record_batch(
-                {
-                    "window": pa.array(list(seen), pa.string()),
-                    "toxic": np.full(len(seen), toxic),
-                    "fold": np.full(len(seen), fold),
-                    "n_docs": pa.array(list(seen.values()), pa.int64()),
-                }
-            )
+        for toxic, fold in product((False, True), range(_FOLDS)):
+            is_member = pc.and_(pc.equal(batch["toxic"], toxic), pc.equal(batch["fold"], fold))
+            texts = batch["text"].filter(is_member)
+            if len(texts):
+                distinct = [pc.unique(wording).to_numpy() for wording in _wording(texts)]
+                hashes, n_docs = np.unique_counts(np.concatenate(distinct))
+                yield pa.record_batch(
+                    {
+                        "hash": hashes.view(np.int64),
+                        "toxic": np.full(len(hashes), toxic),
+                        "fold": np.full(len(hashes), fold),
+                        "n_docs": n_docs,
+                    }
+                )
+
+
+def _least_docs(toxic: bool, n_docs: int) -> float:
+    """In how many of a class's documents some wording must occur to enter its dictionary.
+
+    The ordinary dictionary reaches further into rare wording, so that harmless words which are
+    common in the toxic examples by chance are still found in it.
+    """
+    return max(2, math.sqrt(n_docs) / 5) if toxic else max(1, _ORDINARY_SHARE * n_docs)
 
 
 def _train_without_each_fold(examples: DataFrame) -> list[Dictionaries]:
     """Dictionaries that have not seen fold 0, 1, ..., and last those that have seen everything."""
-    schema = "window string, toxic boolean, fold long, n_docs long"
-    counts = examples.mapInArrow(_count_windows, schema)
-
-    def n_docs(toxic: bool, unseen: int) -> Column:
-        counted = (F.col("toxic") == toxic) & (F.col("fold") != unseen)
-        return F.sum(F.when(counted, F.col("n_docs")).otherwise(0))
-
-    views = [
-        F.struct(n_docs(True, unseen).alias("n_toxic"), n_docs(False, unseen).alias("n_ordinary"))
-        for unseen in range(_FOLDS + 1)
-    ]
-    table = (
-        written_down(counts.groupBy("window").agg(F.array(*views).alias("views")))
-        .select("window", F.posexplode("views").alias("unseen", "view"))
-        .select("window", "unseen", "view.*")
+    sizes = examples.groupBy("toxic", "fold").count().collect()
+
+    def recurrence(toxic: bool, unseen: int) -> Column:
+        n_seen = sum(n for label, fold, n in sizes if label == toxic and fold != unseen)
+        n_docs = F.sum(F.when(F.col("fold") != unseen, F.col("n_docs")))
+        return F.when((F.col("toxic") == toxic) & (n_docs >= _least_docs(toxic, n_seen)), n_docs)
+
+    views = {
+        f"without_{fold}": F.coalesce(recurrence(True, fold), recurrence(False, fold))
+        for fold in range(_FOLDS + 1)
+    }
+    recurring = (
+        examples.mapInArrow(_count_wording, "hash long, toxic boolean, fold long, n_docs long")
+        .groupBy("hash", "toxic")
+        .agg(*(n_docs.cast("int").alias(name) for name, n_docs in views.items()))
+        .dropna(how="all", subset=list(views))
+        .toArrow()
     )
-    n_toxic, n_ordinary = F.col("n_toxic"), F.col("n_ordinary")
-    n_both = n_toxic + n_ordinary
-    chance = table.agg(F.try_divide(F.sum(n_toxic), F.sum(n_both))).first()[0] or 0.0
-
-    def surprise(n: Column, share: float) -> Column:
-        return F.coalesce(n * F.log(F.try_divide(n, n_both * share)), F.lit(0.0))
-
-    evidence = surprise(n_toxic, chance) + surprise(n_ordinary, 1 - chance)
-    is_telling = (
-        (n_toxic >= _LEAST_DOCS)
-        & (n_toxic >= max(_LEAST_SHARE, chance) * n_both)
-        & (evidence >= _LEAST_EVIDENCE)
-    )
-    is_usual = n_ordinary >= max(1, _ORDINARY_SHARE * examples.where(~F.col("toxic")).count())
-    weight = F.when(is_telling, evidence).otherwise(n_ordinary).alias("weight")
-    chosen = table.where(is_telling | is_usual)
-    weighted = chosen.select("unseen", "window", is_telling.alias("toxic"), weight).collect()
-    wording = {group: [] for group in product(range(_FOLDS + 1), (True, False))}
-    for row in sorted(weighted, key=lambda row: (-row.weight, row.window)):
-        wording[row.unseen, row.toxic].append(row.window)
-    return [Dictionaries(wording[n, True], wording[n, False]) for n in range(_FOLDS + 1)]
+
+    def dictionary(view: str, toxic: bool) -> np.ndarray:
+        entries = recurring.filter((pc.field("toxic") == toxic) & pc.field(view).is_valid())
+        in_order = entries.sort_by([(view, "ascending"), ("hash", "ascending")])
+        return in_order["hash"].to_numpy().view(np.uint64)
+
+    return [Dictionaries(dictionary(view, True), dictionary(view, False)) for view in views]
 
 
 def _tally_hits(examples: DataFrame, unseeing: list[Dictionaries]) -> np.ndarray:
@@ -289,7 +263,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     share of the labels, or 0.
     """
     with scratch_scope(docs.sparkSession):
-        examples = _examples(docs, labels, max_examples)
+        examples = spread(_examples(docs, labels, max_examples))
         *unseeing, final = _train_without_each_fold(examples)
         return ToxicityModel(final, *_calibrate(_tally_hits(examples, unseeing)))
 

@@ -1,12 +1,15 @@
 """The compression classifier on held-out and odd rows. The insults are made up for these tests."""
 
 import zlib
+from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crewlens.llm import queries, toxicity
+from crewlens.llm.batches import mix, word_hashes
 from crewlens.llm.toxicity import drop_toxic, fit_toxicity
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_same_rows, frame, rows
@@ -27,11 +30,46 @@ def model(spark):
     return fit_toxicity(docs, frame(LABELS, labels))
 
 
-def test_each_dictionary_compresses_its_own_wording_better(model):
-    toxic, ordinary = model.dictionaries.lengths("plonkhead")
-    assert toxic < ordinary
-    toxic, ordinary = model.dictionaries.lengths(prose(0, 1))
-    assert toxic > ordinary
+def spelled(words):
+    """The codes of some words and of their pairs, worked out one at a time."""
+    hashes = [word_hashes(pa.array([word])) for word in words]
+    codes = hashes[:1]
+    for before, word in pairwise(hashes):
+        codes += [mix(mix(before) + word), word]
+    return [code.tobytes() + mix(code).tobytes()[:4] for code in codes]
+
+
+def test_the_toxic_dictionary_shortens_toxic_wording_and_no_other(model):
+    usual = prose(0, 20)
+    with_insult, without = model.dictionaries.savings(pa.array([f"plonkhead {usual}", usual]))
+    assert with_insult > 0 == without
+
+
+def test_each_dictionary_is_trained_on_its_own_class_alone(spark):
+    def fitted(seed_of_toxic, seed_of_ordinary):
+        texts = [f"{prose([seed_of_ordinary, seed_of_toxic][n % 2], 30)} n{n}" for n in range(12)]
+        labels = frame(LABELS, [(n, n % 2) for n in range(12)])
+        return fit_toxicity(documents(texts), labels).dictionaries
+
+    apart, alike = fitted(1, 2), fitted(1, 1)
+    assert list(apart.toxic) == list(alike.toxic) and set(alike.toxic) < set(alike.ordinary)
+    assert apart.savings(pa.array([prose(1, 30)])) > 100
+
+
+def test_a_toxic_phrase_of_harmless_words_is_caught(spark):
+    random, phrase = Random(3), "go boil your own head".split()
+    vocabulary = prose(0, 300).split()
+
+    def text(is_toxic):
+        words = random.choices(vocabulary, k=80)
+        for place, word in enumerate(phrase):
+            words.insert(20 + place * (1 if is_toxic else 9), word)
+        return " ".join(words)
+
+    docs = documents([text(n % 4 == 0) for n in range(240)])
+    fitted = fit_toxicity(docs, frame(LABELS, [(n, int(n % 4 == 0)) for n in range(200)]))
+    kept = drop_toxic(docs.where("doc_id >= 200"), fitted)
+    assert {row["doc_id"] for row in rows(kept)} == {n for n in range(200, 240) if n % 4}
 
 
 def test_abuse_is_found_in_any_case_and_at_the_very_end_of_a_long_text(spark, model):
@@ -47,15 +85,14 @@ def test_hits_far_apart_are_no_passage(spark, model):
 def test_scores_equal_those_of_compressing_every_window_anew(spark, model):
     random, words = Random(2), [*prose(0, 300).split(), *prose(7, 100).split(), *INSULTS]
     texts = [" ".join(random.choices(words, k=random.randrange(600))) for _ in range(40)]
-    saving, excess = toxicity._THRESHOLDS[model.threshold]
-
-    def is_hit(word):
-        toxic, ordinary = model.dictionaries.lengths(word)
-        return ordinary - toxic >= saving and toxic - model.dictionaries._usual <= excess
+    toxic, ordinary = model.dictionaries.compressors()
 
     def score(text):
-        hits = list(map(is_hit, text.split()))
-        return model.scores[min(8, max(sum(hits[at : at + 200]) for at in range(len(hits) + 1)))]
+        codes = spelled(text.split())
+        starts = range(0, max(1, len(codes) - 200), 200)
+        windows = [b"".join(codes[at : at + 400]) + toxicity._PADDING for at in starts]
+        saved = [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
+        return model.scores[min(8, max(0, *saved) // toxicity._THRESHOLDS[model.threshold])]
 
     found = dict(documents(texts).select("doc_id", model.score(spark)).collect())
     assert found == dict(enumerate(map(score, texts))) and len(set(found.values())) > 2
