@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from crewlens import plans
 from crewlens.clock import Clock
 from crewlens.errors import CrewlensError, InputError
+from crewlens.models.retrieval import RetrievalSettings
 from crewlens.runtime.session import build_session, local_table
 from crewlens.schemas import ISSUE_FEED
 from crewlens.sources.exports import EXPORT_FORMATS
@@ -64,6 +65,8 @@ def _run_stages(args: argparse.Namespace) -> None:
         output_dir=args.reports,
         clock=Clock(args.as_of),
         export_format=args.format,
+        retrieval=RetrievalSettings() if args.approximate else None,
+        models_dir=args.models,
     )
     run_stages(run, args.first, args.last)
 
@@ -103,6 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--labels", required=True, help="CSV file of task keys and their skills")
     run.add_argument("--reports", required=True, help="folder for the dated exports")
     run.add_argument("--format", choices=EXPORT_FORMATS, default="parquet")
+    run.add_argument("--models", help="folder to save the fitted models in, and to reuse them from")
+    run.add_argument("--approximate", action="store_true", help="score only the likely candidates")
     run.add_argument("--first", choices=STAGES, default=STAGES[0], help="stage to start from")
     run.add_argument("--last", choices=STAGES, default=STAGES[-1], help="stage to stop after")
     run.set_defaults(command=_run_stages)

@@ -144,18 +144,37 @@ def audit_learned_shortlists(
     return _retrieval(model, data_dir, clock, retrieval).audit()
 
 
+def _stored_candidates(store: Store, survivors: DataFrame) -> DataFrame:
+    scored = survivors.withColumn("scored", F.lit(True))
+    tasks = store.read(TASKS).join(scored, "task_key", "left").fillna({"scored": False})
+    return tasks.select("task_key", "scored", "candidates", "assignee_in_candidates", "modified_at")
+
+
 def recommend_assignees(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     clock: Clock = DEFAULT_CLOCK,
     settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Store up to three learned candidates per past task, and list the candidates of all tasks."""
     store = Store(spark, store_dir, data_dir)
-    scored = stages.recommend(store, clock, settings).withColumn("scored", F.lit(True))
-    tasks = store.read(TASKS).join(scored, "task_key", "left").fillna({"scored": False})
-    return tasks.select("task_key", "scored", "candidates", "assignee_in_candidates", "modified_at")
+    return _stored_candidates(store, stages.recommend(store, clock, settings, model_dir))
+
+
+def approx_recommend_assignees(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    clock: Clock = DEFAULT_CLOCK,
+    settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
+    retrieval: RetrievalSettings = RetrievalSettings(),
+) -> DataFrame:
+    """Store candidates from approximate shortlists, under the exact skill gate and hour limit."""
+    store = Store(spark, store_dir, data_dir)
+    return _stored_candidates(store, stages.recommend(store, clock, settings, model_dir, retrieval))
 
 
 def _formula_pool(tasks: DataFrame, employees: DataFrame, clock: Clock) -> DataFrame:

@@ -11,13 +11,14 @@ from crewlens.clock import Clock
 from crewlens.errors import StageError
 from crewlens.functions.tasks import task_date
 from crewlens.models.forest import ForestModel, ForestSettings, fit_forest
+from crewlens.models.retrieval import Retrieval, RetrievalSettings
 from crewlens.models.shortlists import rank_by_model
 from crewlens.models.suitability import BoostingSettings, SuitabilityModel
 from crewlens.models.training import TrainingSet
 from crewlens.operators import candidates, issues, labels, merge, pages, profiles
 from crewlens.operators.augment import reworded_variants, with_variants
 from crewlens.operators.effort import ESTIMATE_COLUMNS, estimate_effort
-from crewlens.operators.history import active_employees, employee_features
+from crewlens.operators.history import active_employees, employee_features, history_tasks
 from crewlens.operators.integrity import require_integrity
 from crewlens.operators.issues import FEED_REVISION, FRESHNESS, PAGE_REVISION
 from crewlens.operators.reports import management_reports
@@ -157,14 +158,36 @@ def profile(store: Store, clock: Clock) -> DataFrame:
 
 
 def recommend(
-    store: Store, clock: Clock, settings: BoostingSettings = BoostingSettings()
+    store: Store,
+    clock: Clock,
+    settings: BoostingSettings = BoostingSettings(),
+    model_dir: str | None = None,
+    retrieval: RetrievalSettings | None = None,
 ) -> DataFrame:
-    """Learn who suits which task, store the candidates, and return each scored task's survivors."""
+    """Learn who suits which task, store the candidates, and return each scored task's survivors.
+
+    A model is fitted once per ``model_dir``, and later runs apply it to the tasks stored by then.
+    With ``retrieval`` settings the shortlists are approximate and take a fraction of the scores.
+    The skill gate and the monthly limit hold exactly either way.
+    """
     tasks, employees = store.read(TASKS), store.read(EMPLOYEES)
-    model = SuitabilityModel.fit(tasks, employees, clock, settings)
-    dated = model.history.where(task_date().isNotNull())
+    carried = ("changed_at", "skills")
+    if model_dir and SuitabilityModel.is_saved(store.spark, model_dir):
+        model = SuitabilityModel.load(store.spark, model_dir)
+        inputs = ["task_key", *carried, "status", "issue_type", "text"]
+        past = materialize(model.describe_tasks(history_tasks(tasks, employees).select(inputs)))
+    else:
+        model = SuitabilityModel.fit(tasks, employees, clock, settings)
+        past = model.history
+        if model_dir:
+            model.save(model_dir)
+    dated = past.where(task_date().isNotNull())
     people = employee_features(active_employees(employees), tasks, clock)
-    shortlists = rank_by_model(model, dated, people, carried=("changed_at", "skills"))
+    if retrieval is None:
+        shortlists = rank_by_model(model, dated, people, carried)
+    else:
+        retrieved = Retrieval.fit(model, dated, people, retrieval).shortlists()
+        shortlists = retrieved.join(dated.select("task_key", *carried), "task_key")
     survivors = materialize(
         candidates.surviving_candidates(dated, shortlists, employees, model.longest_hours)
     )
@@ -181,7 +204,10 @@ def export(store: Store, output_dir: str, clock: Clock, file_format: str = "parq
 
 @dataclass(frozen=True)
 class Run:
-    """Where a full run reads and writes, and what it runs as of."""
+    """Where a full run reads and writes, and what it runs as of.
+
+    The first run saves its models in ``models_dir``, if that is given, and later ones load them.
+    """
 
     pages_dir: str
     tracked: DataFrame
@@ -192,6 +218,8 @@ class Run:
     export_format: str = "parquet"
     forest: ForestSettings = ForestSettings()
     boosting: BoostingSettings = BoostingSettings()
+    retrieval: RetrievalSettings | None = None
+    models_dir: str | None = None
 
 
 def run_stages(run: Run, first: str = STAGES[0], last: str = STAGES[-1]) -> None:
@@ -200,13 +228,15 @@ def run_stages(run: Run, first: str = STAGES[0], last: str = STAGES[-1]) -> None
     Every stage can be repeated, so a stopped run may be restarted from any stage up to the one
     that it stopped in.
     """
-    store, clock = run.store, run.clock
+    store, clock, variants = run.store, run.clock, f"{run.store.root}/variants"
+    tagger = run.models_dir and f"{run.models_dir}/skills"
+    ranker = run.models_dir and f"{run.models_dir}/suitability"
     steps = {
         "ingest": lambda: ingest(store, read_pages(store.spark, run.pages_dir), run.tracked, clock),
         "estimate": lambda: estimate(store),
-        "tag": lambda: tag(store, run.label_file, f"{store.root}/variants", clock, run.forest),
+        "tag": lambda: tag(store, run.label_file, variants, clock, run.forest, tagger),
         "profile": lambda: profile(store, clock),
-        "recommend": lambda: recommend(store, clock, run.boosting),
+        "recommend": lambda: recommend(store, clock, run.boosting, ranker, run.retrieval),
         "export": lambda: export(store, run.output_dir, clock, run.export_format),
     }
     for name in STAGES[STAGES.index(first) : STAGES.index(last) + 1]:
