@@ -255,6 +255,12 @@ class Transaction:
         """Write the whole table, and return it as written."""
         return self._write(table, _WHOLE, table.conform(rows))
 
+    def _rewrite(self, table: Table, rows: DataFrame, *added: DataFrame) -> None:
+        """Write the whole table anew. Its buckets are sized without computing ``rows`` twice."""
+        sources = reduce(DataFrame.unionByName, added, table.conform(self._store.read(table)))
+        n_buckets = buckets.bucket_count(sources.count()) if table.bucket_by else None
+        self._write(table, _WHOLE, table.conform(rows), n_buckets)
+
     def upsert(self, table: Table, changes: DataFrame) -> DataFrame:
         """Write rows with distinct keys over the table, and return them as written.
 
@@ -272,7 +278,7 @@ class Transaction:
             if 4 * folded.count() < store._load(table, layers[0]).count():
                 self._write(table, _FOLDED, folded)
                 return written
-        self.replace(table, apply_changes(store.read(table), written, table))
+        self._rewrite(table, apply_changes(store.read(table), written, table), written)
         return written
 
     def update(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> None:
@@ -285,7 +291,7 @@ class Transaction:
             raise ValueError(f"{list(columns)} are not all value columns of {table.name}")
         layers = self._store._layers(table.name)
         if not layers:
-            self.replace(table, rows)
+            self._rewrite(table, rows)
             return
         earlier = (name for layer in layers for name in layer.noted("column"))
         narrow = table.narrowed([*columns, *earlier]).conform(rows)
