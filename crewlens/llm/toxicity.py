@@ -11,7 +11,6 @@ In plain text, the few bytes that an insult saves drown in chance matches of let
 and every pair of neighbours, is spelled as an incompressible code that matches only itself.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -44,8 +43,8 @@ _PADDING = bytes(_WINDOW_BYTES // 32)
 # Candidate thresholds: the bytes that the toxic dictionary must save for each hit.
 _THRESHOLDS = np.arange(5, _CODE_BYTES + 3)
 
-# Wording is ordinary if at least this share of the ordinary documents have it.
-_ORDINARY_SHARE = 0.0005
+# Wording enters a dictionary if at least this share of the class's documents have it.
+_TOXIC_SHARE, _ORDINARY_SHARE = 0.01, 0.0005
 
 
 def _wording(texts: pa.Array) -> list[np.ndarray]:
@@ -189,7 +188,7 @@ def _least_docs(toxic: bool, n_docs: int) -> float:
     The ordinary dictionary reaches further into rare wording, so that harmless words which are
     common in the toxic examples by chance are still found in it.
     """
-    return max(2, math.sqrt(n_docs) / 5) if toxic else max(1, _ORDINARY_SHARE * n_docs)
+    return max(2, _TOXIC_SHARE * n_docs) if toxic else max(1, _ORDINARY_SHARE * n_docs)
 
 
 def _train_without_each_fold(examples: DataFrame) -> list[Dictionaries]:
