@@ -20,10 +20,10 @@ from crewlens.functions.tasks import open_cost
 from crewlens.operators.capacity import MONTHLY_HOURS
 from crewlens.operators.portfolio import project_shares
 from crewlens.runtime.scratch import materialize
-from crewlens.runtime.skew import lookup, number_rows
+from crewlens.runtime.skew import lookup, number_rows, only_tiny_broadcasts
 
 _QUEUE = ["project_code", "skill"]
-_FIRST_READ = 16
+_PAGE = 16
 
 
 def _level_entry(level: Column, skill: Column) -> Column:
@@ -52,7 +52,7 @@ def _needs(tasks: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def _queues(teams: DataFrame, people: DataFrame, employees: DataFrame, limit: float) -> DataFrame:
-    """Each team's holders of each skill by ``place``, with their ``spare`` hours and ``levels``."""
+    """Each team's holders of each skill by ``page``, with their ``spare`` hours and ``levels``."""
     levels = F.col("levels")
     names = rated_skills(levels, "level")
     held = F.transform(names, lambda name: _level_entry(rating(levels, "level", name), name))
@@ -63,7 +63,8 @@ def _queues(teams: DataFrame, people: DataFrame, employees: DataFrame, limit: fl
     holders = members.select("*", F.inline(F.array_append(held, _anyone())))
     order = [F.desc("level"), F.desc("spare"), "employee_code"]
     numbered = number_rows(holders, "place", _QUEUE, order)
-    return materialize(numbered.withColumnRenamed("level", "held"))
+    paged = numbered.withColumn("page", F.floor(F.col("place") / _PAGE)).drop("place")
+    return materialize(paged.withColumnRenamed("level", "held"))
 
 
 def _stand_ins(needs: DataFrame, queues: DataFrame) -> DataFrame:
@@ -73,18 +74,19 @@ def _stand_ins(needs: DataFrame, queues: DataFrame) -> DataFrame:
         return or_false(rating(F.col("levels"), "level", entry["skill"]) >= entry["level"])
 
     stands_in = (F.col("employee_code") != F.col("absent")) & F.forall("required", is_met)
-    searching, found, start, stop = needs.withColumn("found", F.lit(0.0)), [], 0, _FIRST_READ
+    searching, found, start, stop = needs.withColumn("found", F.lit(0.0)), [], 0, 1
     while True:
-        asking = searching.withColumn("place", F.explode(F.sequence(F.lit(start), F.lit(stop - 1))))
-        met = lookup(asking, queues, [*_QUEUE, "place"], "inner", spread_by="need")
+        asking = searching.withColumn("page", F.explode(F.sequence(F.lit(start), F.lit(stop - 1))))
+        met = lookup(asking, queues, [*_QUEUE, "page"], "inner", spread_by="need")
         read = materialize(met.withColumn("stands_in", stands_in).drop("levels"))
         found.append(read.where("stands_in"))
         offered = F.max("found") + or_zero(F.sum(F.when(F.col("stands_in"), F.col("spare"))))
+        has_more = F.col("n_read") == _PAGE * (stop - start)
         searching = materialize(
             read.where(F.col("held") >= F.col("level"))
             .groupBy(*needs.columns)
             .agg(offered.alias("found"), F.count("*").alias("n_read"))
-            .where((F.col("n_read") == stop - start) & (F.col("found") < F.col("open_hours")))
+            .where(has_more & (F.col("found") < F.col("open_hours")))
             .drop("n_read")
         )
         if searching.isEmpty():
@@ -142,15 +144,7 @@ def _hand_over(offers: pa.Table) -> pa.Table:
     return pa.table({"absent": offers["absent"][:1], "handed": [greatest_handover(zip(*columns))]})
 
 
-def absence_impact(
-    tasks: DataFrame, employees: DataFrame, limit: float = MONTHLY_HOURS
-) -> DataFrame:
-    """For each active person with an open task: their load, and what would become of it.
-
-    ``sole_hours`` have no qualified stand-in in their project's team. ``covered_hours`` is the most
-    that stand-ins could take within ``limit`` hours each, if tasks may be split freely. Tasks
-    without a project are ignored.
-    """
+def _impact(tasks: DataFrame, employees: DataFrame, limit: float) -> DataFrame:
     shares = project_shares(tasks, employees).where("on_team")
     sums = (F.sum(name).alias(name) for name in ("n_open_tasks", "open_hours"))
     people = materialize(shares.groupBy("employee_code").agg(*sums))
@@ -183,3 +177,16 @@ def absence_impact(
         .join(outcomes.withColumnRenamed("absent", "employee_code"), "employee_code", "left")
         .select(*people.columns, sole.alias("sole_hours"), covered.alias("covered_hours"))
     )
+
+
+def absence_impact(
+    tasks: DataFrame, employees: DataFrame, limit: float = MONTHLY_HOURS
+) -> DataFrame:
+    """For each active person with an open task: their load, and what would become of it.
+
+    ``sole_hours`` have no qualified stand-in in their project's team. ``covered_hours`` is the most
+    that stand-ins could take within ``limit`` hours each, if tasks may be split freely. Tasks
+    without a project are ignored.
+    """
+    with only_tiny_broadcasts(tasks.sparkSession):
+        return materialize(_impact(tasks, employees, limit))
