@@ -47,3 +47,8 @@ def planned_steps(module, job, packed_pairs, monkeypatch):
 
 def test_cover_for_absences_broadcasts_no_packed_table(packed_pairs, monkeypatch):
     assert planned_steps(absence, absence.absence_impact, packed_pairs, monkeypatch)
+
+
+def test_reinforcements_broadcast_no_packed_table(packed_pairs, monkeypatch):
+    job = reinforcements.suggest_reinforcements
+    assert planned_steps(reinforcements, job, packed_pairs, monkeypatch)
