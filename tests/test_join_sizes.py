@@ -52,3 +52,8 @@ def test_cover_for_absences_broadcasts_no_packed_table(packed_pairs, monkeypatch
 def test_reinforcements_broadcast_no_packed_table(packed_pairs, monkeypatch):
     job = reinforcements.suggest_reinforcements
     assert planned_steps(reinforcements, job, packed_pairs, monkeypatch)
+
+
+def test_a_fit_launches_more_tasks_only_once_they_are_full():
+    sizes = [0, 45_000, 400_000, 4_000_000, 24_000_000, 10**9]
+    assert list(map(training_partitions, sizes)) == [1, 5, 12, 12, 24, 1000]
