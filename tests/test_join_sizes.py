@@ -57,3 +57,16 @@ def test_reinforcements_broadcast_no_packed_table(packed_pairs, monkeypatch):
 def test_a_fit_launches_more_tasks_only_once_they_are_full():
     sizes = [0, 45_000, 400_000, 4_000_000, 24_000_000, 10**9]
     assert list(map(training_partitions, sizes)) == [1, 5, 12, 12, 24, 1000]
+
+
+def test_a_batch_sends_each_context_once_and_loses_no_use():
+    random = Random(1)
+    texts = [random.choices(["a", "B", "ñ", "2", "c,"], k=random.randrange(7)) for _ in range(200)]
+    expected = Counter((f"{a} {c}", b) for t in texts for a, b, c in zip(t, t[1:], t[2:]))
+    lists = (pa.array(part, pa.list_(pa.string())) for part in (texts, [[], ["too", "short"]], []))
+    [sent] = augment._words_by_context(pa.record_batch({"words": words}) for words in lists)
+    found = {}
+    for row in sent.to_pylist():
+        for word, _, count in (use.partition("\t") for use in row["uses"].split(" ")):
+            found[row["context"], word] = int(count or 1)
+    assert found == expected and len(sent) == len({context for context, _ in expected})
