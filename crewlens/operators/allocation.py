@@ -19,7 +19,7 @@ from crewlens.functions.tasks import open_cost
 from crewlens.operators.capacity import MONTHLY_HOURS
 from crewlens.operators.portfolio import project_shares
 from crewlens.runtime.scratch import materialize
-from crewlens.runtime.skew import lookup
+from crewlens.runtime.skew import lookup, only_tiny_broadcasts
 
 DEMAND = ["project_code", "skill"]
 
@@ -76,21 +76,21 @@ def _is_even_enough(loads: DataFrame, demands: DataFrame, tolerance: float) -> b
     return not sum(squares for *_, squares in levels) > (1 + tolerance) * least
 
 
-def even_out(options: DataFrame, tolerance: float) -> DataFrame:
-    """Add ``hours`` and the person's ``load_hours`` to each ``demand`` and ``employee_code``."""
+def _divide(options: DataFrame, tolerance: float) -> DataFrame:
+    """Add ``hours`` and ``load_hours`` to rows of a ``job``, its ``demand`` and a ``person``."""
 
     def totals(bids: DataFrame) -> DataFrame:
         sums = F.sum("bid").alias("all_bids"), F.min("load_hours").alias("lightest")
-        return materialize(bids.groupBy(*DEMAND, "demand").agg(*sums))
+        return materialize(bids.groupBy("job", "demand").agg(*sums))
 
     bids = options.withColumns({"bid": F.lit(1.0), "load_hours": F.lit(0.0)})
     demands = totals(bids)
     for _ in range(_MOST_PASSES):
         hours = (F.col("demand") * (F.col("bid") / F.col("all_bids"))).alias("hours")
-        scaled = lookup(bids, demands.drop("demand"), DEMAND, "inner", spread_by="employee_code")
+        scaled = lookup(bids, demands.select("job", "all_bids"), "job", "inner", spread_by="person")
         shares = materialize(scaled.select(*options.columns, hours).where(F.col("hours") > 0))
-        loads = materialize(shares.groupBy("employee_code").agg(F.sum("hours").alias("load_hours")))
-        loaded = lookup(shares, loads, "employee_code", "inner", spread_by="project_code")
+        loads = materialize(shares.groupBy("person").agg(F.sum("hours").alias("load_hours")))
+        loaded = lookup(shares, loads, "person", "inner", spread_by="job")
         bids = loaded.withColumn("bid", F.col("hours") / F.col("load_hours"))
         demands = totals(bids)
         if _is_even_enough(loads, demands, tolerance):
@@ -99,6 +99,27 @@ def even_out(options: DataFrame, tolerance: float) -> DataFrame:
     return loaded
 
 
+def even_out(options: DataFrame, tolerance: float) -> DataFrame:
+    """Add ``hours`` and the person's ``load_hours`` to each ``demand`` and ``employee_code``.
+
+    Every pass moves every share, so the passes carry numbers in place of codes and names, and
+    shuffle their tables rather than send them through the driver again and again.
+    """
+
+    def numbered(name: str, *key: str) -> DataFrame:
+        distinct = options.select(*key).distinct()
+        return materialize(distinct.withColumn(name, F.monotonically_increasing_id()))
+
+    with only_tiny_broadcasts(options.sparkSession):
+        jobs, people = numbered("job", *DEMAND), numbered("person", "employee_code")
+        coded = lookup(options, jobs, DEMAND, "inner", spread_by="employee_code")
+        coded = lookup(coded, people, "employee_code", "inner", spread_by="job")
+        divided = _divide(materialize(coded.select("job", "demand", "person")), tolerance)
+        named = lookup(divided, people, "person", "inner", spread_by="job")
+        named = lookup(named, jobs, "job", "inner", spread_by="person")
+        return materialize(named.select(*options.columns, "hours", "load_hours"))
+
+
 def allocate_hours(
     tasks: DataFrame, employees: DataFrame, limit: float = MONTHLY_HOURS, tolerance: float = 0.008
 ) -> DataFrame:
@@ -108,12 +129,14 @@ def allocate_hours(
     to the empty code, without a load. The sum of squared loads exceeds the least possible by at most
     the share ``tolerance``.
     """
-    demands = materialize(skill_demands(tasks))
-    servers = _servers(tasks, employees)
-    options = materialize(lookup(servers, demands, DEMAND, "inner", spread_by="employee_code"))
+    with only_tiny_broadcasts(tasks.sparkSession):
+        demands = materialize(skill_demands(tasks))
+        servers = _servers(tasks, employees)
+        options = materialize(lookup(servers, demands, DEMAND, "inner", spread_by="employee_code"))
+        servable = options.select(*DEMAND).distinct()
+        unserved = materialize(demands.join(servable, DEMAND, "left_anti"))
     overtime = F.greatest(F.col("load_hours") - limit, F.lit(0.0)).alias("overtime_hours")
     served = even_out(options, tolerance)
-    unserved = demands.join(options.select(*DEMAND).distinct(), DEMAND, "left_anti")
     return served.select(*DEMAND, "employee_code", "hours", "load_hours", overtime).union(
         unserved.select(*DEMAND, F.lit(""), "demand", F.lit(None), F.lit(None))
     )

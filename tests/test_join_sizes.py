@@ -70,3 +70,9 @@ def test_a_batch_sends_each_context_once_and_loses_no_use():
         for word, _, count in (use.partition("\t") for use in row["uses"].split(" ")):
             found[row["context"], word] = int(count or 1)
     assert found == expected and len(sent) == len({context for context, _ in expected})
+
+
+def test_the_passes_of_an_allocation_move_numbers_only(packed_pairs, monkeypatch):
+    steps = planned_steps(allocation, allocation.allocate_hours, packed_pairs, monkeypatch)
+    totals = [step for step in steps if "all_bids" in step.columns]
+    assert totals and all(kind != "string" for step in totals for _, kind in step.dtypes)
