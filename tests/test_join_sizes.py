@@ -76,3 +76,20 @@ def test_the_passes_of_an_allocation_move_numbers_only(packed_pairs, monkeypatch
     steps = planned_steps(allocation, allocation.allocate_hours, packed_pairs, monkeypatch)
     totals = [step for step in steps if "all_bids" in step.columns]
     assert totals and all(kind != "string" for step in totals for _, kind in step.dtypes)
+
+
+def test_a_first_merge_shuffles_the_stored_tasks_once(spark, tmp_path, monkeypatch, as_if_large):
+    folder = write_tables(tmp_path, tasks=[task(key, text="old") for key in "abc"])
+    plans, write = [], buckets.write_buckets
+
+    def watched(whole, path, column, n_buckets):
+        plans.append(plan_of(whole.repartition(n_buckets, column)))
+        write(whole, path, column, n_buckets)
+
+    monkeypatch.setattr(buckets, "write_buckets", watched)
+    monkeypatch.setattr(buckets, "bucket_count", lambda n_rows: 5)
+    store = Store(spark, seed_dir=folder)
+    store.upsert(TASKS, frame(TASKS, [task(key, text="new") for key in "cd"]))
+    stored = sorted(store.read(TASKS).select("task_key", "text").collect())
+    assert stored == [("a", "old"), ("b", "old"), ("c", "new"), ("d", "new")]
+    assert [plan.count(") Exchange") for plan in plans] == [1]
