@@ -11,7 +11,7 @@ In plain text, the few bytes that an insult saves drown in chance matches of let
 and every pair of neighbours, is spelled as an incompressible code that matches only itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
 
@@ -96,24 +96,31 @@ class Dictionaries:
         size_bits = max(17, (len(toxic) + len(ordinary)).bit_length())
         return [_compressor(content, size_bits) for content in (toxic + ordinary, ordinary)]
 
-    def savings(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the most bytes that the toxic dictionary saves in one of its windows."""
+    def savings(self, texts: pa.Array, ready: Sequence[zstandard.ZstdCompressor] = ()) -> np.ndarray:
+        """For each text, the most bytes that the toxic dictionary saves in one of its windows.
+
+        A caller with many batches can keep the ``compressors`` and pass them as ``ready``.
+        """
         if not (len(self.toxic) and len(self.ordinary) and len(texts)):
             return np.zeros(len(texts), np.int64)
-        toxic, ordinary = (compressor.compress for compressor in self.compressors())
-        step = _WINDOW_BYTES // 2
-
-        def most_saved(wording: np.ndarray) -> int:
-            spelled = _spelled(wording)
-            starts = range(0, max(1, len(spelled) - step), step)
-            windows = (spelled[start : start + _WINDOW_BYTES] + _PADDING for start in starts)
-            return max(len(ordinary(window)) - len(toxic(window)) for window in windows)
-
-        return np.maximum(0, [most_saved(wording) for wording in _wording(texts)])
-
-    def hits(self, texts: pa.Array) -> np.ndarray:
+        step, spelled = _WINDOW_BYTES // 2, list(map(_spelled, _wording(texts)))
+        starts = [range(0, max(1, len(text) - step), step) for text in spelled]
+
+        # One compressor takes all windows before the other, so that its tables stay in the cache.
+        def lengths(compressor: zstandard.ZstdCompressor) -> list[int]:
+            return [
+                len(compressor.compress(text[start : start + _WINDOW_BYTES] + _PADDING))
+                for text, own in zip(spelled, starts)
+                for start in own
+            ]
+
+        toxic, ordinary = map(lengths, ready or self.compressors())
+        firsts = offsets_of(np.array(list(map(len, starts))))[:-1]
+        return np.maximum(0, np.maximum.reduceat(np.subtract(ordinary, toxic), firsts))
+
+    def hits(self, texts: pa.Array, ready: Sequence[zstandard.ZstdCompressor] = ()) -> np.ndarray:
         """For each text and candidate threshold, how often its saving reaches it, up to eight."""
-        return np.minimum(self.savings(texts)[:, None] // _THRESHOLDS, _MOST_HITS)
+        return np.minimum(self.savings(texts, ready)[:, None] // _THRESHOLDS, _MOST_HITS)
 
 
 @dataclass(frozen=True)
@@ -129,13 +136,15 @@ class ToxicityModel:
 
         A null or empty text has no hits, and gets the score of any other text without hits.
         """
-        shared = PerWorker(spark, self)
+        shared, ready = PerWorker(spark, self), []
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             model, scores = shared.value, np.empty(len(texts))
+            if not ready:
+                ready.extend(model.dictionaries.compressors())
             for rows in byte_slices(texts):
-                hits = model.dictionaries.hits(texts[rows])
+                hits = model.dictionaries.hits(texts[rows], ready)
                 scores[rows] = model.scores[hits[:, model.threshold]]
             return pa.array(scores)
 

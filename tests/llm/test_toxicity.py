@@ -45,6 +45,14 @@ def test_the_toxic_dictionary_shortens_toxic_wording_and_no_other(model):
     assert with_insult > 0 == without
 
 
+def test_kept_compressors_give_the_same_savings_and_are_not_built_again(model, monkeypatch):
+    texts = pa.array([f"{prose(1, 700)} wazzock", "", "plonkhead gruxface", prose(0, 300)])
+    expected = [model.dictionaries.savings(texts[n : n + 1])[0] for n in range(len(texts))]
+    ready = model.dictionaries.compressors()
+    monkeypatch.setattr(toxicity, "_compressor", None)
+    assert list(model.dictionaries.savings(texts, ready)) == expected and any(expected)
+
+
 def test_each_dictionary_is_trained_on_its_own_class_alone(spark):
     def fitted(seed_of_toxic, seed_of_ordinary):
         texts = [f"{prose([seed_of_ordinary, seed_of_toxic][n % 2], 30)} n{n}" for n in range(12)]
