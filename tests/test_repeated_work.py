@@ -1,10 +1,16 @@
 """Costly steps are computed once, and the passes of a fit stay light. All rows are made up."""
 
+from unittest.mock import Mock
+
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
+from crewlens.models import training
+from crewlens.models.linear import fit_logistic, fit_svm
 from crewlens.operators.candidates import surviving_candidates
+from crewlens.runtime.session import concurrently
 from crewlens.schemas import EMPLOYEES, TASKS
-from tests.support import LONG_AGO, code, employee, frame, rows, task
+from tests.support import LONG_AGO, code, employee, frame, plan_of, rows, task
 
 
 def counting(table):
@@ -27,3 +33,28 @@ def test_shortlists_are_ranked_once_for_a_staff_too_large_to_broadcast(spark, as
     found = rows(surviving_candidates(tasks, shortlists, people, longest_hours=20.0))
     assert sum(len(row["survivors"]) for row in found) == 16
     assert n_ranked.value == 20
+
+
+def plans_fitted_by(estimator, monkeypatch):
+    plans, fit = [], estimator.fit
+
+    def recording(self, table):
+        plans.append(plan_of(table))
+        return fit(self, table)
+
+    monkeypatch.setattr(estimator, "fit", recording)
+    return plans
+
+
+def few_examples():
+    examples = [(f"word_{n % 2} other_{n}", ["sql"] * (n % 2)) for n in range(10)]
+    return training.TrainingSet.of(frame("text string, skills array<string>", examples))
+
+
+def test_classifiers_share_their_vectors_and_fit_on_rows_without_a_plan(spark, monkeypatch):
+    plans, weigh = plans_fitted_by(LinearSVC, monkeypatch), Mock(wraps=training.term_vectors)
+    monkeypatch.setattr(training, "term_vectors", weigh)
+    examples = few_examples()
+    concurrently(spark, lambda fit: fit(examples), [fit_logistic, fit_svm])
+    [plan] = plans
+    assert weigh.call_count == 1 and "Exchange" not in plan
