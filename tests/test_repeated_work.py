@@ -5,12 +5,16 @@ from unittest.mock import Mock
 from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
+from crewlens.clock import DEFAULT_CLOCK
 from crewlens.models import training
 from crewlens.models.linear import fit_logistic, fit_svm
 from crewlens.operators.candidates import surviving_candidates
+from crewlens.operators.history import assignment_features
 from crewlens.runtime.session import concurrently
 from crewlens.schemas import EMPLOYEES, TASKS
-from tests.support import LONG_AGO, code, employee, frame, plan_of, rows, task
+from crewlens.sources.tables import read_tables
+from tests.company import write_company
+from tests.support import LONG_AGO, code, employee, frame, plan_of, rows, settings, task
 
 
 def counting(table):
@@ -58,3 +62,10 @@ def test_classifiers_share_their_vectors_and_fit_on_rows_without_a_plan(spark, m
     concurrently(spark, lambda fit: fit(examples), [fit_logistic, fit_svm])
     [plan] = plans
     assert weigh.call_count == 1 and "Exchange" not in plan
+
+
+def test_many_tasks_are_not_shuffled_to_meet_the_tenure_of_few_people(spark, tmp_path):
+    folder = write_company(tmp_path, n_people=5, n_tasks=20_000, n_skills=5, most_skills=3)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        history = assignment_features(*read_tables(spark, folder, TASKS, EMPLOYEES), DEFAULT_CLOCK)
+        assert ") Exchange" not in plan_of(history)
