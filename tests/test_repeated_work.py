@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewlens.clock import DEFAULT_CLOCK
 from crewlens.models import training
 from crewlens.models.linear import fit_logistic, fit_svm
+from crewlens.models.suitability import BoostingSettings, SuitabilityModel
 from crewlens.operators.candidates import surviving_candidates
 from crewlens.operators.history import assignment_features
 from crewlens.runtime.session import concurrently
@@ -69,3 +70,13 @@ def test_many_tasks_are_not_shuffled_to_meet_the_tenure_of_few_people(spark, tmp
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
         history = assignment_features(*read_tables(spark, folder, TASKS, EMPLOYEES), DEFAULT_CLOCK)
         assert ") Exchange" not in plan_of(history)
+
+
+def test_the_suitability_fit_computes_its_history_once(spark, tmp_path):
+    folder = write_company(tmp_path, n_people=5, n_tasks=50, n_skills=5, most_skills=3)
+    tasks, employees = read_tables(spark, folder, TASKS, EMPLOYEES)
+    tasks, n_read = counting(tasks)
+    assignment_features(tasks, employees, DEFAULT_CLOCK).collect()
+    for_one_history, n_read.value = n_read.value, 0
+    SuitabilityModel.fit(tasks, employees, DEFAULT_CLOCK, BoostingSettings(n_trees=1))
+    assert n_read.value == for_one_history
