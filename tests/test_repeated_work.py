@@ -6,12 +6,12 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
 from crewlens.clock import DEFAULT_CLOCK
-from crewlens.models import training
+from crewlens.models import forest, training
 from crewlens.models.linear import fit_logistic, fit_svm
 from crewlens.models.suitability import BoostingSettings, SuitabilityModel
 from crewlens.operators.candidates import surviving_candidates
 from crewlens.operators.history import assignment_features
-from crewlens.runtime.session import concurrently
+from crewlens.runtime.session import cache_bytes, concurrently
 from crewlens.schemas import EMPLOYEES, TASKS
 from crewlens.sources.tables import read_tables
 from tests.company import write_company
@@ -80,3 +80,14 @@ def test_the_suitability_fit_computes_its_history_once(spark, tmp_path):
     for_one_history, n_read.value = n_read.value, 0
     SuitabilityModel.fit(tasks, employees, DEFAULT_CLOCK, BoostingSettings(n_trees=1))
     assert n_read.value == for_one_history
+
+
+def test_as_many_forests_grow_at_once_as_half_of_the_cache_holds(spark, monkeypatch):
+    assert 1 << 30 < cache_bytes(spark) < 3 << 30
+    examples, launch = few_examples(), Mock(wraps=concurrently)
+    per_forest = 4 * examples.n_distinct * examples.n_terms
+    monkeypatch.setattr(forest, "concurrently", launch)
+    monkeypatch.setattr(forest, "cache_bytes", Mock(side_effect=[24 * per_forest, per_forest]))
+    for expected in (12, 1):
+        forest.fit_forest(examples, forest.ForestSettings(n_trees=1))
+        assert launch.call_args.args[-1] == expected
