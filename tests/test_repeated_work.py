@@ -3,6 +3,7 @@
 from unittest.mock import Mock
 
 from pyspark.ml.classification import LinearSVC
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from crewlens.clock import DEFAULT_CLOCK
@@ -91,3 +92,12 @@ def test_as_many_forests_grow_at_once_as_half_of_the_cache_holds(spark, monkeypa
     for expected in (12, 1):
         forest.fit_forest(examples, forest.ForestSettings(n_trees=1))
         assert launch.call_args.args[-1] == expected
+
+
+def test_the_passes_of_boosting_have_no_plan_to_report_on(spark, tmp_path, monkeypatch):
+    plans = plans_fitted_by(GBTRegressor, monkeypatch)
+    folder = write_company(tmp_path, n_people=5, n_tasks=50, n_skills=5, most_skills=3)
+    tasks, employees = read_tables(spark, folder, TASKS, EMPLOYEES)
+    SuitabilityModel.fit(tasks, employees, DEFAULT_CLOCK, BoostingSettings(n_trees=1))
+    [plan] = plans
+    assert "Exchange" not in plan and "Scan parquet" not in plan
