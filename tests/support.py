@@ -212,3 +212,19 @@ def settings(spark, changes):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def shuffled_bytes(table):
+    """Compute a table, and add up the uncompressed size of the rows in all its shuffles."""
+
+    def below(node):
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan())
