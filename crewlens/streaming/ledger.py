@@ -19,9 +19,15 @@ from crewlens.operators.capacity import (
     with_costs,
 )
 from crewlens.runtime.scratch import materialize
-from crewlens.runtime.skew import latest_per_key, lookup
+from crewlens.runtime.skew import (
+    having_keys,
+    lacking_keys,
+    latest_per_key,
+    lookup,
+    only_tiny_broadcasts,
+)
 from crewlens.schemas import TASKS, Table
-from crewlens.sources.store import Store, apply_changes
+from crewlens.sources.store import Store
 from crewlens.streaming.batches import for_each_batch
 
 SHORTLISTED_TASKS = Table(
@@ -62,19 +68,24 @@ def ledger_updates(
 
     def decide_batch(batch: DataFrame) -> None:
         known, arrived = store.read(SHORTLISTED_TASKS), SHORTLISTED_TASKS.conform(batch)
-        earlier = known.join(arrived.select("task_key").distinct(), "task_key", "left_semi")
+        earlier = materialize(having_keys(known, arrived.select("task_key")))
         by_age = ["modified_at", "changed_at", "candidates"]
         with store.transaction() as transaction:
             newest = latest_per_key(arrived.union(earlier), ["task_key"], by_age)
             in_date_order = newest.sortWithinPartitions("changed_at")
             changed = transaction.upsert(SHORTLISTED_TASKS, in_date_order)
             touched = materialize(proposals(changed.union(earlier)).select(*LEDGER).distinct())
-            nearby = apply_changes(in_months_of(known, touched), changed, SHORTLISTED_TASKS)
-            affected = materialize(lookup(proposals(nearby), touched, LEDGER, "left_semi"))
+            standing = lacking_keys(in_months_of(known, touched), earlier.select("task_key"))
+            reopened = materialize(lookup(proposals(standing), touched, LEDGER, "left_semi"))
+            affected = reopened.unionByName(proposals(changed))
             decided = monthly_ledger(admit(affected, limit), list_tasks=True)
             transaction.upsert(CAPACITY_LEDGER, touched.join(decided, LEDGER, "left"))
 
-    return for_each_batch(tasks.select(*SHORTLISTED_TASKS.columns), decide_batch)
+    def handle(batch: DataFrame) -> None:
+        with only_tiny_broadcasts(store.spark), only_tiny_broadcasts(batch.sparkSession):
+            decide_batch(batch)
+
+    return for_each_batch(tasks.select(*SHORTLISTED_TASKS.columns), handle)
 
 
 def current_ledger(store: Store) -> DataFrame:
