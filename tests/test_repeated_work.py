@@ -12,6 +12,7 @@ from crewlens.models.linear import fit_logistic, fit_svm
 from crewlens.models.suitability import BoostingSettings, SuitabilityModel
 from crewlens.operators.candidates import surviving_candidates
 from crewlens.operators.history import assignment_features
+from crewlens.operators.merge import task_changes
 from crewlens.runtime.session import cache_bytes, concurrently
 from crewlens.schemas import EMPLOYEES, TASKS
 from crewlens.sources.tables import read_tables
@@ -101,3 +102,12 @@ def test_the_passes_of_boosting_have_no_plan_to_report_on(spark, tmp_path, monke
     SuitabilityModel.fit(tasks, employees, DEFAULT_CLOCK, BoostingSettings(n_trees=1))
     [plan] = plans
     assert "Exchange" not in plan and "Scan parquet" not in plan
+
+
+def test_a_merge_into_rows_that_were_already_picked_computes_its_batch_once(spark, as_if_large):
+    stored = frame(TASKS, [task("old", task_id=3), task("other", task_id=4)])
+    batch, n_computed = counting(frame("task_key string, text string", [("old", ""), ("new", "")]))
+    changes = rows(task_changes(stored, batch, (), DEFAULT_CLOCK, highest=9))
+    ids = {row["task_key"]: row["task_id"] for row in changes}
+    assert ids.keys() == {"old", "new"} and ids["old"] == 3 and ids["new"] > 9
+    assert n_computed.value == 2
